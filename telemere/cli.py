@@ -1,0 +1,331 @@
+"""The command line: one command per job, with every path and limit as an option."""
+
+from __future__ import annotations
+
+import json
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from telemere.maintenance import backfill, compaction, export, inspection, merge
+from telemere.models.anomaly import learn_parameters
+from telemere.operators.devices import from_long_records
+from telemere.operators.positions import offsets_for_time
+from telemere.plans.catalog import PLANS
+from telemere.schemas import LONG_RECORD
+from telemere.session import build_session
+from telemere.sources.landing import LandingFolder
+from telemere.sources.log import DEFAULT_TOPIC, ArchivedLog, KafkaLog, MessageLog, StartOffsets
+from telemere.streaming import bronze, co2_events, console, consolidation, gold, heat_alerts, medallion, silver
+from telemere.streaming.lateness import keep_late_readings
+from telemere.streaming.runner import Run, await_all
+from telemere.streaming.scoring import score_log
+from telemere.streaming.sessions import keep_sessions
+from telemere.streaming.status import keep_sensor_status
+from telemere.tables import DELTA, Table
+
+Option = Callable[[ArgumentParser], object]
+Job = Callable[[SparkSession, Namespace], StreamingQuery | None]
+
+_COMMANDS: dict[str, tuple[Job, Sequence[Option]]] = {}
+
+
+def _command(name: str, *options: Option) -> Callable[[Job], Job]:
+    def register(job: Job) -> Job:
+        _COMMANDS[name] = job, options
+        return job
+
+    return register
+
+
+def _option(flag: str, description: str, **settings: object) -> Option:
+    return lambda parser: parser.add_argument(flag, help=description, **settings)
+
+
+def _path(flag: str, description: str) -> Option:
+    return _option(flag, description, required=True, metavar="PATH")
+
+
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
+def _start_offsets(text: str) -> StartOffsets:
+    given = json.loads(text)
+    if isinstance(given, dict):
+        return StartOffsets({int(partition): int(offset) for partition, offset in given.items()})
+    return StartOffsets(others=int(given))
+
+
+def _landing_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--landing", required=True, metavar="PATH", help="folder of JSON-lines files")
+    parser.add_argument("--pattern", help="read only files whose name matches this glob")
+    parser.add_argument("--files-per-batch", type=int, help="the most files in one micro-batch")
+
+
+def _log_options(parser: ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
+    source.add_argument("--archive", metavar="PATH", help="Parquet files of messages")
+    parser.add_argument("--topic", default=DEFAULT_TOPIC)
+    parser.add_argument("--batch-limit", type=int, help="the most Kafka messages or archive files in one micro-batch")
+
+
+def _run_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--checkpoint", required=True, metavar="PATH", help="folder for this job's progress")
+    parser.add_argument("--interval", default="0 seconds", help="the least time between batches while following")
+    _FOLLOW(parser)
+
+
+_FOLLOW = _option("--follow", "run until stopped, not only until caught up", action="store_true")
+_TABLE = _path("--table", "the table that the job writes")
+_SOURCE = _path("--source", "the table that the job reads")
+_FROM_FILES = (_landing_options, _TABLE, _run_options)
+_FROM_LOG = (_log_options, _TABLE, _run_options)
+
+
+def _landing(args: Namespace) -> LandingFolder:
+    return LandingFolder(args.landing, args.pattern, args.files_per_batch)
+
+
+def _log(args: Namespace) -> MessageLog:
+    if args.kafka:
+        return KafkaLog(args.kafka, args.topic, messages_per_batch=args.batch_limit)
+    return ArchivedLog(args.archive, args.topic, files_per_batch=args.batch_limit)
+
+
+def _table(args: Namespace, option: str = "table") -> Table:
+    return Table(getattr(args, option), args.format)
+
+
+def _run(args: Namespace) -> Run:
+    return Run(args.checkpoint, args.follow, args.interval)
+
+
+def _devices(spark: SparkSession, args: Namespace) -> DataFrame:
+    return from_long_records(_landing(args).stream(spark, LONG_RECORD))
+
+
+@_command("load-bronze", *_FROM_FILES, _option("--mixed", "also load long device records", action="store_true"))
+def _load_bronze(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Stream landing files into a Bronze table."""
+    load = bronze.load_mixed_bronze if args.mixed else bronze.load_bronze
+    return load(spark, _landing(args), _table(args), _run(args))
+
+
+@_command("follow-bronze", _SOURCE, _TABLE, _run_options)
+def _follow_bronze(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Pass the rows appended to Bronze on to another table."""
+    return bronze.follow_bronze(spark, _table(args, "source"), _table(args), _run(args))
+
+
+@_command("load-silver", *_FROM_LOG, _option("--quarantine", "table for rejected messages", metavar="PATH"))
+def _load_silver(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Stream a topic into a Silver table."""
+    if args.quarantine:
+        tables = _table(args), _table(args, "quarantine")
+        return silver.load_silver_with_quarantine(spark, _log(args), *tables, _run(args))
+    return silver.load_silver(spark, _log(args), _table(args), _run(args))
+
+
+def _start_options(parser: ArgumentParser) -> None:
+    start = parser.add_mutually_exclusive_group(required=True)
+    start.add_argument("--offsets", type=_start_offsets, help='one for all partitions, or as in {"0": 500, "1": 80}')
+    start.add_argument("--time", type=datetime.fromisoformat, help="UTC time of sending")
+
+
+@_command("replay", *_FROM_LOG, _start_options)
+def _replay(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Stream a topic from chosen offsets or a chosen time into a new table."""
+    log = _log(args)
+    start = args.offsets or StartOffsets.from_rows(offsets_for_time(log.read(spark), args.time), others=None)
+    return silver.load_silver(spark, log, _table(args), _run(args), start, keep_position=True)
+
+
+@_command("resume", *_FROM_LOG, _path("--commits", "table of commits"), _option("--consumer", "its name", required=True))
+def _resume(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Load a topic from a consumer's last committed offsets."""
+    return silver.resume_consumer(spark, _log(args), args.consumer, _table(args, "commits"), _table(args), _run(args))
+
+
+@_command("watch-log", _log_options, _run_options, _option("--rows", "rows shown per batch", type=int, default=20))
+def _watch_log(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Print a topic's messages as text."""
+    return console.watch_log(spark, _log(args), _run(args), args.rows)
+
+
+@_command("merge-routes", _landing_options, *_FROM_LOG)
+def _merge_routes(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Stream landing files and a topic into one table without repeats."""
+    return consolidation.merge_routes(spark, _landing(args), _log(args), _table(args), _run(args))
+
+
+@_command("current-readings", *_FROM_LOG, _option("--bronze", "start a new table from this one", metavar="PATH"))
+def _current_readings(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep one row per sensor and event time, with corrections applied."""
+    if args.bronze and not _run(args).has_progress(spark):
+        consolidation.seed_current_readings(_table(args, "bronze").read(spark), _table(args))
+    return consolidation.upsert_current_readings(spark, _log(args), _table(args), _run(args))
+
+
+@_command("hourly-figures", *_FROM_LOG)
+def _hourly_figures(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep hourly figures per sensor."""
+    return gold.keep_hourly_figures(spark, _log(args), _table(args), _run(args))
+
+
+@_command("sensor-status", *_FROM_LOG)
+def _sensor_status(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep each sensor's last message."""
+    return keep_sensor_status(spark, _log(args), _table(args), _run(args))
+
+
+@_command("sessions", *_FROM_LOG, _option("--gap", "longest pause in minutes", type=_minutes, default="90"))
+def _sessions(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep each sensor's periods of activity."""
+    return keep_sessions(spark, _log(args), _table(args), _run(args), args.gap)
+
+
+@_command(
+    "heat-alerts",
+    *_FROM_LOG,
+    _option("--open-at", "degrees that open an alert", type=float, default=heat_alerts.HeatLimits.open_at),
+    _option("--close-below", "degrees that close it", type=float, default=heat_alerts.HeatLimits.close_below),
+)
+def _heat_alerts(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep a table of heat alerts."""
+    limits = heat_alerts.HeatLimits(args.open_at, args.close_below)
+    return heat_alerts.keep_heat_alerts(spark, _log(args), _table(args), _run(args), limits)
+
+
+@_command("late-readings", *_FROM_LOG, _option("--delay", "allowed delay in minutes", type=_minutes, default="10"))
+def _late_readings(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Set aside the readings that a lateness limit would lose."""
+    return keep_late_readings(spark, _log(args), _table(args), _run(args), args.delay)
+
+
+@_command("co2-windows", *_FROM_FILES)
+def _co2_windows(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep sliding CO2 figures per building from files of long device records."""
+    return gold.keep_co2_windows(_devices(spark, args), _table(args), _run(args))
+
+
+@_command("co2-events", *_FROM_FILES)
+def _co2_events(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep high CO2 readings with their floor's temperatures from files of long device records."""
+    return co2_events.keep_co2_events(_devices(spark, args), _table(args), _run(args))
+
+
+@_command("learn-behaviour", _SOURCE, _TABLE)
+def _learn_behaviour(spark: SparkSession, args: Namespace) -> None:
+    """Fit and store each sensor's normal behaviour."""
+    _table(args).overwrite(learn_parameters(_table(args, "source").read(spark)))
+
+
+@_command("score-log", *_FROM_LOG, _path("--model", "table written by learn-behaviour"))
+def _score_log(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Score a topic's readings by how unusual they are."""
+    return score_log(spark, _log(args), _table(args, "model"), _table(args), _run(args))
+
+
+@_command("tiers", _landing_options, _path("--base", "folder for the tiers and their checkpoints"), _FOLLOW)
+def _tiers(spark: SparkSession, args: Namespace) -> None:
+    """Run landing files through Bronze, Silver and Gold."""
+    await_all(medallion.run_tiers(spark, _landing(args), medallion.Tiers(args.base, args.format), args.follow))
+
+
+@_command(
+    "backfill",
+    _landing_options,
+    _TABLE,
+    _option("--days", "replace only these days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST")),
+)
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Replace Bronze, or a range of its days, from the landing files in one batch."""
+    if args.days:
+        backfill.reload_days(spark, _landing(args), _table(args), *args.days)
+    else:
+        backfill.rebuild_bronze(spark, _landing(args), _table(args))
+
+
+@_command("insert-new", _landing_options, _TABLE)
+def _insert_new(spark: SparkSession, args: Namespace) -> None:
+    """Insert the readings of some files that a table does not hold yet."""
+    merge.merge_records(_table(args), _landing(args).read(spark))
+
+
+@_command("recover-times", _log_options, _TABLE)
+def _recover_times(spark: SparkSession, args: Namespace) -> None:
+    """Insert the messages that were dropped only for the spelling of their time."""
+    merge.recover_messages(_table(args), _log(args).read(spark))
+
+
+@_command(
+    "compact", _SOURCE, _TABLE, _option("--rows-per-file", "file size", type=int, default=compaction.ROWS_PER_FILE)
+)
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a table into a new one with few files per day."""
+    compaction.compact(_table(args, "source").read(spark), _table(args), args.rows_per_file)
+
+
+@_command("export-sorted", _SOURCE, _path("--folder", "new folder for the Parquet files"))
+def _export_sorted(spark: SparkSession, args: Namespace) -> None:
+    """Export a table in one global event-time order."""
+    export.export_sorted(_table(args, "source").read(spark), args.folder)
+
+
+@_command("publish", _SOURCE, _log_options)
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Write a table's readings to the log as JSON messages."""
+    export.publish_readings(_table(args, "source").read(spark), _log(args))
+
+
+@_command("preview", _SOURCE)
+def _preview(spark: SparkSession, args: Namespace) -> None:
+    """Print a table's schema and its earliest readings."""
+    inspection.preview(_table(args, "source").read(spark))
+
+
+@_command("check-storage", _TABLE, _option("--records", "JSON-lines files to write, not probe rows", metavar="PATH"))
+def _check_storage(spark: SparkSession, args: Namespace) -> None:
+    """Overwrite a table and read it back, to prove that a location and a format work."""
+    records = LandingFolder(args.records).read(spark) if args.records else inspection.probe_records(spark)
+    inspection.write_and_read_back(records, _table(args))
+
+
+@_command(
+    "plan",
+    _option("name", f"one of: {', '.join(sorted(PLANS))}", choices=PLANS, metavar="NAME"),
+    _path("--data", "the data folder"),
+    _option("--table", "store the result here instead of showing its first rows", metavar="PATH"),
+)
+def _plan(spark: SparkSession, args: Namespace) -> None:
+    """Run an audit, a report or a trial load over a data folder."""
+    result = PLANS[args.name](spark, args.data)
+    if args.table:
+        _table(args).overwrite(result)
+    else:
+        result.show(truncate=False)
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="telemere", description="Ingest, audit and analyse sensor readings with Spark.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, (job, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        for add_to in options:
+            add_to(command)
+        command.add_argument("--format", default="parquet", choices=["parquet", "orc", DELTA], help="table format")
+        command.set_defaults(job=job)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command to its end, in the given session or in a new one."""
+    args = build_parser().parse_args(argv)
+    query = args.job(spark or build_session(f"telemere {args.command}", delta=args.format == DELTA), args)
+    if query:
+        query.awaitTermination()

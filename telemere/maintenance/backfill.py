@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemere.folders import cut_lineage
 from telemere.operators.cleaning import clean_records, with_ingest_time
 from telemere.sources.landing import LandingFolder
-from telemere.tables import Table
+from telemere.tables import Table, days_of
 
 
 def _file_readings(spark: SparkSession, landing: LandingFolder) -> DataFrame:
@@ -28,9 +29,7 @@ def reload_days(spark: SparkSession, landing: LandingFolder, bronze: Table, firs
     """
     if first_day > last_day:
         raise ValueError("the range of days is empty")
-    written = Observation()
-    readings = _file_readings(spark, landing).where(F.col("day").between(first_day, last_day))
-    bronze.overwrite_days(readings.observe(written, F.collect_set("day").alias("days")))
-    wanted = {first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)}
-    unfilled = wanted.difference(written.get["days"])
-    bronze.clear_days(spark, readings.schema, sorted(day.isoformat() for day in unfilled))
+    readings = cut_lineage(_file_readings(spark, landing).where(F.col("day").between(first_day, last_day)))
+    wanted = {(first_day + timedelta(days=offset)).isoformat() for offset in range((last_day - first_day).days + 1)}
+    bronze.overwrite_days(readings)
+    bronze.clear_days(spark, readings.schema, sorted(wanted.difference(days_of(readings))))

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import math
 import posixpath
 import uuid
+from collections.abc import Mapping
+from decimal import Decimal
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemere import folders
-from telemere.operators.lookups import Lookup, spread_over
+from telemere.operators.lookups import spread_over
 from telemere.tables import Table
 
 ROWS_PER_FILE = 10_000_000
@@ -19,18 +24,33 @@ class CompactionError(RuntimeError):
     """The rewritten rows differ from the source."""
 
 
-def day_checksums(rows: DataFrame) -> DataFrame:
+def day_checksums(rows: DataFrame) -> dict[str, tuple[int, Decimal]]:
     """Per day, the row count and a sum of row hashes that does not depend on order but counts every repeat."""
     names = sorted(rows.columns)
-    row_hash = F.xxhash64(*names, *[F.col(name).isNull() for name in names])
-    return rows.groupBy("day").agg(F.count("*").alias("_rows"), F.sum(row_hash.cast("decimal(38,0)")).alias("_sum"))
+    row_hash = F.xxhash64(*names, *[F.col(name).isNull() for name in names]).cast("decimal(38,0)")
+    per_day = rows.groupBy("day").agg(F.count("*"), F.sum(row_hash)).withColumn("day", F.col("day").cast("string"))
+    return {day: (count, total) for day, count, total in per_day.collect()}
+
+
+def _one_task_per_file(rows: DataFrame, files_by_day: Mapping[str, int]) -> DataFrame:
+    """Give each day as many tasks of its own as it gets files. What is broadcast has one row per calendar day."""
+    if not files_by_day:
+        return rows
+    counts = list(files_by_day.values())
+    *firsts, total = accumulate(counts, initial=0)
+    shares = rows.sparkSession.createDataFrame(
+        pa.table({"_day": pa.array(list(files_by_day), pa.string()), "_files": counts, "_first": firsts})
+    )
+    assigned = rows.join(F.broadcast(shares), F.col("day").eqNullSafe(F.col("_day").cast("date")))
+    task = F.col("_first") + spread_over(F.col("_files"), rows.columns)
+    return assigned.withColumn("_task", task.cast("int")).repartitionById(total, "_task").select(*rows.columns)
 
 
 def compact(rows: DataFrame, target: Table, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write `rows` as a new table with at most one file per `rows_per_file` rows of each day.
+    """Write `rows` as a new table with one file per started `rows_per_file` rows of each day.
 
-    A large day is spread over as many tasks as it gets files. The rows go to a draft folder beside the target,
-    which takes the target's name only once its checksums equal the source's. The source is never changed.
+    The rows go to a draft folder beside the target, which takes the target's name only once its checksums equal
+    the source's. The source is never changed.
     """
     spark = rows.sparkSession
     if folders.exists(spark, target.path):
@@ -38,15 +58,11 @@ def compact(rows: DataFrame, target: Table, rows_per_file: int = ROWS_PER_FILE)
     parent, name = posixpath.split(target.path.rstrip("/"))
     draft = Table(posixpath.join(parent, f"draft-{uuid.uuid4().hex}-{name}"), target.format)
 
-    expected = Lookup.of(day_checksums(rows), ["day"])
-    file_no = spread_over(F.ceil(F.col("_rows") / rows_per_file), rows.columns)
-    assigned = expected.join_to(rows, "left").select(*rows.columns, file_no.alias("_file_no"))
-    writer = assigned.repartition("day", "_file_no").drop("_file_no").write.partitionBy("day")
-    writer.save(draft.path, draft.format, maxRecordsPerFile=0)
-
-    both = day_checksums(draft.read(spark, rows.schema)).unionByName(expected.rows)
-    if unmatched := both.groupBy(*both.columns).count().where(F.col("count") != 2).first():
-        raise CompactionError(f"{draft.path} differs from its source on {unmatched.day} and was not published")
+    expected = day_checksums(rows)
+    files_by_day = {day: math.ceil(count / rows_per_file) for day, (count, _) in expected.items()}
+    _one_task_per_file(rows, files_by_day).write.partitionBy("day").save(draft.path, draft.format, maxRecordsPerFile=0)
+    if day_checksums(draft.read(spark, rows.schema)) != expected:
+        raise CompactionError(f"{draft.path} differs from its source and was not published")
     folders.rename(spark, draft.path, target.path)
 
 

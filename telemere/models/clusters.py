@@ -48,8 +48,9 @@ def assign_clusters(curves: DataFrame, clusters: int = 4, seed: int = 0, restart
         return curves.withColumn("cluster_no", F.lit(0))
     laid_out = curves.repartition(tasks, "sensor_id").sortWithinPartitions("sensor_id")
     points = cut_lineage(laid_out.withColumn("features", array_to_vector("curve")))
+    # The row solver, unlike the default one, copes with fewer distinct curves than clusters.
     fits = [
-        KMeans(k=clusters, seed=seed * restarts + attempt, predictionCol="cluster_no").fit(points)
+        KMeans(k=clusters, seed=seed * restarts + attempt, solver="row", predictionCol="cluster_no").fit(points)
         for attempt in range(restarts)
     ]
     return min(fits, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

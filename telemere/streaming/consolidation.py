@@ -42,7 +42,9 @@ def _latest(readings: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def seed_current_readings(bronze: DataFrame, silver: Table) -> None:
-    """Start the table with the last loaded Bronze row of each sensor and time. Any message outranks these rows."""
+    """Start a new table with the last loaded Bronze row of each sensor and time. Any message outranks these."""
+    if silver.exists(bronze.sparkSession):
+        raise FileExistsError(silver.path)
     latest = _latest(bronze, ["ingest_time", "temperature", "humidity"]).withColumn("origin", F.lit("bronze"))
     no_version = [F.lit(None).cast(field.dataType).alias(field.name) for field in _VERSION]
     silver.overwrite(with_day(latest).select(*CURRENT_READING.names, *no_version))

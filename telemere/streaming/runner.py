@@ -36,6 +36,10 @@ class Run:
     follow: bool = False
     interval: str = "0 seconds"
 
+    def has_progress(self, spark: SparkSession) -> bool:
+        """Whether a batch was ever begun, so that a start is a restart."""
+        return folders.has_match(spark, f"{self.checkpoint}/offsets/[0-9]*")
+
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.follow else {"availableNow": True}
         return writer.outputMode("append").option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
@@ -182,3 +186,13 @@ def append_stream(stream: DataFrame, table: Table, run: Run) -> StreamingQuery:
     if table.format != DELTA and table.exists(spark) and not table.has_sink_log(spark):
         return for_each_batch(stream, run, lambda batch: batch.append(table, batch.rows))
     return sink_stream(stream, table, run)
+
+
+def await_all(queries: Sequence[StreamingQuery], poll_seconds: int = 1) -> None:
+    """Wait until all queries have ended. If one fails, the others are stopped and its error is raised."""
+    try:
+        while not all([query.awaitTermination(poll_seconds) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
