@@ -7,13 +7,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemere.functions.measures import has_plausible_temperature, is_finite
 from telemere.functions.times import QUARTER_HOUR, after_epoch, epoch_micros, floor_to, micros
-from telemere.operators.sequences import constant_runs, day_chunk, with_previous
-from telemere.operators.time_ranges import with_range_sums
+from telemere.operators.lookups import Lookup
+from telemere.operators.sequences import constant_runs, day_chunk
+from telemere.operators.time_ranges import with_range_sums, with_recent_row
 
 _MOMENT = ["sensor_id", "event_time"]
 
@@ -26,9 +27,9 @@ def stuck_periods(readings: DataFrame, min_reports: int = 6, min_length: timedel
         .groupBy(*_MOMENT)
         .agg(F.when(lowest == highest, highest).alias("temperature"))
     )
-    long_enough = (F.col("reports") >= min_reports) & (F.col("run_end") >= F.col("run_start") + F.lit(min_length))
+    long_enough = F.col("run_end") >= F.col("run_start") + F.lit(min_length)
     return (
-        constant_runs(points, ["sensor_id"], "event_time", day_chunk(), "temperature")
+        constant_runs(points, ["sensor_id"], "event_time", day_chunk(), "temperature", min_reports)
         .where(F.col("temperature").isNotNull() & long_enough)
         .select("sensor_id", "run_start", "run_end", "reports", "temperature")
     )
@@ -43,7 +44,7 @@ def spikes(
     among the readings.
     """
 
-    def stands_out(name: str):
+    def stands_out(name: str) -> Column:
         return F.round(F.abs(F.col(name) - F.col("baseline")), 6) > degrees
 
     plausible = readings.where(has_plausible_temperature()).select(*_MOMENT, "temperature")
@@ -59,12 +60,8 @@ def spikes(
         .withColumn("baseline", F.try_divide("history_total", "history_rows"))
         .where((F.col("history_rows") >= min_history) & (stands_out("lowest") | stands_out("highest")))
     )
-    return (
-        plausible.distinct()
-        .join(suspects, _MOMENT)
-        .where(stands_out("temperature"))
-        .select(*_MOMENT, "temperature", "baseline", "history_rows")
-    )
+    baselines = Lookup.of(suspects.select(*_MOMENT, "baseline", "history_rows"), _MOMENT)
+    return baselines.join_to(plausible).where(stands_out("temperature")).distinct()
 
 
 def resample(readings: DataFrame, step: timedelta = QUARTER_HOUR, max_gap: timedelta = timedelta(hours=2)) -> DataFrame:
@@ -74,11 +71,10 @@ def resample(readings: DataFrame, step: timedelta = QUARTER_HOUR, max_gap: timed
     """
     points = readings.where(has_plausible_temperature()).groupBy(*_MOMENT).agg(F.avg("temperature").alias("value"))
     end, grid = F.col("end"), F.col("grid")
-    previous = epoch_micros(F.col("previous_event_time"))
     segments = (
-        with_previous(points, ["sensor_id"], "event_time", day_chunk())
+        with_recent_row(points, ["sensor_id"], "event_time", max_gap)
         .withColumn("end", epoch_micros(F.col("event_time")))
-        .withColumn("start", F.when(end - previous <= micros(max_gap), previous).otherwise(end - 1))
+        .withColumn("start", F.coalesce(epoch_micros(F.col("previous_event_time")), end - 1))
     )
     first = floor_to(F.col("start"), micros(step)) + micros(step)
     progress = (grid - F.col("start")) / (end - F.col("start"))

@@ -9,12 +9,11 @@ from telemere.functions.payloads import line_records
 from telemere.functions.times import landing_time, parse_event_time
 from telemere.operators.cleaning import evaluated_once
 from telemere.operators.lookups import Lookup
-from telemere.operators.sequences import before_here
-from telemere.folders import cut_lineage
+from telemere.operators.sequences import before_here, number_chunk
+from telemere.reuse import cut_lineage
 from telemere.schemas import STRING, layout
 
 _REQUIRED_FIELDS = layout(sensor_id=STRING, event_time=STRING)
-_LINE_CHUNK_BITS = 16
 
 
 def file_yields(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -23,8 +22,8 @@ def file_yields(files: DataFrame, lines: DataFrame) -> DataFrame:
         line_records(F.col("line_text"), _REQUIRED_FIELDS),
         lambda record: F.when(record["sensor_id"].isNotNull(), parse_event_time(record["event_time"])),
     )
-    blank = F.btrim("line_text", F.lit(" \t")) == ""
-    judged = lines.select("file_name", blank.alias("blank"), evaluated_once(F.array_compact(record_times)).alias("times"))
+    blank = (F.btrim("line_text", F.lit(" \t")) == "").alias("blank")
+    judged = lines.select("file_name", blank, evaluated_once(F.array_compact(record_times)).alias("times"))
     counts = {
         "line_count": F.count("*"),
         "blank_lines": F.count_if("blank"),
@@ -50,7 +49,7 @@ def file_fingerprints(lines: DataFrame) -> DataFrame:
     digests = lines.select(
         "file_name",
         "line_no",
-        F.shiftright("line_no", _LINE_CHUNK_BITS).alias("chunk"),
+        number_chunk("line_no").alias("chunk"),
         F.unhex(F.sha2("line_text", 256)).alias("digest"),
     )
     earlier = F.sum("count").over(before_here(Window.partitionBy("file_name").orderBy("chunk")))

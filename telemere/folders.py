@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -32,6 +34,12 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match the glob `pattern`, for patterns that match only a few."""
+    system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """`path` with its scheme and authority, percent-encoded."""
     system, location = _locate(spark, path)
@@ -83,7 +91,12 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive the loss of any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new, empty folder in the shared folder, and remove it when the block ends."""
+    path = work_folder(spark, purpose)
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)

@@ -13,6 +13,8 @@ from telemere.schemas import STRING, WIDE_RECORD, layout
 _ENVELOPE = layout(sensor_id=STRING, event_time=STRING, _corrupt_record=STRING)
 
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_PLAIN_STRING = r'(")[^"\\\x00-\x1f]*+(")'
+_PLAIN_NUMBER = r"(-?[1-9])\d*+(?:\.\d++)?+(?=[,}])"
 _TYPE_BY_FIRST_CHARACTER = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
@@ -50,6 +52,15 @@ def line_records(line: Column, schema: StructType = WIDE_RECORD) -> Column:
     return F.flatten(F.filter(parsed, lambda records: F.forall(records, lambda record: record.isNotNull())))
 
 
+def outline(value: Column) -> Column:
+    """The message with the same fields, types and flaws, but its plain texts emptied and its numbers cut to a digit.
+
+    Most messages of a topic share a few outlines, which cost far less to make than to parse.
+    """
+    named_value = rf"{_STRING_LITERAL}(?:(: ?)(?:{_PLAIN_STRING}|{_PLAIN_NUMBER}))?"
+    return F.regexp_replace(strict_text(value), named_value, '"$1"$2$3$4$5')
+
+
 def field_types(value: Column) -> Column:
     """An array of (`field_name`, `json_type`), one per distinct top-level field; null for anything but an object.
 

@@ -37,19 +37,17 @@ def _has_shape(text: Column, shape: str) -> Column:
     return text.rlike(rf"\A{shape}\z")
 
 
-def _parse(text: Column, shape: str) -> Column:
-    """The cast checks the calendar but takes many spellings; the shape admits just one."""
-    return F.when(_has_shape(text, shape), text.try_cast("timestamp_ntz"))
-
-
 def parse_event_time(text: Column) -> Column:
-    """The time written exactly `yyyy-MM-dd HH:mm:ss`, else null. Never raises."""
-    return _parse(text, f"{_DATE} {_CLOCK}")
+    """The time written exactly `yyyy-MM-dd HH:mm:ss`, else null. Never raises.
+
+    The cast checks the calendar but takes many spellings; the shape admits just one.
+    """
+    return F.when(_has_shape(text, f"{_DATE} {_CLOCK}"), text.try_cast("timestamp_ntz"))
 
 
 def parse_utc_time(text: Column) -> Column:
     """The time written exactly `yyyy-MM-dd'T'HH:mm:ss'Z'`, else null. Never raises."""
-    return _parse(text, f"{_DATE}T{_CLOCK}Z")
+    return F.when(_has_shape(text, f"{_DATE}T{_CLOCK}Z"), F.substring_index(text, "Z", 1).try_cast("timestamp_ntz"))
 
 
 def parse_other_forms(text: Column) -> Column:

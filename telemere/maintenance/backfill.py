@@ -7,8 +7,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemere.folders import cut_lineage
 from telemere.operators.cleaning import clean_records, with_ingest_time
+from telemere.reuse import cut_lineage
 from telemere.sources.landing import LandingFolder
 from telemere.tables import Table, days_of
 

@@ -6,7 +6,6 @@ import math
 import posixpath
 import uuid
 from collections.abc import Mapping
-from decimal import Decimal
 from itertools import accumulate
 
 import pyarrow as pa
@@ -17,19 +16,25 @@ from telemere import folders
 from telemere.operators.lookups import spread_over
 from telemere.tables import Table
 
-ROWS_PER_FILE = 10_000_000
+# Unless told otherwise, a file takes one core's share of the rows, within these limits.
+MIN_ROWS_PER_FILE = 500_000
+MAX_ROWS_PER_FILE = 10_000_000
 
 
 class CompactionError(RuntimeError):
     """The rewritten rows differ from the source."""
 
 
-def day_checksums(rows: DataFrame) -> dict[str, tuple[int, Decimal]]:
-    """Per day, the row count and a sum of row hashes that does not depend on order but counts every repeat."""
+def day_checksums(rows: DataFrame) -> dict[str, tuple[int, list[int]]]:
+    """Per day, the row count and a sum of row hashes that does not depend on order but counts every repeat.
+
+    The hashes are added in parts of 21 bits, whose sums have room for four trillion rows a day.
+    """
     names = sorted(rows.columns)
-    row_hash = F.xxhash64(*names, *[F.col(name).isNull() for name in names]).cast("decimal(38,0)")
-    per_day = rows.groupBy("day").agg(F.count("*"), F.sum(row_hash)).withColumn("day", F.col("day").cast("string"))
-    return {day: (count, total) for day, count, total in per_day.collect()}
+    hashed = rows.select("day", F.xxhash64(*names, *[F.col(name).isNull() for name in names]).alias("hash"))
+    sums = [F.sum(F.shiftright("hash", shift).bitwiseAND((1 << 21) - 1)) for shift in (0, 21, 42)]
+    per_day = hashed.groupBy("day").agg(F.count("*"), F.array(*sums)).withColumn("day", F.col("day").cast("string"))
+    return {day: (count, totals) for day, count, totals in per_day.collect()}
 
 
 def _one_task_per_file(rows: DataFrame, files_by_day: Mapping[str, int]) -> DataFrame:
@@ -46,7 +51,7 @@ def _one_task_per_file(rows: DataFrame, files_by_day: Mapping[str, int]) -> Data
     return assigned.withColumn("_task", task.cast("int")).repartitionById(total, "_task").select(*rows.columns)
 
 
-def compact(rows: DataFrame, target: Table, rows_per_file: int = ROWS_PER_FILE) -> None:
+def compact(rows: DataFrame, target: Table, rows_per_file: int | None = None) -> None:
     """Write `rows` as a new table with one file per started `rows_per_file` rows of each day.
 
     The rows go to a draft folder beside the target, which takes the target's name only once its checksums equal
@@ -59,6 +64,9 @@ def compact(rows: DataFrame, target: Table, rows_per_file: int = ROWS_PER_FILE)
     draft = Table(posixpath.join(parent, f"draft-{uuid.uuid4().hex}-{name}"), target.format)
 
     expected = day_checksums(rows)
+    if rows_per_file is None:
+        per_core = sum(count for count, _ in expected.values()) // spark.sparkContext.defaultParallelism
+        rows_per_file = min(max(per_core, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)
     files_by_day = {day: math.ceil(count / rows_per_file) for day, (count, _) in expected.items()}
     _one_task_per_file(rows, files_by_day).write.partitionBy("day").save(draft.path, draft.format, maxRecordsPerFile=0)
     if day_checksums(draft.read(spark, rows.schema)) != expected:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemere.folders import cut_lineage
 from telemere.operators.cleaning import type_records
 from telemere.operators.ordering import first_rows
+from telemere.reuse import cut_lineage
 from telemere.schemas import WIDE_RECORD
 from telemere.tables import Table
 

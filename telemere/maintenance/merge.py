@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame
 
-from telemere.folders import cut_lineage
 from telemere.operators.cleaning import clean_records, decode_messages, recover_records, with_ingest_time
 from telemere.operators.differences import missing_rows
+from telemere.reuse import cached
 from telemere.schemas import POSITION, POSITIONED_READING, STRING, layout
 from telemere.tables import Table
 
@@ -18,9 +20,8 @@ def insert_missing(table: Table, readings: DataFrame) -> None:
 
     Readings are compared in all their columns, against the stored rows of their own days only.
     """
-    if table.exists(readings.sparkSession):
-        readings = cut_lineage(readings)
-    table.append(with_ingest_time(missing_rows(readings, table.read_days_of(readings))))
+    with cached(readings) if table.exists(readings.sparkSession) else nullcontext():
+        table.append(with_ingest_time(missing_rows(readings, table.read_days_of(readings))))
 
 
 def merge_records(bronze: Table, records: DataFrame) -> None:

@@ -14,10 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemere.folders import cut_lineage
 from telemere.functions.measures import is_finite
 from telemere.operators.cleaning import evaluated_once
 from telemere.operators.lookups import Lookup
+from telemere.reuse import cut_lineage
 
 MAX_HISTOGRAM_BINS = 50_000
 

@@ -9,8 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemere.folders import cut_lineage
 from telemere.functions.measures import has_plausible_temperature
+from telemere.reuse import cut_lineage
 
 HOURS = range(24)
 

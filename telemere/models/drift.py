@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemere.folders import cut_lineage
 from telemere.models.clusters import assign_clusters, daily_curves
 from telemere.models.forecast import hourly_temperatures
 from telemere.operators.lookups import Lookup
+from telemere.reuse import cut_lineage
 
 _MIN_HOURS_PER_DAY = 8
 _MIN_PEERS = 5
@@ -74,7 +74,8 @@ def best_changes(offsets: DataFrame) -> DataFrame:
 
     side = _MIN_DAYS_ON_EACH_SIDE
     jump = fit("jump", later.between(side, days - side), later, later, sum_y, F.lit(1.0))
-    creep = fit("creep", later > side, sum_x - later * x, sum_xx - 2 * x * sum_x + later * x * x, sum_xy - x * sum_y, -x)
+    ramp_squares = sum_xx - 2 * x * sum_x + later * x * x
+    creep = fit("creep", later > side, sum_x - later * x, ramp_squares, sum_xy - x * sum_y, -x)
     return (
         summed.where(days >= _MIN_DAYS)
         .select("sensor_id", F.col("day").alias("began_on"), "days", "peers", F.inline(F.array(jump, creep)))

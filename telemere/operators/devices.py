@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemere.functions.measures import has_device_value, has_expected_unit
+from telemere.functions.measures import EXPECTED_UNITS, has_device_value, has_expected_unit
 from telemere.functions.times import parse_utc_time
 from telemere.operators.cleaning import evaluated_once, with_day
 from telemere.schemas import DEVICE_READING, LONG_RECORD
@@ -18,6 +18,22 @@ def from_long_records(records: DataFrame) -> DataFrame:
     return records.select(*LONG_RECORD.names).toDF(*DEVICE_READING.names)
 
 
+def standardised(devices: DataFrame) -> DataFrame:
+    """The same rows, repaired where that is certain, so that summaries no longer have to leave them out.
+
+    Fahrenheit and watt hours are converted, types are trimmed and lower-cased, and a missing type is taken from
+    the unit. Fault codes stay as they are, and so does a missing unit, which could be either of two.
+    """
+    value, unit = F.col("reading_value"), F.col("unit")
+    conversions = {"°F": ("°C", (value - 32) * 5 / 9), "Wh": ("kWh", value / 1000)}
+    for sent_in, (expected, converted) in conversions.items():
+        value = F.when((F.col("unit") == sent_in) & has_device_value(), converted).otherwise(value)
+        unit = F.when(F.col("unit") == sent_in, expected).otherwise(unit)
+    implied = [F.when(F.col("unit") == expected, name) for name, expected in EXPECTED_UNITS.items()]
+    reading_type = F.coalesce(F.lower(F.trim("reading_type")), *implied)
+    return devices.withColumns({"reading_value": value, "unit": unit}).withColumn("reading_type", reading_type)
+
+
 def to_wide(devices: DataFrame) -> DataFrame:
     """One wide reading per device reading. Units are ignored, and other types leave both measures null."""
     measures = [

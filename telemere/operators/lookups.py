@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemere.folders import cut_lineage
+from telemere.reuse import cut_lineage
 
 BROADCAST_BYTES = 64 << 20
 ROWS_PER_TASK = 2_000_000

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemere.folders import cut_lineage
+from telemere.reuse import cut_lineage
 
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _PLACE_MASK = (1 << 33) - 1

@@ -7,15 +7,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from telemere.operators.lookups import Lookup
 from telemere.operators.sequences import up_to_here
 
-# A value is narrowed down by its leading bits, 20 further bits at a time.
-_SHIFTS = (40, 20, 0)
+# The first pass has cells about 3% wide on a logarithmic scale. Each later one cuts a cell into equal parts.
+_CELLS_PER_E_FOLD = 32
+_PARTS_PER_CELL = 1 << 16
 
 
-def _rank(count: Column, percent: Column) -> Column:
-    """`percent` of `count`, rounded up in whole numbers, where floating point would sometimes land one too high."""
-    return F.call_function("div", count * percent + 99, F.lit(100))
+def _quotient(number: Column, divisor: Column | int) -> Column:
+    """Whole-number division, where floating point would sometimes land one too high."""
+    return F.call_function("div", number, F.lit(divisor))
 
 
 def histogram_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -34,31 +36,31 @@ def histogram_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFr
 def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
     """One column per entry of `percents`: the group's value at that share of its rows, rounded up to a rank.
 
-    This is a radix selection. Counts by leading bits tell which cell holds a rank, and only that cell is looked
-    at more closely. No group is ever sorted, and a task sees about a million counts of it at most. Keys and
-    values must not be null.
+    Counts per cell of values tell which cell holds a rank, and the next pass over the rows looks at that cell more
+    closely, until it holds a single value. That takes two or three passes, and five at most. Only counts are
+    shuffled, and no group is ever sorted. Keys and values must not be null.
     """
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+    number, low, high = F.col(value), F.col("_low"), F.col("_high")
     search = Window.partitionBy(*keys, "_percent")
-    found = None
-    for coarser, shift in zip((None, *_SHIFTS), _SHIFTS):
-        cells = counts.select(*keys, F.shiftright(value, shift).alias("_cell"), "_rows")
-        if shift:
-            cells = cells.groupBy(*keys, "_cell").agg(F.sum("_rows").alias("_rows"))
-        if found is None:
-            candidates = cells.withColumn("_percent", F.explode(F.lit(sorted(set(percents.values()))))).withColumn(
-                "_rank", _rank(F.sum("_rows").over(search), F.col("_percent"))
-            )
-        else:
-            candidates = cells.withColumn("_found", F.shiftright("_cell", coarser - shift)).join(
-                found, [*keys, "_found"]
-            )
+
+    def counted(candidates: DataFrame, group: Sequence[str], cell: Column) -> DataFrame:
+        cells = candidates.groupBy(*group, cell.alias("_cell"))
+        return cells.agg(F.count("*").alias("_rows"), F.min(number).alias("_low"), F.max(number).alias("_high"))
+
+    def holding_rank(cells: DataFrame) -> Lookup:
         skipped = F.sum("_rows").over(up_to_here(search.orderBy("_cell"))) - F.col("_rows")
-        found = (
-            candidates.withColumn("_rank", F.col("_rank") - skipped)
-            .where(F.col("_rank").between(1, F.col("_rows")))
-            .select(*keys, "_percent", "_rank", F.col("_cell").alias("_found"))
-        )
-    return found.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_percent") == share, F.col("_found"))).alias(name) for name, share in percents.items()]
+        found = cells.withColumn("_rank", F.col("_rank") - skipped).where(F.col("_rank").between(1, F.col("_rows")))
+        return Lookup.of(found.select(*keys, "_percent", "_rank", "_low", "_high"), keys)
+
+    found = holding_rank(
+        counted(rows, keys, F.signum(number) * F.floor(F.log1p(F.abs(number.cast("double"))) * _CELLS_PER_E_FOLD))
+        .withColumn("_percent", F.explode(F.lit(sorted(set(percents.values())))))
+        .withColumn("_rank", _quotient(F.sum("_rows").over(search) * F.col("_percent") + 99, 100))
+    )
+    while not found.rows.where(low < high).isEmpty():
+        inside = found.join_to(rows.select(*keys, value)).where(number.between(low, high))
+        part = _quotient(number - low, _quotient(high - low, _PARTS_PER_CELL) + 1)
+        found = holding_rank(counted(inside, [*keys, "_percent", "_rank"], part))
+    return found.rows.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("_percent") == share, low)).alias(name) for name, share in percents.items()]
     )

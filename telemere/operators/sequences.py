@@ -12,12 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-OFFSET_CHUNK_BITS = 16
 
-
-def offset_chunk() -> Column:
-    """Cuts a log partition into ranges of 65,536 offsets."""
-    return F.shiftright("msg_offset", OFFSET_CHUNK_BITS)
+def number_chunk(name: str) -> Column:
+    """Cuts offsets, line numbers and other counters into ranges of 65,536."""
+    return F.shiftright(name, 16)
 
 
 def day_chunk() -> Column:
@@ -33,41 +31,70 @@ def before_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: str, chunk: Column) -> DataFrame:
-    """Add `previous_<name>` for every column but the keys: its value in the row before, null in a key's first."""
-    carried = [name for name in rows.columns if name not in keys]
+def _seam_lane(at_seam: Column) -> Column:
+    """Groups the rows at the seams of all of a key's chunks together, and leaves the others with their chunk."""
+    return F.when(~at_seam, F.col("_chunk"))
+
 
-    def lags(window: WindowSpec) -> dict[str, Column]:
-        return {f"previous_{name}": F.lag(name).over(window) for name in carried}
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: str, chunk: Column, keep: Column | None = None
+) -> DataFrame:
+    """Add `previous_<name>` for every column but the keys: its value in the row before, null in a key's first.
 
+    Only the rows that then satisfy `keep` are returned, and only they and those at seams are shuffled again.
+    """
+    keep = F.lit(True) if keep is None else keep
+    carried = {f"previous_{name}": name for name in rows.columns if name not in keys}
     inside = Window.partitionBy(*keys, "_chunk").orderBy(order)
-    marked = rows.withColumn("_chunk", chunk).withColumns(
-        {**lags(inside), "_first": F.lag(order).over(inside).isNull(), "_last": F.lead(order).over(inside).isNull()}
+    across = Window.partitionBy(*keys, "_lane").orderBy(order)
+    is_first = F.col(f"previous_{order}").isNull()
+    lags = {previous: F.lag(name).over(inside) for previous, name in carried.items()}
+    mended = {
+        previous: F.when(is_first, F.lag(name).over(across)).otherwise(F.col(previous))
+        for previous, name in carried.items()
+    }
+    return (
+        rows.withColumn("_chunk", chunk)
+        .withColumns({**lags, "_last": F.lead(order).over(inside).isNull()})
+        .withColumn("_lane", _seam_lane(is_first | F.col("_last")))
+        .where(F.col("_lane").isNull() | keep)
+        .withColumns(mended)
+        .where(keep)
+        .drop("_chunk", "_last", "_lane")
     )
-    edges = marked.where(F.col("_first") | F.col("_last"))
-    mended = edges.withColumns(lags(Window.partitionBy(*keys).orderBy(order))).where("_first")
-    return marked.where(~F.col("_first")).unionByName(mended).drop("_chunk", "_first", "_last")
 
 
-def constant_runs(rows: DataFrame, keys: Sequence[str], order: str, chunk: Column, value: str) -> DataFrame:
-    """One row per longest stretch of neighbours with the same `value`; null equals null.
+def constant_runs(
+    rows: DataFrame, keys: Sequence[str], order: str, chunk: Column, value: str, min_reports: int = 1
+) -> DataFrame:
+    """One row per longest stretch of at least `min_reports` neighbours with the same `value`; null equals null.
 
     Returns the keys, `value`, `run_start`, `run_end`, the number of rows as `reports`, and `next_start`, the start
-    of the following run or null.
+    of the following stretch or null.
     """
-    single_rows = rows.select(
-        *keys,
-        value,
-        chunk.alias("_chunk"),
-        F.col(order).alias("run_start"),
-        F.col(order).alias("run_end"),
-        F.lit(1).alias("reports"),
-        F.lit(None).cast(rows.schema[order].dataType).alias("next_start"),
+    inside = Window.partitionBy(*keys, "_chunk").orderBy(order)
+    place = F.col("_place")
+    marked = rows.withColumn("_chunk", chunk).withColumns(
+        {
+            "_place": F.row_number().over(inside),
+            "_opens": ~F.lag(value).over(inside).eqNullSafe(F.col(value)),
+            "_closes": ~F.lead(value).over(inside).eqNullSafe(F.col(value)),
+            "next_start": F.lead(order).over(inside),
+        }
+    )
+
+    def where_opened(column: Column) -> Column:
+        return F.max(F.when(F.col("_opens") | (place == 1), column)).over(up_to_here(inside))
+
+    ends_chunk, long_enough = F.col("next_start").isNull(), F.col("reports") >= min_reports
+    pieces = (
+        marked.withColumns({"run_start": where_opened(F.col(order)), "reports": place - where_opened(place) + 1})
+        .where(F.col("_closes") | ends_chunk)
+        .withColumn("_lane", _seam_lane((F.col("reports") == place) | ends_chunk))
+        .where(F.col("_lane").isNull() | long_enough)
+        .withColumnRenamed(order, "run_end")
     )
-    pieces = _join_pieces(single_rows, [*keys, "_chunk"], value)
-    at_seam = (F.col("_run") == 1) | F.col("next_start").isNull()
-    mended = _join_pieces(pieces.where(at_seam), keys, value)
-    return pieces.where(~at_seam).drop("_chunk").unionByName(mended).drop("_run")
+    return _join_pieces(pieces, [*keys, "_lane"], value).where(long_enough).drop("_lane", "_run")
 
 
 def _join_pieces(pieces: DataFrame, group: Sequence[str], value: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Look at what lies within a span of time around each row, without pairing rows.
 
-Time is cut into blocks as long as the span, and each row is sent to the two blocks in which it can be needed.
-A task thus sees two spans of one key at a time. Aggregate to one row per key and time first, so that repeats
+Time is cut into blocks of one or a few spans, and each row is sent to the blocks in which it can be needed, two at
+most. A task thus sees one block of one key at a time. Aggregate to one row per key and time first, so that repeats
 cannot crowd a block.
 """
 
@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from telemere.functions.times import epoch_micros, floor_to, micros
 
+# For a look back, blocks this many spans long have only that share of the rows copied.
+_SPANS_PER_BLOCK = 8
 
-def _spread(rows: DataFrame, time: str, width: int, ahead: int) -> DataFrame:
-    """Copy each row into both blocks whose rows can reach it. `_block` is a block's start in microseconds."""
-    first = floor_to(F.col("_at") - ahead, width)
-    return rows.withColumn("_at", epoch_micros(F.col(time))).withColumn(
-        "_block", F.explode(F.array(first, first + width))
-    )
+
+def _spread(rows: DataFrame, time: str, width: int, back: int, ahead: int = 0) -> DataFrame:
+    """Copy each row into the blocks whose rows can reach it. `_block` is a block's start in microseconds."""
+    first, last = floor_to(F.col("_at") - ahead, width), floor_to(F.col("_at") + back, width)
+    blocks = F.when(first == last, F.array(first)).otherwise(F.array(first, last))
+    return rows.withColumn("_at", epoch_micros(F.col(time))).withColumn("_block", F.explode(blocks))
 
 
 def _gather(rows: DataFrame, width: int) -> DataFrame:
@@ -52,7 +54,7 @@ def with_range_sums(
         earlier = F.sum(F.when(~past_pivot, F.col(name))).over(falling)
         return F.coalesce(earlier, F.lit(0)) + F.coalesce(later, F.lit(0))
 
-    spread = _spread(rows, time, back + ahead, ahead)
+    spread = _spread(rows, time, back + ahead, back, ahead)
     return _gather(spread.withColumns({name: total(source) for name, source in sums.items()}), back + ahead)
 
 
@@ -61,9 +63,9 @@ def with_last_known(rows: DataFrame, keys: Sequence[str], time: str, value: str,
 
     `<value>_time` tells when the value was seen. Both are null where there is none.
     """
-    width, seen_at = max(micros(max_age), 1), f"{value}_time"
+    width, seen_at = max(micros(max_age), 1) * _SPANS_PER_BLOCK, f"{value}_time"
     so_far = Window.partitionBy(*keys, "_block").orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
-    filled = _spread(rows, time, width, 0).withColumns(
+    filled = _spread(rows, time, width, micros(max_age)).withColumns(
         {
             seen_at: F.max(F.when(F.col(value).isNotNull(), F.col(time))).over(so_far),
             value: F.last(value, ignorenulls=True).over(so_far),
@@ -71,3 +73,12 @@ def with_last_known(rows: DataFrame, keys: Sequence[str], time: str, value: str,
     )
     fresh = F.col(seen_at) >= F.col(time) - F.lit(max_age)
     return _gather(filled, width).withColumns({name: F.when(fresh, F.col(name)) for name in (value, seen_at)})
+
+
+def with_recent_row(rows: DataFrame, keys: Sequence[str], time: str, max_age: timedelta) -> DataFrame:
+    """Add `previous_<name>` for every column but the keys, from the row before if that is at most `max_age` older."""
+    width = max(micros(max_age), 1) * _SPANS_PER_BLOCK
+    in_order = Window.partitionBy(*keys, "_block").orderBy("_at")
+    fresh = F.lag("_at").over(in_order) >= F.col("_at") - micros(max_age)
+    lags = {f"previous_{name}": F.when(fresh, F.lag(name).over(in_order)) for name in rows.columns if name not in keys}
+    return _gather(_spread(rows, time, width, micros(max_age)).withColumns(lags), width)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from telemere.analytics import buildings
-from telemere.plans.sql_terms import DEVICE_READINGS
+from telemere.operators.devices import standardised
+from telemere.plans.sql_terms import DEVICE_READINGS, REAL_VALUE
 from telemere.plans.workspace import Workspace
 from telemere.sources.data_folder import DataFolder
 
@@ -87,3 +88,20 @@ SELECT device_id, min(event_time) AS valid_from,
        building, floor_no, count(*) AS reports
 FROM numbered GROUP BY device_id, building, floor_no, stay
 """
+
+
+def device_readings_standardised(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every device reading, with known other units converted and the spelling of its type repaired."""
+    return standardised(DataFolder(spark, data_dir).device_readings())
+
+
+DEVICE_READINGS_STANDARDISED_SQL = f"""
+SELECT reading_timestamp, device_id, building, floor_no,
+       CASE WHEN reading_type IS NOT NULL THEN lower(trim(reading_type, ' '))
+            WHEN unit IN ('°C', '°F') THEN 'temperature' WHEN unit = '%' THEN 'humidity' WHEN unit = 'ppm' THEN 'co2'
+            WHEN unit IN ('kWh', 'Wh') THEN 'energy_consumption' END AS reading_type,
+       CASE WHEN {REAL_VALUE} AND unit = '°F' THEN (reading_value - 32) * 5 / 9
+            WHEN {REAL_VALUE} AND unit = 'Wh' THEN reading_value / 1000 ELSE reading_value END AS reading_value,
+       CASE unit WHEN '°F' THEN '°C' WHEN 'Wh' THEN 'kWh' ELSE unit END AS unit
+FROM device_readings
+"""

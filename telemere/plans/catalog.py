@@ -22,11 +22,12 @@ from telemere.plans import (
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (file_loads, log_loads, steps, stored_tables, log_audits, data_audits, sensors, buildings, live_tables, models)
+_LOADS = (file_loads, log_loads, steps, stored_tables, live_tables)
+_REPORTS = (log_audits, data_audits, sensors, buildings, models)
 
 PLANS: dict[str, Plan] = {
     name: function
-    for module in _MODULES
+    for module in (*_LOADS, *_REPORTS)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

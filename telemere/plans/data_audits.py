@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telemere.audits import devices, landing, readings
+from telemere.audits import devices, identities, landing, readings
 from telemere.operators.cleaning import line_readings, message_readings
 from telemere.plans.sql_terms import DEVICE_READINGS, EXPECTED_UNIT, FILE_READINGS, LANDED_AT, LOG_READINGS, REAL_VALUE
 from telemere.sources.data_folder import DataFolder
@@ -132,3 +132,8 @@ SELECT reading_type, unit, {EXPECTED_UNIT} AS expected, count(*) AS readings, co
        count(*) FILTER (building IS NULL OR floor_no IS NULL) AS unplaced
 FROM timed GROUP BY reading_type, unit
 """
+
+
+def sensor_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids in Bronze that are another sensor's id in other case, padding or Unicode form."""
+    return identities.id_variants(DataFolder(spark, data_dir).bronze())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,19 @@ from pyspark.sql import functions as F
 from telemere.audits.readings import backfill_agreement
 from telemere.maintenance.backfill import rebuild_bronze, reload_days
 from telemere.operators.cleaning import clean_records
-from telemere.plans.sql_terms import FILE_READINGS, RAW_READINGS, READING_COLUMNS, number_field, text_field, utc_time
+from telemere.plans.sql_terms import FILE_READINGS, READING_COLUMNS, number_field, text_field, utc_time
 from telemere.plans.workspace import Workspace
 from telemere.schemas import BOOLEAN, READING, STRING, WIDE_RECORD, layout
-from telemere.sources.landing import LandingFolder, percent_decoded, source_file_name
-from telemere.sources.landing_archive import restore_backlog, restore_files, stored_name
-from telemere.streaming.bronze import MIXED_READING, batch_report, files_taken, load_bronze, load_mixed_bronze
+from telemere.sources.landing import LandingFolder, source_file_name
+from telemere.sources.landing_archive import archived_name, restore_backlog, restore_files
+from telemere.streaming.bronze import (
+    MIXED_READING,
+    batch_report,
+    files_taken,
+    load_bronze,
+    load_mixed_bronze,
+    readings_per_file,
+)
 from telemere.streaming.gold import DAILY_FIGURES
 from telemere.streaming.medallion import Tiers, run_tiers
 from telemere.streaming.ordered_replay import REPLAYED_READING, replay_in_order
@@ -26,7 +34,8 @@ from telemere.streaming.runner import sink_stream
 def bronze_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landing files into Bronze, keeping the records that have a sensor id and a valid event time."""
     work = Workspace(spark, data_dir)
-    load_bronze(spark, work.export_landing(), work.target, work.run).awaitTermination()
+    with work.landing() as landing:
+        load_bronze(spark, landing, work.target, work.run).awaitTermination()
     return work.result(READING)
 
 
@@ -36,7 +45,8 @@ BRONZE_FROM_FILES_SQL = f"WITH {FILE_READINGS} SELECT {READING_COLUMNS} FROM fil
 def json_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landing files into a table as the declared schema sees them, before any cleaning."""
     work = Workspace(spark, data_dir)
-    sink_stream(work.export_landing().stream(spark), work.target, work.run).awaitTermination()
+    with work.landing() as landing:
+        sink_stream(landing.stream(spark), work.target, work.run).awaitTermination()
     return work.result(WIDE_RECORD)
 
 
@@ -46,7 +56,8 @@ JSON_FILE_STREAM_SQL = f"WITH {FILE_READINGS} SELECT sensor_id, temperature, hum
 def bronze_from_mixed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both the wide and the long records of the landing files into one Bronze table."""
     work = Workspace(spark, data_dir)
-    load_mixed_bronze(spark, work.export_landing(), work.target, work.run).awaitTermination()
+    with work.landing() as landing:
+        load_mixed_bronze(spark, landing, work.target, work.run).awaitTermination()
     return work.result(MIXED_READING)
 
 
@@ -69,11 +80,12 @@ def rate_limited_batches(spark: SparkSession, data_dir: str, batches: int = 8) -
     """Work off all listed files, oldest first, in at most `batches` batches, and report what each one loaded."""
     work = Workspace(spark, data_dir)
     files = work.data.landing_files()
-    landing = LandingFolder(work.path("landing"), files_per_batch=max(math.ceil(files.count() / batches), 1))
-    restore_backlog(files, work.data.landing_lines(), landing.path)
+    files_per_batch = max(math.ceil(files.count() / batches), 1)
+    backlog = restore_backlog(files, work.data.landing_lines(), work.path("landing"), files_per_batch)
+    landing = replace(backlog, max_tasks=spark.sparkContext.defaultParallelism)
     load_bronze(spark, landing, work.target, work.run, {"file_name": source_file_name()}).awaitTermination()
-    listing = files.withColumn("file_name", stored_name(F.col("file_name")))
-    return batch_report(files_taken(spark, work.run.checkpoint), listing, work.result(layout(file_name=STRING)))
+    yields = readings_per_file(files_taken(spark, work.run.checkpoint), work.result(layout(file_name=STRING)))
+    return batch_report(yields.withColumn("file_name", archived_name(F.col("file_name"))), files)
 
 
 RATE_LIMITED_BATCHES_SQL = f"""
@@ -94,7 +106,7 @@ def glob_filtered_scan(spark: SparkSession, data_dir: str, pattern: str = "*.jso
     work = Workspace(spark, data_dir)
     landing = LandingFolder(work.path("landing"), pattern)
     restore_files(work.data.landing_lines(), landing.path)
-    return landing.read(spark).select(percent_decoded(source_file_name()).alias("file_name"), "*")
+    return landing.read(spark).select(archived_name(source_file_name()).alias("file_name"), "*")
 
 
 GLOB_FILTERED_SCAN_SQL = f"""
@@ -106,7 +118,8 @@ SELECT file_name, sensor_id, temperature, humidity, event_time FROM file_records
 def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild Bronze from all landing files in one batch run."""
     work = Workspace(spark, data_dir)
-    rebuild_bronze(spark, work.export_landing(), work.target)
+    with work.landing() as landing:
+        rebuild_bronze(spark, landing, work.target)
     return work.result(READING)
 
 
@@ -116,9 +129,10 @@ BRONZE_BACKFILL_SQL = BRONZE_FROM_FILES_SQL
 def backfill_equals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landing files as a stream and as a batch, and count per day the rows on which the two disagree."""
     work = Workspace(spark, data_dir)
-    landing, rebuilt = work.export_landing(), work.table("rebuilt")
-    load_bronze(spark, landing, work.target, work.run).awaitTermination()
-    rebuild_bronze(spark, landing, rebuilt)
+    rebuilt = work.table("rebuilt")
+    with work.landing() as landing:
+        load_bronze(spark, landing, work.target, work.run).awaitTermination()
+        rebuild_bronze(spark, landing, rebuilt)
     return backfill_agreement(work.result(READING), rebuilt.read(spark, READING))
 
 
@@ -135,7 +149,8 @@ def backfill_day_range(
     """A copy of Bronze after a range of its days was reloaded from the landing files."""
     work = Workspace(spark, data_dir)
     work.copy_bronze(flag="reloaded")
-    reload_days(spark, work.export_landing(), work.target, first_day, last_day)
+    with work.landing() as landing:
+        reload_days(spark, landing, work.target, first_day, last_day)
     return work.result(layout(READING, reloaded=BOOLEAN)).fillna({"reloaded": True})
 
 
@@ -152,7 +167,8 @@ def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the landing files through Bronze, Silver and Gold, and return Gold's daily figures per sensor."""
     work = Workspace(spark, data_dir)
     tiers = Tiers(work.root)
-    run_tiers(spark, work.export_landing(), tiers)
+    with work.landing() as landing:
+        run_tiers(spark, landing, tiers)
     return tiers.table("gold").read(spark, DAILY_FIGURES)
 
 

@@ -46,6 +46,21 @@ FROM (SELECT sensor_id, event_time AS event_text, {event_time("event_time")} AS
 """
 
 
+def event_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day folders into which the raw readings would go, with their rows; unreadable times have no day."""
+    typed = type_records(DataFolder(spark, data_dir).raw_readings())
+    return typed.groupBy("day").agg(
+        F.count("*").alias("records"), F.min("event_time").alias("first_event"), F.max("event_time").alias("last_event")
+    )
+
+
+EVENT_DAY_SQL = f"""
+WITH {RAW_READINGS}
+SELECT day, count(*) AS records, min(event_time) AS first_event, max(event_time) AS last_event
+FROM raw_typed GROUP BY day
+"""
+
+
 def required_fields_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw readings that have a sensor id and a valid event time."""
     return clean_records(DataFolder(spark, data_dir).raw_readings())

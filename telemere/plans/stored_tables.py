@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telemere.maintenance.compaction import compact, day_layout
 from telemere.maintenance.export import export_sorted
-from telemere.maintenance.inspection import column_report, preview
+from telemere.maintenance.inspection import column_report, earliest_readings, preview
 from telemere.maintenance.merge import merge_records
+from telemere.operators.cleaning import clean_records
 from telemere.plans.sql_terms import RAW_READINGS
 from telemere.plans.workspace import Workspace
 from telemere.schemas import BOOLEAN, READING, layout
@@ -63,6 +64,18 @@ def bronze_batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 BRONZE_BATCH_PREVIEW_SQL = f"SELECT * FROM ({SORT_BY_EVENT_TIME_SQL}) ORDER BY row_no LIMIT 20"
 
 
+def top20_by_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 earliest valid raw readings: a look at a batch before it is merged into Bronze."""
+    return earliest_readings(clean_records(DataFolder(spark, data_dir).raw_readings()))
+
+
+TOP20_BY_EVENT_TIME_SQL = f"""
+WITH {RAW_READINGS}
+SELECT row_number() OVER (ORDER BY event_time, sensor_id, temperature NULLS FIRST, humidity NULLS FIRST) AS row_no, *
+FROM raw_kept QUALIFY row_no <= 20
+"""
+
+
 def bronze_insert_new_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of Bronze after the raw readings that it lacked were inserted."""
     work = Workspace(spark, data_dir)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from telemere.folders import work_folder
+from telemere.folders import scratch_folder, work_folder
 from telemere.sources.data_folder import DataFolder
 from telemere.sources.landing import LandingFolder
 from telemere.streaming.runner import Run
@@ -29,8 +32,11 @@ class Workspace:
     def table(self, name: str) -> Table:
         return Table(self.path(name))
 
-    def export_landing(self) -> LandingFolder:
-        return self.data.export_landing(self.path("landing"))
+    @contextmanager
+    def landing(self) -> Iterator[LandingFolder]:
+        """A landing folder with all archived lines, which takes up room only while the block runs."""
+        with scratch_folder(self.spark, "landing") as folder:
+            yield self.data.export_landing(f"{folder}/files")
 
     def copy_bronze(self, flag: str) -> None:
         """Make the target a copy of Bronze in which `flag` is false. Rows added later lack the column."""

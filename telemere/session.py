@@ -6,7 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_MIN_LISTING_TASKS = 8
+
 _DEFAULTS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -29,3 +34,12 @@ def build_session(
     """
     config = {**_DEFAULTS, **(_DELTA if delta else {}), **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=config).getOrCreate()
+
+
+def limit_listing_tasks(spark: SparkSession) -> None:
+    """Have files listed by one task per core, unless the session says otherwise.
+
+    By itself, Spark starts a task for every file of a micro-batch, which costs more than reading a small file.
+    """
+    if spark.conf.get(_LISTING_TASKS_SETTING, None) is None:
+        spark.conf.set(_LISTING_TASKS_SETTING, max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from telemere.schemas import WIDE_RECORD
+from telemere.session import limit_listing_tasks
 
 
 def percent_decoded(text: Column) -> Column:
@@ -34,19 +35,36 @@ class LandingFolder:
         max_file_age: how much older than the newest file a file may be and still be loaded. Files keep their
             time when they are moved in, so Spark's own limit of a week would lose late ones without a word.
             A shorter age lets a long-running stream forget old names.
+        max_tasks: the most tasks that read records at once. Spark gives a task at most 32 files however small they
+            are, and each task writes a file per day, so a limit keeps tiny files from making a table of tiny files.
     """
 
     path: str
     pattern: str | None = None
     files_per_batch: int | None = None
     max_file_age: str = "36500d"
+    max_tasks: int | None = None
 
     def read(self, spark: SparkSession, schema: StructType = WIDE_RECORD) -> DataFrame:
-        return spark.read.schema(schema).options(**self._options()).json(self.path)
+        """The records of all files that are there now."""
+        return self._in_tasks(spark.read.schema(schema).options(**self._options()).json(self.path))
 
     def stream(self, spark: SparkSession, schema: StructType = WIDE_RECORD) -> DataFrame:
+        """Follow the records of the files as they land."""
+        limit_listing_tasks(spark)
         options = self._options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=self.max_file_age)
-        return spark.readStream.schema(schema).options(**options).json(self.path)
+        return self._in_tasks(spark.readStream.schema(schema).options(**options).json(self.path))
+
+    def lines(self, spark: SparkSession) -> DataFrame:
+        """The lines of all files, unparsed."""
+        return spark.read.load(self.path, "text", **self._options())
+
+    def files(self, spark: SparkSession) -> DataFrame:
+        """One row of Spark's binary file source per file that has content."""
+        return spark.read.load(self.path, "binaryFile", **self._options())
+
+    def _in_tasks(self, records: DataFrame) -> DataFrame:
+        return records.coalesce(self.max_tasks) if self.max_tasks else records
 
     def _options(self, **more: object) -> dict[str, object]:
         options = {"lineSep": "\n", "recursiveFileLookup": True, "pathGlobFilter": self.pattern, **more}

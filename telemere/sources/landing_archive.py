@@ -1,22 +1,62 @@
-"""Turn an archived landing folder, kept as a table of lines, back into files that the loads can read."""
+"""A landing folder kept as two tables, its listing and its lines, and the way back to files that the loads read."""
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from itertools import groupby
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemere import folders
+from telemere.functions.times import after_epoch
+from telemere.operators.lookups import Lookup
 from telemere.operators.ordering import with_row_numbers
+from telemere.operators.sequences import up_to_here
+from telemere.reuse import cut_lineage
+from telemere.sources.landing import LandingFolder, percent_decoded, source_file_name
 
-LINES_PER_PIECE = 2_000_000
+# No task writes more lines of one file than this. A longer file continues under its name in subfolders `piece-<n>`.
+LINES_PER_PIECE = 250_000
+
+_PIECE = ["file_name", "piece"]
+
+
+def archive_listing(spark: SparkSession, landing: LandingFolder) -> DataFrame:
+    """The name, modification time and size of each file that has content. No file is opened."""
+    return landing.files(spark).select(
+        source_file_name().alias("file_name"),
+        after_epoch(F.unix_micros("modificationTime")).alias("modified_at"),
+        F.col("length").alias("size_bytes"),
+    )
+
+
+def archive_lines(spark: SparkSession, landing: LandingFolder) -> DataFrame:
+    """Every line of every file, numbered from 1 within its file name.
+
+    A large file is read in many blocks. Each numbers its own lines and adds the sizes of the blocks before it.
+    """
+    block = ["file_name", "path", "block_start"]
+    lines = cut_lineage(
+        landing.lines(spark).select(
+            source_file_name().alias("file_name"),
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    last_line_no = F.sum(F.count("*")).over(up_to_here(Window.partitionBy("file_name").orderBy("path", "block_start")))
+    shifts = lines.groupBy(*block).agg((last_line_no - F.max("place")).alias("shift"))
+    numbered = Lookup.of(shifts, block).join_to(lines)
+    return numbered.select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line_text")
 
 
 def export_lines(lines: DataFrame, folder: str) -> None:
@@ -24,44 +64,53 @@ def export_lines(lines: DataFrame, folder: str) -> None:
     lines.select("line_text").write.text(folder)
 
 
-def stored_name(file_name: Column) -> Column:
-    """The name under which a file is restored; `percent_decoded` gives the archived name back.
+def archived_name(restored_name: Column) -> Column:
+    """The name in the archive of a restored file.
 
-    Usual names stay as they are. Whatever would hide a file from Spark, have it taken for a compressed file or
-    lead out of the folder is percent-encoded.
+    Usual names are restored as they are. Whatever would hide a file from Spark, have it taken for a compressed file
+    or lead out of the folder is percent-encoded, and the empty name becomes a lone `%`.
     """
-    name = F.url_encode(file_name)
-    escapes = {r"\+": "%20", r"\*": "%2A", "^_": "%5F", r"^\.|\.(?=(_COPYING_|bz2|deflate|gz|lz4|snappy|zst)$)": "%2E"}
-    for pattern, escape in escapes.items():
-        name = F.regexp_replace(name, pattern, escape)
-    return name
+    return F.when(restored_name == "%", "").otherwise(percent_decoded(restored_name))
 
 
 def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Write each archived file under its own name, its lines in order.
+    """Write each archived file under its own name, its lines in order."""
+    _write_files(_in_pieces(lines, lines_per_piece).withColumn("modified_s", F.lit(None).cast("long")), folder)
 
-    A very long file is written by many tasks: it continues under the same name in subfolders `piece-<n>`.
-    """
-    piece = F.floor(F.col("line_no") / lines_per_piece)
-    subfolder = F.when(piece != 0, F.format_string("piece-%d", piece))
-    path = F.concat_ws("/", subfolder, stored_name(F.col("file_name")))
-    _write_files(lines.withColumns({"path": path, "modified_ms": F.lit(None).cast("long")}), folder)
 
+def restore_backlog(
+    files: DataFrame, lines: DataFrame, folder: str, files_per_batch: int, lines_per_piece: int = LINES_PER_PIECE
+) -> LandingFolder:
+    """Write every listed file, empty ones too, for a stream that takes `files_per_batch` whole ones at a time.
 
-def restore_backlog(files: DataFrame, lines: DataFrame, folder: str) -> None:
-    """Write every listed file whole, empty ones too, so that a stream takes them by `modified_at`, then by name.
+    Spark orders files by modification time alone, so they are dated one second apart in the order of `modified_at`
+    and name. That needs a file system which lets times be set: a mounted one or HDFS, but no object store.
 
-    Spark orders files by modification time alone, so they are dated one second apart in the wanted order.
-    That needs a file system which lets times be set: a mounted one or HDFS, but no object store.
+    Spark's limit counts the pieces of a long file singly. If there are any, the limit is raised by the most that
+    one batch has, and the other batches are filled up with empty pieces of their first file.
     """
-    spark = files.sparkSession
-    listing = with_row_numbers(files.select("modified_at", "file_name"), ["modified_at", "file_name"]).select(
-        "file_name", stored_name(F.col("file_name")).alias("path"), (F.col("row_no") * 1000).alias("modified_ms")
+    queue = with_row_numbers(files.select("modified_at", "file_name"), ["modified_at", "file_name"])
+    dated = Lookup.of(queue.select("file_name", F.col("row_no").alias("modified_s")), ["file_name"])
+    content = dated.join_to(_in_pieces(lines, lines_per_piece))
+
+    first_of_batch = F.col("modified_s") - (F.col("modified_s") - 1) % files_per_batch
+    further_pieces = (
+        content.where(F.col("line_no") >= lines_per_piece)
+        .groupBy(first_of_batch.alias("modified_s"))
+        .agg(F.count_distinct(*_PIECE).alias("further"))
     )
-    _write_files(listing.join(lines, "file_name", "left"), folder)
-    if not _is_mounted(folders.full_uri(spark, folder)):
-        for entry in listing.toLocalIterator():
-            folders.set_modified(spark, f"{folder}/{entry.path}", entry.modified_ms)
+    most = further_pieces.agg(F.max("further")).first()[0] or 0
+    empty = dated.rows.withColumn("piece", F.lit(0))
+    if most:
+        firsts = dated.rows.where(F.col("modified_s") == first_of_batch).join(further_pieces, "modified_s", "left")
+        lacking = most - F.coalesce("further", F.lit(0))
+        empty = empty.unionByName(firsts.withColumn("piece", F.explode(F.sequence(-lacking, F.lit(0)))).drop("further"))
+    _write_files(content.unionByName(empty, allowMissingColumns=True), folder)
+    return LandingFolder(folder, files_per_batch=files_per_batch + most)
+
+
+def _in_pieces(lines: DataFrame, lines_per_piece: int) -> DataFrame:
+    return lines.withColumn("piece", F.greatest(F.floor(F.col("line_no") / lines_per_piece), F.lit(0)))
 
 
 def _is_mounted(uri: str) -> bool:
@@ -69,17 +118,21 @@ def _is_mounted(uri: str) -> bool:
 
 
 def _write_files(lines: DataFrame, folder: str) -> None:
-    """Spark's own writers choose the file names, so the tasks write these files through Arrow."""
+    """Spark's own writers choose the file names, so the tasks write these files through Arrow.
+
+    Arrow cannot date a file on HDFS, so there the tasks report which files are still to be dated.
+    """
     spark = lines.sparkSession
     folders.make_folder(spark, folder)
     content = F.coalesce(F.concat("line_text", F.lit("\n")), F.lit("")).cast("binary")
-    (
-        lines.select("path", "modified_ms", "line_no", content.alias("content"))
-        .repartition("path")
-        .sortWithinPartitions("path", "line_no")
-        .mapInArrow(_file_writer(folders.full_uri(spark, folder)), "files long")
-        .write.save(format="noop", mode="append")
+    undated = (
+        lines.repartition(*_PIECE)
+        .sortWithinPartitions(*_PIECE, "line_no")
+        .select(*_PIECE, "modified_s", content.alias("content"))
+        .mapInArrow(_file_writer(folders.full_uri(spark, folder)), "path string, modified_s long")
     )
+    for path, modified_s in cut_lineage(undated).toLocalIterator():
+        folders.set_modified(spark, f"{folder}/{path}", modified_s * 1000)
 
 
 def _file_writer(uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -90,29 +143,33 @@ def _file_writer(uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     """
     mounted = _is_mounted(uri)
     arrow_uri = uri.replace("s3a://", "s3://", 1)
+    misleading = re.compile(r"^[_.]|\.(?=(_COPYING_|bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$)", re.IGNORECASE)
+
+    def restored_path(file_name, piece):
+        name = misleading.sub(lambda found: f"%{ord(found[0]):X}", quote(file_name, safe="")) or "%"
+        return f"piece-{piece}/{name}" if piece else name
 
     def fragments(batches):
         for batch in batches:
-            start = 0
-            for end in pc.run_end_encode(batch["path"]).run_ends.to_pylist():
-                file = batch["path"][start].as_py(), batch["modified_ms"][start].as_py()
-                yield file, b"".join(batch["content"][start:end].to_pylist())
-                start = end
+            bounds = sorted({0}.union(*[pc.run_end_encode(batch[key]).run_ends.to_pylist() for key in _PIECE]))
+            runs = pa.ListArray.from_arrays(bounds, batch["content"])
+            texts = pc.binary_join(runs, pa.scalar(b"", batch["content"].type))
+            for first, text in zip(batch.drop_columns("content").take(bounds[:-1]).to_pylist(), texts):
+                yield (restored_path(first["file_name"], first["piece"]), first["modified_s"]), text.as_buffer()
 
     def write(batches):
         system, root = FileSystem.from_uri(arrow_uri)
         draft = f"{root}/.draft-{TaskContext.get().taskAttemptId()}"
-        written = 0
-        for (path, modified_ms), parts in groupby(fragments(batches), key=lambda fragment: fragment[0]):
+        for (path, modified_s), parts in groupby(fragments(batches), key=lambda fragment: fragment[0]):
             with system.open_output_stream(draft) as output:
                 for _, content in parts:
                     output.write(content)
-            if mounted and modified_ms is not None:
-                os.utime(draft, ns=(modified_ms * 1_000_000,) * 2)
+            if modified_s is not None and mounted:
+                os.utime(draft, (modified_s, modified_s))
             if "/" in path:
                 system.create_dir(f"{root}/{path.partition('/')[0]}")
             system.move(draft, f"{root}/{path}")
-            written += 1
-        yield pa.record_batch({"files": [written]})
+            if modified_s is not None and not mounted:
+                yield pa.record_batch({"path": [path], "modified_s": [modified_s]})
 
     return write

@@ -53,16 +53,20 @@ def files_taken(spark: SparkSession, checkpoint: str) -> DataFrame:
     return entries.dropna().distinct().select(file_name.alias("file_name"), F.col("batchId").alias("batch_no"))
 
 
-def batch_report(taken: DataFrame, listing: DataFrame, readings: DataFrame) -> DataFrame:
-    """What each batch loaded, from `files_taken`, the files' `modified_at` and the `file_name` of each reading."""
-    yields = readings.groupBy("file_name").count()
+def readings_per_file(taken: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each name in `files_taken` with its number of `readings`, given rows that were loaded with a `file_name`."""
+    counts = readings.groupBy("file_name").agg(F.count("*").alias("readings"))
+    return taken.distinct().join(counts, "file_name", "left").fillna({"readings": 0})
+
+
+def batch_report(loaded: DataFrame, listing: DataFrame) -> DataFrame:
+    """What each batch loaded, from `readings_per_file` and a listing with each file's `modified_at`."""
     return (
-        taken.join(listing, "file_name", "left")
-        .join(yields, "file_name", "left")
+        loaded.join(listing, "file_name", "left")
         .groupBy("batch_no")
         .agg(
             F.count("*").alias("files"),
-            F.coalesce(F.sum("count"), F.lit(0)).alias("readings"),
+            F.sum("readings").alias("readings"),
             F.min("modified_at").alias("oldest_file"),
             F.max("modified_at").alias("newest_file"),
         )

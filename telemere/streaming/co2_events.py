@@ -8,16 +8,18 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from telemere.functions.times import MICROSECOND, QUARTER_HOUR, floor_time
+from telemere.functions.times import MICROSECOND, QUARTER_HOUR
 from telemere.operators.cleaning import with_day
 from telemere.operators.devices import FLOOR, usable_readings
+from telemere.operators.lookups import Lookup
 from telemere.operators.time_ranges import with_range_sums
 from telemere.schemas import DOUBLE, INT, LONG, STRING, TIME, layout
-from telemere.streaming.runner import Batch, Run, cached, for_each_batch, replacing
+from telemere.streaming.batches import Batch, replacing
+from telemere.streaming.runner import Run, for_each_batch
 from telemere.tables import Table, days_of
 
 CO2_EVENT = layout(building=STRING, floor_no=INT, event_time=TIME, co2=DOUBLE, matches=LONG, avg_temperature=DOUBLE)
@@ -31,22 +33,35 @@ def _per_instant(rows: DataFrame) -> DataFrame:
     )
 
 
-def _cells_in_reach(instants: DataFrame, around: timedelta) -> DataFrame:
-    """Cells of time as long as `around`, per floor.
+def _spans_by_day(instants: DataFrame, reach: timedelta) -> DataFrame:
+    """For each floor and day, the `first` and `last` time of the instants' days that come within `reach` of it."""
 
-    A new row changes the events of its own cell and the adjacent ones (`changed`), and those look one cell further.
-    """
-    touched = instants.select(*FLOOR, floor_time(F.col("event_time"), around).alias("cell")).distinct()
-    spread = touched.withColumn("step", F.explode(F.sequence(F.lit(-2), F.lit(2))))
-    cells = spread.groupBy(*FLOOR, (F.col("cell") + F.lit(around) * F.col("step")).alias("cell"))
-    return with_day(cells.agg((F.min(F.abs("step")) <= 1).alias("changed")), "cell")
+    def spanned(spans: DataFrame) -> DataFrame:
+        return spans.groupBy(*FLOOR, "day").agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
+    own_days = spanned(instants.withColumns({"first": F.col("event_time"), "last": F.col("event_time")}))
+    reached = F.sequence((F.col("first") - F.lit(reach)).cast("date"), (F.col("last") + F.lit(reach)).cast("date"))
+    return spanned(own_days.withColumn("day", F.explode(reached)))
 
-def _matched_events(instants: DataFrame, around: timedelta) -> DataFrame:
+
+def _near_span(margin: timedelta) -> Column:
+    return F.col("event_time").between(F.col("first") - F.lit(margin), F.col("last") + F.lit(margin))
+
+
+def _changed_events(instants: DataFrame, around: timedelta) -> DataFrame:
+    """Match the events within `around` of a span, for which the instants within twice that are enough."""
     sums = {"matches": "temperatures", "matched_sum": "temperature_sum"}
-    summed = with_range_sums(instants, FLOOR, "event_time", sums, before=around, after=around + MICROSECOND)
-    events = summed.where(F.col("co2").isNotNull())
-    return events.withColumn("avg_temperature", F.try_divide("matched_sum", "matches"))
+    nearby = instants.where(_near_span(2 * around)).withColumn("co2", F.when(_near_span(around), F.col("co2")))
+    return (
+        with_range_sums(nearby, FLOOR, "event_time", sums, before=around, after=around + MICROSECOND)
+        .where(F.col("co2").isNotNull())
+        .groupBy(*FLOOR, "event_time")
+        .agg(
+            F.max("co2").alias("co2"),
+            F.max("matches").alias("matches"),
+            F.max(F.try_divide("matched_sum", "matches")).alias("avg_temperature"),
+        )
+    )
 
 
 def keep_co2_events(
@@ -54,17 +69,14 @@ def keep_co2_events(
 ) -> StreamingQuery:
     """Keep one row per floor and time with CO2 above the limit, with the temperatures within `around` of it."""
 
-    def within(rows: DataFrame, cells: DataFrame) -> DataFrame:
-        located = rows.withColumn("cell", floor_time(F.col("event_time"), around))
-        return located.join(cells, [*FLOOR, "cell"], "left_semi").drop("cell")
-
     def revise(batch: Batch) -> None:
-        history = batch.state_table("instants")
-        with cached(_per_instant(batch.rows)) as instants, cached(_cells_in_reach(instants, around)) as cells:
-            batch.remember(history, instants)
-            nearby = within(history.read_days(batch.spark, instants.schema, days_of(cells)), cells)
-            changed = within(_matched_events(_per_instant(nearby), around), cells.where("changed"))
-            batch.upsert(events, changed.select(*CO2_EVENT.names, "day"), replacing(*FLOOR, "event_time"))
+        history, instants = batch.state_table("instants"), _per_instant(batch.rows)
+        remembered = layout(instants.schema, batch_id=LONG)
+        days = batch.remember(history, instants)
+        arrived = history.read_days(batch.spark, remembered, days).where(F.col("batch_id") == batch.id)
+        spans = Lookup.of(_spans_by_day(arrived, 2 * around), [*FLOOR, "day"])
+        spanned = spans.join_to(history.read_days(batch.spark, remembered, days_of(spans.rows)))
+        batch.upsert(events, with_day(_changed_events(spanned, around)), replacing(*FLOOR, "event_time"))
 
     value, is_temperature = F.col("reading_value"), F.col("reading_type") == "temperature"
     relevant = with_day(usable_readings(devices, "co2", "temperature").where(is_temperature | (value > above_ppm)))

@@ -10,7 +10,8 @@ from telemere.functions.payloads import display_text
 from telemere.functions.times import utc_now
 from telemere.schemas import LONG, STRING, TIME, layout
 from telemere.sources.log import MessageLog
-from telemere.streaming.runner import Batch, Run, for_each_batch
+from telemere.streaming.batches import Batch
+from telemere.streaming.runner import Run, for_each_batch
 from telemere.tables import Table
 
 READABLE_MESSAGE = layout(topic=STRING, partition=LONG, offset=LONG, key_str=STRING, value_str=STRING, timestamp=TIME)

@@ -18,7 +18,8 @@ from telemere.operators.positions import SENDING_ORDER
 from telemere.schemas import DATE, DOUBLE, POSITION, STRING, TIME, layout
 from telemere.sources.landing import LandingFolder
 from telemere.sources.log import MessageLog
-from telemere.streaming.runner import Batch, Run, for_each_batch
+from telemere.streaming.batches import Batch
+from telemere.streaming.runner import Run, for_each_batch
 from telemere.tables import Table
 
 CURRENT_READING = layout(

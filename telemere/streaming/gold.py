@@ -19,7 +19,8 @@ from telemere.operators.cleaning import message_readings, with_day
 from telemere.operators.devices import usable_readings
 from telemere.schemas import DATE, DOUBLE, LONG, STRING, TIME, layout
 from telemere.sources.log import MessageLog
-from telemere.streaming.runner import Batch, Run, folding, for_each_batch
+from telemere.streaming.batches import Batch, folding
+from telemere.streaming.runner import Run, for_each_batch
 from telemere.tables import Table
 
 _SENSOR_FIGURES = layout(readings=LONG, avg_temperature=DOUBLE, max_temperature=DOUBLE, avg_humidity=DOUBLE)

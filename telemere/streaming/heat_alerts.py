@@ -15,14 +15,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from telemere.functions.measures import has_plausible_temperature
 from telemere.operators.cleaning import message_readings, with_day
+from telemere.operators.lookups import Lookup
 from telemere.operators.sequences import before_here, up_to_here
+from telemere.reuse import cached
 from telemere.schemas import DATE, DOUBLE, LONG, STRING, TIME, layout
 from telemere.sources.log import MessageLog
-from telemere.streaming.runner import Batch, Run, cached, for_each_batch, replacing
+from telemere.streaming.batches import Batch, replacing
+from telemere.streaming.runner import Run, for_each_batch
 from telemere.tables import Table
 
 HEAT_ALERT = layout(sensor_id=STRING, opened_at=TIME, closed_at=TIME, reports=LONG, peak_temperature=DOUBLE)
 
+_REMEMBERED = layout(sensor_id=STRING, temperature=DOUBLE, event_time=TIME, day=DATE, batch_id=LONG)
 _SENSOR_DAY = ["sensor_id", "day"]
 
 
@@ -89,6 +93,16 @@ def alerts_from_stretches(stretches: DataFrame) -> DataFrame:
     return stretches.where(~at_edge).select(*HEAT_ALERT.names).unionByName(chained.select(*HEAT_ALERT.names))
 
 
+def _renewed_stretches(remembered: DataFrame, touched: DataFrame, limits: HeatLimits) -> DataFrame:
+    """The stretches of the touched days of sensors. Most days stay cool and need no look at their readings."""
+    stays_cool = F.col("peak_temperature") < limits.close_below
+    warm_days = Lookup.of(touched.where(~stays_cool).select(*_SENSOR_DAY), _SENSOR_DAY)
+    warm = day_stretches(_highest_per_time(warm_days.join_to(remembered)), limits)
+    zeros = {name: F.lit(0) for name in ("stretch_no", "reports", "reports_if_open")}
+    cool = touched.where(stays_cool).withColumnRenamed("first_time", "closed_at").withColumns(zeros)
+    return warm.unionByName(cool, allowMissingColumns=True)
+
+
 def keep_heat_alerts(
     spark: SparkSession, log: MessageLog, alerts: Table, run: Run, limits: HeatLimits = HeatLimits()
 ) -> StreamingQuery:
@@ -96,12 +110,15 @@ def keep_heat_alerts(
 
     def revise(batch: Batch) -> None:
         history, stretches = batch.state_table("temperatures"), batch.state_table("stretches")
-        with cached(_highest_per_time(batch.rows)) as points:
-            batch.remember(history, points)
-            touched = points.select(*_SENSOR_DAY).distinct()
-            whole_days = history.read_days_of(points).join(touched, _SENSOR_DAY, "left_semi")
-            renewed = day_stretches(_highest_per_time(whole_days), limits)
-            batch.upsert(stretches, renewed, replacing(*_SENSOR_DAY), step="stretches")
+        remembered = history.read_days(batch.spark, _REMEMBERED, batch.remember(history, batch.rows))
+        sensor_days = remembered.groupBy(*_SENSOR_DAY).agg(
+            F.min("event_time").alias("first_time"),
+            F.max("temperature").alias("peak_temperature"),
+            F.max("batch_id").alias("batch_id"),
+        )
+        with cached(sensor_days.where(F.col("batch_id") == batch.id).drop("batch_id")) as touched:
+            renewed = _renewed_stretches(remembered, touched, limits)
+            batch.upsert(stretches, renewed, replacing(*_SENSOR_DAY), name="stretches")
 
             sensors = touched.select("sensor_id").distinct()
             known = stretches.read(batch.spark, renewed.schema).join(sensors, "sensor_id", "left_semi")

@@ -10,10 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from telemere.functions.times import whole_seconds
 from telemere.operators.cleaning import message_readings, with_ingest_time
-from telemere.operators.sequences import offset_chunk, with_earlier_maximum
+from telemere.operators.sequences import number_chunk, with_earlier_maximum
+from telemere.reuse import cached
 from telemere.schemas import LONG, POSITION, STRING, TIME, layout
 from telemere.sources.log import MessageLog
-from telemere.streaming.runner import Batch, Run, cached, for_each_batch
+from telemere.streaming.batches import Batch
+from telemere.streaming.runner import Run, for_each_batch
 from telemere.tables import Table
 
 LATE_READING = layout(POSITION, sensor_id=STRING, event_time=TIME, progress_time=TIME, behind_s=LONG)
@@ -41,7 +43,7 @@ def keep_late_readings(
         earlier = batch.state_table(f"progress-{(batch.id - 1) % 2}").read(batch.spark, _PROGRESS)
         with cached(batch.rows) as rows:
             judged = with_earlier_maximum(
-                rows, ["msg_partition"], "msg_offset", offset_chunk(), "progress_time", initial=earlier
+                rows, ["msg_partition"], "msg_offset", number_chunk("msg_offset"), "progress_time", initial=earlier
             )
             behind = judged.where(F.col("event_time") < F.col("progress_time") - F.lit(allowed_delay))
             behind_s = whole_seconds(F.col("event_time"), F.col("progress_time"))

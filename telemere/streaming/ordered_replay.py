@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from telemere.functions.times import after_epoch, epoch_micros
 from telemere.operators.cleaning import clean_records, with_ingest_time
 from telemere.schemas import INT, READING, layout
 from telemere.sources.landing import LandingFolder
-from telemere.streaming.runner import Batch, Run, for_each_batch
+from telemere.streaming.batches import Batch
+from telemere.streaming.runner import Run, for_each_batch
 from telemere.tables import Table
 
 REPLAYED_READING = layout(READING, slice_no=INT)
@@ -40,13 +43,17 @@ def stage_slices(readings: DataFrame, folder: str, slices: int) -> list[str]:
 
 
 def replay_in_order(spark: SparkSession, readings: DataFrame, target: Table, slices: int = 8) -> None:
-    """Stage the readings and stream them into `target`, with the batch that brought each as `slice_no`.
+    """Stage the readings and stream them into `target`, with the batch that brought each as `slice_no`."""
+    with folders.scratch_folder(spark, "ordered-replay") as work:
+        _stream_slices(spark, stage_slices(readings, f"{work}/staged", slices), work, target)
+
+
+def _stream_slices(spark: SparkSession, staged: Sequence[str], work: str, target: Table) -> None:
+    """A batch ends by moving the next slice into the watched folder.
 
-    A batch ends by moving the next slice into the watched folder. The stream looks for files only between batches,
-    so it finds each slice whole and alone, without pauses and whatever the files' times are.
+    The stream looks for files only between batches, so it finds each slice whole and alone, without pauses and
+    whatever the files' times are.
     """
-    work = folders.work_folder(spark, "ordered-replay")
-    staged = stage_slices(readings, f"{work}/staged", slices)
     landing = LandingFolder(f"{work}/landing")
     folders.make_folder(spark, landing.path)
 

@@ -1,25 +1,16 @@
-"""How streams are started, and how their batches reach a table exactly once.
-
-Spark runs a batch again if the job stopped between writing it and committing its progress. Every write offered
-here leaves a table the same whether its batch ran once or twice.
-"""
+"""How streams are started, and which sink takes their rows."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from telemere import folders
-from telemere.functions.times import time_literal
-from telemere.operators.differences import row_surplus
-from telemere.tables import DELTA, Table, days_of, partition_columns
-
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+from telemere.streaming.batches import Batch
+from telemere.tables import DELTA, Table, partition_columns
 
 
 @dataclass(frozen=True)
@@ -30,11 +21,14 @@ class Run:
         checkpoint: a folder of the job's own. A restart continues from it.
         follow: keep running until stopped. Otherwise the job works off what has arrived and ends.
         interval: the least time between the starts of two batches while following.
+        after_write: called with a batch's number once it is written and before it is committed, for example to
+            notify another system. If it raises, the job stops, and a restart calls it for that batch again.
     """
 
     checkpoint: str
     follow: bool = False
     interval: str = "0 seconds"
+    after_write: Callable[[int], object] | None = None
 
     def has_progress(self, spark: SparkSession) -> bool:
         """Whether a batch was ever begun, so that a start is a restart."""
@@ -45,145 +39,40 @@ class Run:
         return writer.outputMode("append").option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for several actions. Their lineage stays, so what a lost executor held is computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def replacing(*key: str) -> Combine:
-    """Updates take the place of all stored rows with their key."""
-    return lambda stored, updates: stored.join(updates, list(key), "left_anti").unionByName(updates)
-
-
-def folding(key: Sequence[str], aggregates: Sequence[Column]) -> Combine:
-    """A stored row and its update are aggregated into one."""
-    return lambda stored, updates: stored.unionByName(updates).groupBy(*key).agg(*aggregates)
-
-
-@dataclass(frozen=True)
-class Batch:
-    """One micro-batch. Only the first after a start can be a repeat, which `may_repeat` tells."""
-
-    rows: DataFrame
-    id: int
-    checkpoint: str
-    may_repeat: bool
-
-    @property
-    def spark(self) -> SparkSession:
-        return self.rows.sparkSession
-
-    def state_table(self, name: str) -> Table:
-        """A table for what the job remembers. It lives and dies with the checkpoint."""
-        return Table(f"{self.checkpoint}/tables/{name}")
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Append rows that are stamped with the batch's `ingest_time`.
-
-        Files are never rewritten, so streams that follow the table see each row once too.
-        """
-        table.append(self.unwritten(table, rows))
-
-    def unwritten(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The stamped rows less those, all or some, that an earlier attempt at this batch has put in the table."""
-        if not (self.may_repeat and table.exists(self.spark)):
-            return rows
-        stamped = rows.select("ingest_time").first()
-        if stamped is None:
-            return rows
-        written = table.read(self.spark, rows.schema).where(F.col("ingest_time") == time_literal(stamped[0]))
-        return rows if written.isEmpty() else rows.exceptAll(written)
-
-    def remember(self, history: Table, rows: DataFrame) -> None:
-        """Add rows to a state table that only grows. A repeat overwrites the folders of its own batch."""
-        tagged = rows.withColumn("batch_id", F.lit(self.id))
-        tagged.write.partitionBy("day", "batch_id").save(
-            history.path, history.format, mode="overwrite", partitionOverwriteMode="dynamic"
-        )
-
-    def upsert(self, table: Table, updates: DataFrame, combine: Combine, step: str = "table") -> None:
-        """Rewrite the days on which `updates` fall as `combine(stored rows, updates)`.
-
-        A job that changes several tables gives each a `step` name of its own.
-        """
-        if self._founds(table, step):
-            table.overwrite(updates)
-            return
-        with cached(updates):
-            if partition_columns(updates):
-                table.overwrite_days(self._journaled(step, combine(table.read_days_of(updates), updates)))
-            else:
-                table.overwrite(self._journaled(step, combine(table.read(self.spark, updates.schema), updates)))
-
-    def swap(self, table: Table, outdated: DataFrame, current: DataFrame, step: str = "table") -> None:
-        """Replace the stored rows `outdated` by `current`, in a table of distinct rows that can merge or vanish.
-
-        Only days on which the two differ are rewritten.
-        """
-        with cached(row_surplus(current, outdated).where(F.col("surplus") != 0)) as changes:
-            stored = table.read_days(self.spark, current.schema, days_of(changes)).withColumn("surplus", F.lit(1))
-            combine = folding(current.columns, [F.sum("surplus").alias("surplus")])
-            revised = self._journaled(step, combine(stored, changes))
-        remaining = revised.where(F.col("surplus") > 0).drop("surplus")
-        emptied = revised.groupBy("day").agg(F.max("surplus").alias("surplus")).where(F.col("surplus") <= 0)
-        table.overwrite_days(remaining)
-        table.clear_days(self.spark, current.schema, days_of(emptied))
-
-    def _founds(self, table: Table, step: str) -> bool:
-        """Whether the table began with this batch, so that there is nothing in it to merge or to protect."""
-        marker = f"{self.checkpoint}/journal/{step}-founded-by-{self.id}"
-        if not table.exists(self.spark) and not self._is_journaled(step):
-            folders.make_folder(self.spark, marker)
-        return folders.exists(self.spark, marker)
-
-    def _is_journaled(self, step: str) -> bool:
-        journal = f"{self.checkpoint}/journal/{step}"
-        return all(folders.exists(self.spark, f"{journal}/{name}") for name in ("_SUCCESS", f"batch_id={self.id}"))
-
-    def _journaled(self, step: str, rows: DataFrame) -> DataFrame:
-        """Store a table's new content before the table is touched, or return what an earlier attempt stored.
-
-        A repeat thus neither applies the batch twice nor builds on a half-replaced table.
-        """
-        journal = Table(f"{self.checkpoint}/journal/{step}")
-        if not self._is_journaled(step):
-            writer = rows.withColumn("batch_id", F.lit(self.id)).write.partitionBy("batch_id")
-            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.save(journal.path, journal.format, mode="overwrite", partitionOverwriteMode="static")
-        return journal.read(self.spark, rows.schema)
-
-
 def for_each_batch(stream: DataFrame, run: Run, handle: Callable[[Batch], None]) -> StreamingQuery:
     """Start a stream that passes each of its micro-batches to `handle`."""
-    first = True
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        nonlocal first
-        handle(Batch(rows, batch_id, run.checkpoint, may_repeat=first))
-        first = False
+        handle(Batch(rows, batch_id, run.checkpoint))
+        if run.after_write:
+            run.after_write(batch_id)
 
     return run.start(stream.writeStream.foreachBatch(on_batch))
 
 
+def _is_batch_written(spark: SparkSession, table: Table) -> bool:
+    return table.format != DELTA and table.exists(spark) and not table.has_sink_log(spark)
+
+
 def sink_stream(stream: DataFrame, table: Table, run: Run) -> StreamingQuery:
-    """Append a stream to a table of its own through the format's transactional sink."""
+    """Append a stream to a table of its own through the format's transactional sink.
+
+    The two cases in which Spark's file sink loses rows without a word are refused.
+    """
+    spark = stream.sparkSession
+    if run.after_write:
+        raise ValueError("this job commits inside its sink and cannot call after_write")
+    if _is_batch_written(spark, table):
+        raise ValueError(f"{table.path} holds rows of a batch job, which a file sink would hide from readers")
+    if table.has_sink_log(spark) and table.exists(spark) and not run.has_progress(spark):
+        raise ValueError(f"{table.path} was filled from another checkpoint, so its sink would skip the new batches")
     writer = stream.writeStream.format(table.format).option("path", table.path)
     return run.start(writer.partitionBy(*partition_columns(stream)))
 
 
 def append_stream(stream: DataFrame, table: Table, run: Run) -> StreamingQuery:
-    """Append a stream of freshly stamped rows to any table.
-
-    Spark's file sink would hide the files of a table that batch jobs have written, such as a backfilled or
-    compacted one, so such a table is appended to batch by batch.
-    """
-    spark = stream.sparkSession
-    if table.format != DELTA and table.exists(spark) and not table.has_sink_log(spark):
+    """Append a stream of freshly stamped rows to a new table, to its own, or to a backfilled or compacted one."""
+    if run.after_write or _is_batch_written(stream.sparkSession, table):
         return for_each_batch(stream, run, lambda batch: batch.append(table, batch.rows))
     return sink_stream(stream, table, run)
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from telemere.models.anomaly import NormalBehaviour
 from telemere.schemas import BOOLEAN, DOUBLE, POSITIONED_READING, layout
 from telemere.sources.log import MessageLog
-from telemere.streaming.runner import Batch, Run, for_each_batch
+from telemere.streaming.runner import Run, for_each_batch
 from telemere.streaming.silver import silver_rows
 from telemere.tables import Table
 
@@ -25,8 +25,5 @@ SCORED_READING = layout(
 def score_log(spark: SparkSession, log: MessageLog, model: Table, scores: Table, run: Run) -> StreamingQuery:
     """Append every reading of the topic with its anomaly score under a stored model."""
     behaviour = NormalBehaviour.of(model.read(spark))
-
-    def score(batch: Batch) -> None:
-        scores.append(behaviour.score(batch.unwritten(scores, batch.rows)))
-
-    return for_each_batch(silver_rows(log.stream(spark), keep_position=True), run, score)
+    readings = silver_rows(log.stream(spark), keep_position=True)
+    return for_each_batch(readings, run, lambda batch: batch.append(scores, batch.rows, extend=behaviour.score))

@@ -11,9 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from telemere.functions.times import epoch_micros, floor_to, micros
 from telemere.operators.cleaning import message_readings, with_day
 from telemere.operators.sequences import before_here, up_to_here
+from telemere.reuse import cached
 from telemere.schemas import DATE, LONG, STRING, TIME, layout
 from telemere.sources.log import MessageLog
-from telemere.streaming.runner import Batch, Run, cached, for_each_batch
+from telemere.streaming.batches import Batch
+from telemere.streaming.runner import Run, for_each_batch
 from telemere.tables import Table
 
 SESSION = layout(sensor_id=STRING, session_start=TIME, session_end=TIME, readings=LONG)

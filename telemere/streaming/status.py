@@ -12,7 +12,8 @@ from telemere.operators.cleaning import message_readings
 from telemere.operators.positions import SENDING_ORDER
 from telemere.schemas import DOUBLE, LONG, STRING, TIME, layout
 from telemere.sources.log import MessageLog
-from telemere.streaming.runner import Batch, Run, for_each_batch
+from telemere.streaming.batches import Batch
+from telemere.streaming.runner import Run, for_each_batch
 from telemere.tables import Table
 
 _LAST_READING = layout(event_time=TIME, temperature=DOUBLE, humidity=DOUBLE)

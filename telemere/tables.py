@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import secrets
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from telemere import folders
+from telemere.session import limit_listing_tasks
 
 DELTA = "delta"
 
@@ -83,6 +85,7 @@ class Table:
         bytes_per_batch: int | None = None,
     ) -> DataFrame:
         """Follow the rows that are appended to the table, with at most one of the two limits per batch."""
+        limit_listing_tasks(spark)
         limits = {"maxFilesPerTrigger": files_per_batch, "maxBytesPerTrigger": bytes_per_batch}
         reader = spark.readStream.format(self.format)
         reader = reader.options(**{name: limit for name, limit in limits.items() if limit is not None})
@@ -96,8 +99,14 @@ class Table:
         return reader.schema(schema).load(path).select(*schema.names)
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows in new files.
+
+        Hadoop publishes all finished tasks that it finds under the job's attempt number, those of a killed earlier
+        write too. A number of its own keeps this write from doubling them.
+        """
         self._require_batch_writable(rows.sparkSession)
-        self._writer(rows).mode("append").save(self.path)
+        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
+        writer.save(self.path, mode="append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows, and the schema with them."""
@@ -106,8 +115,7 @@ class Table:
     def overwrite_days(self, rows: DataFrame) -> None:
         """Replace the days on which `rows` fall. The files of other days are not touched."""
         self._require_batch_writable(rows.sparkSession)
-        sized = rows.hint("rebalance", *partition_columns(rows))
-        self._writer(sized).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
+        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
 
     def clear_days(self, spark: SparkSession, schema: StructType, days: Collection[str]) -> None:
         """Replace some days by no rows at all, which `overwrite_days` cannot express."""

@@ -131,7 +131,8 @@ def commits() -> list[tuple]:
 def landing(draw: random.Random) -> tuple[list[tuple], list[tuple]]:
     contents = {name: [_payload(draw, _minutes(draw)) for _ in range(25)] for name in [*FILE_NAMES, "unlisted.json"]}
     original = contents[FILE_NAMES[0]] = contents[FILE_NAMES[0]] + ODD_PAYLOADS
-    contents |= {"copy.json": original, "Copy.json": original, "short.json": original[:-1], "turned.json": original[::-1]}
+    contents |= {"copy.json": original, "Copy.json": original}
+    contents |= {"short.json": original[:-1], "turned.json": original[::-1]}
     lines = [
         (name, 1 + place * (70_000 if name == "copy.json" else 1), text)
         for name, texts in contents.items()
@@ -148,8 +149,9 @@ def bronze(draw: random.Random) -> list[tuple]:
     measured += [("stuck", 5.5, at(-3000 + 20 * 170)), ("lone", 1.0, at(150)), ("blank", None, at(0))]
     measured += [("tails", 3.0**power, at(power)) for power in range(16)] + [("tails", 1.0, at(0))] * 40
     delays = [timedelta(minutes=minutes) for minutes in (-11, -10, 0, 0.0251, 10, 10.5, 7 * 1440, 8 * 1440)]
+    humidities = [*ODD_VALUES, 100.0, 50.0, 50.0]
     rows = [
-        (sensor, temperature, draw.choice([*ODD_VALUES, 100.0, 50.0, 50.0]), time, time + draw.choice(delays), time.date())
+        (sensor, temperature, draw.choice(humidities), time, time + draw.choice(delays), time.date())
         for sensor, temperature, time in measured
     ]
     return rows + rows[::9]

@@ -7,6 +7,8 @@ import json
 import pytest
 
 from telemere import cli
+from telemere.cli import options
+from telemere.cli.reports import READING_REPORTS
 from tests.builders import add_segment, at, land, message, wide
 
 FILES = "--landing @landing"
@@ -47,6 +49,13 @@ def command(spark, tmp_path):
         (f"insert-new {FILES} --table @out", 2),
         (f"recover-times {LOG} --table @out", 1),
         ("check-storage --table @out", 3),
+        (f"archive-log {LOG} {INTO}", 4),
+        (f"archive-landing {FILES} --files @listing --lines @out", 4),
+        (f"report-landing yields {FILES} --table @out", 2),
+        (f"report-landing redeliveries {FILES} --table @out", 0),
+        (f"report-log rejects {LOG} --table @out", 3),
+        (f"report-log clocks {LOG} --table @out", 1),
+        (f"report-devices rollup {FILES} --standardise --max-tasks 1 --table @out", 3),
     ],
 )
 def test_command_writes_its_table(spark, tmp_path, command, line, rows):
@@ -61,6 +70,8 @@ def test_command_writes_its_table(spark, tmp_path, command, line, rows):
         "compact --source @lake/bronze --table @out",
         "export-sorted --source @lake/bronze --folder @out",
         "publish --source @lake/bronze --archive @out",
+        "sample --source @lake/bronze --table @out",
+        "predict humidity --source @lake/bronze --train-before 2026-01-01 --table @out",
         f"current-readings --bronze @lake/bronze {LOG} {INTO}",
     ],
 )
@@ -70,6 +81,38 @@ def test_command_reads_a_streamed_bronze(spark, tmp_path, command, line):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 3
 
 
+def test_every_report_runs_on_a_table_that_a_load_wrote(command, capsys):
+    command(f"load-bronze {FILES} {INTO}")
+    for name in READING_REPORTS:
+        command(f"report {name} --source @out")
+        assert capsys.readouterr().out.startswith("+-")
+    command("report day-sketches --source @out --table @sketches")
+    command("active-sensors --source @sketches")
+    assert "|2026-03-09|1|1|2|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_consumer_reports_read_the_commits_that_a_load_wrote(spark, tmp_path, command):
+    command(f"resume {LOG} {INTO} --commits @commits --consumer new")
+    add_segment(tmp_path / "log", [message(9, wide("b"))])
+    command(f"consumer-lag {LOG} --commits @commits --table @lag")
+    command("consumer-history --commits @commits --table @history")
+    assert spark.read.parquet(str(tmp_path / "lag")).first().pending_messages == 1
+    assert spark.read.parquet(str(tmp_path / "history")).first().batches == 1
+
+
+def test_silent_sensors_are_listed_from_the_status_table(spark, tmp_path, command):
+    add_segment(tmp_path / "log", [message(9, wide("b"), sent=at(1000))])
+    command(f"sensor-status {LOG} {INTO}")
+    command("silent-sensors --source @out --table @silent")
+    assert [row.sensor_id for row in spark.read.parquet(str(tmp_path / "silent")).collect()] == ["a"]
+
+
+def test_kafka_options_reach_the_connector():
+    line = "watch-log --kafka broker.invalid:9092 --kafka-option minPartitions=64 --batch-limit 5 --checkpoint progress"
+    given = options.log(cli.build_parser().parse_args(line.split())).source_options()
+    assert (given["minPartitions"], given["maxOffsetsPerTrigger"]) == ("64", "5")
+
+
 def test_scoring_with_a_model_that_knows_no_sensor(spark, tmp_path, command):
     command(f"backfill {FILES} --table @bronze")
     command("learn-behaviour --source @bronze --table @model")

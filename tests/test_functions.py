@@ -15,7 +15,7 @@ from telemere.operators import cleaning
 from telemere.schemas import MESSAGE
 from tests.awkward_site import ODD_PAYLOADS, TIME_TEXTS
 from tests.builders import START, frame, land, message, wide
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 
 EPOCH = datetime(1970, 1, 1)
 SKIPPED_TIME = datetime(2026, 3, 8, 2, 30)
@@ -110,15 +110,24 @@ def test_display_text_replaces_stray_bytes_as_unicode_recommends(spark):
     ],
 )
 def test_a_wrongly_typed_field_costs_only_itself(spark, value, expected):
-    assert_rows(cleaning.message_readings(frame(spark, [message(0, value)], MESSAGE)), [(*expected, START, START.date())])
+    readings = cleaning.message_readings(frame(spark, [message(0, value)], MESSAGE))
+    assert_rows(readings, [(*expected, START, START.date())])
 
 
 @pytest.mark.parametrize("judge", [cleaning.message_outcomes, cleaning.triage_messages])
 def test_the_first_broken_rule_is_the_reason(spark, judge):
     cases = {
         "ok": [wide(), wide(""), wide(temperature="warm")],
-        "malformed": [None, "", " ", "null", "17", f"[{wide()}]", wide()[:-1], wide("#").encode().replace(b"#", b"\xff")],
-        "missing_sensor_id": ["{}", '{"temperature": "warm"}', wide(None, event_time="soon"), '{"_corrupt_record": "x"}'],
+        "malformed": [
+            *[None, "", " ", "null", "17", f"[{wide()}]", wide()[:-1]],
+            wide("#").encode().replace(b"#", b"\xff"),
+        ],
+        "missing_sensor_id": [
+            "{}",
+            '{"temperature": "warm"}',
+            wide(None, event_time="soon"),
+            '{"_corrupt_record": "x"}',
+        ],
         "bad_event_time": [wide(event_time=None), wide(event_time=1772937000)],
     }
     listed = [(value, reason) for reason, values in cases.items() for value in values]
@@ -154,3 +163,19 @@ def test_field_types(spark):
         ("b", "boolean"),
         ("z", "null"),
     ]
+
+
+def test_an_outline_has_the_fields_types_and_flaws_of_its_message(spark):
+    # Made-up JSON with tricky spots, and many deliberately damaged copies of it.
+    tricky = r'{"a1":"x","b\":":"y\\","c": -12.50,"d":{"e":"","f":[10,"g"]},"h":0.5,"i":12e3,":":null,"j":"\": 17,"}'
+    draw = random.Random(3)
+    texts = [wide(), tricky, '{"a":012}', '{"a":1.}', '{"a":"line\nbreak"}', '{"a":12.5.5}']
+    for _ in range(1500):
+        place = draw.randrange(len(tricky))
+        texts.append(tricky[:place] + draw.choice(["", *'"\\:,{} 0.-\n']) + tricky[place + draw.randrange(3) :])
+    messages = frame(spark, [(text,) for text in texts], "text string")
+    outline = payloads.outline(F.col("text"))
+    compared = rows_of(messages.select(payloads.field_types(F.col("text")), payloads.field_types(outline)))
+    assert all(direct == outlined for direct, outlined in compared)
+    assert 100 < sum(direct is not None for direct, _ in compared) < len(texts) - 100
+    assert messages.select(outline).first()[0] == wide("", temperature=2, humidity=5, event_time="")

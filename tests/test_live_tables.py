@@ -10,9 +10,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from telemere import ArchivedLog, Table, schemas
+from telemere.functions.measures import EXPECTED_UNITS
 from telemere.plans import live_tables, log_loads
 from telemere.sources.data_folder import DataFolder
-from telemere.streaming import co2_events, consolidation, gold, heat_alerts, lateness, sessions, silver, status
+from telemere.streaming import batches, co2_events, consolidation, gold, heat_alerts, lateness, sessions, silver, status
 from tests.builders import add_segment, at, data_files, lose_last_commit, message, wide
 from tests.comparing import assert_matches_sql, assert_rows
 
@@ -44,10 +45,17 @@ def interleaved(data_dir: str, name: str) -> list[pa.Table]:
 
 
 def feed(segments: list[pa.Table], folder: Path, run, start) -> None:
-    """Run the job over all segments but the last, lose the last commit, and restart once the rest has arrived."""
+    """Run the job over all segments but the last, and restart once the rest has arrived.
+
+    The crash in between comes at the worst moment: the tables are changed, but neither the writes' marks nor
+    Spark's commit say so.
+    """
     for segment in segments[:-1]:
         add_segment(folder, segment)
-    start().awaitTermination()
+    with pytest.MonkeyPatch.context() as patch:
+        move_to = batches._Write.move_to
+        patch.setattr(batches._Write, "move_to", lambda write, stage: stage == "done" or move_to(write, stage))
+        start().awaitTermination()
     lose_last_commit(run.checkpoint)
     add_segment(folder, segments[-1])
     start().awaitTermination()
@@ -90,7 +98,8 @@ def test_device_job_across_batches_and_a_crash(spark, data_dir, folder, table, r
 
 
 def test_status_across_batches_and_a_crash(spark, awkward_site, folder, log, table, run):
-    feed(interleaved(awkward_site, "sensor_log"), folder, run, lambda: status.keep_sensor_status(spark, log, table, run))
+    segments = interleaved(awkward_site, "sensor_log")
+    feed(segments, folder, run, lambda: status.keep_sensor_status(spark, log, table, run))
     assert_matches_sql(status.read_sensor_status(spark, table), live_tables.STREAM_SENSOR_STATUS_SQL, awkward_site)
 
 
@@ -143,6 +152,19 @@ def test_late_readings_split_and_rejoin_an_alert(spark, folder, log, table, run)
     assert_rows(alerts_after((3000, 28.5)), [("s1", at(10), None, 4, 35.0)])
 
 
+def test_a_late_temperature_reaches_an_event_across_midnight(spark, folder, table, run):
+    def device(minutes: float, kind: str, value: float) -> tuple:
+        return f"{at(minutes).isoformat()}Z", "d", "main", 0, kind, value, EXPECTED_UNITS[kind]
+
+    earlier = [device(minutes, "co2", 1200.0) for minutes in (-600, -6, -5)] + [device(-20, "temperature", 20.0)]
+    add_segment(folder, earlier + [device(-21, "temperature", 10.0)], schemas.DEVICE_READING)
+    add_segment(folder, [device(10, "temperature", 30.0)], schemas.DEVICE_READING)
+    devices = Table(str(folder)).stream(spark, schemas.DEVICE_READING, files_per_batch=1)
+    co2_events.keep_co2_events(devices, table, run).awaitTermination()
+    matched = table.read(spark).select("event_time", "matches", "avg_temperature")
+    assert_rows(matched, [(at(-600), 0, None), (at(-6), 2, 15.0), (at(-5), 2, 25.0)])
+
+
 def test_an_upsert_leaves_other_days_alone(spark, folder, log, table, run):
     send(folder, (0, 20), (1440, 20))
     gold.keep_hourly_figures(spark, log, table, run).awaitTermination()

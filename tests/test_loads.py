@@ -19,7 +19,7 @@ from telemere.streaming.console import watch_log
 from telemere.streaming.gold import DAILY_FIGURES
 from telemere.streaming.medallion import Tiers, run_tiers
 from telemere.streaming.runner import await_all, for_each_batch
-from tests.builders import add_segment, at, data_files, frame, land, lose_last_commit, message, wide
+from tests.builders import add_segment, at, data_files, frame, land, lose_last_commit, message, reading, wide
 from tests.comparing import assert_rows, rows_of
 
 
@@ -103,21 +103,61 @@ def test_the_file_sink_ignores_a_repeated_batch(spark, folder, table, run):
     assert sensors_in(spark, table) == ["a"] * 3
 
 
-def test_a_half_written_batch_is_completed(spark, folder, table, run):
-    def write_half_then_fail(batch):
-        batch.append(table, batch.rows.orderBy("sensor_id").limit(1) if batch.id else batch.rows)
-        if batch.id:
-            raise OSError("made-up failure")
+@pytest.mark.parametrize("rows_written", [0, 1, 3])
+def test_an_interrupted_write_is_completed(spark, folder, table, run, monkeypatch, rows_written):
+    def write_some_then_fail(self, rows, append=Table.append):
+        append(self, rows.orderBy("sensor_id").limit(rows_written))
+        raise OSError("made-up failure")
 
     log = ArchivedLog(str(folder), files_per_batch=1)
-    add_segment(folder, [message(0, wide("a"))])
+    table.append(frame(spark, [reading("a", at(0), 20.0)], schemas.READING))
     add_segment(folder, [message(1, wide("a")), message(2, wide("a")), message(3, wide("b", temperature="NaN"))])
-    with pytest.raises(StreamingQueryException):
-        for_each_batch(silver.silver_rows(log.stream(spark)), run, write_half_then_fail).awaitTermination()
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "append", write_some_then_fail)
+        silver.load_silver(spark, log, table, run).awaitTermination()
     before = data_files(table)
     silver.load_silver(spark, log, table, run).awaitTermination()
     assert sensors_in(spark, table) == ["a", "a", "a", "b"]
-    assert before < data_files(table)
+    assert before <= data_files(table)
+
+
+def test_tasks_of_a_killed_write_are_not_published_by_the_next(spark, table):
+    rows = frame(spark, [reading("a", at(0), 20.0)], schemas.READING)
+    Table(f"{table.path}/_temporary/0/task_202603080000_0000_m_000099").append(rows)
+    table.append(rows)
+    assert sensors_in(spark, table) == ["a"]
+
+
+def test_a_batch_whose_notice_failed_is_announced_again_but_not_written_again(spark, folder, table, run):
+    notices = []
+
+    def notify(batch_id: int) -> None:
+        notices.append((batch_id, len(sensors_in(spark, table))))
+        if len(notices) == 2:
+            raise OSError("made-up failure")
+
+    log, notifying = ArchivedLog(str(folder), files_per_batch=1), Run(run.checkpoint, after_write=notify)
+    for offset in range(3):
+        add_segment(folder, [message(offset, wide("a"))])
+    with pytest.raises(StreamingQueryException):
+        silver.load_silver(spark, log, table, notifying).awaitTermination()
+    silver.load_silver(spark, log, table, notifying).awaitTermination()
+    assert notices == [(0, 1), (1, 2), (1, 2), (2, 3)]
+
+
+def test_a_new_checkpoint_on_a_streamed_table_is_refused(spark, folder, tmp_path, table, run):
+    land(folder, "first.json", wide("a"))
+    load_bronze(spark, LandingFolder(str(folder)), table, run).awaitTermination()
+    with pytest.raises(ValueError, match="another checkpoint"):
+        load_bronze(spark, LandingFolder(str(folder)), table, Run(str(tmp_path / "new")))
+
+
+def test_a_follower_does_not_hide_rows_of_a_batch_job(spark, tmp_path, table, run):
+    downstream = Table(str(tmp_path / "downstream"))
+    for stored in (table, downstream):
+        stored.append(frame(spark, [reading("a", at(0), 20.0)], schemas.READING))
+    with pytest.raises(ValueError, match="would hide"):
+        follow_bronze(spark, table, downstream, run)
 
 
 @pytest.mark.parametrize(

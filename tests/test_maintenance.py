@@ -59,7 +59,8 @@ def test_reloading_days_clears_those_without_files_and_spares_the_rest(spark, tm
     before = data_files(table)
     land(tmp_path / "landing", "a.json", *[wide("filed", day * DAY) for day in (0, 1, 1)])
     for _ in range(2):
-        backfill.reload_days(spark, LandingFolder(str(tmp_path / "landing")), table, date(2026, 3, 9), date(2026, 3, 10))
+        landing = LandingFolder(str(tmp_path / "landing"))
+        backfill.reload_days(spark, landing, table, date(2026, 3, 9), date(2026, 3, 10))
         days = table.read(spark).select("sensor_id", F.dayofmonth("day"))
         assert_rows(days, [("stored", 8), ("filed", 9), ("filed", 9), ("stored", 11)])
     assert {path.parent.name for path in before & data_files(table)} == {"day=2026-03-08", "day=2026-03-11"}

@@ -17,7 +17,7 @@ from telemere.operators.ordering import first_rows, with_row_numbers
 from telemere.operators.quantiles import exact_percentiles, histogram_median
 from telemere.operators.sampling import sample_per_group
 from telemere.operators.sequences import constant_runs, with_earlier_maximum, with_previous
-from telemere.operators.time_ranges import with_last_known, with_range_sums
+from telemere.operators.time_ranges import with_last_known, with_range_sums, with_recent_row
 from tests.builders import at, frame, session_settings
 from tests.comparing import assert_rows, rows_of
 
@@ -27,9 +27,9 @@ CHUNK_SIZES = [1, 7, 1000]
 
 @pytest.fixture(scope="module")
 def series() -> dict[str, list[tuple[int, int | None]]]:
-    draw = random.Random(5)
+    draw, places = random.Random(5), range(-99, 200)
     return {
-        key: [(place, draw.choice([None, 1, 1, 1, 1, 2, place])) for place in sorted(draw.sample(range(-99, 200), size))]
+        key: [(place, draw.choice([None, 1, 1, 1, 1, 2, place])) for place in sorted(draw.sample(places, size))]
         for key, size in {"hot": 200, "": 30, "pair": 2, "lone": 1}.items()
     }
 
@@ -49,17 +49,24 @@ def test_previous_row_is_found_across_chunks(spark, series, size):
         for key, points in series.items()
         for point, before in zip(points, [(None, None), *points])
     ]
-    assert_rows(with_previous(frame(spark, flat(series), SERIES), ["key"], "place", chunk(size)), expected)
+    rows = frame(spark, flat(series), SERIES)
+    assert_rows(with_previous(rows, ["key"], "place", chunk(size)), expected)
+    jumps = with_previous(rows, ["key"], "place", chunk(size), keep=F.col("place") > F.col("previous_place") + 2)
+    assert_rows(jumps, [row for row in expected if row[3] is not None and row[1] > row[3] + 2])
 
 
 @pytest.mark.parametrize("size", CHUNK_SIZES)
 def test_runs_continue_across_chunks(spark, series, size):
+    series = series | {"steady": [(place, 1) for place in range(40)], "blank": [(place, None) for place in range(9)]}
     expected = []
     for key, points in series.items():
         runs = [(value, [place for place, _ in run]) for value, run in groupby(points, key=lambda point: point[1])]
         following = [places[0] for _, places in runs[1:]] + [None]
         expected += [(key, value, run[0], run[-1], len(run), start) for (value, run), start in zip(runs, following)]
-    assert_rows(constant_runs(frame(spark, flat(series), SERIES), ["key"], "place", chunk(size), "value"), expected)
+    rows = frame(spark, flat(series), SERIES)
+    for min_reports in (1, 3):
+        runs = constant_runs(rows, ["key"], "place", chunk(size), "value", min_reports)
+        assert_rows(runs, [run for run in expected if run[4] >= min_reports])
 
 
 @pytest.mark.parametrize("size", CHUNK_SIZES)
@@ -90,7 +97,8 @@ def test_range_sums(spark, series, before, after):
 
 
 def test_a_huge_value_does_not_blur_the_sums_beside_it(spark):
-    rows = frame(spark, [(at(place), 1e300 if place == 0 else 0.1) for place in range(9)], "time timestamp_ntz, v double")
+    values = [(at(place), 1e300 if place == 0 else 0.1) for place in range(9)]
+    rows = frame(spark, values, "time timestamp_ntz, v double")
     summed = with_range_sums(rows, [], "time", {"total": "v"}, timedelta(minutes=3), timedelta(0))
     assert [row.total for row in summed.orderBy("time").collect()][4:] == pytest.approx([0.3] * 5)
 
@@ -104,6 +112,16 @@ def test_last_known_value(spark, series, max_age):
     assert_rows(with_last_known(timed(spark, series), ["key"], "time", "value", timedelta(minutes=max_age)), expected)
 
 
+@pytest.mark.parametrize("max_age", [0, 2, 60])
+def test_recent_row(spark, series, max_age):
+    expected = []
+    for key, points in series.items():
+        for (place, value), (before, earlier_value) in zip(points, [(-math.inf, None), *points]):
+            recent = (at(before), earlier_value) if place - before <= max_age else (None, None)
+            expected.append((key, at(place), value, *recent))
+    assert_rows(with_recent_row(timed(spark, series), ["key"], "time", timedelta(minutes=max_age)), expected)
+
+
 def test_percentiles_and_median_are_exact(spark):
     draw = random.Random(7)
     groups = {
@@ -111,6 +129,8 @@ def test_percentiles_and_median_are_exact(spark):
         "hundred": list(range(100)),
         "copies": [5] * 50 + [-(2**40)],
         "lone": [0],
+        "nested": [2**61 + 2**power for power in range(56)] + [2**61] * 40,
+        "extremes": [-(2**63), -(2**63) + 1, 2**63 - 2, 2**63 - 1],
     }
     rows = frame(spark, [(key, value) for key, values in groups.items() for value in values], "key string, value long")
     percents = {"p7": 7, "p50": 50, "p95": 95, "p100": 100}

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import os
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -13,7 +15,8 @@ from telemere import KafkaLog, LandingFolder, StartOffsets, folders, schemas
 from telemere.sources import landing_archive
 from telemere.sources.landing import source_file_name
 from telemere.sources.log import from_kafka_rows
-from tests.builders import at, frame, wide
+from telemere.streaming.bronze import files_taken, load_bronze, readings_per_file
+from tests.builders import at, frame, land, session_settings, wide
 from tests.comparing import assert_rows, rows_of
 
 
@@ -64,11 +67,51 @@ def test_a_backlog_is_dated_by_time_then_name(spark, tmp_path, monkeypatch, moun
     monkeypatch.setattr(landing_archive, "_is_mounted", lambda uri: mounted)
     files = frame(spark, [("b", at(1), 2), ("z", at(0), 0), ("a", at(1), 0)], schemas.LANDING_FILE)
     lines = frame(spark, [("b", 1, "x"), ("unlisted", 1, "y")], schemas.LANDING_LINE)
-    landing_archive.restore_backlog(files, lines, str(tmp_path))
+    landing_archive.restore_backlog(files, lines, str(tmp_path), files_per_batch=2)
     restored = sorted((path.stat().st_mtime, path.name, path.read_text()) for path in tmp_path.iterdir())
     assert restored == [(1, "z", ""), (2, "a", ""), (3, "b", "x\n")]
 
 
+def test_long_files_of_a_backlog_are_split_but_stay_whole_within_a_batch(spark, tmp_path, table, run):
+    lengths = {"a": 3, "b": 35, "c": 0, "d": 1, "e": 12, "f": 2, "g": 25}
+    files = frame(spark, [(name, at(0), length) for name, length in lengths.items()], schemas.LANDING_FILE)
+    lines = [(name, number + 1, wide(name)) for name, length in lengths.items() for number in range(length)]
+    landing = landing_archive.restore_backlog(
+        files, frame(spark, lines, schemas.LANDING_LINE), str(tmp_path / "in"), files_per_batch=2, lines_per_piece=10
+    )
+    assert max(len(path.read_text().splitlines()) for path in (tmp_path / "in").rglob("?")) == 10
+    load_bronze(spark, landing, table, run, {"file_name": source_file_name()}).awaitTermination()
+    expected = [(name, place // 2, length) for place, (name, length) in enumerate(lengths.items())]
+    assert_rows(readings_per_file(files_taken(spark, run.checkpoint), table.read(spark)), expected)
+
+
+def test_any_name_survives_restoring(spark, tmp_path):
+    names = ["", ".", "..", "_hidden", ".hidden", "../out", "a b+c%20*.json", "a.json.gz", "a.ZST", "é:温.json", "%"]
+    lines = frame(spark, [(name, 1, wide(name)) for name in names], schemas.LANDING_LINE)
+    landing_archive.restore_files(lines, str(tmp_path))
+    records = LandingFolder(str(tmp_path)).read(spark)
+    found = records.select(landing_archive.archived_name(source_file_name()), "sensor_id")
+    assert_rows(found, [(name, name) for name in names])
+
+
+def test_archiving_numbers_the_lines_of_files_that_are_read_in_blocks(spark, tmp_path):
+    contents = {"long one.json": [str(number) * (number % 7) for number in range(400)], "short.json": ["x", "", "x"]}
+    for name, texts in contents.items():
+        os.utime(land(tmp_path, name, *texts), (60, 60))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        lines = landing_archive.archive_lines(spark, LandingFolder(str(tmp_path)))
+    assert_rows(lines, [(name, *line) for name, texts in contents.items() for line in enumerate(texts, start=1)])
+    listing = [(name, datetime(1970, 1, 1, 0, 1), (tmp_path / name).stat().st_size) for name in contents]
+    assert_rows(landing_archive.archive_listing(spark, LandingFolder(str(tmp_path))), listing)
+
+
+def test_a_scratch_folder_goes_with_its_block_and_takes_nothing_else(spark):
+    kept = folders.work_folder(spark, "trial")
+    with folders.scratch_folder(spark, "trial") as scratch:
+        land(Path(scratch), "a.json", wide())
+    assert Path(kept).exists() and not Path(scratch).exists()
+
+
 def test_work_folders_are_new_and_in_the_shared_folder(spark):
     first, second = folders.work_folder(spark, "trial"), folders.work_folder(spark, "trial")
     assert first != second
