@@ -2,27 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemere.functions.times import whole_seconds
-from telemere.operators.quantiles import histogram_median
-from telemere.operators.sequences import day_chunk, with_previous
+from telemere.operators.quantiles import with_weighted_median
+from telemere.operators.sequences import day_chunk
+
 
+def reporting_intervals(readings: DataFrame, singly_above_s: float = math.inf) -> DataFrame:
+    """The whole seconds, `gap_s`, between a sensor's neighbouring times, and their median, `usual_interval_s`.
 
-def reporting_intervals(readings: DataFrame) -> DataFrame:
-    """The whole seconds, `gap_s`, between each two neighbouring event times of a sensor."""
+    A row stands for a `count` of equal intervals of one day and has the `gap_start` and `gap_end` of the last;
+    those above `singly_above_s` get a row each. A day has room for only 416 different intervals, so that is about
+    all a sensor brings per day when its days are put together, however much it sends.
+    """
+    start, end = F.col("gap_start"), F.col("gap_end")
+    in_day = Window.partitionBy("sensor_id", "day").orderBy("gap_end")
+    across_days = Window.partitionBy("sensor_id").orderBy("gap_end")
     times = readings.select("sensor_id", "event_time").distinct()
-    start, end = F.col("previous_event_time"), F.col("event_time")
-    pairs = with_previous(times, ["sensor_id"], "event_time", day_chunk()).where(start.isNotNull())
-    return pairs.select(
-        "sensor_id", start.alias("gap_start"), end.alias("gap_end"), whole_seconds(start, end).alias("gap_s")
+    per_day = (
+        times.select("sensor_id", day_chunk().alias("day"), F.col("event_time").alias("gap_end"))
+        .withColumn("gap_start", F.lag(end).over(in_day))
+        .withColumn("gap_s", whole_seconds(start, end))
+        .groupBy("sensor_id", "day", "gap_s", F.when(F.col("gap_s") > singly_above_s, end))
+        .agg(F.max(start).alias("gap_start"), F.max(end).alias("gap_end"), F.count("*").alias("count"))
     )
-
-
-def _usual_intervals(intervals: DataFrame) -> DataFrame:
-    """Intervals add up to a sensor's lifetime, so even a century allows fewer than 80,000 different ones."""
-    return histogram_median(intervals, ["sensor_id"], "gap_s").withColumnRenamed("gap_s", "usual_interval_s")
+    intervals = (
+        per_day.withColumn("gap_start", F.coalesce(start, F.lag(end).over(across_days)))
+        .where(start.isNotNull())
+        .select("sensor_id", "gap_start", "gap_end", whole_seconds(start, end).alias("gap_s"), "count")
+    )
+    return with_weighted_median(intervals, ["sensor_id"], "gap_s", "count", "usual_interval_s")
 
 
 def inventory(readings: DataFrame) -> DataFrame:
@@ -33,17 +46,11 @@ def inventory(readings: DataFrame) -> DataFrame:
         F.max("event_time").alias("last_event"),
         F.count_distinct("day").alias("active_days"),
     )
-    return activity.join(_usual_intervals(reporting_intervals(readings)), "sensor_id", "left")
+    usual = reporting_intervals(readings).groupBy("sensor_id").agg(F.max("usual_interval_s").alias("usual_interval_s"))
+    return activity.join(usual, "sensor_id", "left")
 
 
 def outages(readings: DataFrame, longer_than_s: int = 600, times_usual: int = 3) -> DataFrame:
-    """The silences that exceed both a fixed length and a multiple of the sensor's own median interval.
-
-    Only intervals above the fixed length are joined with the median, and few of those fit into a sensor's day.
-    """
-    intervals = reporting_intervals(readings)
-    return (
-        intervals.where(F.col("gap_s") > longer_than_s)
-        .join(_usual_intervals(intervals), "sensor_id")
-        .where(F.col("gap_s") > times_usual * F.col("usual_interval_s"))
-    )
+    """The silences that exceed both a fixed length and a multiple of the sensor's own median interval."""
+    limit = F.greatest(F.lit(longer_than_s), times_usual * F.col("usual_interval_s"))
+    return reporting_intervals(readings, singly_above_s=longer_than_s).where(F.col("gap_s") > limit).drop("count")

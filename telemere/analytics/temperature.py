@@ -45,7 +45,9 @@ def spikes(
     """
 
     def stands_out(name: str) -> Column:
-        return F.round(F.abs(F.col(name) - F.col("baseline")), 6) > degrees
+        """Rounding keeps floating-point noise from making a spike; it is slow, so it comes second."""
+        distance = F.abs(F.col(name) - F.col("baseline"))
+        return (distance > degrees) & (F.round(distance, 6) > degrees)
 
     plausible = readings.where(has_plausible_temperature()).select(*_MOMENT, "temperature")
     points = plausible.groupBy(*_MOMENT).agg(

@@ -39,35 +39,43 @@ def file_yields(files: DataFrame, lines: DataFrame) -> DataFrame:
     return listed.join(per_file, "file_name", "left").fillna(0, list(counts))
 
 
-def file_fingerprints(lines: DataFrame) -> DataFrame:
-    """Each file's `line_count` and a 120-bit `fingerprint` of its sequence of lines.
-
-    Every line is hashed with its rank in the file, and the hashes are combined by XOR, so a long file is never
-    in one place. Texts are reduced to digests before the shuffle. Ranks are counted in chunks of line numbers,
-    which may have gaps.
-    """
-    digests = lines.select(
-        "file_name",
-        "line_no",
-        number_chunk("line_no").alias("chunk"),
-        F.unhex(F.sha2("line_text", 256)).alias("digest"),
-    )
+def _renumbered(lines: DataFrame) -> DataFrame:
+    """Number each file's lines from 1 without gaps. A long file is counted in chunks, by many tasks."""
+    chunked = lines.withColumn("chunk", number_chunk("line_no"))
     earlier = F.sum("count").over(before_here(Window.partitionBy("file_name").orderBy("chunk")))
-    chunk_starts = digests.groupBy("file_name", "chunk").count().withColumn("start", F.coalesce(earlier, F.lit(0)))
+    chunk_starts = chunked.groupBy("file_name", "chunk").count().withColumn("start", F.coalesce(earlier, F.lit(0)))
     rank = F.col("start") + F.row_number().over(Window.partitionBy("file_name", "chunk").orderBy("line_no"))
-    ranked = digests.join(chunk_starts, ["file_name", "chunk"]).select(
-        "file_name", F.sha2(F.concat("digest", rank.cast("string").cast("binary")), 256).alias("hash")
-    )
+    return chunked.join(chunk_starts, ["file_name", "chunk"]).select("file_name", rank.alias("line_no"), "line_text")
+
+
+def _combined_hashes(lines: DataFrame) -> DataFrame:
+    hashed = lines.withColumn("hash", evaluated_once(F.sha2(F.concat_ws(" ", "line_no", "line_text"), 256)))
     halves = [F.bit_xor(F.conv(F.substring("hash", start, 15), 16, 10).cast("long")) for start in (1, 16)]
-    return ranked.groupBy("file_name").agg(
-        F.count("*").alias("line_count"), F.format_string("%015x%015x", *halves).alias("fingerprint")
+    return hashed.groupBy("file_name").agg(
+        F.count("*").alias("line_count"),
+        F.format_string("%015x%015x", *halves).alias("fingerprint"),
+        ((F.min("line_no") == 1) & (F.max("line_no") == F.count("*"))).alias("gapless"),
     )
 
 
+def file_fingerprints(lines: DataFrame) -> DataFrame:
+    """Each file's `line_count` and a 120-bit `fingerprint` of its sequence of lines.
+
+    Every line is hashed with its number, and the hashes are combined by XOR where they are read, so no line is
+    shuffled. Only files whose line numbers have gaps are renumbered and hashed again.
+    """
+    files = cut_lineage(_combined_hashes(lines))
+    with_gaps = files.where(~F.col("gapless")).select("file_name")
+    if not with_gaps.isEmpty():
+        renumbered = _renumbered(Lookup.of(with_gaps, ["file_name"]).join_to(lines))
+        files = files.where("gapless").unionByName(cut_lineage(_combined_hashes(renumbered)))
+    return files.drop("gapless")
+
+
 def repeated_files(lines: DataFrame) -> DataFrame:
     """The files that repeat another's content, each with the original: the least name among its equals."""
     content = ["fingerprint", "line_count"]
-    files = cut_lineage(file_fingerprints(lines))
+    files = file_fingerprints(lines)
     groups = files.groupBy(*content).agg(F.min("file_name").alias("original_name"), F.count("*").alias("files"))
     return (
         Lookup.of(groups.where(F.col("files") > 1), content)

@@ -59,13 +59,14 @@ def setting(text: str) -> tuple[str, str]:
 FOLLOW = switch("--follow", "run until stopped, not only until caught up")
 SOURCE = path("--source", "the table that the job reads")
 TABLE = path("--table", "the table that the job writes")
+EDITABLE = switch("--editable", "write a new table so that backfills and merges can change it later")
 
 
 def for_landing(parser: ArgumentParser) -> None:
     parser.add_argument("--landing", required=True, metavar="PATH", help="folder of JSON-lines files")
     parser.add_argument("--pattern", help="read only files whose name matches this glob")
     parser.add_argument("--files-per-batch", type=int, help="the most files in one micro-batch")
-    parser.add_argument("--max-tasks", type=int, help="the most tasks that read files; useful if they are tiny")
+    parser.add_argument("--write-tasks", type=int, help="gather the records of many tiny files into so many tasks")
 
 
 def for_log(parser: ArgumentParser) -> None:
@@ -85,7 +86,7 @@ def for_run(parser: ArgumentParser) -> None:
 
 
 def landing(args: Namespace) -> LandingFolder:
-    return LandingFolder(args.landing, args.pattern, args.files_per_batch, max_tasks=args.max_tasks)
+    return LandingFolder(args.landing, args.pattern, args.files_per_batch, write_tasks=args.write_tasks)
 
 
 def log(args: Namespace) -> MessageLog:
@@ -99,7 +100,7 @@ def run(args: Namespace) -> Run:
 
 
 def table(args: Namespace, name: str = "table") -> Table:
-    return Table(getattr(args, name), args.format)
+    return Table(getattr(args, name), args.format, getattr(args, "editable", False))
 
 
 def source_rows(spark: SparkSession, args: Namespace) -> DataFrame:

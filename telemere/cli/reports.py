@@ -15,9 +15,10 @@ from telemere.cli.options import SOURCE, Commands, Option, option, path, source_
 from telemere.maintenance import inspection
 from telemere.models.baseline import clipped_baselines
 from telemere.models.clusters import curve_clusters
-from telemere.models.drift import drifting_sensors
+from telemere.models.drift import drift_report
 from telemere.models.forecast import backtest
 from telemere.models.humidity import estimate_humidity
+from telemere.operators.cleaning import clean_records, message_readings
 from telemere.operators.devices import from_long_records, standardised, to_wide
 from telemere.operators.sampling import sample_per_group
 from telemere.plans.catalog import PLANS
@@ -44,7 +45,7 @@ READING_REPORTS = {
     "resample": temperature.resample,
     "baselines": clipped_baselines,
     "clusters": curve_clusters,
-    "drift": drifting_sensors,
+    "drift": drift_report,
 }
 LOG_REPORTS = {
     "offsets": log.offset_coverage,
@@ -122,6 +123,13 @@ def _report_landing(spark: SparkSession, args: Namespace) -> None:
         _deliver(landing.repeated_files(lines), args)
 
 
+@command("report-routes", options.for_landing, options.for_log, _OUTPUT)
+def _report_routes(spark: SparkSession, args: Namespace) -> None:
+    """Compare the readings that came by files with those that came by the log."""
+    by_files = clean_records(options.landing(args).read(spark))
+    _deliver(readings.route_agreement(by_files, message_readings(options.log(args).read(spark))), args)
+
+
 @command("consumer-lag", options.for_log, _COMMITS, _OUTPUT)
 def _consumer_lag(spark: SparkSession, args: Namespace) -> None:
     """Show how far each consumer of a topic is behind."""

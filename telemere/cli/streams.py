@@ -49,7 +49,7 @@ def _devices(spark: SparkSession, args: Namespace) -> DataFrame:
     return from_long_records(landing(args).stream(spark, LONG_RECORD))
 
 
-@command("load-bronze", *_FROM_FILES, switch("--mixed", "also load long device records"))
+@command("load-bronze", *_FROM_FILES, options.EDITABLE, switch("--mixed", "also load long device records"))
 def _load_bronze(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Stream landing files into a Bronze table."""
     load = bronze.load_mixed_bronze if args.mixed else bronze.load_bronze
@@ -62,7 +62,7 @@ def _follow_bronze(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return bronze.follow_bronze(spark, table(args, "source"), table(args), run(args))
 
 
-@command("load-silver", *_FROM_LOG, path("--quarantine", "table for rejected messages", required=False))
+@command("load-silver", *_FROM_LOG, options.EDITABLE, path("--quarantine", "table for rejects", required=False))
 def _load_silver(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Stream a topic into a Silver table."""
     if args.quarantine:

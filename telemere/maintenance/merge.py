@@ -2,33 +2,54 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from telemere.operators.cleaning import clean_records, decode_messages, recover_records, with_ingest_time
+from telemere.operators.cleaning import clean_records, decode_messages, recover_records, with_day, with_ingest_time
 from telemere.operators.differences import missing_rows
 from telemere.reuse import cached
 from telemere.schemas import POSITION, POSITIONED_READING, STRING, layout
-from telemere.tables import Table
+from telemere.tables import Table, days_of
 
 RECOVERED_READING = layout(POSITIONED_READING, time_form=STRING)
 
+# Tells the messages of a topic apart, and those of different topics that share a position.
+MESSAGE_KEY = [*POSITION.names, "sensor_id", "event_time"]
 
-def insert_missing(table: Table, readings: DataFrame) -> None:
+
+def insert_missing(table: Table, readings: DataFrame, key: Sequence[str] = ()) -> None:
     """Append each distinct reading that the table lacks, with a new `ingest_time`.
 
-    Readings are compared in all their columns, against the stored rows of their own days only.
+    Readings are compared with the stored rows of their own days only. They are compared in all their columns, or,
+    more cheaply, by a `key` that is never null and unique among them.
     """
     with cached(readings) if table.exists(readings.sparkSession) else nullcontext():
-        table.append(with_ingest_time(missing_rows(readings, table.read_days_of(readings))))
+        held = table.read_days_of(readings)
+        lacking = readings.join(held, list(key), "left_anti") if key else missing_rows(readings, held)
+        table.append(with_ingest_time(lacking.select(*readings.columns)))
 
 
 def merge_records(bronze: Table, records: DataFrame) -> None:
-    """Clean a batch of wide records and insert the readings that are new."""
-    insert_missing(bronze, clean_records(records))
+    """Clean a batch of wide records and insert the readings that are new.
+
+    Earlier loads may have filed a reading under another day, for example by local time. Stored rows are therefore
+    looked for by their event time, and it is the files' statistics that spare the scan the other days.
+    """
+    with cached(clean_records(records)) as readings:
+        held = bronze.read(readings.sparkSession, readings.schema).where(_measured_on(days_of(readings)))
+        bronze.append(with_ingest_time(missing_rows(readings, with_day(held))))
+
+
+def _measured_on(days: Sequence[str]) -> Column:
+    """Whether `event_time` falls on one of the days. Spark hands each comparison to the scan as a range of time."""
+    if len(days) > 1:
+        return _measured_on(days[::2]) | _measured_on(days[1::2])
+    return F.col("event_time").cast("date") == F.lit(days[0]).cast("date") if days else F.lit(False)
 
 
 def recover_messages(silver: Table, messages: DataFrame) -> None:
     """Insert the readings that the load dropped only because their time came in another known form."""
-    insert_missing(silver, recover_records(decode_messages(messages, POSITION.names)))
+    insert_missing(silver, recover_records(decode_messages(messages, POSITION.names)), MESSAGE_KEY)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from telemere.functions.measures import has_plausible_temperature, is_missing, plausible_humidity, plausible_temperature
 from telemere.functions.times import DAY, whole_seconds
 from telemere.models.humidity import humidity_slope, possible_humidity
+from telemere.operators.cleaning import evaluated_once
 from telemere.operators.lookups import Lookup
 
 UNUSUAL_ABOVE = 4.0
@@ -102,12 +103,13 @@ class NormalBehaviour:
 
         of_temperature = deviation("temperature", F.col("temperature_noise"))
         of_humidity = deviation("humidity", F.hypot(F.col("humidity_noise"), doubt))
+        distance = F.coalesce(F.hypot(of_temperature, of_humidity), of_temperature, of_humidity)
         return (
             self.sensors.join_to(readings, "left")
             .fillna(self.fleet)
             .withColumn("expected_temperature", expected_temperature)
             .withColumn("expected_humidity", possible_humidity(F.col("intercept") + F.col("slope") * assumed))
-            .withColumn("score", F.coalesce(F.hypot(of_temperature, of_humidity), of_temperature, of_humidity))
+            .withColumn("score", evaluated_once(distance))
             .select(
                 *readings.columns,
                 "expected_temperature",

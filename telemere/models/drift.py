@@ -85,9 +85,16 @@ def best_changes(offsets: DataFrame) -> DataFrame:
     )
 
 
-def drifting_sensors(
-    readings: DataFrame, min_shift: float = 1.5, min_explained: float = 0.6, seed: int = 0
-) -> DataFrame:
-    """The sensors whose best change moves the level by `min_shift` degrees and explains `min_explained` of it."""
-    changes = best_changes(daily_offsets(readings, seed))
-    return changes.where((F.abs("shift") >= min_shift) & (F.col("explained") >= min_explained))
+def drift_report(readings: DataFrame, min_shift: float = 1.5, min_explained: float = 0.6, seed: int = 0) -> DataFrame:
+    """Every sensor with enough days to be judged, and whether it is `drifting`.
+
+    It is if its best change moves the level by `min_shift` degrees and explains `min_explained` of the variance.
+    The others are of the kind `steady`, without a day on which anything began.
+    """
+    is_drift = (F.abs("shift") >= min_shift) & (F.col("explained") >= min_explained)
+    verdict = {
+        "kind": F.when(is_drift, F.col("kind")).otherwise("steady"),
+        "began_on": F.when(is_drift, F.col("began_on")),
+        "drifting": F.coalesce(is_drift, F.lit(False)),
+    }
+    return best_changes(daily_offsets(readings, seed)).withColumns(verdict)

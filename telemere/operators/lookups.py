@@ -9,9 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemere.reuse import cut_lineage
-
-BROADCAST_BYTES = 64 << 20
-ROWS_PER_TASK = 2_000_000
+from telemere.settings import BROADCAST_BYTES, ROWS_PER_TASK
 
 # At most this many keys are salted. Any other key holds a smaller share of the rows than one in this many.
 _MAX_SALTED_KEYS = 100_000
@@ -31,16 +29,18 @@ class Lookup:
     small: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES) -> Lookup:
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Lookup:
+        """Compute `rows` and measure them. Their JSON text and a word per column overstate what they take."""
         stored = cut_lineage(rows)
         size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + 8 * len(rows.columns))).first()[0]
-        return cls(stored, keys, (size or 0) <= broadcast_bytes)
+        return cls(stored, keys, (size or 0) <= BROADCAST_BYTES.of(rows.sparkSession))
 
-    def join_to(self, rows: DataFrame, how: str = "inner", rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join of `rows` with the table."""
         if self.small:
             return rows.join(F.broadcast(self.rows), list(self.keys), how)
 
+        rows_per_task = ROWS_PER_TASK.of(rows.sparkSession)
         key_hash = F.xxhash64(*self.keys).alias("_key_hash")
         sizes = rows.groupBy(key_hash).agg(F.ceil(F.count("*") / rows_per_task).alias("_shards"))
         hot = cut_lineage(sizes.where(F.col("_shards") > 1).orderBy(F.desc("_shards")).limit(_MAX_SALTED_KEYS))

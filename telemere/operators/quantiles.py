@@ -20,17 +20,11 @@ def _quotient(number: Column, divisor: Column | int) -> Column:
     return F.call_function("div", number, F.lit(divisor))
 
 
-def histogram_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The lower median of `value` per group, for values of which a group has only so many distinct ones."""
+def with_weighted_median(rows: DataFrame, keys: Sequence[str], value: str, weight: str, name: str) -> DataFrame:
+    """Add the group's lower median of `value`, each row counting `weight` times. For histograms of bounded size."""
     group = Window.partitionBy(*keys)
-    return (
-        rows.groupBy(*keys, value)
-        .count()
-        .withColumn("_reached", 2 * F.sum("count").over(up_to_here(group.orderBy(value))) >= F.sum("count").over(group))
-        .where("_reached")
-        .groupBy(*keys)
-        .agg(F.min(value).alias(value))
-    )
+    past_half = 2 * F.sum(weight).over(up_to_here(group.orderBy(value))) >= F.sum(weight).over(group)
+    return rows.withColumn(name, F.when(past_half, F.col(value))).withColumn(name, F.min(name).over(group))
 
 
 def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:

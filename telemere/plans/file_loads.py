@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemere.audits.readings import backfill_agreement
+from telemere.folders import scratch_folder
 from telemere.maintenance.backfill import rebuild_bronze, reload_days
 from telemere.operators.cleaning import clean_records
 from telemere.plans.sql_terms import FILE_READINGS, READING_COLUMNS, number_field, text_field, utc_time
@@ -30,6 +31,8 @@ from telemere.streaming.medallion import Tiers, run_tiers
 from telemere.streaming.ordered_replay import REPLAYED_READING, replay_in_order
 from telemere.streaming.runner import sink_stream
 
+_MIN_LINES_PER_TASK = 25_000
+
 
 def bronze_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landing files into Bronze, keeping the records that have a sensor id and a valid event time."""
@@ -79,11 +82,12 @@ FROM long_records WHERE device_id IS NOT NULL AND measured_at IS NOT NULL
 def rate_limited_batches(spark: SparkSession, data_dir: str, batches: int = 8) -> DataFrame:
     """Work off all listed files, oldest first, in at most `batches` batches, and report what each one loaded."""
     work = Workspace(spark, data_dir)
-    files = work.data.landing_files()
+    files, lines = work.data.landing_files(), work.data.landing_lines()
     files_per_batch = max(math.ceil(files.count() / batches), 1)
-    backlog = restore_backlog(files, work.data.landing_lines(), work.path("landing"), files_per_batch)
-    landing = replace(backlog, max_tasks=spark.sparkContext.defaultParallelism)
-    load_bronze(spark, landing, work.target, work.run, {"file_name": source_file_name()}).awaitTermination()
+    write_tasks = min(lines.count() // batches // _MIN_LINES_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+    with scratch_folder(spark, "backlog") as folder:
+        landing = replace(restore_backlog(files, lines, folder, files_per_batch), write_tasks=write_tasks)
+        load_bronze(spark, landing, work.target, work.run, {"file_name": source_file_name()}).awaitTermination()
     yields = readings_per_file(files_taken(spark, work.run.checkpoint), work.result(layout(file_name=STRING)))
     return batch_report(yields.withColumn("file_name", archived_name(F.col("file_name"))), files)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from telemere.models.anomaly import learn_parameters
 from telemere.models.baseline import clipped_baselines
 from telemere.models.clusters import curve_clusters
-from telemere.models.drift import drifting_sensors
+from telemere.models.drift import drift_report
 from telemere.models.forecast import backtest
 from telemere.models.humidity import estimate_humidity
 from telemere.plans.workspace import Workspace
@@ -67,5 +67,5 @@ def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_drift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensors whose level creeps or jumps against similar sensors, with the day on which that began."""
-    return drifting_sensors(DataFolder(spark, data_dir).bronze())
+    """Whether each sensor's level creeps or jumps against similar sensors, and the day on which that began."""
+    return drift_report(DataFolder(spark, data_dir).bronze())

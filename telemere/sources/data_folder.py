@@ -1,4 +1,10 @@
-"""A data folder: a site's log, landing archive and readings, each kept as `<name>.parquet`."""
+"""A data folder: a site's archive of seven tables, each a file or folder `<name>.parquet`.
+
+- `sensor_log`, `offset_commits`: the messages of all topics, and how far their consumers got.
+- `landing_files`, `landing_lines`: the listing and the content of a landing folder.
+- `bronze_readings`: the Bronze table as earlier loads left it.
+- `raw_readings`, `device_readings`: wide and long records, typed but unchecked.
+"""
 
 from __future__ import annotations
 
@@ -8,15 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from telemere import schemas
+from telemere.settings import BATCH_BYTES_PER_CORE, BATCH_FILES_PER_CORE, Setting
 from telemere.sources.landing import LandingFolder
 from telemere.sources.landing_archive import export_lines
 from telemere.sources.log import DEFAULT_TOPIC, ArchivedLog
 from telemere.tables import Table
 
-# A backlog is worked off in micro-batches of this much input per core, so their size follows the cluster.
-BATCH_BYTES_PER_CORE = 1 << 30
-BATCH_FILES_PER_CORE = 4
-
 
 @dataclass(frozen=True)
 class DataFolder:
@@ -30,7 +33,7 @@ class DataFolder:
         return self._read("sensor_log", schemas.MESSAGE)
 
     def log(self, topic: str = DEFAULT_TOPIC) -> ArchivedLog:
-        return ArchivedLog(self._path("sensor_log"), topic, bytes_per_batch=self._cores() * BATCH_BYTES_PER_CORE)
+        return ArchivedLog(self._path("sensor_log"), topic, bytes_per_batch=self._per_batch(BATCH_BYTES_PER_CORE))
 
     def ordered_log(self, topic: str = DEFAULT_TOPIC) -> ArchivedLog:
         """The log for jobs that rely on offset order. Its files may be in any order, so a batch takes all."""
@@ -48,7 +51,7 @@ class DataFolder:
     def export_landing(self, folder: str) -> LandingFolder:
         """Fill a new landing folder with all archived lines."""
         export_lines(self.landing_lines(), folder)
-        return LandingFolder(folder, files_per_batch=self._cores() * BATCH_FILES_PER_CORE)
+        return LandingFolder(folder, files_per_batch=self._per_batch(BATCH_FILES_PER_CORE))
 
     def bronze(self) -> DataFrame:
         return self._read("bronze_readings", schemas.BRONZE_EXTRACT).withColumnRenamed("event_day", "day")
@@ -61,10 +64,10 @@ class DataFolder:
 
     def device_stream(self) -> DataFrame:
         table = Table(self._path("device_readings"))
-        return table.stream(self.spark, schemas.DEVICE_READING, bytes_per_batch=self._cores() * BATCH_BYTES_PER_CORE)
+        return table.stream(self.spark, schemas.DEVICE_READING, bytes_per_batch=self._per_batch(BATCH_BYTES_PER_CORE))
 
-    def _cores(self) -> int:
-        return self.spark.sparkContext.defaultParallelism
+    def _per_batch(self, per_core: Setting) -> int:
+        return per_core.of(self.spark) * self.spark.sparkContext.defaultParallelism
 
     def _path(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"

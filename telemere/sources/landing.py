@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from telemere.schemas import WIDE_RECORD
 from telemere.session import limit_listing_tasks
+from telemere.tables import ANY_FILE_AGE
 
 
 def percent_decoded(text: Column) -> Column:
@@ -32,18 +33,17 @@ class LandingFolder:
     Attributes:
         pattern: a case-sensitive glob that a file's name must match, such as `*.json`.
         files_per_batch: the most files that one micro-batch takes, oldest first.
-        max_file_age: how much older than the newest file a file may be and still be loaded. Files keep their
-            time when they are moved in, so Spark's own limit of a week would lose late ones without a word.
-            A shorter age lets a long-running stream forget old names.
-        max_tasks: the most tasks that read records at once. Spark gives a task at most 32 files however small they
-            are, and each task writes a file per day, so a limit keeps tiny files from making a table of tiny files.
+        max_file_age: how much older than the newest file a file may be and still be loaded. A limit lets a
+            long-running stream forget old names.
+        write_tasks: shuffle the records evenly into this many tasks. Spark gives a task at most 32 files however
+            small they are, and each task writes a file per day, so tiny files would make a table of tiny files.
     """
 
     path: str
     pattern: str | None = None
     files_per_batch: int | None = None
-    max_file_age: str = "36500d"
-    max_tasks: int | None = None
+    max_file_age: str = ANY_FILE_AGE
+    write_tasks: int | None = None
 
     def read(self, spark: SparkSession, schema: StructType = WIDE_RECORD) -> DataFrame:
         """The records of all files that are there now."""
@@ -64,7 +64,7 @@ class LandingFolder:
         return spark.read.load(self.path, "binaryFile", **self._options())
 
     def _in_tasks(self, records: DataFrame) -> DataFrame:
-        return records.coalesce(self.max_tasks) if self.max_tasks else records
+        return records.repartition(self.write_tasks) if self.write_tasks else records
 
     def _options(self, **more: object) -> dict[str, object]:
         options = {"lineSep": "\n", "recursiveFileLookup": True, "pathGlobFilter": self.pattern, **more}

@@ -123,13 +123,18 @@ class Batch:
         write = self._write(name)
         if write.is_at(_DONE):
             return
+        by_day = bool(partition_columns(updates))
         if write.founds(table):
-            table.overwrite(updates)
-        elif partition_columns(updates):
+            revised = updates
+        elif by_day:
             with cached(updates):
-                table.overwrite_days(write.journaled(combine(table.read_days_of(updates), updates)))
+                revised = write.journaled(combine(table.read_days_of(updates), updates))
         else:
-            table.overwrite(write.journaled(combine(table.read(self.spark, updates.schema), updates)))
+            revised = write.journaled(combine(table.read(self.spark, updates.schema), updates))
+        if by_day:
+            table.overwrite_days(revised)
+        else:
+            table.overwrite(revised)
         write.move_to(_DONE)
 
     def swap(self, table: Table, outdated: DataFrame, current: DataFrame, name: str = "table") -> None:

@@ -17,7 +17,7 @@ from telemere.functions.measures import has_plausible_temperature
 from telemere.operators.cleaning import message_readings, with_day
 from telemere.operators.lookups import Lookup
 from telemere.operators.sequences import before_here, up_to_here
-from telemere.reuse import cached
+from telemere.reuse import cut_lineage
 from telemere.schemas import DATE, DOUBLE, LONG, STRING, TIME, layout
 from telemere.sources.log import MessageLog
 from telemere.streaming.batches import Batch, replacing
@@ -116,14 +116,14 @@ def keep_heat_alerts(
             F.max("temperature").alias("peak_temperature"),
             F.max("batch_id").alias("batch_id"),
         )
-        with cached(sensor_days.where(F.col("batch_id") == batch.id).drop("batch_id")) as touched:
-            renewed = _renewed_stretches(remembered, touched, limits)
-            batch.upsert(stretches, renewed, replacing(*_SENSOR_DAY), name="stretches")
-
-            sensors = touched.select("sensor_id").distinct()
-            known = stretches.read(batch.spark, renewed.schema).join(sensors, "sensor_id", "left_semi")
-            outdated = alerts.read(batch.spark, layout(HEAT_ALERT, day=DATE)).join(sensors, "sensor_id", "left_semi")
-            batch.swap(alerts, outdated, with_day(alerts_from_stretches(known), "opened_at"))
+        touched = cut_lineage(sensor_days.where(F.col("batch_id") == batch.id).drop("batch_id"))
+        renewed = _renewed_stretches(remembered, touched, limits)
+        batch.upsert(stretches, renewed, replacing(*_SENSOR_DAY), name="stretches")
+
+        sensors = touched.select("sensor_id").distinct()
+        known = stretches.read(batch.spark, renewed.schema).join(sensors, "sensor_id", "left_semi")
+        outdated = alerts.read(batch.spark, layout(HEAT_ALERT, day=DATE)).join(sensors, "sensor_id", "left_semi")
+        batch.swap(alerts, outdated, with_day(alerts_from_stretches(known), "opened_at"))
 
     readings = message_readings(log.stream(spark)).where(has_plausible_temperature()).drop("humidity")
     return for_each_batch(readings, run, revise)

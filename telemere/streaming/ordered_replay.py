@@ -19,6 +19,9 @@ from telemere.tables import Table
 
 REPLAYED_READING = layout(READING, slice_no=INT)
 
+# A slice's bounds are right to one part in this many of its rows. That keeps the tasks' sketches tiny.
+_ACCURACY_PER_SLICE = 25
+
 
 def stage_slices(readings: DataFrame, folder: str, slices: int) -> list[str]:
     """Write at most `slices` folders of about equal size and return their paths, earliest slice first.
@@ -27,7 +30,8 @@ def stage_slices(readings: DataFrame, folder: str, slices: int) -> list[str]:
     Readings of one instant share a slice, but the input split lets them spread over many tasks.
     """
     shares = [index / slices for index in range(1, slices + 1)]
-    ends = readings.agg(F.percentile_approx(epoch_micros(F.col("event_time")), shares)).first()[0] or []
+    quantiles = F.percentile_approx(epoch_micros(F.col("event_time")), shares, _ACCURACY_PER_SLICE * slices)
+    ends = readings.agg(quantiles).first()[0] or []
     bounds = [after_epoch(F.lit(end)) for end in sorted(set(ends[:-1]))]
     slice_index = sum(((F.col("event_time") > bound).cast("int") for bound in bounds), F.lit(0))
     line = wide_json(F.col("sensor_id"), F.col("temperature"), F.col("humidity"), F.col("event_time"))

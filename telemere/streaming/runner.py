@@ -50,20 +50,21 @@ def for_each_batch(stream: DataFrame, run: Run, handle: Callable[[Batch], None])
     return run.start(stream.writeStream.foreachBatch(on_batch))
 
 
-def _is_batch_written(spark: SparkSession, table: Table) -> bool:
-    return table.format != DELTA and table.exists(spark) and not table.has_sink_log(spark)
+def _began_without_sink(spark: SparkSession, table: Table, run: Run) -> bool:
+    """Whether the table or the stream has a past that the log of Spark's file sink would lack."""
+    return table.format != DELTA and not table.has_sink_log(spark) and (table.exists(spark) or run.has_progress(spark))
 
 
 def sink_stream(stream: DataFrame, table: Table, run: Run) -> StreamingQuery:
     """Append a stream to a table of its own through the format's transactional sink.
 
-    The two cases in which Spark's file sink loses rows without a word are refused.
+    Spark's file sink loses rows without a word unless its table and its checkpoint began together.
     """
     spark = stream.sparkSession
     if run.after_write:
         raise ValueError("this job commits inside its sink and cannot call after_write")
-    if _is_batch_written(spark, table):
-        raise ValueError(f"{table.path} holds rows of a batch job, which a file sink would hide from readers")
+    if _began_without_sink(spark, table, run):
+        raise ValueError(f"{table.path} did not begin with this stream, so its sink would hide rows from readers")
     if table.has_sink_log(spark) and table.exists(spark) and not run.has_progress(spark):
         raise ValueError(f"{table.path} was filled from another checkpoint, so its sink would skip the new batches")
     writer = stream.writeStream.format(table.format).option("path", table.path)
@@ -72,7 +73,7 @@ def sink_stream(stream: DataFrame, table: Table, run: Run) -> StreamingQuery:
 
 def append_stream(stream: DataFrame, table: Table, run: Run) -> StreamingQuery:
     """Append a stream of freshly stamped rows to a new table, to its own, or to a backfilled or compacted one."""
-    if run.after_write or _is_batch_written(stream.sparkSession, table):
+    if table.editable or run.after_write or _began_without_sink(stream.sparkSession, table, run):
         return for_each_batch(stream, run, lambda batch: batch.append(table, batch.rows))
     return sink_stream(stream, table, run)
 

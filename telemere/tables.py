@@ -16,6 +16,9 @@ from telemere.session import limit_listing_tasks
 
 DELTA = "delta"
 
+# Files keep their time when they are moved in, so Spark's own limit of a week would lose late ones without a word.
+ANY_FILE_AGE = "36500d"
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
@@ -37,10 +40,16 @@ def on_days(days: Collection[str]) -> Column:
 
 @dataclass(frozen=True)
 class Table:
-    """A table in one of Spark's file formats, or in Delta Lake where that is installed."""
+    """A table in one of Spark's file formats, or in Delta Lake where that is installed. It has one writer at a time.
+
+    Attributes:
+        editable: a load that starts this table writes plain files, which backfills and merges can change later.
+            Otherwise it uses Spark's file sink, which shows readers whole batches only but allows no other writer.
+    """
 
     path: str
     format: str = "parquet"
+    editable: bool = False
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether anything was committed. What a failed first write leaves behind does not count."""
@@ -96,7 +105,7 @@ class Table:
             # The file source takes a folder or a glob, so a lone file is named by a glob that matches only itself.
             parent, name = posixpath.split(path)
             path = posixpath.join(parent, f"{{{name}}}")
-        return reader.schema(schema).load(path).select(*schema.names)
+        return reader.schema(schema).load(path, maxFileAge=ANY_FILE_AGE).select(*schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files.

@@ -154,7 +154,8 @@ def bronze(draw: random.Random) -> list[tuple]:
         (sensor, temperature, draw.choice(humidities), time, time + draw.choice(delays), time.date())
         for sensor, temperature, time in measured
     ]
-    return rows + rows[::9]
+    misfiled = [(*row[:5], at(0).date()) if place % 44 == 0 else row for place, row in enumerate(rows)]
+    return misfiled + misfiled[::9]
 
 
 def devices(draw: random.Random) -> list[tuple]:

@@ -53,9 +53,10 @@ def command(spark, tmp_path):
         (f"archive-landing {FILES} --files @listing --lines @out", 4),
         (f"report-landing yields {FILES} --table @out", 2),
         (f"report-landing redeliveries {FILES} --table @out", 0),
+        (f"report-routes {FILES} {LOG} --table @out", 2),
         (f"report-log rejects {LOG} --table @out", 3),
         (f"report-log clocks {LOG} --table @out", 1),
-        (f"report-devices rollup {FILES} --standardise --max-tasks 1 --table @out", 3),
+        (f"report-devices rollup {FILES} --standardise --write-tasks 1 --table @out", 3),
     ],
 )
 def test_command_writes_its_table(spark, tmp_path, command, line, rows):
@@ -81,6 +82,14 @@ def test_command_reads_a_streamed_bronze(spark, tmp_path, command, line):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 3
 
 
+def test_an_editable_bronze_takes_a_backfill_between_two_loads(spark, tmp_path, command):
+    command(f"load-bronze {FILES} {INTO} --editable")
+    command(f"backfill {FILES} --pattern *.json --table @out --days 2026-03-08 2026-03-08")
+    land(tmp_path / "landing", "c.json", wide("c"))
+    command(f"load-bronze {FILES} {INTO}")
+    assert sorted(row.sensor_id for row in spark.read.parquet(str(tmp_path / "out")).collect()) == ["a", "b", "c"]
+
+
 def test_every_report_runs_on_a_table_that_a_load_wrote(command, capsys):
     command(f"load-bronze {FILES} {INTO}")
     for name in READING_REPORTS:

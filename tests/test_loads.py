@@ -152,6 +152,13 @@ def test_a_new_checkpoint_on_a_streamed_table_is_refused(spark, folder, tmp_path
         load_bronze(spark, LandingFolder(str(folder)), table, Run(str(tmp_path / "new")))
 
 
+def test_a_load_can_continue_in_a_new_table(spark, folder, tmp_path, run):
+    for name in ("a", "b"):
+        land(folder, f"{name}.json", wide(name))
+        load_bronze(spark, LandingFolder(str(folder)), Table(str(tmp_path / name)), run).awaitTermination()
+        assert sensors_in(spark, Table(str(tmp_path / name))) == [name]
+
+
 def test_a_follower_does_not_hide_rows_of_a_batch_job(spark, tmp_path, table, run):
     downstream = Table(str(tmp_path / "downstream"))
     for stored in (table, downstream):

@@ -76,6 +76,12 @@ def test_merging_twice_changes_nothing(spark, table):
     assert_rows(table.read(spark), once)
 
 
+def test_a_reading_filed_under_another_day_is_not_inserted_again(spark, table):
+    table.overwrite(frame(spark, [("a", 20.0, 50.0, at(0), at(1), date(2026, 3, 7))], schemas.READING))
+    merge.merge_records(table, frame(spark, [("a", 20.0, 50.0, str(at(0)))], schemas.WIDE_RECORD))
+    assert table.read(spark).count() == 1
+
+
 def test_recovering_twice_changes_nothing(spark, table):
     messages = [message(offset, wide(event_time="08/03/2026 00:00:00")) for offset in range(2)] + [message(2, wide())]
     for _ in range(2):

@@ -166,7 +166,9 @@ def test_drift_is_told_from_weather_and_episodes(spark):
         rows += room(name, 12, change=lambda day: weather(day) + fault(day))
     for swing in (-6.0, 0.0, 10.0):
         rows += [row for number in range(6) for row in room(f"sheltered-{swing}-{number}", 12, swing)]
-    found = {row.sensor_id: row for row in drift.drifting_sensors(frame(spark, rows, READING)).collect()}
+    report = drift.drift_report(frame(spark, rows, READING)).collect()
+    found = {row.sensor_id: row for row in report if row.drifting}
+    assert [(row.kind, row.began_on) for row in report if not row.drifting] == [("steady", None)] * 28
     assert {name: row.kind for name, row in found.items()} == {"jumps": "jump", "creeps": "creep"}
     assert found["jumps"].began_on == at(7 * DAY).date()
     assert abs(found["creeps"].began_on - at(5 * DAY).date()) <= timedelta(days=1)

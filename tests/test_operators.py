@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from telemere.operators.differences import missing_rows, row_surplus
 from telemere.operators.lookups import Lookup
 from telemere.operators.ordering import first_rows, with_row_numbers
-from telemere.operators.quantiles import exact_percentiles, histogram_median
+from telemere.operators.quantiles import exact_percentiles, with_weighted_median
 from telemere.operators.sampling import sample_per_group
 from telemere.operators.sequences import constant_runs, with_earlier_maximum, with_previous
 from telemere.operators.time_ranges import with_last_known, with_range_sums, with_recent_row
+from telemere.settings import BROADCAST_BYTES, ROWS_PER_TASK
 from tests.builders import at, frame, session_settings
 from tests.comparing import assert_rows, rows_of
 
@@ -139,7 +140,8 @@ def test_percentiles_and_median_are_exact(spark):
         for key, values in groups.items()
     ]
     assert_rows(exact_percentiles(rows, ["key"], "value", percents), expected)
-    assert_rows(histogram_median(rows, ["key"], "value"), [(key, median) for key, _, median, *_ in expected])
+    medians = with_weighted_median(rows.groupBy("key", "value").count(), ["key"], "value", "count", "median")
+    assert_rows(medians.select("key", "median").distinct(), [(key, median) for key, _, median, *_ in expected])
 
 
 def test_row_numbers_spread_a_mass_of_equal_rows(spark):
@@ -159,12 +161,14 @@ def test_first_rows_put_null_before_and_nan_after_numbers(spark):
 def test_a_lookup_too_large_to_broadcast_is_salted(spark, series, how):
     rows = frame(spark, flat(series) + [("hot", 0, 0)] * 100 + [(None, 0, 0)], SERIES)
     table = frame(spark, [("hot", 1), ("hot", 2), ("", 3), ("absent", 4)], "key string, extra int")
-    small, large = Lookup.of(table, ["key"]), Lookup.of(table, ["key"], broadcast_bytes=10)
+    small = Lookup.of(table, ["key"])
+    with session_settings(spark, {BROADCAST_BYTES.name: "10"}):
+        large = Lookup.of(table, ["key"])
     assert small.small and not large.small
     assert_rows(small.join_to(rows, how), rows.join(table, "key", how))
     shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    with session_settings(spark, shuffled):
-        salted = large.join_to(rows, how, rows_per_task=10)
+    with session_settings(spark, shuffled | {ROWS_PER_TASK.name: "10"}):
+        salted = large.join_to(rows, how)
         assert_rows(salted, rows.join(table, "key", how))
         tasks = Counter(row.task for row in salted.withColumn("task", F.spark_partition_id()).collect())
     assert max(tasks.values()) < tasks.total() / 2
