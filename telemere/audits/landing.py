@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from telemere.functions.evaluation import evaluated_once
 from telemere.functions.payloads import line_records
 from telemere.functions.times import landing_time, parse_event_time
-from telemere.operators.cleaning import evaluated_once
 from telemere.operators.lookups import Lookup
 from telemere.operators.sequences import before_here, number_chunk
 from telemere.reuse import cut_lineage
 from telemere.schemas import STRING, layout
 
 _REQUIRED_FIELDS = layout(sensor_id=STRING, event_time=STRING)
+_CONTENT = ["fingerprint", "line_count"]
 
 
 def file_yields(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -23,14 +26,14 @@ def file_yields(files: DataFrame, lines: DataFrame) -> DataFrame:
         lambda record: F.when(record["sensor_id"].isNotNull(), parse_event_time(record["event_time"])),
     )
     blank = (F.btrim("line_text", F.lit(" \t")) == "").alias("blank")
-    judged = lines.select("file_name", blank, evaluated_once(F.array_compact(record_times)).alias("times"))
+    assessed = lines.select("file_name", blank, evaluated_once(F.array_compact(record_times)).alias("times"))
     counts = {
         "line_count": F.count("*"),
         "blank_lines": F.count_if("blank"),
         "dropped_lines": F.count_if(~F.col("blank") & (F.size("times") == 0)),
         "readings": F.sum(F.size("times")),
     }
-    per_file = judged.groupBy("file_name").agg(
+    per_file = assessed.groupBy("file_name").agg(
         *[count.alias(name) for name, count in counts.items()],
         F.min(F.array_min("times")).alias("first_event"),
         F.max(F.array_max("times")).alias("last_event"),
@@ -50,16 +53,25 @@ def _renumbered(lines: DataFrame) -> DataFrame:
 
 def _combined_hashes(lines: DataFrame) -> DataFrame:
     hashed = lines.withColumn("hash", evaluated_once(F.sha2(F.concat_ws(" ", "line_no", "line_text"), 256)))
-    halves = [F.bit_xor(F.conv(F.substring("hash", start, 15), 16, 10).cast("long")) for start in (1, 16)]
-    return hashed.groupBy("file_name").agg(
-        F.count("*").alias("line_count"),
-        F.format_string("%015x%015x", *halves).alias("fingerprint"),
-        ((F.min("line_no") == 1) & (F.max("line_no") == F.count("*"))).alias("gapless"),
+    halves = {f"half_{start}": F.conv(F.substring("hash", start, 15), 16, 10).cast("long") for start in (1, 16)}
+
+    def combined(aggregate: Callable[[str], Column]) -> Column:
+        return F.format_string("%015x%015x", *map(aggregate, halves))
+
+    return (
+        hashed.withColumns(halves)
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("line_count"),
+            combined(F.bit_xor).alias("fingerprint"),
+            combined(lambda half: F.bit_xor(half).bitwiseXOR(F.max_by(half, "line_no"))).alias("before_last_line"),
+            ((F.min("line_no") == 1) & (F.max("line_no") == F.count("*"))).alias("gapless"),
+        )
     )
 
 
 def file_fingerprints(lines: DataFrame) -> DataFrame:
-    """Each file's `line_count` and a 120-bit `fingerprint` of its sequence of lines.
+    """Each file's `line_count` and a 120-bit `fingerprint` of its sequence of lines, also `before_last_line`.
 
     Every line is hashed with its number, and the hashes are combined by XOR where they are read, so no line is
     shuffled. Only files whose line numbers have gaps are renumbered and hashed again.
@@ -74,12 +86,24 @@ def file_fingerprints(lines: DataFrame) -> DataFrame:
 
 def repeated_files(lines: DataFrame) -> DataFrame:
     """The files that repeat another's content, each with the original: the least name among its equals."""
-    content = ["fingerprint", "line_count"]
     files = file_fingerprints(lines)
-    groups = files.groupBy(*content).agg(F.min("file_name").alias("original_name"), F.count("*").alias("files"))
+    groups = files.groupBy(*_CONTENT).agg(F.min("file_name").alias("original_name"), F.count("*").alias("files"))
     return (
-        Lookup.of(groups.where(F.col("files") > 1), content)
+        Lookup.of(groups.where(F.col("files") > 1), _CONTENT)
         .join_to(files)
         .where(F.col("file_name") != F.col("original_name"))
         .select("file_name", "original_name", "line_count")
     )
+
+
+def shortened_files(lines: DataFrame) -> DataFrame:
+    """The files that repeat another's content but for its last line, each with the least name among those others.
+
+    A transfer that broke off and was made again leaves such a pair, which doubles rows just like an exact repeat.
+    """
+    files = file_fingerprints(lines)
+    shortened = files.groupBy(
+        F.col("before_last_line").alias("fingerprint"), (F.col("line_count") - 1).alias("line_count")
+    ).agg(F.min("file_name").alias("complete_name"))
+    found = shortened.join(files.select(*_CONTENT).distinct(), _CONTENT)
+    return Lookup.of(found, _CONTENT).join_to(files).select("file_name", "complete_name", "line_count")

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from telemere.cli import batch_jobs, reports, streams
 from telemere.session import build_session
+from telemere.streaming.runner import await_all
 from telemere.tables import DELTA
 
 
@@ -29,4 +30,4 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     query = args.job(spark or build_session(f"telemere {args.command}", delta=args.format == DELTA), args)
     if query:
-        query.awaitTermination()
+        await_all([query])

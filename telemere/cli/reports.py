@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from telemere.analytics import buildings, cadence, fleet_size, profiles, temperature
-from telemere.audits import devices, identities, landing, log, readings
+from telemere.audits import consumers, devices, identities, landing, log, readings
 from telemere.cli import options
 from telemere.cli.options import SOURCE, Commands, Option, option, path, source_rows, switch, table
 from telemere.maintenance import inspection
@@ -65,6 +65,7 @@ DEVICE_REPORTS = {
     "with-humidity": buildings.temperatures_with_humidity,
     "stays": buildings.device_stays,
 }
+REDELIVERY_REPORTS = {"redeliveries": landing.repeated_files, "truncated": landing.shortened_files}
 HELD_OUT_MODELS = {"temperature": backtest, "humidity": estimate_humidity}
 
 _OUTPUT = path("--table", "store the result here instead of showing its first rows", required=False)
@@ -113,14 +114,14 @@ def _report_devices(spark: SparkSession, args: Namespace) -> None:
     _deliver(DEVICE_REPORTS[args.name](standardised(rows) if args.standardise else rows), args)
 
 
-@command("report-landing", _one_of(["yields", "redeliveries"]), options.for_landing, _OUTPUT)
+@command("report-landing", _one_of(["yields", *REDELIVERY_REPORTS]), options.for_landing, _OUTPUT)
 def _report_landing(spark: SparkSession, args: Namespace) -> None:
     """Account for the files of a landing folder, or find those that were delivered twice."""
     lines = archive_lines(spark, options.landing(args))
     if args.name == "yields":
         _deliver(landing.file_yields(archive_listing(spark, options.landing(args)), lines), args)
     else:
-        _deliver(landing.repeated_files(lines), args)
+        _deliver(REDELIVERY_REPORTS[args.name](lines), args)
 
 
 @command("report-routes", options.for_landing, options.for_log, _OUTPUT)
@@ -133,13 +134,13 @@ def _report_routes(spark: SparkSession, args: Namespace) -> None:
 @command("consumer-lag", options.for_log, _COMMITS, _OUTPUT)
 def _consumer_lag(spark: SparkSession, args: Namespace) -> None:
     """Show how far each consumer of a topic is behind."""
-    _deliver(log.consumer_backlog(options.log(args).read(spark), table(args, "commits").read(spark)), args)
+    _deliver(consumers.consumer_backlog(options.log(args).read(spark), table(args, "commits").read(spark)), args)
 
 
 @command("consumer-history", _COMMITS, _OUTPUT)
 def _consumer_history(spark: SparkSession, args: Namespace) -> None:
     """Show how often each consumer failed, stood still or was set back."""
-    _deliver(log.commit_history(table(args, "commits").read(spark)), args)
+    _deliver(consumers.commit_history(table(args, "commits").read(spark)), args)
 
 
 @command("silent-sensors", SOURCE, _OUTPUT)

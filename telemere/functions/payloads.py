@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from telemere.functions.evaluation import let
 from telemere.functions.times import format_event_time
 from telemere.schemas import STRING, WIDE_RECORD, layout
 
@@ -34,7 +35,7 @@ def message_record(value: Column) -> Column:
 
 
 def message_envelope(value: Column) -> Column:
-    """The `sensor_id` and `event_time` of a message, in a form that `is_malformed` can judge."""
+    """The `sensor_id` and `event_time` of a message, in a form that `is_malformed` can check."""
     return F.from_json(strict_text(value), _ENVELOPE, {"columnNameOfCorruptRecord": "_corrupt_record"})
 
 
@@ -83,7 +84,7 @@ def field_types(value: Column) -> Column:
             ),
         )
 
-    return F.transform(F.array(F.from_json(marked, "map<string,string>", strict)), describe)[0]
+    return let(F.from_json(marked, "map<string,string>", strict), describe)
 
 
 def wide_json(sensor_id: Column, temperature: Column, humidity: Column, event_time: Column) -> Column:

@@ -6,6 +6,7 @@ time zone, which shifts it when clocks change. The functions here never do.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -110,6 +111,19 @@ def whole_seconds(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("long")
 
 
+def overlaps_days(first: Column, last: Column, days: Sequence[str], margin: timedelta = timedelta(0)) -> Column:
+    """Whether the time from `first` to `last` comes within `margin` of one of the days, given as ISO dates.
+
+    These are plain comparisons with constants, so a scan can skip the files that hold other times only.
+    """
+    if not days:
+        return F.lit(False)
+    if len(days) > 1:
+        return overlaps_days(first, last, days[::2], margin) | overlaps_days(first, last, days[1::2], margin)
+    midnight = F.lit(days[0]).cast("timestamp_ntz")
+    return (last >= midnight - F.lit(margin)) & (first < midnight + F.lit(DAY + margin))
+
+
 def utc_now() -> Column:
     """The start of the running query; in a stream, the time of the micro-batch, also when that is run again."""
     return after_epoch(F.unix_micros(F.current_timestamp()))

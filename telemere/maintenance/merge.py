@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from contextlib import nullcontext
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from telemere.functions.times import overlaps_days
 from telemere.operators.cleaning import clean_records, decode_messages, recover_records, with_day, with_ingest_time
 from telemere.operators.differences import missing_rows
 from telemere.reuse import cached
@@ -39,17 +40,11 @@ def merge_records(bronze: Table, records: DataFrame) -> None:
     looked for by their event time, and it is the files' statistics that spare the scan the other days.
     """
     with cached(clean_records(records)) as readings:
-        held = bronze.read(readings.sparkSession, readings.schema).where(_measured_on(days_of(readings)))
+        same_days = overlaps_days(F.col("event_time"), F.col("event_time"), days_of(readings))
+        held = bronze.read(readings.sparkSession, readings.schema).where(same_days)
         bronze.append(with_ingest_time(missing_rows(readings, with_day(held))))
 
 
-def _measured_on(days: Sequence[str]) -> Column:
-    """Whether `event_time` falls on one of the days. Spark hands each comparison to the scan as a range of time."""
-    if len(days) > 1:
-        return _measured_on(days[::2]) | _measured_on(days[1::2])
-    return F.col("event_time").cast("date") == F.lit(days[0]).cast("date") if days else F.lit(False)
-
-
 def recover_messages(silver: Table, messages: DataFrame) -> None:
     """Insert the readings that the load dropped only because their time came in another known form."""
     insert_missing(silver, recover_records(decode_messages(messages, POSITION.names)), MESSAGE_KEY)

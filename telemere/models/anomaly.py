@@ -13,10 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telemere.functions.evaluation import evaluated_once
 from telemere.functions.measures import has_plausible_temperature, is_missing, plausible_humidity, plausible_temperature
 from telemere.functions.times import DAY, whole_seconds
 from telemere.models.humidity import humidity_slope, possible_humidity
-from telemere.operators.cleaning import evaluated_once
 from telemere.operators.lookups import Lookup
 
 UNUSUAL_ABOVE = 4.0
@@ -91,7 +91,7 @@ class NormalBehaviour:
         """Add the expected measures, the `score`, whether it is `unusual`, and whether the sensor is `known`.
 
         A missing measure adds nothing to the score, which is null if both are missing. Without a plausible
-        temperature, humidity is judged at the expected one, with the noise of both.
+        temperature, humidity is assessed at the expected one, with the noise of both.
         """
         sine, cosine = _day_wave()
         expected_temperature = F.col("level") + F.col("by_sine") * sine + F.col("by_cosine") * cosine

@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telemere.functions.evaluation import evaluated_once, let
 from telemere.functions.measures import is_finite
-from telemere.operators.cleaning import evaluated_once
 from telemere.operators.lookups import Lookup
 from telemere.reuse import cut_lineage
 
@@ -48,11 +48,6 @@ def clipped_baselines(
     return _clip_histograms(compact, clipping).unionByName(_clip_by_aggregation(flagged.join_to(values), clipping))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once for all its uses in `body`; Spark shares no subexpressions inside lambdas."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _described(bins: Column, passes: Column) -> Column:
     """A histogram with its size, mean and population deviation."""
 
@@ -65,14 +60,14 @@ def _described(bins: Column, passes: Column) -> Column:
         return F.struct(*[field.alias(name) for name, field in fields.items()])
 
     size = total(lambda value: F.lit(1.0))
-    return _let(total(lambda value: value) / size, around)
+    return let(total(lambda value: value) / size, around)
 
 
 def _clip_histograms(histogram: DataFrame, clipping: Clipping) -> DataFrame:
     def clip(state: Column, passes_before: Column) -> Column:
         reach = clipping.reach(state["deviation"])
         near = F.filter(state["bins"], lambda entry: F.abs(entry["temperature"] - state["mean"]) <= reach)
-        shrunk = _let(
+        shrunk = let(
             near, lambda bins: F.when(F.size(bins) < F.size(state["bins"]), _described(bins, passes_before + 1))
         )
         return F.coalesce(F.when(state["passes"] == passes_before, shrunk), state)

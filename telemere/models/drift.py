@@ -2,7 +2,7 @@
 
 A sensor's day is reduced to its median departure from the sensor's usual temperature at each hour, which short
 episodes and missing hours hardly move. What sensors with a like daily curve have in common that day, such as the
-weather, is taken off. A jump and a steady creep are then tried from every day on, and the best fit is judged.
+weather, is taken off. A jump and a steady creep are then tried from every day on, and the best fit is assessed.
 """
 
 from __future__ import annotations
@@ -86,7 +86,7 @@ def best_changes(offsets: DataFrame) -> DataFrame:
 
 
 def drift_report(readings: DataFrame, min_shift: float = 1.5, min_explained: float = 0.6, seed: int = 0) -> DataFrame:
-    """Every sensor with enough days to be judged, and whether it is `drifting`.
+    """Every sensor with enough days to be assessed, and whether it is `drifting`.
 
     It is if its best change moves the level by `min_shift` degrees and explains `min_explained` of the variance.
     The others are of the kind `steady`, without a day on which anything began.

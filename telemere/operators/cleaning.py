@@ -7,17 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telemere.functions.evaluation import evaluated_once
 from telemere.functions.payloads import is_malformed, line_records, message_envelope, message_record
 from telemere.functions.times import parse_event_time, parse_other_forms, parse_utc_time, utc_now
 
 ACCEPTED = "ok"
 
 
-def evaluated_once(value: Column) -> Column:
-    """Keep the optimizer from copying a costly expression into every filter that uses its result."""
-    return F.explode(F.array(value))
-
-
 def with_day(rows: DataFrame, time: str = "event_time") -> DataFrame:
     return rows.withColumn("day", F.col(time).cast("date"))
 

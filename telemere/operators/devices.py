@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from telemere.functions.evaluation import evaluated_once
 from telemere.functions.measures import EXPECTED_UNITS, has_device_value, has_expected_unit
 from telemere.functions.times import parse_utc_time
-from telemere.operators.cleaning import evaluated_once, with_day
+from telemere.operators.cleaning import with_day
 from telemere.schemas import DEVICE_READING, LONG_RECORD
 
 FLOOR = ["building", "floor_no"]

@@ -46,6 +46,18 @@ QUALIFY file_name <> original_name
 """
 
 
+def truncated_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing files that repeat another file but lack its last line."""
+    return landing.shortened_files(DataFolder(spark, data_dir).landing_lines())
+
+
+TRUNCATED_REDELIVERIES_SQL = """
+WITH files AS (SELECT file_name, list(line_text ORDER BY line_no) AS lines FROM landing_lines GROUP BY file_name)
+SELECT part.file_name, min(whole.file_name) AS complete_name, len(part.lines) AS line_count
+FROM files AS part JOIN files AS whole ON part.lines = array_pop_back(whole.lines) GROUP BY ALL
+"""
+
+
 def route_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and day, how what arrived by files compares with what arrived by the log."""
     data = DataFolder(spark, data_dir)

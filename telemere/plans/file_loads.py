@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +30,6 @@ from telemere.streaming.medallion import Tiers, run_tiers
 from telemere.streaming.ordered_replay import REPLAYED_READING, replay_in_order
 from telemere.streaming.runner import sink_stream
 
-_MIN_LINES_PER_TASK = 25_000
-
 
 def bronze_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landing files into Bronze, keeping the records that have a sensor id and a valid event time."""
@@ -82,11 +79,10 @@ FROM long_records WHERE device_id IS NOT NULL AND measured_at IS NOT NULL
 def rate_limited_batches(spark: SparkSession, data_dir: str, batches: int = 8) -> DataFrame:
     """Work off all listed files, oldest first, in at most `batches` batches, and report what each one loaded."""
     work = Workspace(spark, data_dir)
-    files, lines = work.data.landing_files(), work.data.landing_lines()
+    files = work.data.landing_files()
     files_per_batch = max(math.ceil(files.count() / batches), 1)
-    write_tasks = min(lines.count() // batches // _MIN_LINES_PER_TASK + 1, spark.sparkContext.defaultParallelism)
     with scratch_folder(spark, "backlog") as folder:
-        landing = replace(restore_backlog(files, lines, folder, files_per_batch), write_tasks=write_tasks)
+        landing = restore_backlog(files, work.data.landing_lines(), folder, files_per_batch)
         load_bronze(spark, landing, work.target, work.run, {"file_name": source_file_name()}).awaitTermination()
     yields = readings_per_file(files_taken(spark, work.run.checkpoint), work.result(layout(file_name=STRING)))
     return batch_report(yields.withColumn("file_name", archived_name(F.col("file_name"))), files)

@@ -110,13 +110,13 @@ def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TEMPERATURE_SPIKES_SQL = f"""
 WITH {PLAUSIBLE_READINGS},
-judged AS (
+assessed AS (
     SELECT *, avg(temperature) OVER w AS baseline, count(*) OVER w AS history_rows FROM plausible
     WINDOW w AS (PARTITION BY sensor_id ORDER BY event_time
                  RANGE BETWEEN INTERVAL 6 HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
 )
 SELECT sensor_id, event_time, temperature, min(baseline) AS baseline, min(history_rows) AS history_rows
-FROM judged WHERE judged.history_rows >= 3 AND round(abs(temperature - judged.baseline), 6) > 8 GROUP BY ALL
+FROM assessed WHERE assessed.history_rows >= 3 AND round(abs(temperature - assessed.baseline), 6) > 8 GROUP BY ALL
 """
 
 

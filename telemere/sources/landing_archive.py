@@ -28,6 +28,9 @@ LINES_PER_PIECE = 250_000
 
 _PIECE = ["file_name", "piece"]
 
+_HIDING_START = "(?=[_.]|$)"
+_MISLEADING_DOT = r"(?i)\.(?=(_COPYING_|bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$)"
+
 
 def archive_listing(spark: SparkSession, landing: LandingFolder) -> DataFrame:
     """The name, modification time and size of each file that has content. No file is opened."""
@@ -67,10 +70,10 @@ def export_lines(lines: DataFrame, folder: str) -> None:
 def archived_name(restored_name: Column) -> Column:
     """The name in the archive of a restored file.
 
-    Usual names are restored as they are. Whatever would hide a file from Spark, have it taken for a compressed file
-    or lead out of the folder is percent-encoded, and the empty name becomes a lone `%`.
+    Usual names are restored as they are. Whatever would lead out of the folder or have a file taken for a compressed
+    one is percent-encoded, and a name that is empty or would hide the file from Spark gets a `%` in front.
     """
-    return F.when(restored_name == "%", "").otherwise(percent_decoded(restored_name))
+    return percent_decoded(F.regexp_replace(restored_name, f"^%{_HIDING_START}", ""))
 
 
 def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
@@ -143,10 +146,9 @@ def _file_writer(uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     """
     mounted = _is_mounted(uri)
     arrow_uri = uri.replace("s3a://", "s3://", 1)
-    misleading = re.compile(r"^[_.]|\.(?=(_COPYING_|bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$)", re.IGNORECASE)
 
     def restored_path(file_name, piece):
-        name = misleading.sub(lambda found: f"%{ord(found[0]):X}", quote(file_name, safe="")) or "%"
+        name = re.sub(f"^{_HIDING_START}", "%", re.sub(_MISLEADING_DOT, "%2E", quote(file_name, safe="")))
         return f"piece-{piece}/{name}" if piece else name
 
     def fragments(batches):

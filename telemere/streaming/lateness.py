@@ -42,10 +42,10 @@ def keep_late_readings(
         # Two tables take turns, so a batch that runs again still finds the progress that it started from.
         earlier = batch.state_table(f"progress-{(batch.id - 1) % 2}").read(batch.spark, _PROGRESS)
         with cached(batch.rows) as rows:
-            judged = with_earlier_maximum(
+            assessed = with_earlier_maximum(
                 rows, ["msg_partition"], "msg_offset", number_chunk("msg_offset"), "progress_time", initial=earlier
             )
-            behind = judged.where(F.col("event_time") < F.col("progress_time") - F.lit(allowed_delay))
+            behind = assessed.where(F.col("event_time") < F.col("progress_time") - F.lit(allowed_delay))
             behind_s = whole_seconds(F.col("event_time"), F.col("progress_time"))
             batch.append(late, behind.withColumn("behind_s", behind_s))
 

@@ -79,7 +79,7 @@ def append_stream(stream: DataFrame, table: Table, run: Run) -> StreamingQuery:
 
 
 def await_all(queries: Sequence[StreamingQuery], poll_seconds: int = 1) -> None:
-    """Wait until all queries have ended. If one fails, the others are stopped and its error is raised."""
+    """Wait until all queries have ended. If one fails or the wait is interrupted, all are stopped."""
     try:
         while not all([query.awaitTermination(poll_seconds) for query in queries]):
             continue

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from telemere.functions.times import epoch_micros, floor_to, micros
+from telemere.functions.times import epoch_micros, floor_to, micros, overlaps_days
 from telemere.operators.cleaning import message_readings, with_day
 from telemere.operators.sequences import before_here, up_to_here
 from telemere.reuse import cached
@@ -16,7 +16,7 @@ from telemere.schemas import DATE, LONG, STRING, TIME, layout
 from telemere.sources.log import MessageLog
 from telemere.streaming.batches import Batch
 from telemere.streaming.runner import Run, for_each_batch
-from telemere.tables import Table
+from telemere.tables import Table, days_of
 
 SESSION = layout(sensor_id=STRING, session_start=TIME, session_end=TIME, readings=LONG)
 
@@ -49,6 +49,18 @@ def join_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
     return _spans(marked.withColumn("session_no", F.count_if("opens").over(up_to_here(in_order))), "session_no")
 
 
+def _within_reach(sessions: Table, spans: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored sessions that the new spans may join. A span is shorter than `gap`, and reaches that far again."""
+    start, end = F.col("session_start"), F.col("session_end")
+    stored = sessions.read(spans.sparkSession, layout(SESSION, day=DATE))
+    nearby = stored.where(overlaps_days(start, end, days_of(with_day(spans, "session_start")), 2 * gap))
+    reach = spans.groupBy("sensor_id").agg(
+        (F.min(start) - F.lit(gap)).alias("reach_start"), (F.max(end) + F.lit(gap)).alias("reach_end")
+    )
+    in_reach = (end >= F.col("reach_start")) & (start <= F.col("reach_end"))
+    return nearby.join(reach, "sensor_id").where(in_reach).select(*stored.columns)
+
+
 def keep_sessions(
     spark: SparkSession, log: MessageLog, sessions: Table, run: Run, gap: timedelta = timedelta(minutes=90)
 ) -> StreamingQuery:
@@ -60,13 +72,7 @@ def keep_sessions(
 
     def revise(batch: Batch) -> None:
         with cached(activity_spans(batch.rows, gap)) as spans:
-            reach = spans.groupBy("sensor_id").agg(
-                (F.min("session_start") - F.lit(gap)).alias("reach_start"),
-                (F.max("session_end") + F.lit(gap)).alias("reach_end"),
-            )
-            in_reach = (F.col("session_end") >= F.col("reach_start")) & (F.col("session_start") <= F.col("reach_end"))
-            stored = sessions.read(batch.spark, layout(SESSION, day=DATE))
-            outdated = stored.join(reach, "sensor_id").where(in_reach).select(*stored.columns)
+            outdated = _within_reach(sessions, spans, gap)
             current = join_spans(outdated.drop("day").unionByName(spans), gap)
             batch.swap(sessions, outdated, with_day(current, "session_end"))
 

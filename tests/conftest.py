@@ -15,10 +15,16 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """The session is in a zone with clock changes, so that any reliance on the session zone shows."""
+    """The session is in a zone with clock changes, so that any reliance on the session zone shows.
+
+    The many short streams of the tests share their generated code instead of each compiling it again.
+    """
     settings = {
         "spark.master": "local[*]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "4g",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

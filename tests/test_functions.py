@@ -114,8 +114,8 @@ def test_a_wrongly_typed_field_costs_only_itself(spark, value, expected):
     assert_rows(readings, [(*expected, START, START.date())])
 
 
-@pytest.mark.parametrize("judge", [cleaning.message_outcomes, cleaning.triage_messages])
-def test_the_first_broken_rule_is_the_reason(spark, judge):
+@pytest.mark.parametrize("classify", [cleaning.message_outcomes, cleaning.triage_messages])
+def test_the_first_broken_rule_is_the_reason(spark, classify):
     cases = {
         "ok": [wide(), wide(""), wide(temperature="warm")],
         "malformed": [
@@ -132,8 +132,8 @@ def test_the_first_broken_rule_is_the_reason(spark, judge):
     }
     listed = [(value, reason) for reason, values in cases.items() for value in values]
     messages = frame(spark, [message(offset, value) for offset, (value, _) in enumerate(listed)], MESSAGE)
-    judged = judge(messages, ["msg_offset"]).select("msg_offset", "reason")
-    assert_rows(judged, [(offset, reason) for offset, (_, reason) in enumerate(listed)])
+    reasons_given = classify(messages, ["msg_offset"]).select("msg_offset", "reason")
+    assert_rows(reasons_given, [(offset, reason) for offset, (_, reason) in enumerate(listed)])
 
 
 def test_files_take_arrays_but_the_log_does_not(spark, tmp_path):

@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from telemere import StartOffsets
+from telemere.functions.times import overlaps_days
 from telemere.maintenance.inspection import earliest_readings
 from telemere.operators import cleaning
 from telemere.plans.catalog import PLANS
@@ -40,6 +42,12 @@ def test_topic_and_start_offset_reach_the_scan(spark, data, explained):
     assert "EqualTo(topic,iot_sensor)" in plan and "GreaterThanOrEqual(msg_offset,500)" in plan
 
 
+def test_days_of_event_time_reach_the_scan(data, explained):
+    time = F.col("event_time")
+    plan = explained(data.bronze().where(overlaps_days(time, time, ["1970-01-01", "2026-03-08"])), "formatted")
+    assert "LessThan(event_time,1970-01-02T00:00)" in plan and "GreaterThanOrEqual(event_time,2026-03-08T00:00)" in plan
+
+
 def test_the_preview_sorts_nothing_whole(data, explained):
     plan = explained(earliest_readings(data.bronze()))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan

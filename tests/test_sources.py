@@ -86,7 +86,8 @@ def test_long_files_of_a_backlog_are_split_but_stay_whole_within_a_batch(spark,
 
 
 def test_any_name_survives_restoring(spark, tmp_path):
-    names = ["", ".", "..", "_hidden", ".hidden", "../out", "a b+c%20*.json", "a.json.gz", "a.ZST", "é:温.json", "%"]
+    names = ["", ".", "..", "_hidden", ".hidden", "../out", "a.json.gz", "a.ZST"]
+    names += ["a b+c%20*.json", "é:温.json", "%", "%_"]
     lines = frame(spark, [(name, 1, wide(name)) for name in names], schemas.LANDING_LINE)
     landing_archive.restore_files(lines, str(tmp_path))
     records = LandingFolder(str(tmp_path)).read(spark)
