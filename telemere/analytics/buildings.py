@@ -86,6 +86,7 @@ def temperatures_with_humidity(devices: DataFrame, max_age: timedelta = HOUR) ->
     """Give each temperature the latest humidity of its floor that is at most `max_age` old, the highest on ties.
 
     The lookup is made once per floor and time and then joined on both, so a busy floor is spread over its times.
+    A mass of rows at one time meets a single row there, which lets Spark's adaptive skew join split it.
     """
     instant = [*FLOOR, "event_time"]
     both_kinds = usable_readings(devices, "temperature", "humidity")

@@ -14,7 +14,8 @@ from telemere.functions.measures import has_plausible_temperature, is_finite
 from telemere.functions.times import QUARTER_HOUR, after_epoch, epoch_micros, floor_to, micros
 from telemere.operators.lookups import Lookup
 from telemere.operators.sequences import constant_runs, day_chunk
-from telemere.operators.time_ranges import with_range_sums, with_recent_row
+from telemere.operators.time_ranges import with_recent_row, with_trailing_sums
+from telemere.reuse import cut_lineage
 
 _MOMENT = ["sensor_id", "event_time"]
 
@@ -40,8 +41,8 @@ def spikes(
 ) -> DataFrame:
     """Plausible temperatures more than `degrees` from the mean of the sensor's plausible ones just before.
 
-    Baselines are worked out per time. Only the times whose lowest or highest value stands out are then looked up
-    among the readings.
+    Baselines are worked out per time. A time is suspect if its lowest or highest value stands out, and only one
+    that may have values in between is looked up among the readings again.
     """
 
     def stands_out(name: str) -> Column:
@@ -57,13 +58,16 @@ def spikes(
         F.max("temperature").alias("highest"),
     )
     sums = {"history_rows": "rows", "history_total": "total"}
-    suspects = (
-        with_range_sums(points, ["sensor_id"], "event_time", sums, before=history, after=timedelta(0))
+    suspects = cut_lineage(
+        with_trailing_sums(points, ["sensor_id"], "event_time", sums, history)
         .withColumn("baseline", F.try_divide("history_total", "history_rows"))
         .where((F.col("history_rows") >= min_history) & (stands_out("lowest") | stands_out("highest")))
     )
-    baselines = Lookup.of(suspects.select(*_MOMENT, "baseline", "history_rows"), _MOMENT)
-    return baselines.join_to(plausible).where(stands_out("temperature")).distinct()
+    hides_values = (F.col("rows") > 2) & (F.col("lowest") < F.col("highest"))
+    extremes = F.explode(F.array("lowest", "highest")).alias("temperature")
+    known = suspects.where(~hides_values).select(*_MOMENT, extremes, "baseline", "history_rows")
+    crowded = Lookup.of(suspects.where(hides_values).select(*_MOMENT, "baseline", "history_rows"), _MOMENT)
+    return known.unionByName(crowded.join_to(plausible)).where(stands_out("temperature")).distinct()
 
 
 def resample(readings: DataFrame, step: timedelta = QUARTER_HOUR, max_gap: timedelta = timedelta(hours=2)) -> DataFrame:

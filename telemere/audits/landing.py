@@ -52,6 +52,7 @@ def _renumbered(lines: DataFrame) -> DataFrame:
 
 
 def _combined_hashes(lines: DataFrame) -> DataFrame:
+    """Per file, the XOR of its lines' hashes in two halves of 60 bits. A second XOR takes the last line out again."""
     hashed = lines.withColumn("hash", evaluated_once(F.sha2(F.concat_ws(" ", "line_no", "line_text"), 256)))
     halves = {f"half_{start}": F.conv(F.substring("hash", start, 15), 16, 10).cast("long") for start in (1, 16)}
 

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from telemere.cli import batch_jobs, reports, streams
+from telemere.cli.options import for_session
 from telemere.session import build_session
 from telemere.streaming.runner import await_all
 from telemere.tables import DELTA
@@ -16,11 +17,10 @@ from telemere.tables import DELTA
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="telemere", description="Ingest, audit and analyse sensor readings with Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job, options in (*streams.command, *batch_jobs.command, *reports.command):
+    for name, job, own_options in (*streams.command, *batch_jobs.command, *reports.command):
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        for add_to in options:
+        for add_to in (*own_options, for_session):
             add_to(command)
-        command.add_argument("--format", default="parquet", choices=["parquet", "orc", DELTA], help="table format")
         command.set_defaults(job=job)
     return parser
 
@@ -28,6 +28,6 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command to its end, in the given session or in a new one."""
     args = build_parser().parse_args(argv)
-    query = args.job(spark or build_session(f"telemere {args.command}", delta=args.format == DELTA), args)
-    if query:
+    spark = spark or build_session(f"telemere {args.command}", args.format == DELTA, dict(args.conf))
+    if query := args.job(spark, args):
         await_all([query])

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from telemere.sources.landing import LandingFolder
 from telemere.sources.log import DEFAULT_TOPIC, ArchivedLog, KafkaLog, MessageLog
 from telemere.streaming.runner import Run
-from telemere.tables import Table
+from telemere.tables import DELTA, Table
 
 Option = Callable[[ArgumentParser], object]
 Job = Callable[[SparkSession, Namespace], StreamingQuery | None]
@@ -35,8 +35,8 @@ class Commands:
         return iter(self._entries)
 
 
-def option(flag: str, description: str, **settings: object) -> Option:
-    return lambda parser: parser.add_argument(flag, help=description, **settings)
+def option(flag: str, description: str, **details: object) -> Option:
+    return lambda parser: parser.add_argument(flag, help=description, **details)
 
 
 def path(flag: str, description: str, required: bool = True) -> Option:
@@ -56,7 +56,10 @@ def setting(text: str) -> tuple[str, str]:
     return name, value
 
 
-FOLLOW = switch("--follow", "run until stopped, not only until caught up")
+def settings(flag: str, description: str) -> Option:
+    return option(flag, f"{description}; may be repeated", type=setting, action="append", default=[], metavar="K=V")
+
+
 SOURCE = path("--source", "the table that the job reads")
 TABLE = path("--table", "the table that the job writes")
 EDITABLE = switch("--editable", "write a new table so that backfills and merges can change it later")
@@ -76,13 +79,22 @@ def for_log(parser: ArgumentParser) -> None:
     parser.add_argument("--topic", default=DEFAULT_TOPIC)
     parser.add_argument("--batch-limit", type=int, help="the most Kafka messages or archive files in one micro-batch")
     parser.add_argument("--partitions", type=int, help="how many the Kafka topic has, so that a start can be sought")
-    parser.add_argument("--kafka-option", type=setting, action="append", default=[], metavar="NAME=VALUE")
+    settings("--kafka-option", "an option of the Kafka connector")(parser)
 
 
 def for_run(parser: ArgumentParser) -> None:
     parser.add_argument("--checkpoint", required=True, metavar="PATH", help="folder for this job's progress")
-    parser.add_argument("--interval", default="0 seconds", help="the least time between batches while following")
-    FOLLOW(parser)
+    for_following(parser)
+
+
+def for_following(parser: ArgumentParser) -> None:
+    parser.add_argument("--follow", action="store_true", help="run until stopped, not only until caught up")
+    parser.add_argument("--interval", default=Run.interval, help="the least time between batches while following")
+
+
+def for_session(parser: ArgumentParser) -> None:
+    parser.add_argument("--format", default="parquet", choices=["parquet", "orc", DELTA], help="table format")
+    settings("--conf", "a Spark setting, which wins over the library's defaults")(parser)
 
 
 def landing(args: Namespace) -> LandingFolder:

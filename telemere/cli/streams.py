@@ -20,6 +20,7 @@ from telemere.streaming.co2_events import keep_co2_events
 from telemere.streaming.console import watch_log
 from telemere.streaming.heat_alerts import HeatLimits, keep_heat_alerts
 from telemere.streaming.lateness import keep_late_readings
+from telemere.streaming.ordered_replay import replay_in_order
 from telemere.streaming.runner import await_all, sink_stream
 from telemere.streaming.scoring import score_log
 from telemere.streaming.sessions import keep_sessions
@@ -162,7 +163,14 @@ def _score_log(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return score_log(spark, log(args), table(args, "model"), table(args), run(args))
 
 
-@command("tiers", options.for_landing, path("--base", "folder for the tiers and their checkpoints"), options.FOLLOW)
+@command("tiers", options.for_landing, path("--base", "folder for tables and checkpoints"), options.for_following)
 def _tiers(spark: SparkSession, args: Namespace) -> None:
     """Run landing files through Bronze, Silver and Gold."""
-    await_all(medallion.run_tiers(spark, landing(args), medallion.Tiers(args.base, args.format), args.follow))
+    tiers = medallion.Tiers(args.base, args.format)
+    await_all(medallion.run_tiers(spark, landing(args), tiers, args.follow, args.interval))
+
+
+@command("replay-in-order", options.SOURCE, options.TABLE, option("--slices", "the most batches", type=int, default=8))
+def _replay_in_order(spark: SparkSession, args: Namespace) -> None:
+    """Stream a table's readings into another in event-time order, as if they were arriving live."""
+    replay_in_order(spark, options.source_rows(spark, args), table(args), args.slices)

@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 
 from telemere.functions.measures import finite
 from telemere.functions.payloads import wide_json
-from telemere.maintenance.inspection import READING_ORDER
-from telemere.operators.ordering import with_row_numbers
+from telemere.maintenance.inspection import reading_order
+from telemere.operators.ordering import write_sorted
 from telemere.sources.log import MessageLog
 
 
 def export_sorted(readings: DataFrame, folder: str) -> DataFrame:
-    """Write all readings, numbered by `row_no`, to new Parquet files whose name order is the event-time order."""
-    numbered = with_row_numbers(readings, READING_ORDER)
-    numbered.write.option("maxRecordsPerFile", 0).parquet(folder)
-    return readings.sparkSession.read.schema(numbered.schema).parquet(folder)
+    """Write all readings to new Parquet files whose name order is the event-time order, and return them numbered."""
+    return write_sorted(readings, reading_order(readings), folder)
 
 
 def as_messages(readings: DataFrame) -> DataFrame:

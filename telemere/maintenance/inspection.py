@@ -13,13 +13,16 @@ from telemere.tables import Table
 
 PREVIEW_ROWS = 20
 
-# Event time first. The other columns make the order total, so it does not depend on how rows are stored.
-READING_ORDER = ["event_time", "sensor_id", "temperature", "humidity", "ingest_time", "day"]
+
+def reading_order(readings: DataFrame) -> list[str]:
+    """Event time first. The other columns make the order total, so it does not depend on how rows are stored."""
+    order = ["event_time", "sensor_id", "temperature", "humidity", "ingest_time", "day"]
+    return [name for name in order if name in readings.columns]
 
 
 def earliest_readings(readings: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
     """The first readings in event-time order, nulls first, numbered by `row_no`."""
-    return first_rows(readings, [name for name in READING_ORDER if name in readings.columns], count)
+    return first_rows(readings, reading_order(readings), count)
 
 
 def preview(readings: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:

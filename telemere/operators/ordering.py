@@ -5,32 +5,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemere.reuse import cut_lineage
 
-# `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
-_PLACE_MASK = (1 << 33) - 1
+def write_sorted(rows: DataFrame, order: Sequence[str], folder: str) -> DataFrame:
+    """Write `rows` in ascending order to a new folder, and read them back with `row_no`, from 1, in front.
 
-
-def place_in_partition() -> Column:
-    """The position of a row within its task, from 0."""
-    return F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-
-
-def with_row_numbers(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort `rows` ascending and put `row_no`, from 1 without gaps, in front. The partitions stay in that order.
-
-    Each range of the sort numbers its own rows and adds the sizes of the ranges before it; only those sizes,
-    one per task, leave the executors. The input split breaks ties, so a mass of equal rows is cut into many
-    ranges. Range bounds come from a sample, so the sorted rows are stored before they are counted.
+    Each range of the sort becomes one file. The input split breaks ties, so a mass of equal rows is cut into many
+    ranges. A row's number is its place in its file plus the sizes of the files before it, so only those sizes, one
+    per task, leave the executors.
     """
-    ranges = cut_lineage(rows.withColumn("_split", F.spark_partition_id()).orderBy(*order, "_split").drop("_split"))
-    sizes = dict(ranges.groupBy(F.spark_partition_id()).count().collect())
+    ranges = rows.withColumn("_split", F.spark_partition_id()).orderBy(*order, "_split").drop("_split")
+    ranges.write.option("maxRecordsPerFile", 0).parquet(folder)
+
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    file_no = F.substring_index(F.substr("_metadata.file_name", F.lit(len("part-") + 1)), "-", 1).cast("int")
+    sizes = dict(stored.groupBy(file_no).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     first_numbers = F.from_json(F.lit(str(list(firsts))), "array<long>")
-    return ranges.select((first_numbers[F.spark_partition_id()] + place_in_partition()).alias("row_no"), "*")
+    return stored.select((first_numbers[file_no] + F.col("_metadata.row_index")).alias("row_no"), "*")
 
 
 def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:

@@ -32,7 +32,7 @@ def before_here(window: WindowSpec) -> WindowSpec:
 
 
 def _seam_lane(at_seam: Column) -> Column:
-    """Groups the rows at the seams of all of a key's chunks together, and leaves the others with their chunk."""
+    """A grouping column: null for the rows at the seams of a key's chunks, which so meet, and the chunk for others."""
     return F.when(~at_seam, F.col("_chunk"))
 
 
@@ -72,9 +72,17 @@ def constant_runs(
     Returns the keys, `value`, `run_start`, `run_end`, the number of rows as `reports`, and `next_start`, the start
     of the following stretch or null.
     """
+    long_enough = F.col("reports") >= min_reports
+    pieces = _runs_in_chunks(rows.withColumn("_chunk", chunk), keys, order, value)
+    runs = _join_pieces(pieces.where(F.col("_lane").isNull() | long_enough), [*keys, "_lane"], value)
+    return runs.where(long_enough).drop("_lane", "_run")
+
+
+def _runs_in_chunks(rows: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
+    """The last row of each run within a chunk, with the start and the length of that run."""
     inside = Window.partitionBy(*keys, "_chunk").orderBy(order)
     place = F.col("_place")
-    marked = rows.withColumn("_chunk", chunk).withColumns(
+    marked = rows.withColumns(
         {
             "_place": F.row_number().over(inside),
             "_opens": ~F.lag(value).over(inside).eqNullSafe(F.col(value)),
@@ -86,15 +94,13 @@ def constant_runs(
     def where_opened(column: Column) -> Column:
         return F.max(F.when(F.col("_opens") | (place == 1), column)).over(up_to_here(inside))
 
-    ends_chunk, long_enough = F.col("next_start").isNull(), F.col("reports") >= min_reports
-    pieces = (
+    starts_chunk, ends_chunk = F.col("reports") == place, F.col("next_start").isNull()
+    return (
         marked.withColumns({"run_start": where_opened(F.col(order)), "reports": place - where_opened(place) + 1})
         .where(F.col("_closes") | ends_chunk)
-        .withColumn("_lane", _seam_lane((F.col("reports") == place) | ends_chunk))
-        .where(F.col("_lane").isNull() | long_enough)
+        .withColumn("_lane", _seam_lane(starts_chunk | ends_chunk))
         .withColumnRenamed(order, "run_end")
     )
-    return _join_pieces(pieces, [*keys, "_lane"], value).where(long_enough).drop("_lane", "_run")
 
 
 def _join_pieces(pieces: DataFrame, group: Sequence[str], value: str) -> DataFrame:

@@ -12,6 +12,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from telemere.functions.times import epoch_micros, floor_to, micros
 
@@ -58,6 +59,33 @@ def with_range_sums(
     return _gather(spread.withColumns({name: total(source) for name, source in sums.items()}), back + ahead)
 
 
+def with_trailing_sums(
+    rows: DataFrame, keys: Sequence[str], time: str, sums: Mapping[str, str], span: timedelta
+) -> DataFrame:
+    """Like `with_range_sums` up to just before each row, at half the cost, for values whose total stays below 2^53.
+
+    Each sum is the difference of two running totals. Whole parts and fractions are added up apart, so that the
+    subtraction loses nothing even after a large value.
+    """
+    width = micros(span) * _SPANS_PER_BLOCK
+    in_order = Window.partitionBy(*keys, "_block").orderBy("_at")
+
+    def in_span(value: Column) -> Column:
+        up_to_row, up_to_span = (
+            F.coalesce(F.sum(value).over(in_order.rangeBetween(Window.unboundedPreceding, -back - 1)), F.lit(0))
+            for back in (0, micros(span))
+        )
+        return up_to_row - up_to_span
+
+    def total(name: str) -> Column:
+        if isinstance(rows.schema[name].dataType, IntegralType):
+            return in_span(F.col(name))
+        return in_span(F.rint(name)) + in_span(F.col(name) - F.rint(name))
+
+    spread = _spread(rows, time, width, micros(span))
+    return _gather(spread.withColumns({name: total(source) for name, source in sums.items()}), width)
+
+
 def with_last_known(rows: DataFrame, keys: Sequence[str], time: str, value: str, max_age: timedelta) -> DataFrame:
     """Fill `value` from the key's latest row that has one and is at most `max_age` older: an as-of lookup.
 

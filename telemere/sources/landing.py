@@ -15,7 +15,7 @@ from telemere.tables import ANY_FILE_AGE
 
 def percent_decoded(text: Column) -> Column:
     """Undo percent-encoding; a plus sign stays a plus sign."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
 
 
 def source_file_name() -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from telemere import folders
 from telemere.functions.times import after_epoch
 from telemere.operators.lookups import Lookup
-from telemere.operators.ordering import with_row_numbers
+from telemere.operators.ordering import write_sorted
 from telemere.operators.sequences import up_to_here
 from telemere.reuse import cut_lineage
 from telemere.sources.landing import LandingFolder, percent_decoded, source_file_name
@@ -92,8 +92,9 @@ def restore_backlog(
     Spark's limit counts the pieces of a long file singly. If there are any, the limit is raised by the most that
     one batch has, and the other batches are filled up with empty pieces of their first file.
     """
-    queue = with_row_numbers(files.select("modified_at", "file_name"), ["modified_at", "file_name"])
-    dated = Lookup.of(queue.select("file_name", F.col("row_no").alias("modified_s")), ["file_name"])
+    with folders.scratch_folder(files.sparkSession, "queue") as scratch:
+        queue = write_sorted(files, ["modified_at", "file_name"], f"{scratch}/files")
+        dated = Lookup.of(queue.select("file_name", F.col("row_no").alias("modified_s")), ["file_name"])
     content = dated.join_to(_in_pieces(lines, lines_per_piece))
 
     first_of_batch = F.col("modified_s") - (F.col("modified_s") - 1) % files_per_batch

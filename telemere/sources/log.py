@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemere.functions.times import after_epoch, utc_now
-from telemere.operators.ordering import place_in_partition
 from telemere.schemas import MESSAGE
 from telemere.tables import Table
 
@@ -26,6 +25,9 @@ MAX_TOPIC_PARTITIONS = 1_000_000
 # How Kafka's connector spells the earliest offset of a partition.
 _KAFKA_EARLIEST = -2
 
+# `monotonically_increasing_id` counts the rows of a task in its lower 33 bits.
+_PLACE_MASK = (1 << 33) - 1
+
 
 @dataclass(frozen=True)
 class StartOffsets:
@@ -100,7 +102,7 @@ class ArchivedLog:
             "msg_value",
             F.lit(self.topic).alias("topic"),
             F.spark_partition_id().cast("long").alias("msg_partition"),
-            place_in_partition().alias("msg_offset"),
+            F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK).alias("msg_offset"),
             utc_now().alias("msg_timestamp"),
             F.lit(0).alias("msg_timestamp_type"),
         ).write.parquet(self.path)
@@ -110,10 +112,12 @@ class ArchivedLog:
 class KafkaLog:
     """A Kafka topic. Needs Spark's Kafka connector on the class path.
 
+    Offsets are cut into at least one range per core, so a few or uneven partitions do not limit the tasks.
+
     Attributes:
         partitions: how many partitions the topic has. Kafka can only seek when it is given a start for each, so
             without this number a start that covers unlisted partitions is reached by reading and skipping.
-        options: further connector options, for example for authentication or `minPartitions`.
+        options: further connector options, for example for authentication.
     """
 
     servers: str
@@ -123,10 +127,12 @@ class KafkaLog:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_rows(spark.read.load(format="kafka", **self.source_options()))
+        reader = spark.read.option("minPartitions", spark.sparkContext.defaultParallelism)
+        return from_kafka_rows(reader.load(format="kafka", **self.source_options()))
 
     def stream(self, spark: SparkSession, start: StartOffsets | None = None) -> DataFrame:
-        messages = from_kafka_rows(spark.readStream.load(format="kafka", **self.source_options(start)))
+        reader = spark.readStream.option("minPartitions", spark.sparkContext.defaultParallelism)
+        messages = from_kafka_rows(reader.load(format="kafka", **self.source_options(start)))
         return start.apply(messages) if start else messages
 
     def publish(self, messages: DataFrame) -> None:

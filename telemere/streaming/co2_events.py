@@ -26,6 +26,7 @@ CO2_EVENT = layout(building=STRING, floor_no=INT, event_time=TIME, co2=DOUBLE, m
 
 
 def _per_instant(rows: DataFrame) -> DataFrame:
+    """Per floor and time: the highest CO2 above the limit, if any, and the number and sum of the temperatures."""
     return rows.groupBy(*FLOOR, "event_time", "day").agg(
         F.max("co2").alias("co2"),
         F.sum("temperatures").alias("temperatures"),
@@ -34,7 +35,10 @@ def _per_instant(rows: DataFrame) -> DataFrame:
 
 
 def _spans_by_day(instants: DataFrame, reach: timedelta) -> DataFrame:
-    """For each floor and day, the `first` and `last` time of the instants' days that come within `reach` of it."""
+    """Per floor and day, the span from the `first` to the `last` of the instants.
+
+    A span that comes within `reach` of midnight is also added to that of the day on the other side.
+    """
 
     def spanned(spans: DataFrame) -> DataFrame:
         return spans.groupBy(*FLOOR, "day").agg(F.min("first").alias("first"), F.max("last").alias("last"))
@@ -49,7 +53,10 @@ def _near_span(margin: timedelta) -> Column:
 
 
 def _changed_events(instants: DataFrame, around: timedelta) -> DataFrame:
-    """Match the events within `around` of a span, for which the instants within twice that are enough."""
+    """Match the events within `around` of their day's span, for which the instants within twice that are enough.
+
+    An instant has a row from each batch that brought it, all with the same sums.
+    """
     sums = {"matches": "temperatures", "matched_sum": "temperature_sum"}
     nearby = instants.where(_near_span(2 * around)).withColumn("co2", F.when(_near_span(around), F.col("co2")))
     return (

@@ -1,8 +1,12 @@
 """Alerts that open at one temperature and close below a lower one, in event-time order.
 
-A late reading can open, split or join alerts anywhere in the past, so the job remembers every sensor's
-temperatures. It does not go through them again, though: each day of a sensor is boiled down to a few stretches,
-only the days that a batch touches are boiled down anew, and alerts are put together from the stretches.
+A late reading can open, split or join alerts anywhere in the past, so the job keeps three tables:
+
+1. the temperatures of all batches;
+2. each day of a sensor summarized as a few stretches, runs of readings that end with a cool one or with the day;
+3. the alerts, which are stretches chained across days.
+
+A batch renews the stretches of only the sensors and days that it touches, and then those sensors' alerts.
 """
 
 from __future__ import annotations

@@ -55,14 +55,16 @@ def summarize_silver(spark: SparkSession, silver: Table, gold: Table, run: Run)
     return keep_sensor_figures(silver.stream(spark, READING), ["day"], gold, run)
 
 
-def run_tiers(spark: SparkSession, landing: LandingFolder, tiers: Tiers, follow: bool = False) -> list[StreamingQuery]:
+def run_tiers(
+    spark: SparkSession, landing: LandingFolder, tiers: Tiers, follow: bool = False, interval: str = Run.interval
+) -> list[StreamingQuery]:
     """Bring the tiers up to date one after the other, or, with `follow`, start all three and leave them running."""
     queries = []
     source = landing
     for tier, job in (("bronze", load_bronze), ("silver", refine_bronze), ("gold", summarize_silver)):
         table = tiers.table(tier)
         folders.make_folder(spark, table.path)
-        queries.append(job(spark, source, table, Run(tiers.checkpoint(tier), follow)))
+        queries.append(job(spark, source, table, Run(tiers.checkpoint(tier), follow, interval)))
         if not follow:
             queries[-1].awaitTermination()
         source = table

@@ -71,6 +71,7 @@ def test_command_writes_its_table(spark, tmp_path, command, line, rows):
         "compact --source @lake/bronze --table @out",
         "export-sorted --source @lake/bronze --folder @out",
         "publish --source @lake/bronze --archive @out",
+        "replay-in-order --source @lake/bronze --table @out",
         "sample --source @lake/bronze --table @out",
         "predict humidity --source @lake/bronze --train-before 2026-01-01 --table @out",
         f"current-readings --bronze @lake/bronze {LOG} {INTO}",

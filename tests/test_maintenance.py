@@ -135,11 +135,12 @@ def test_compaction_plan_describes_each_day(spark, data_dir):
 def test_exported_files_keep_the_order_by_name(spark, awkward_site, tmp_path):
     bronze = DataFolder(spark, awkward_site).bronze()
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        export.export_sorted(bronze, str(tmp_path / "sorted"))
+        numbered = export.export_sorted(bronze, str(tmp_path / "sorted"))
     files = sorted(Path(tmp_path, "sorted").glob("part-*"))
-    numbers = [number for path in files for number in pq.read_table(path)["row_no"].to_pylist()]
+    stored = [row.values() for path in files for row in pq.read_table(path).to_pylist()]
     assert len(files) > 1
-    assert numbers == list(range(1, bronze.count() + 1))
+    assert_rows(numbered, [(row_no, *row) for row_no, row in enumerate(stored, start=1)])
+    assert_matches_sql(numbered, stored_tables.SORT_BY_EVENT_TIME_SQL, awkward_site)
 
 
 def test_published_messages_decode_to_the_readings(spark, data_dir):

@@ -8,16 +8,17 @@ from collections import Counter
 from datetime import timedelta
 from itertools import groupby
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from telemere.operators.differences import missing_rows, row_surplus
 from telemere.operators.lookups import Lookup
-from telemere.operators.ordering import first_rows, with_row_numbers
+from telemere.operators.ordering import first_rows, write_sorted
 from telemere.operators.quantiles import exact_percentiles, with_weighted_median
 from telemere.operators.sampling import sample_per_group
 from telemere.operators.sequences import constant_runs, with_earlier_maximum, with_previous
-from telemere.operators.time_ranges import with_last_known, with_range_sums, with_recent_row
+from telemere.operators.time_ranges import with_last_known, with_range_sums, with_recent_row, with_trailing_sums
 from telemere.settings import BROADCAST_BYTES, ROWS_PER_TASK
 from tests.builders import at, frame, session_settings
 from tests.comparing import assert_rows, rows_of
@@ -97,6 +98,23 @@ def test_range_sums(spark, series, before, after):
     assert_rows(with_range_sums(timed(spark, series), ["key"], "time", {"total": "value"}, *spans), expected)
 
 
+@pytest.mark.parametrize("span", [1, 10, 500])
+def test_trailing_sums(spark, series, span):
+    expected = [
+        (key, at(place), value, sum(v or 0 for p, v in series[key] if place - span <= p < place))
+        for key, place, value in flat(series)
+    ]
+    summed = with_trailing_sums(timed(spark, series), ["key"], "time", {"total": "value"}, timedelta(minutes=span))
+    assert_rows(summed, expected)
+
+
+def test_a_mass_of_copies_does_not_blur_the_trailing_sums_after_it(spark):
+    values = [(at(place), 8e13 + 0.25 if place == 0 else 0.1) for place in range(9)]
+    rows = frame(spark, values, "time timestamp_ntz, v double")
+    summed = with_trailing_sums(rows, [], "time", {"total": "v"}, timedelta(minutes=3))
+    assert [row.total for row in summed.orderBy("time").collect()][4:] == pytest.approx([0.3] * 5, rel=1e-12)
+
+
 def test_a_huge_value_does_not_blur_the_sums_beside_it(spark):
     values = [(at(place), 1e300 if place == 0 else 0.1) for place in range(9)]
     rows = frame(spark, values, "time timestamp_ntz, v double")
@@ -144,12 +162,12 @@ def test_percentiles_and_median_are_exact(spark):
     assert_rows(medians.select("key", "median").distinct(), [(key, median) for key, _, median, *_ in expected])
 
 
-def test_row_numbers_spread_a_mass_of_equal_rows(spark):
+def test_row_numbers_spread_a_mass_of_equal_rows(spark, tmp_path):
     rows = spark.range(9000, numPartitions=16).select(F.when(F.col("id") % 3 == 0, F.col("id")).alias("value"))
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = with_row_numbers(rows, ["value"])
-    assert rows_of(numbered) == list(enumerate([None] * 6000 + list(range(0, 9000, 3)), start=1))
-    assert max(row["count"] for row in numbered.groupBy(F.spark_partition_id()).count().collect()) < 3000
+        numbered = write_sorted(rows, ["value"], str(tmp_path / "sorted"))
+    assert sorted(rows_of(numbered)) == list(enumerate([None] * 6000 + list(range(0, 9000, 3)), start=1))
+    assert max(pq.read_metadata(path).num_rows for path in tmp_path.glob("sorted/part-*")) < 3000
 
 
 def test_first_rows_put_null_before_and_nan_after_numbers(spark):
