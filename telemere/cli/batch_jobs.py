@@ -12,7 +12,7 @@ from telemere.cli.options import SOURCE, TABLE, Commands, landing, log, option,
 from telemere.maintenance import backfill, compaction, export, inspection, merge
 from telemere.models.anomaly import learn_parameters
 from telemere.sources.landing import LandingFolder
-from telemere.sources.landing_archive import archive_lines, archive_listing
+from telemere.sources.landing_archive import archive_lines, archive_listing, restore_files
 
 command = Commands()
 
@@ -65,6 +65,12 @@ def _archive_landing(spark: SparkSession, args: Namespace) -> None:
     table(args, "lines").overwrite(archive_lines(spark, landing(args)))
 
 
+@command("restore-landing", path("--lines", "table of lines"), path("--folder", "where the files are written"))
+def _restore_landing(spark: SparkSession, args: Namespace) -> None:
+    """Write archived lines back as files, so that they can be loaded again."""
+    restore_files(table(args, "lines").read(spark), args.folder)
+
+
 @command("learn-behaviour", SOURCE, TABLE)
 def _learn_behaviour(spark: SparkSession, args: Namespace) -> None:
     """Fit and store each sensor's normal behaviour."""

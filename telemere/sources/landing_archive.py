@@ -77,7 +77,7 @@ def archived_name(restored_name: Column) -> Column:
 
 
 def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Write each archived file under its own name, its lines in order."""
+    """Write each archived file into an empty folder under its own name, its lines in order."""
     _write_files(_in_pieces(lines, lines_per_piece).withColumn("modified_s", F.lit(None).cast("long")), folder)
 
 
@@ -127,6 +127,8 @@ def _write_files(lines: DataFrame, folder: str) -> None:
     Arrow cannot date a file on HDFS, so there the tasks report which files are still to be dated.
     """
     spark = lines.sparkSession
+    if folders.has_match(spark, f"{folder}/*"):
+        raise FileExistsError(f"{folder} is not empty")
     folders.make_folder(spark, folder)
     content = F.coalesce(F.concat("line_text", F.lit("\n")), F.lit("")).cast("binary")
     undated = (

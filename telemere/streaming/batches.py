@@ -16,7 +16,7 @@ from telemere import folders
 from telemere.functions.times import time_literal
 from telemere.operators.differences import row_surplus
 from telemere.reuse import cached
-from telemere.tables import Table, days_of, partition_columns
+from telemere.tables import Table, days_of
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 Extend = Callable[[DataFrame], DataFrame]
@@ -123,18 +123,11 @@ class Batch:
         write = self._write(name)
         if write.is_at(_DONE):
             return
-        by_day = bool(partition_columns(updates))
         if write.founds(table):
-            revised = updates
-        elif by_day:
-            with cached(updates):
-                revised = write.journaled(combine(table.read_days_of(updates), updates))
-        else:
-            revised = write.journaled(combine(table.read(self.spark, updates.schema), updates))
-        if by_day:
-            table.overwrite_days(revised)
+            table.overwrite_days(updates)
         else:
-            table.overwrite(revised)
+            with cached(updates):
+                table.overwrite_days(write.journaled(combine(table.read_days_of(updates), updates)))
         write.move_to(_DONE)
 
     def swap(self, table: Table, outdated: DataFrame, current: DataFrame, name: str = "table") -> None:

@@ -80,11 +80,11 @@ class Table:
         return spark.read.load(paths, self.format, schema, basePath=self.path).select(*schema.names)
 
     def read_days_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the days on which `rows` fall, with the columns of `rows`."""
+        """The stored rows of the days on which `rows` fall, with their columns; all of a table without days."""
         spark = rows.sparkSession
-        if not self.exists(spark):
-            return no_rows(spark, rows.schema)
-        return self.read_days(spark, rows.schema, days_of(rows))
+        if partition_columns(rows) and self.exists(spark):
+            return self.read_days(spark, rows.schema, days_of(rows))
+        return self.read(spark, rows.schema)
 
     def stream(
         self,
@@ -122,7 +122,7 @@ class Table:
         self._writer(rows).save(self.path, mode="overwrite", overwriteSchema=True, partitionOverwriteMode="static")
 
     def overwrite_days(self, rows: DataFrame) -> None:
-        """Replace the days on which `rows` fall. The files of other days are not touched."""
+        """Replace the days on which `rows` fall and leave the others' files alone; all of a table without days."""
         self._require_batch_writable(rows.sparkSession)
         self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
 
@@ -146,5 +146,5 @@ class Table:
         if self.has_sink_log(spark):
             raise ValueError(
                 f"{self.path} belongs to a streaming file sink, whose readers would not see a batch write; "
-                "compact it into a new table first, or use the delta format"
+                "compact it into a new table first, load it as editable, or use the delta format"
             )

@@ -91,6 +91,17 @@ def test_an_editable_bronze_takes_a_backfill_between_two_loads(spark, tmp_path,
     assert sorted(row.sensor_id for row in spark.read.parquet(str(tmp_path / "out")).collect()) == ["a", "b", "c"]
 
 
+def test_an_archived_landing_folder_is_restored_exactly_but_never_over_files(tmp_path, command):
+    def contents(folder: str) -> dict[str, bytes]:
+        return {path.name: path.read_bytes() for path in (tmp_path / folder).iterdir()}
+
+    command(f"archive-landing {FILES} --files @files --lines @lines")
+    command("restore-landing --lines @lines --folder @restored")
+    assert contents("restored") == contents("landing")
+    with pytest.raises(FileExistsError):
+        command("restore-landing --lines @lines --folder @landing")
+
+
 def test_every_report_runs_on_a_table_that_a_load_wrote(command, capsys):
     command(f"load-bronze {FILES} {INTO}")
     for name in READING_REPORTS:

@@ -216,6 +216,19 @@ def test_watching_prints_the_first_messages_whole(spark, folder, run, capsys):
     assert "not shown" not in printed and "elsewhere" not in printed
 
 
+def test_a_transcript_survives_a_crash_right_after_its_write(spark, folder, table, run, monkeypatch):
+    def write_then_fail(self, rows, append=Table.append):
+        append(self, rows)
+        raise OSError("made-up failure")
+
+    add_segment(folder, [message(0, "x"), message(1, "x")])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "append", write_then_fail)
+        watch_log(spark, ArchivedLog(str(folder)), run, transcript=table).awaitTermination()
+    watch_log(spark, ArchivedLog(str(folder)), run, transcript=table).awaitTermination()
+    assert_rows(table.read(spark).select("offset"), [(0,), (1,)])
+
+
 def test_tiers_restart_on_their_own_and_ignore_a_second_delivery(spark, folder, tmp_path):
     landing, tiers = LandingFolder(str(folder)), Tiers(str(tmp_path / "lake"))
     first = [wide("a", 0, 20.0), wide("a", 0, 999.9)]
