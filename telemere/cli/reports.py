@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from argparse import Namespace
-from collections.abc import Collection
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,15 +65,26 @@ DEVICE_REPORTS = {
     "with-humidity": buildings.temperatures_with_humidity,
     "stays": buildings.device_stays,
 }
-REDELIVERY_REPORTS = {"redeliveries": landing.repeated_files, "truncated": landing.shortened_files}
+LANDING_REPORTS = {
+    "yields": landing.file_yields,
+    "redeliveries": landing.repeated_files,
+    "truncated": landing.shortened_files,
+}
 HELD_OUT_MODELS = {"temperature": backtest, "humidity": estimate_humidity}
 
 _OUTPUT = path("--table", "store the result here instead of showing its first rows", required=False)
 _COMMITS = path("--commits", "table of commits")
 
 
-def _one_of(names: Collection[str]) -> Option:
-    return option("name", f"one of: {', '.join(names)}", choices=names, metavar="NAME")
+def _one_of(reports: Mapping[str, Callable[..., DataFrame]]) -> Option:
+    """Choose a report by name. The help lists each with the first line of its docstring."""
+
+    def add_to(parser: ArgumentParser) -> None:
+        parser.add_argument("name", choices=reports, metavar="NAME", help="one of the names below")
+        parser.formatter_class = RawDescriptionHelpFormatter
+        parser.epilog = "\n".join(f"{name}\n    {report.__doc__.splitlines()[0]}" for name, report in reports.items())
+
+    return add_to
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
@@ -114,14 +125,12 @@ def _report_devices(spark: SparkSession, args: Namespace) -> None:
     _deliver(DEVICE_REPORTS[args.name](standardised(rows) if args.standardise else rows), args)
 
 
-@command("report-landing", _one_of(["yields", *REDELIVERY_REPORTS]), options.for_landing, _OUTPUT)
+@command("report-landing", _one_of(LANDING_REPORTS), options.for_landing, _OUTPUT)
 def _report_landing(spark: SparkSession, args: Namespace) -> None:
     """Account for the files of a landing folder, or find those that were delivered twice."""
-    lines = archive_lines(spark, options.landing(args))
-    if args.name == "yields":
-        _deliver(landing.file_yields(archive_listing(spark, options.landing(args)), lines), args)
-    else:
-        _deliver(REDELIVERY_REPORTS[args.name](lines), args)
+    report, folder = LANDING_REPORTS[args.name], options.landing(args)
+    listing = [archive_listing(spark, folder)] if report is landing.file_yields else []
+    _deliver(report(*listing, archive_lines(spark, folder)), args)
 
 
 @command("report-routes", options.for_landing, options.for_log, _OUTPUT)
@@ -179,7 +188,7 @@ def _predict(spark: SparkSession, args: Namespace) -> None:
     _deliver(HELD_OUT_MODELS[args.name](source_rows(spark, args), args.train_before), args)
 
 
-@command("plan", _one_of(sorted(PLANS)), path("--data", "the data folder"), _OUTPUT)
+@command("plan", _one_of(PLANS), path("--data", "the data folder"), _OUTPUT)
 def _plan(spark: SparkSession, args: Namespace) -> None:
     """Run an audit, a report or a trial load over a data folder."""
     _deliver(PLANS[args.name](spark, args.data), args)

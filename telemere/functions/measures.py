@@ -29,14 +29,17 @@ def finite(value: Column) -> Column:
 
 
 def is_missing(value: Column) -> Column:
+    """Whether a measure is null or NaN."""
     return value.isNull() | F.isnan(value)
 
 
 def has_plausible_temperature() -> Column:
+    """Whether `temperature` is in the sensors' range. False for NaN, null for null."""
     return F.col("temperature").between(*TEMPERATURE_RANGE)
 
 
 def has_plausible_humidity() -> Column:
+    """Whether `humidity` is in the sensors' range. False for NaN, null for null."""
     return F.col("humidity").between(*HUMIDITY_RANGE)
 
 

@@ -74,6 +74,7 @@ class NormalBehaviour:
 
     @classmethod
     def of(cls, parameters: DataFrame) -> NormalBehaviour:
+        """Make the rows of `learn_parameters` ready for scoring. The fleet's noise includes how its sensors differ."""
         sensors = Lookup.of(parameters, ["sensor_id"])
         usual_humidity = F.col("intercept") + F.col("slope") * F.col("level")
         own_variance = F.col("temperature_noise") ** 2 + (F.col("by_sine") ** 2 + F.col("by_cosine") ** 2) / 2

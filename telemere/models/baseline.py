@@ -31,6 +31,7 @@ class Clipping:
     max_passes: int = 10
 
     def reach(self, deviation: Column) -> Column:
+        """How far from the mean a value may lie and be kept."""
         return self.deviations * deviation + self.slack
 
 

@@ -21,6 +21,7 @@ def humidity_slope(temperature: Column, humidity: Column) -> Column:
 
 
 def possible_humidity(value: Column) -> Column:
+    """The nearest value that a humidity can have. Null stays null."""
     lowest, highest = HUMIDITY_RANGE
     return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
 

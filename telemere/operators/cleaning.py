@@ -15,6 +15,7 @@ ACCEPTED = "ok"
 
 
 def with_day(rows: DataFrame, time: str = "event_time") -> DataFrame:
+    """Add `day`, the date of the `time` column, by which tables are partitioned."""
     return rows.withColumn("day", F.col(time).cast("date"))
 
 
@@ -47,6 +48,7 @@ def decode_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def message_readings(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The readings among the messages, after the `keep` columns."""
     return clean_records(decode_messages(messages, keep))
 
 

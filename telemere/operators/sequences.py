@@ -24,10 +24,12 @@ def day_chunk() -> Column:
 
 
 def up_to_here(window: WindowSpec) -> WindowSpec:
+    """The frame of a running total that includes the current row."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def before_here(window: WindowSpec) -> WindowSpec:
+    """The frame of a running total that stops short of the current row."""
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 
 def exact_time(text: str, shape: str, pattern: str) -> str:
+    """The time that `text` spells in exactly this shape, else null."""
     return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN try_strptime({text}, '{pattern}') END"
 
 
@@ -20,6 +21,7 @@ def text_field(name: str) -> str:
 
 
 def number_field(name: str) -> str:
+    """A field of the JSON column `doc` that takes numbers and the three names of non-finite values."""
     return f"""CASE WHEN json_type(doc, '$.{name}') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
                     OR {text_field(name)} IN ('NaN', 'Infinity', '-Infinity')
                THEN TRY_CAST({text_field(name)} AS DOUBLE) END"""

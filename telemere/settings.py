@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Setting:
+    """A whole-number setting of the session, with its default."""
+
     name: str
     default: int
 

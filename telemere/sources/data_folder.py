@@ -33,6 +33,7 @@ class DataFolder:
         return self._read("sensor_log", schemas.MESSAGE)
 
     def log(self, topic: str = DEFAULT_TOPIC) -> ArchivedLog:
+        """One topic, streamed in batches of bounded size."""
         return ArchivedLog(self._path("sensor_log"), topic, bytes_per_batch=self._per_batch(BATCH_BYTES_PER_CORE))
 
     def ordered_log(self, topic: str = DEFAULT_TOPIC) -> ArchivedLog:
@@ -54,6 +55,7 @@ class DataFolder:
         return LandingFolder(folder, files_per_batch=self._per_batch(BATCH_FILES_PER_CORE))
 
     def bronze(self) -> DataFrame:
+        """The stored readings in the `READING` layout."""
         return self._read("bronze_readings", schemas.BRONZE_EXTRACT).withColumnRenamed("event_day", "day")
 
     def raw_readings(self) -> DataFrame:
@@ -63,6 +65,7 @@ class DataFolder:
         return self._read("device_readings", schemas.DEVICE_READING)
 
     def device_stream(self) -> DataFrame:
+        """The device readings, streamed in batches of bounded size."""
         table = Table(self._path("device_readings"))
         return table.stream(self.spark, schemas.DEVICE_READING, bytes_per_batch=self._per_batch(BATCH_BYTES_PER_CORE))
 

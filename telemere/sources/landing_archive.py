@@ -28,6 +28,7 @@ LINES_PER_PIECE = 250_000
 
 _PIECE = ["file_name", "piece"]
 
+# Spark skips files whose names start so, and decompresses or skips those with these endings.
 _HIDING_START = "(?=[_.]|$)"
 _MISLEADING_DOT = r"(?i)\.(?=(_COPYING_|bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$)"
 
@@ -96,21 +97,25 @@ def restore_backlog(
         queue = write_sorted(files, ["modified_at", "file_name"], f"{scratch}/files")
         dated = Lookup.of(queue.select("file_name", F.col("row_no").alias("modified_s")), ["file_name"])
     content = dated.join_to(_in_pieces(lines, lines_per_piece))
+    further_lines = content.where(F.col("line_no") >= lines_per_piece)
+    empty, further_per_batch = _empty_pieces(dated.rows, further_lines, files_per_batch)
+    _write_files(content.unionByName(empty, allowMissingColumns=True), folder)
+    return LandingFolder(folder, files_per_batch=files_per_batch + further_per_batch)
+
+
+def _empty_pieces(dated: DataFrame, further_lines: DataFrame, files_per_batch: int) -> tuple[DataFrame, int]:
+    """The pieces that must exist even without lines, and how many each batch then has beyond one per file.
 
+    They are piece 0 of every file, and fillers, numbered from -1 downwards, for the first file of each batch.
+    """
     first_of_batch = F.col("modified_s") - (F.col("modified_s") - 1) % files_per_batch
-    further_pieces = (
-        content.where(F.col("line_no") >= lines_per_piece)
-        .groupBy(first_of_batch.alias("modified_s"))
-        .agg(F.count_distinct(*_PIECE).alias("further"))
-    )
-    most = further_pieces.agg(F.max("further")).first()[0] or 0
-    empty = dated.rows.withColumn("piece", F.lit(0))
-    if most:
-        firsts = dated.rows.where(F.col("modified_s") == first_of_batch).join(further_pieces, "modified_s", "left")
-        lacking = most - F.coalesce("further", F.lit(0))
-        empty = empty.unionByName(firsts.withColumn("piece", F.explode(F.sequence(-lacking, F.lit(0)))).drop("further"))
-    _write_files(content.unionByName(empty, allowMissingColumns=True), folder)
-    return LandingFolder(folder, files_per_batch=files_per_batch + most)
+    further = further_lines.groupBy(first_of_batch.alias("modified_s")).agg(F.count_distinct(*_PIECE).alias("further"))
+    most = further.agg(F.max("further")).first()[0]
+    if not most:
+        return dated.withColumn("piece", F.lit(0)), 0
+    fillers = F.when(F.col("modified_s") == first_of_batch, most - F.coalesce("further", F.lit(0))).otherwise(0)
+    pieces = dated.join(further, "modified_s", "left").withColumn("piece", F.explode(F.sequence(-fillers, F.lit(0))))
+    return pieces.drop("further"), most
 
 
 def _in_pieces(lines: DataFrame, lines_per_piece: int) -> DataFrame:

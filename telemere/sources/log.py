@@ -62,6 +62,8 @@ class StartOffsets:
 
 
 class MessageLog(Protocol):
+    """What the jobs need of a topic."""
+
     topic: str
 
     def read(self, spark: SparkSession) -> DataFrame:

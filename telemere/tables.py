@@ -26,6 +26,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def partition_columns(rows: DataFrame) -> list[str]:
+    """The columns by which a table of these rows is split into folders."""
     return ["day"] if "day" in rows.columns else []
 
 
@@ -35,6 +36,7 @@ def days_of(rows: DataFrame) -> list[str]:
 
 
 def on_days(days: Collection[str]) -> Column:
+    """Whether `day` is one of the ISO dates."""
     return F.col("day").isin([F.lit(day).cast("date") for day in days])
 
 

@@ -128,6 +128,13 @@ def test_silent_sensors_are_listed_from_the_status_table(spark, tmp_path, comman
     assert [row.sensor_id for row in spark.read.parquet(str(tmp_path / "silent")).collect()] == ["a"]
 
 
+@pytest.mark.parametrize("name", ["plan", "report", "report-log", "report-devices", "report-landing", "predict"])
+def test_help_says_what_each_report_is(name, capsys):
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args([name, "--help"])
+    assert capsys.readouterr().out.rstrip().endswith(".")
+
+
 def test_kafka_options_reach_the_connector():
     line = "watch-log --kafka broker.invalid:9092 --kafka-option minPartitions=64 --batch-limit 5 --checkpoint progress"
     given = options.log(cli.build_parser().parse_args(line.split())).source_options()
