@@ -52,6 +52,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def make_empty_file(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    if not system.createNewFile(location):
+        raise FileExistsError(path)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give `source` a name that is not taken yet."""
     system, location = _locate(spark, target)
@@ -62,8 +68,11 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
+    """Date a file. Object stores ignore the attempt without a word, so the outcome is checked."""
     system, location = _locate(spark, path)
     system.setTimes(location, epoch_millis, -1)
+    if system.getFileStatus(location).getModificationTime() != epoch_millis:
+        raise OSError(f"the file system of {path} does not let modification times be set")
 
 
 def shared_folder(spark: SparkSession) -> str:

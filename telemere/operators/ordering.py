@@ -8,6 +8,17 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Spark pads the numbers in file names to five digits, so more files than this would not sort by name.
+MAX_SORTED_FILES = 100_000
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    settings = rows.sparkSession.conf
+    tasks = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    if max(int(tasks or 0), int(settings.get("spark.sql.shuffle.partitions"))) <= MAX_SORTED_FILES:
+        return rows.orderBy(*order)
+    return rows.repartitionByRange(MAX_SORTED_FILES, *order).sortWithinPartitions(*order)
+
 
 def write_sorted(rows: DataFrame, order: Sequence[str], folder: str) -> DataFrame:
     """Write `rows` in ascending order to a new folder, and read them back with `row_no`, from 1, in front.
@@ -16,7 +27,7 @@ def write_sorted(rows: DataFrame, order: Sequence[str], folder: str) -> DataFram
     ranges. A row's number is its place in its file plus the sizes of the files before it, so only those sizes, one
     per task, leave the executors.
     """
-    ranges = rows.withColumn("_split", F.spark_partition_id()).orderBy(*order, "_split").drop("_split")
+    ranges = _in_ranges(rows.withColumn("_split", F.spark_partition_id()), [*order, "_split"]).drop("_split")
     ranges.write.option("maxRecordsPerFile", 0).parquet(folder)
 
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -2,16 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import re
-from collections.abc import Callable, Iterator
-from itertools import groupby
-from urllib.parse import quote
-
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,11 +12,13 @@ from telemere.operators.ordering import write_sorted
 from telemere.operators.sequences import up_to_here
 from telemere.reuse import cut_lineage
 from telemere.sources.landing import LandingFolder, percent_decoded, source_file_name
+from telemere.sources.named_files import write_named_files
 
 # No task writes more lines of one file than this. A longer file continues under its name in subfolders `piece-<n>`.
 LINES_PER_PIECE = 250_000
 
 _PIECE = ["file_name", "piece"]
+_USUAL_NAME = r"\A[A-Za-z0-9][\w-]*+\.json\z"
 
 # Spark skips files whose names start so, and decompresses or skips those with these endings.
 _HIDING_START = "(?=[_.]|$)"
@@ -68,18 +60,26 @@ def export_lines(lines: DataFrame, folder: str) -> None:
     lines.select("line_text").write.text(folder)
 
 
-def archived_name(restored_name: Column) -> Column:
-    """The name in the archive of a restored file.
+def restored_name(file_name: Column) -> Column:
+    """The name under which a file is restored. Usual names stay as they are.
 
-    Usual names are restored as they are. Whatever would lead out of the folder or have a file taken for a compressed
-    one is percent-encoded, and a name that is empty or would hide the file from Spark gets a `%` in front.
+    Whatever would lead out of the folder or have a file taken for a compressed one is percent-encoded, and a name
+    that is empty or would hide the file from Spark gets a `%` in front.
     """
-    return percent_decoded(F.regexp_replace(restored_name, f"^%{_HIDING_START}", ""))
+    escaped = F.url_encode(file_name)
+    for pattern, escape in {r"\+": "%20", r"\*": "%2A", _MISLEADING_DOT: "%2E", f"^{_HIDING_START}": "%"}.items():
+        escaped = F.regexp_replace(escaped, pattern, escape)
+    return F.when(file_name.rlike(_USUAL_NAME), file_name).otherwise(escaped)
+
+
+def archived_name(restored: Column) -> Column:
+    """The inverse of `restored_name`."""
+    return percent_decoded(F.regexp_replace(restored, f"^%{_HIDING_START}", ""))
 
 
 def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Write each archived file into an empty folder under its own name, its lines in order."""
-    _write_files(_in_pieces(lines, lines_per_piece).withColumn("modified_s", F.lit(None).cast("long")), folder)
+    _write_files(_in_pieces(lines, lines_per_piece), folder)
 
 
 def restore_backlog(
@@ -122,64 +122,7 @@ def _in_pieces(lines: DataFrame, lines_per_piece: int) -> DataFrame:
     return lines.withColumn("piece", F.greatest(F.floor(F.col("line_no") / lines_per_piece), F.lit(0)))
 
 
-def _is_mounted(uri: str) -> bool:
-    return uri.startswith("file:")
-
-
-def _write_files(lines: DataFrame, folder: str) -> None:
-    """Spark's own writers choose the file names, so the tasks write these files through Arrow.
-
-    Arrow cannot date a file on HDFS, so there the tasks report which files are still to be dated.
-    """
-    spark = lines.sparkSession
-    if folders.has_match(spark, f"{folder}/*"):
-        raise FileExistsError(f"{folder} is not empty")
-    folders.make_folder(spark, folder)
-    content = F.coalesce(F.concat("line_text", F.lit("\n")), F.lit("")).cast("binary")
-    undated = (
-        lines.repartition(*_PIECE)
-        .sortWithinPartitions(*_PIECE, "line_no")
-        .select(*_PIECE, "modified_s", content.alias("content"))
-        .mapInArrow(_file_writer(folders.full_uri(spark, folder)), "path string, modified_s long")
-    )
-    for path, modified_s in cut_lineage(undated).toLocalIterator():
-        folders.set_modified(spark, f"{folder}/{path}", modified_s * 1000)
-
-
-def _file_writer(uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task function that needs nothing of this package on the executors.
-
-    It holds one Arrow batch at a time. A file gets its name only once it is complete, so a task can be lost
-    or run twice.
-    """
-    mounted = _is_mounted(uri)
-    arrow_uri = uri.replace("s3a://", "s3://", 1)
-
-    def restored_path(file_name, piece):
-        name = re.sub(f"^{_HIDING_START}", "%", re.sub(_MISLEADING_DOT, "%2E", quote(file_name, safe="")))
-        return f"piece-{piece}/{name}" if piece else name
-
-    def fragments(batches):
-        for batch in batches:
-            bounds = sorted({0}.union(*[pc.run_end_encode(batch[key]).run_ends.to_pylist() for key in _PIECE]))
-            runs = pa.ListArray.from_arrays(bounds, batch["content"])
-            texts = pc.binary_join(runs, pa.scalar(b"", batch["content"].type))
-            for first, text in zip(batch.drop_columns("content").take(bounds[:-1]).to_pylist(), texts):
-                yield (restored_path(first["file_name"], first["piece"]), first["modified_s"]), text.as_buffer()
-
-    def write(batches):
-        system, root = FileSystem.from_uri(arrow_uri)
-        draft = f"{root}/.draft-{TaskContext.get().taskAttemptId()}"
-        for (path, modified_s), parts in groupby(fragments(batches), key=lambda fragment: fragment[0]):
-            with system.open_output_stream(draft) as output:
-                for _, content in parts:
-                    output.write(content)
-            if modified_s is not None and mounted:
-                os.utime(draft, (modified_s, modified_s))
-            if "/" in path:
-                system.create_dir(f"{root}/{path.partition('/')[0]}")
-            system.move(draft, f"{root}/{path}")
-            if modified_s is not None and not mounted:
-                yield pa.record_batch({"path": [path], "modified_s": [modified_s]})
-
-    return write
+def _write_files(pieces: DataFrame, folder: str) -> None:
+    subfolder = F.when(F.col("piece") != 0, F.concat_ws("-", F.lit("piece"), "piece"))
+    path = F.concat_ws("/", subfolder, restored_name(F.col("file_name")))
+    write_named_files(pieces.withColumn("path", path).drop(*_PIECE), folder)

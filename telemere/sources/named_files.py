@@ -1,0 +1,102 @@
+"""Write text files under given names, which Spark's own writers do not allow."""
+
+from __future__ import annotations
+
+import os
+import posixpath
+from collections.abc import Callable, Iterator
+from itertools import groupby
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem, FileType
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from telemere import folders
+
+
+def write_named_files(lines: DataFrame, folder: str) -> None:
+    """Write each `path` into an empty folder, with its `line_text` in `line_no` order. A null text adds no line.
+
+    If there is a column `modified_s`, the files are dated to these epoch seconds. One task writes each file,
+    so the caller keeps them bounded.
+    """
+    spark = lines.sparkSession
+    if folders.has_match(spark, f"{folder}/*"):
+        raise FileExistsError(f"{folder} is not empty")
+    folders.make_folder(spark, folder)
+    uri = folders.full_uri(spark, folder).replace("s3a://", "s3://", 1)
+    if _arrow_can_write(uri, dated="modified_s" in lines.columns):
+        _write_in_place(lines, uri)
+    else:
+        _write_and_rename(lines, folder)
+
+
+def _arrow_can_write(uri: str, dated: bool) -> bool:
+    """Arrow lacks some of Hadoop's file systems and credentials, and a task can date only mounted files."""
+    if dated:
+        return uri.startswith("file:")
+    try:
+        system, root = FileSystem.from_uri(uri)
+        return system.get_file_info(root).type == FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _write_in_place(lines: DataFrame, uri: str) -> None:
+    content = F.coalesce(F.concat("line_text", F.lit("\n")), F.lit("")).cast("binary")
+    in_order = lines.repartition("path").sortWithinPartitions("path", "line_no")
+    contents = in_order.withColumn("content", content).drop("line_no", "line_text")
+    contents.mapInArrow(_file_writer(uri), "files long").write.save(format="noop", mode="append")
+
+
+def _file_writer(uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task function that needs nothing of this package on the executors.
+
+    It holds one Arrow batch at a time. A file gets its name only once it is complete, so a task can be lost
+    or run twice.
+    """
+
+    def fragments(batches):
+        for batch in batches:
+            bounds = [0, *pc.run_end_encode(batch["path"]).run_ends.to_pylist()]
+            runs = pa.ListArray.from_arrays(bounds, batch["content"])
+            texts = pc.binary_join(runs, pa.scalar(b"", batch["content"].type))
+            yield from zip(batch.drop_columns("content").take(bounds[:-1]).to_pylist(), texts)
+
+    def write(batches):
+        system, root = FileSystem.from_uri(uri)
+        draft = f"{root}/.draft-{TaskContext.get().taskAttemptId()}"
+        written = 0
+        for file, parts in groupby(fragments(batches), key=lambda fragment: fragment[0]):
+            with system.open_output_stream(draft) as output:
+                for _, text in parts:
+                    output.write(text.as_buffer())
+            if "modified_s" in file:
+                os.utime(draft, (file["modified_s"],) * 2)
+            if subfolder := posixpath.dirname(file["path"]):
+                system.create_dir(f"{root}/{subfolder}")
+            system.move(draft, f"{root}/{file['path']}")
+            written += 1
+        yield pa.record_batch({"files": [written]})
+
+    return write
+
+
+def _write_and_rename(lines: DataFrame, folder: str) -> None:
+    """Works on any file system: Spark writes each file into a hidden folder, and the names are given one by one."""
+    spark, drafts = lines.sparkSession, f"{folder}/_drafts"
+    drafted = lines.withColumn("draft", F.sha2("path", 256))
+    in_order = drafted.dropna(subset="line_text").repartition("draft").sortWithinPartitions("draft", "line_no")
+    in_order.select("draft", "line_text").write.partitionBy("draft").option("maxRecordsPerFile", 0).text(drafts)
+    for file in drafted.drop("line_no", "line_text").distinct().toLocalIterator():
+        target = f"{folder}/{file.path}"
+        folders.make_folder(spark, posixpath.dirname(target))
+        if written := folders.matches(spark, f"{drafts}/draft={file.draft}/part-*"):
+            folders.rename(spark, written[0], target)
+        else:
+            folders.make_empty_file(spark, target)
+        if "modified_s" in file:
+            folders.set_modified(spark, target, file.modified_s * 1000)

@@ -170,6 +170,13 @@ def test_row_numbers_spread_a_mass_of_equal_rows(spark, tmp_path):
     assert max(pq.read_metadata(path).num_rows for path in tmp_path.glob("sorted/part-*")) < 3000
 
 
+def test_a_sort_makes_no_more_files_than_sort_by_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("telemere.operators.ordering.MAX_SORTED_FILES", 3)
+    numbered = write_sorted(spark.range(900, 0, -1), ["id"], str(tmp_path / "sorted"))
+    assert_rows(numbered, [(number, number) for number in range(1, 901)])
+    assert len(list(tmp_path.glob("sorted/part-*"))) == 3
+
+
 def test_first_rows_put_null_before_and_nan_after_numbers(spark):
     rows = frame(spark, [(math.nan, "d"), (1.0, "b"), (None, "a"), (math.inf, "c")], "value double, name string")
     assert rows_of(first_rows(rows, ["value"], 3).drop("value")) == [(1, "a"), (2, "b"), (3, "c")]

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from telemere import KafkaLog, LandingFolder, StartOffsets, folders, schemas
-from telemere.sources import landing_archive
+from telemere.sources import landing_archive, named_files
 from telemere.sources.landing import source_file_name
 from telemere.sources.log import from_kafka_rows
 from telemere.streaming.bronze import files_taken, load_bronze, readings_per_file
@@ -52,7 +52,13 @@ def test_kafka_rows_become_messages_in_utc(spark):
     assert rows_of(messages) == [(b"k", b"v", "t", 2, 9, datetime(1970, 1, 1, 0, 1), 1)]
 
 
-def test_a_long_file_is_restored_in_pieces_under_one_name(spark, tmp_path):
+@pytest.fixture(params=["arrow", "hadoop"])
+def either_writer(request, monkeypatch) -> None:
+    if request.param == "hadoop":
+        monkeypatch.setattr(named_files, "_arrow_can_write", lambda uri, dated: False)
+
+
+def test_a_long_file_is_restored_in_pieces_under_one_name(spark, tmp_path, either_writer):
     folder = tmp_path / "landing zone"
     lines = [("long.json", number, wide(str(number))) for number in range(25, 0, -1)]
     landing_archive.restore_files(frame(spark, lines, schemas.LANDING_LINE), str(folder), lines_per_piece=10)
@@ -62,13 +68,11 @@ def test_a_long_file_is_restored_in_pieces_under_one_name(spark, tmp_path):
     assert_rows(names, [("long.json",)] * 25)
 
 
-@pytest.mark.parametrize("mounted", [True, False])
-def test_a_backlog_is_dated_by_time_then_name(spark, tmp_path, monkeypatch, mounted):
-    monkeypatch.setattr(landing_archive, "_is_mounted", lambda uri: mounted)
+def test_a_backlog_is_dated_by_time_then_name(spark, tmp_path, either_writer):
     files = frame(spark, [("b", at(1), 2), ("z", at(0), 0), ("a", at(1), 0)], schemas.LANDING_FILE)
     lines = frame(spark, [("b", 1, "x"), ("unlisted", 1, "y")], schemas.LANDING_LINE)
     landing_archive.restore_backlog(files, lines, str(tmp_path), files_per_batch=2)
-    restored = sorted((path.stat().st_mtime, path.name, path.read_text()) for path in tmp_path.iterdir())
+    restored = sorted((path.stat().st_mtime, path.name, path.read_text()) for path in tmp_path.glob("[!_.]*"))
     assert restored == [(1, "z", ""), (2, "a", ""), (3, "b", "x\n")]
 
 
@@ -85,7 +89,7 @@ def test_long_files_of_a_backlog_are_split_but_stay_whole_within_a_batch(spark,
     assert_rows(readings_per_file(files_taken(spark, run.checkpoint), table.read(spark)), expected)
 
 
-def test_any_name_survives_restoring(spark, tmp_path):
+def test_any_name_survives_restoring(spark, tmp_path, either_writer):
     names = ["", ".", "..", "_hidden", ".hidden", "../out", "a.json.gz", "a.ZST"]
     names += ["a b+c%20*.json", "é:温.json", "%", "%_"]
     lines = frame(spark, [(name, 1, wide(name)) for name in names], schemas.LANDING_LINE)
