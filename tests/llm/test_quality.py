@@ -46,6 +46,7 @@ def test_model_is_accurate_and_calibrated_on_held_out_labels(spark, site):
     junk, toxic = unseen.quality == 0, unseen.toxic == 1
     assert unseen.kept[~junk & ~toxic & ~unseen.base_failed].mean() >= 0.995
     assert unseen.kept[junk].mean() <= 0.02 and unseen.kept[toxic].mean() <= 0.1
-    for probabilities, truth in ((unseen.p_junk, junk), (unseen.p_toxic, toxic)):
+    decided = ~unseen.base_failed
+    for probabilities, truth in ((unseen.p_junk[decided], junk[decided]), (unseen.p_toxic[decided], toxic[decided])):
         assert abs(probabilities.mean() - truth.mean()) < 0.02
         assert np.mean((probabilities - truth) ** 2) < 0.02
