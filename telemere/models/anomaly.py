@@ -17,10 +17,13 @@ from telemere.functions.evaluation import evaluated_once
 from telemere.functions.measures import has_plausible_temperature, is_missing, plausible_humidity, plausible_temperature
 from telemere.functions.times import DAY, whole_seconds
 from telemere.models.humidity import humidity_slope, possible_humidity
+from telemere.models.shrinkage import shrunk, trust
 from telemere.operators.lookups import Lookup
 
 UNUSUAL_ABOVE = 4.0
-MIN_TRAINING_ROWS = 24
+
+# With this many readings, a sensor's own fit and the fleet's count alike.
+_EVEN_ROWS = 12
 
 # The least noise that is assumed, in degrees and in percent, so that a stuck sensor does not make all else unusual.
 _MIN_TEMPERATURE_NOISE = 0.2
@@ -49,6 +52,8 @@ def _fit(training: DataFrame) -> DataFrame:
     by_sine, by_cosine = (st * cc - ct * sc) / (ss * cc - sc * sc), (ct * ss - st * sc) / (ss * cc - sc * sc)
     slope = humidity_slope(temperature, humidity)
     parameters = {
+        "training_rows": F.count("*"),
+        "humidity_rows": F.count(humidity),
         "level": F.avg(temperature) - by_sine * F.avg(sine) - by_cosine * F.avg(cosine),
         "by_sine": by_sine,
         "by_cosine": by_cosine,
@@ -60,34 +65,48 @@ def _fit(training: DataFrame) -> DataFrame:
     return (
         training.withColumns(dict(zip(("sine", "cosine"), _day_wave())))
         .groupBy("sensor_id")
-        .agg(F.count("*").alias("training_rows"), *[value.alias(name) for name, value in parameters.items()])
-        .where(F.col("training_rows") >= MIN_TRAINING_ROWS)
+        .agg(*[value.alias(name) for name, value in parameters.items()])
     )
 
 
 @dataclass(frozen=True)
 class NormalBehaviour:
-    """One row of parameters per sensor, and wider ones from the whole fleet for sensors without a history."""
+    """One row of parameters per sensor, and wider ones from the whole fleet, on which a short history leans."""
 
     sensors: Lookup
-    fleet: dict[str, float]
+    fleet: dict[str, float | None]
 
     @classmethod
     def of(cls, parameters: DataFrame) -> NormalBehaviour:
         """Make the rows of `learn_parameters` ready for scoring. The fleet's noise includes how its sensors differ."""
+
+        def mean_and_noise(usual: Column, own_variance: Column, rows: str) -> list[Column]:
+            weight = trust(F.col(rows), _EVEN_ROWS)
+            mean, square = (F.try_divide(F.sum(weight * term), F.sum(weight)) for term in (usual, usual**2))
+            return [mean, F.sqrt(square - mean**2 + F.try_divide(F.sum(weight * own_variance), F.sum(weight)))]
+
         sensors = Lookup.of(parameters, ["sensor_id"])
-        usual_humidity = F.col("intercept") + F.col("slope") * F.col("level")
-        own_variance = F.col("temperature_noise") ** 2 + (F.col("by_sine") ** 2 + F.col("by_cosine") ** 2) / 2
-        own_humidity_variance = F.col("humidity_noise") ** 2 + F.col("slope") ** 2 * own_variance
+        variance = F.col("temperature_noise") ** 2 + (F.col("by_sine") ** 2 + F.col("by_cosine") ** 2) / 2
+        humidity_variance = F.col("humidity_noise") ** 2 + F.col("slope") ** 2 * variance
         fleet = sensors.rows.agg(
-            F.avg("level").alias("level"),
-            F.sqrt(F.var_pop("level") + F.avg(own_variance)).alias("temperature_noise"),
-            F.avg(usual_humidity).alias("intercept"),
-            F.sqrt(F.var_pop(usual_humidity) + F.avg(own_humidity_variance)).alias("humidity_noise"),
+            *mean_and_noise(F.col("level"), variance, "training_rows"),
+            *mean_and_noise(F.col("intercept") + F.col("slope") * F.col("level"), humidity_variance, "humidity_rows"),
         ).first()
-        learned = {name: value for name, value in fleet.asDict().items() if value is not None}
+        learned = dict(zip(("level", "temperature_noise", "intercept", "humidity_noise"), fleet))
         return cls(sensors, {"by_sine": 0.0, "by_cosine": 0.0, "slope": 0.0, **learned})
 
+    def _parameters(self) -> dict[str, Column]:
+        """Each parameter between the sensor's own and the fleet's. An unknown sensor has the fleet's."""
+        fitted_on = {
+            "training_rows": ("level", "by_sine", "by_cosine", "temperature_noise"),
+            "humidity_rows": ("intercept", "slope", "humidity_noise"),
+        }
+        return {
+            name: shrunk(F.col(name), F.lit(self.fleet[name]).cast("double"), trust(F.col(rows), _EVEN_ROWS))
+            for rows, names in fitted_on.items()
+            for name in names
+        }
+
     def score(self, readings: DataFrame) -> DataFrame:
         """Add the expected measures, the `score`, whether it is `unusual`, and whether the sensor is `known`.
 
@@ -107,7 +126,7 @@ class NormalBehaviour:
         distance = F.coalesce(F.hypot(of_temperature, of_humidity), of_temperature, of_humidity)
         return (
             self.sensors.join_to(readings, "left")
-            .fillna(self.fleet)
+            .withColumns(self._parameters())
             .withColumn("expected_temperature", expected_temperature)
             .withColumn("expected_humidity", possible_humidity(F.col("intercept") + F.col("slope") * assumed))
             .withColumn("score", evaluated_once(distance))

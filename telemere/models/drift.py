@@ -1,8 +1,9 @@
 """Sensors whose temperature level creeps or jumps against that of similar sensors.
 
 A sensor's day is reduced to its median departure from the sensor's usual temperature at each hour, which short
-episodes and missing hours hardly move. What sensors with a like daily curve have in common that day, such as the
-weather, is taken off. A jump and a steady creep are then tried from every day on, and the best fit is assessed.
+episodes and missing hours hardly move. What similar sensors have in common that day, such as the weather, is taken
+off. A jump and a steady creep are then tried from every day on, and the best fit is assessed. Little data makes a
+fit less certain, but excludes no day and no sensor.
 """
 
 from __future__ import annotations
@@ -10,22 +11,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemere.models.clusters import assign_clusters, daily_curves
+from telemere.models.clusters import HOURS, assign_clusters, daily_curves
 from telemere.models.forecast import hourly_temperatures
+from telemere.models.shrinkage import shrunk, trust
 from telemere.operators.lookups import Lookup
 from telemere.reuse import cut_lineage
 
-_MIN_HOURS_PER_DAY = 8
-_MIN_PEERS = 5
-_MIN_DAYS = 6
-_MIN_DAYS_ON_EACH_SIDE = 2
 _NO_FULL_CURVE = -1
 
+# With this many peers, their median and the fleet's count alike.
+_EVEN_PEERS = 2
+
+# A level must hold for this many days, or it is an episode.
+_DAYS_OF_A_LEVEL = 2
+
+# The variance of a full day's offset that is assumed before a sensor shows its own, and for how many days it counts.
+_USUAL_VARIANCE = 0.25
+_USUAL_VARIANCE_DAYS = 2
+
+
+def _middle(values: Column) -> Column:
+    """The median, halfway between the two middle values so that neither sensor of a pair is favoured."""
+    return (F.percentile_approx(values, 0.5) - F.percentile_approx(-values, 0.5)) / 2
+
 
 def daily_offsets(readings: DataFrame, seed: int = 0) -> DataFrame:
-    """Per sensor and day, its `offset` in degrees from its own usual level and from its `peers` that day.
+    """Per sensor and day, its `offset` in degrees from its own usual level and from other sensors, and its `weight`.
 
-    Sensors that lack a full daily curve are each other's peers. With too few peers nothing is taken off.
+    `peers` have a like daily curve, or like the sensor lack a full one. The fewer they are, the more their median
+    gives way to the fleet's. A day weighs by its hours, and by the others' share of the sensors seen on it.
     """
     hours = cut_lineage(hourly_temperatures(readings))
     usual = F.median("temperature").over(Window.partitionBy("sensor_id", F.hour("hour_start")))
@@ -33,68 +47,87 @@ def daily_offsets(readings: DataFrame, seed: int = 0) -> DataFrame:
         hours.withColumn("departure", F.col("temperature") - usual)
         .groupBy("sensor_id", F.col("hour_start").cast("date").alias("day"))
         .agg(F.median("departure").alias("departure"), F.count("*").alias("hours"))
-        .where(F.col("hours") >= _MIN_HOURS_PER_DAY)
     )
     groups = assign_clusters(daily_curves(hours.withColumnRenamed("hour_start", "event_time")), seed=seed, restarts=1)
     grouped = cut_lineage(days.join(groups.drop("curve"), "sensor_id", "left").fillna({"cluster_no": _NO_FULL_CURVE}))
-    shared = grouped.groupBy("cluster_no", "day").agg(
-        F.percentile_approx("departure", 0.5).alias("shared"), F.count("*").alias("peers")
-    )
-    offset = F.col("departure") - F.when(F.col("peers") >= _MIN_PEERS, F.col("shared")).otherwise(0.0)
-    compared = Lookup.of(shared, ["cluster_no", "day"]).join_to(grouped)
-    return compared.select("sensor_id", "day", "peers", offset.alias("offset"))
+
+    middle, others = _middle(F.col("departure")), F.count("*") - 1
+    of_groups = grouped.groupBy("cluster_no", "day").agg(middle.alias("of_group"), others.alias("peers"))
+    of_fleet = grouped.groupBy("day").agg(middle.alias("of_fleet"), (others / F.count("*")).alias("others_share"))
+    compared = Lookup.of(of_groups.join(of_fleet, "day"), ["cluster_no", "day"]).join_to(grouped)
+    shared = shrunk(F.col("of_group"), F.col("of_fleet"), trust(F.col("peers"), _EVEN_PEERS))
+    weight = (F.col("others_share") * F.col("hours") / len(HOURS)).alias("weight")
+    return compared.select("sensor_id", "day", "peers", (F.col("departure") - shared).alias("offset"), weight)
 
 
 def best_changes(offsets: DataFrame) -> DataFrame:
-    """Per sensor, the jump or creep that explains the largest share of the variance of its daily offsets.
+    """Per sensor, the jump or creep that explains the largest share of the weighted variance of its daily offsets.
 
     Both are regressions on a term that is zero before the day tried, so sums over the days from there on give all
-    fits in one pass. `shift` is how far the fitted level has moved by the last day.
+    fits in one pass. `shift` is how far the fitted level has moved by the last day, and `error` its standard error.
+    Both are null if neither change fits into the sensor's `days`, those that have any weight.
     """
     sensor = Window.partitionBy("sensor_id")
     onwards = sensor.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    x, y, days, later = F.col("x"), F.col("y"), F.col("days"), F.col("later")
+    x, y, w, days, later = map(F.col, ("x", "y", "weight", "days", "later"))
     centred = offsets.withColumns(
         {
-            "x": F.datediff("day", F.max("day").over(sensor)).cast("double"),
-            "y": F.col("offset") - F.avg("offset").over(sensor),
-            "days": F.count("*").over(sensor),
+            "x": F.datediff("day", F.max(F.when(w > 0, F.col("day"))).over(sensor)).cast("double"),
+            "y": F.col("offset") - F.try_divide(F.sum(w * F.col("offset")).over(sensor), F.sum(w).over(sensor)),
+            "days": F.count_if(w > 0).over(sensor),
+            "all_w": F.sum(w).over(sensor),
         }
     )
-    terms = {"later": F.lit(1), "sum_x": x, "sum_xx": x * x, "sum_y": y, "sum_xy": x * y}
+    terms = {"sum_w": w, "sum_x": w * x, "sum_xx": w * x * x, "sum_y": w * y, "sum_xy": w * x * y}
+    sums = {name: F.sum(term).over(onwards) for name, term in terms.items()}
     summed = centred.withColumns(
-        {"variation": F.sum(y * y).over(sensor), **{name: F.sum(term).over(onwards) for name, term in terms.items()}}
+        {"variation": F.sum(w * y * y).over(sensor), "later": F.count_if(w > 0).over(onwards), **sums}
     )
-    sum_x, sum_xx, sum_y, sum_xy = map(F.col, ("sum_x", "sum_xx", "sum_y", "sum_xy"))
+    sum_w, sum_x, sum_xx, sum_y, sum_xy = map(F.col, terms)
 
     def fit(kind: str, allowed: Column, total: Column, squares: Column, products: Column, last: Column) -> Column:
-        slope = F.when(allowed, F.try_divide(products, squares - total * total / days))
-        explained = F.try_divide(slope * products, F.col("variation"))
-        return F.struct(F.lit(kind).alias("kind"), (slope * last).alias("shift"), explained.alias("explained"))
-
-    side = _MIN_DAYS_ON_EACH_SIDE
-    jump = fit("jump", later.between(side, days - side), later, later, sum_y, F.lit(1.0))
-    ramp_squares = sum_xx - 2 * x * sum_x + later * x * x
-    creep = fit("creep", later > side, sum_x - later * x, ramp_squares, sum_xy - x * sum_y, -x)
+        spread = F.when(allowed, squares - F.try_divide(total * total, F.col("all_w")))
+        slope = F.try_divide(products, spread)
+        unexplained = F.col("variation") - slope * products + _USUAL_VARIANCE * _USUAL_VARIANCE_DAYS
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            (slope * last).alias("shift"),
+            (F.sqrt(F.try_divide(unexplained, (days - 2 + _USUAL_VARIANCE_DAYS) * spread)) * last).alias("error"),
+            F.try_divide(slope * products, F.col("variation")).alias("explained"),
+        )
+
+    jump = fit("jump", later.between(_DAYS_OF_A_LEVEL, days - _DAYS_OF_A_LEVEL), sum_w, sum_w, sum_y, F.lit(1.0))
+    ramp_squares = sum_xx - 2 * x * sum_x + sum_w * x * x
+    creep = fit("creep", later > _DAYS_OF_A_LEVEL, sum_x - sum_w * x, ramp_squares, sum_xy - x * sum_y, -x)
+    best_first = sensor.orderBy(F.desc("explained"), F.isnull("shift"), "began_on", "kind")
     return (
-        summed.where(days >= _MIN_DAYS)
-        .select("sensor_id", F.col("day").alias("began_on"), "days", "peers", F.inline(F.array(jump, creep)))
-        .withColumn("place", F.row_number().over(sensor.orderBy(F.desc("explained"), "began_on", "kind")))
+        summed.select("sensor_id", F.col("day").alias("began_on"), "days", "peers", F.inline(F.array(jump, creep)))
+        .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") == 1)
-        .select("sensor_id", "kind", "began_on", "shift", "explained", "days", "peers")
+        .select("sensor_id", "kind", "began_on", "shift", "error", "explained", "days", "peers")
     )
 
 
-def drift_report(readings: DataFrame, min_shift: float = 1.5, min_explained: float = 0.6, seed: int = 0) -> DataFrame:
-    """Every sensor with enough days to be assessed, and whether it is `drifting`.
+def drift_report(
+    readings: DataFrame, min_shift: float = 1.5, min_explained: float = 0.6, min_errors: float = 3.0, seed: int = 0
+) -> DataFrame:
+    """Every sensor, and whether it is `drifting`.
 
-    It is if its best change moves the level by `min_shift` degrees and explains `min_explained` of the variance.
-    The others are of the kind `steady`, without a day on which anything began.
+    It is if its best change moves the level by `min_shift` degrees and `min_errors` standard errors, and explains
+    `min_explained` of the variance. The others are of the kind `steady`, or `unassessed` with a `reason`.
     """
-    is_drift = (F.abs("shift") >= min_shift) & (F.col("explained") >= min_explained)
+    size, days = F.abs("shift"), F.col("days")
+    is_drift = (size >= min_shift) & (size >= min_errors * F.col("error")) & (F.col("explained") >= min_explained)
+    reason = (
+        F.when(days.isNull(), "no plausible temperature")
+        .when(days == 0, "no other sensor on its days")
+        .when(size.isNull(), "too few days to tell a change from an episode")
+    )
     verdict = {
-        "kind": F.when(is_drift, F.col("kind")).otherwise("steady"),
+        "kind": F.when(is_drift, F.col("kind")).when(size.isNull(), "unassessed").otherwise("steady"),
         "began_on": F.when(is_drift, F.col("began_on")),
         "drifting": F.coalesce(is_drift, F.lit(False)),
+        "reason": reason,
     }
-    return best_changes(daily_offsets(readings, seed)).withColumns(verdict)
+    changes = best_changes(daily_offsets(readings, seed))
+    return readings.select("sensor_id").distinct().join(changes, "sensor_id", "left").withColumns(verdict)

@@ -173,3 +173,36 @@ def test_drift_is_told_from_weather_and_episodes(spark):
     assert found["jumps"].began_on == at(7 * DAY).date()
     assert abs(found["creeps"].began_on - at(5 * DAY).date()) <= timedelta(days=1)
     assert [found["jumps"].shift, found["creeps"].shift] == pytest.approx([-2.5, 3.25], abs=0.5)
+
+
+@pytest.mark.parametrize("group_size", [1, 2, 3, 4])
+def test_small_groups_tell_shared_weather_from_a_jump(spark, group_size):
+    rows = room("jumps", 12, change=lambda day: 3.0 * (day >= 4) - 4.0 * (day >= 7))
+    for number in range(1, 4 * group_size):
+        rows += room(f"sound-{number}", 12, (4.0, -6.0, 0.0, 10.0)[number % 4], lambda day: 3.0 * (day >= 4))
+    report = drift.drift_report(frame(spark, rows, READING)).where("kind != 'steady'")
+    assert_rows(report.select("sensor_id", "kind", "began_on"), [("jumps", "jump", at(7 * DAY).date())])
+
+
+def test_every_sensor_gets_a_drift_row_or_a_reason(spark, site):
+    rows = room("sound", 12) + room("other", 12) + room("sparse", 12, change=lambda day: 6.0 * (day >= 6))[::8]
+    rows += room("brief", 2) + [reading("broken", at(0), -127.0), reading("alone", at(99 * DAY), 20.0)]
+    expected = [
+        ("sound", "steady", None),
+        ("other", "steady", None),
+        ("sparse", "jump", None),
+        ("brief", "unassessed", "too few days to tell a change from an episode"),
+        ("broken", "unassessed", "no plausible temperature"),
+        ("alone", "unassessed", "no other sensor on its days"),
+    ]
+    assert_rows(drift.drift_report(frame(spark, rows, READING)).select("sensor_id", "kind", "reason"), expected)
+    all_ids = "SELECT DISTINCT sensor_id FROM bronze_readings"
+    assert_matches_sql(models.sensor_drift_detection(spark, site).select("sensor_id"), all_ids, site)
+
+
+@pytest.mark.parametrize("training_rows", [1, 23])
+def test_a_short_history_is_enough_to_catch_a_fault_code(spark, training_rows):
+    parameters = anomaly.learn_parameters(frame(spark, room("a", 1)[:training_rows], READING))
+    asked = frame(spark, [reading("a", at(DAY), 999.9), reading("a", at(DAY), 20.0)], READING)
+    scored = anomaly.NormalBehaviour.of(parameters).score(asked)
+    assert_rows(scored.select("temperature", "unusual", "known"), [(999.9, True, True), (20.0, False, True)])
