@@ -30,8 +30,8 @@ def file_yields(files: DataFrame, lines: DataFrame) -> DataFrame:
     counts = {
         "line_count": F.count("*"),
         "blank_lines": F.count_if("blank"),
-        "dropped_lines": F.count_if(~F.col("blank") & (F.size("times") == 0)),
-        "readings": F.sum(F.size("times")),
+        "dropped_lines": F.count_if(~F.col("blank") & F.get("times", 0).isNull()),
+        "readings": F.sum(F.array_size("times")),
     }
     per_file = assessed.groupBy("file_name").agg(
         *[count.alias(name) for name, count in counts.items()],

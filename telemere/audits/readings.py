@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemere.functions.measures import has_plausible_humidity, has_plausible_temperature, is_missing
@@ -102,3 +102,19 @@ def backfill_agreement(streamed: DataFrame, backfilled: DataFrame) -> DataFrame:
         F.sum(F.greatest(surplus, F.lit(0))).alias("only_streamed"),
         F.sum(F.greatest(-surplus, F.lit(0))).alias("only_backfilled"),
     )
+
+
+def stamps_per_batch(readings: DataFrame) -> DataFrame:
+    """Per `batch_no`: its readings, those with an ingest time, its distinct times, and those that others have too."""
+    stamps = readings.groupBy("batch_no", "ingest_time").agg(F.count("*").alias("readings"))
+    is_stamped = F.col("ingest_time").isNotNull()
+    return (
+        stamps.withColumn("batches", F.count("*").over(Window.partitionBy("ingest_time")))
+        .groupBy("batch_no")
+        .agg(
+            F.sum("readings").alias("readings"),
+            F.sum(F.when(is_stamped, F.col("readings")).otherwise(0)).alias("stamped"),
+            F.count("ingest_time").alias("stamps"),
+            F.count_if(is_stamped & (F.col("batches") > 1)).alias("shared_stamps"),
+        )
+    )

@@ -12,7 +12,7 @@ from telemere.cli.options import SOURCE, TABLE, Commands, landing, log, option,
 from telemere.maintenance import backfill, compaction, export, inspection, merge
 from telemere.models.anomaly import learn_parameters
 from telemere.sources.landing import LandingFolder
-from telemere.sources.landing_archive import archive_lines, archive_listing, restore_files
+from telemere.sources.landing_archive import archive_lines, archive_listing, export_lines, of_matching_files
 
 command = Commands()
 
@@ -65,10 +65,15 @@ def _archive_landing(spark: SparkSession, args: Namespace) -> None:
     table(args, "lines").overwrite(archive_lines(spark, landing(args)))
 
 
-@command("restore-landing", path("--lines", "table of lines"), path("--folder", "where the files are written"))
+@command(
+    "restore-landing",
+    path("--lines", "table of lines"),
+    path("--folder", "new folder for the files"),
+    option("--pattern", "restore only files whose name matches this glob", default="*"),
+)
 def _restore_landing(spark: SparkSession, args: Namespace) -> None:
-    """Write archived lines back as files, so that they can be loaded again."""
-    restore_files(table(args, "lines").read(spark), args.folder)
+    """Write archived lines back as a few large files, so that they can be loaded again."""
+    export_lines(of_matching_files(table(args, "lines").read(spark), args.pattern), args.folder)
 
 
 @command("learn-behaviour", SOURCE, TABLE)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from telemere.sources.landing import LandingFolder
-from telemere.sources.log import DEFAULT_TOPIC, ArchivedLog, KafkaLog, MessageLog
+from telemere.sources.log import DEFAULT_PARTITIONS, DEFAULT_TOPIC, ArchivedLog, KafkaLog, MessageLog
 from telemere.streaming.runner import Run
 from telemere.tables import DELTA, Table
 
@@ -78,7 +78,7 @@ def for_log(parser: ArgumentParser) -> None:
     source.add_argument("--archive", metavar="PATH", help="Parquet files of messages")
     parser.add_argument("--topic", default=DEFAULT_TOPIC)
     parser.add_argument("--batch-limit", type=int, help="the most Kafka messages or archive files in one micro-batch")
-    parser.add_argument("--partitions", type=int, help="how many the Kafka topic has, so that a start can be sought")
+    parser.add_argument("--partitions", type=int, help="how many the topic has, to seek in Kafka or add to an archive")
     settings("--kafka-option", "an option of the Kafka connector")(parser)
 
 
@@ -104,7 +104,7 @@ def landing(args: Namespace) -> LandingFolder:
 def log(args: Namespace) -> MessageLog:
     if args.kafka:
         return KafkaLog(args.kafka, args.topic, args.batch_limit, args.partitions, dict(args.kafka_option))
-    return ArchivedLog(args.archive, args.topic, files_per_batch=args.batch_limit)
+    return ArchivedLog(args.archive, args.topic, args.batch_limit, partitions=args.partitions or DEFAULT_PARTITIONS)
 
 
 def run(args: Namespace) -> Run:

@@ -24,6 +24,7 @@ from telemere.operators.sampling import sample_per_group
 from telemere.plans.catalog import PLANS
 from telemere.schemas import LONG_RECORD
 from telemere.sources.landing_archive import archive_lines, archive_listing
+from telemere.streaming import co2_events, consolidation, gold
 from telemere.streaming.status import read_sensor_status
 
 command = Commands()
@@ -71,6 +72,13 @@ LANDING_REPORTS = {
     "truncated": landing.shortened_files,
 }
 HELD_OUT_MODELS = {"temperature": backtest, "humidity": estimate_humidity}
+REVISED_TABLES = {
+    "current-readings": consolidation.CURRENT_READINGS,
+    "hourly-figures": gold.HOURLY_GOLD,
+    "daily-figures": gold.DAILY_GOLD,
+    "co2-windows": gold.CO2_GOLD,
+    "co2-events": co2_events.CO2_EVENTS,
+}
 
 _OUTPUT = path("--table", "store the result here instead of showing its first rows", required=False)
 _COMMITS = path("--commits", "table of commits")
@@ -100,6 +108,12 @@ def _preview(spark: SparkSession, args: Namespace) -> None:
     inspection.preview(source_rows(spark, args))
 
 
+@command("read-live", option("kind", "what the table holds", choices=REVISED_TABLES), SOURCE, _OUTPUT)
+def _read_live(spark: SparkSession, args: Namespace) -> None:
+    """Fold the revisions of a live table into its current rows."""
+    _deliver(REVISED_TABLES[args.kind].read(spark, table(args, "source")), args)
+
+
 @command("report", _one_of(READING_REPORTS), SOURCE, _OUTPUT)
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Audit or summarize a Bronze or Silver table."""

@@ -12,9 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from telemere.cli import options
 from telemere.cli.options import Commands, landing, log, minutes, option, path, run, switch, table
 from telemere.operators.devices import from_long_records
-from telemere.operators.positions import offsets_for_time
 from telemere.schemas import LONG_RECORD
-from telemere.sources.log import StartOffsets
+from telemere.sources.log import StartOffsets, StartTime
 from telemere.streaming import bronze, consolidation, gold, medallion, silver
 from telemere.streaming.co2_events import keep_co2_events
 from telemere.streaming.console import watch_log
@@ -31,6 +30,7 @@ command = Commands()
 
 _FROM_FILES = (options.for_landing, options.TABLE, options.for_run)
 _FROM_LOG = (options.for_log, options.TABLE, options.for_run)
+_TABLE_LIMIT = option("--batch-limit", "the most files of a followed table in one micro-batch", type=int)
 
 
 def _start_offsets(text: str) -> StartOffsets:
@@ -57,10 +57,10 @@ def _load_bronze(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return load(spark, landing(args), table(args), run(args))
 
 
-@command("follow-bronze", options.SOURCE, options.TABLE, options.for_run)
+@command("follow-bronze", options.SOURCE, options.TABLE, options.for_run, _TABLE_LIMIT)
 def _follow_bronze(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Pass the rows appended to Bronze on to another table."""
-    return bronze.follow_bronze(spark, table(args, "source"), table(args), run(args))
+    return bronze.follow_bronze(spark, table(args, "source"), table(args), run(args), files_per_batch=args.batch_limit)
 
 
 @command("load-silver", *_FROM_LOG, options.EDITABLE, path("--quarantine", "table for rejects", required=False))
@@ -74,7 +74,7 @@ def _load_silver(spark: SparkSession, args: Namespace) -> StreamingQuery:
 @command("replay", *_FROM_LOG, _start_options)
 def _replay(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Stream a topic from chosen offsets or a chosen time into a new table."""
-    start = args.offsets or StartOffsets.from_rows(offsets_for_time(log(args).read(spark), args.time), others=None)
+    start = args.offsets or StartTime(args.time)
     return silver.load_silver(spark, log(args), table(args), run(args), start, keep_position=True)
 
 
@@ -163,11 +163,11 @@ def _score_log(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return score_log(spark, log(args), table(args, "model"), table(args), run(args))
 
 
-@command("tiers", options.for_landing, path("--base", "folder for tables and checkpoints"), options.for_following)
+@command("tiers", options.for_landing, path("--base", "folder for all tiers"), options.for_following, _TABLE_LIMIT)
 def _tiers(spark: SparkSession, args: Namespace) -> None:
     """Run landing files through Bronze, Silver and Gold."""
     tiers = medallion.Tiers(args.base, args.format)
-    await_all(medallion.run_tiers(spark, landing(args), tiers, args.follow, args.interval))
+    await_all(medallion.run_tiers(spark, landing(args), tiers, args.follow, args.interval, args.batch_limit))
 
 
 @command("replay-in-order", options.SOURCE, options.TABLE, option("--slices", "the most batches", type=int, default=8))

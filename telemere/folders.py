@@ -40,10 +40,16 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
-def full_uri(spark: SparkSession, path: str) -> str:
-    """`path` with its scheme and authority, percent-encoded."""
+def glob_as_regex(spark: SparkSession, pattern: str) -> str:
+    """A regular expression for the whole names that Hadoop takes to match the glob `pattern`."""
+    expression = getattr(spark._jvm, "org.apache.hadoop.fs.GlobPattern").compile(pattern).pattern()
+    return rf"(?s)\A(?:{expression})\z"
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+    return system.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -52,12 +58,6 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-def make_empty_file(spark: SparkSession, path: str) -> None:
-    system, location = _locate(spark, path)
-    if not system.createNewFile(location):
-        raise FileExistsError(path)
-
-
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give `source` a name that is not taken yet."""
     system, location = _locate(spark, target)
@@ -67,14 +67,6 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    """Date a file. Object stores ignore the attempt without a word, so the outcome is checked."""
-    system, location = _locate(spark, path)
-    system.setTimes(location, epoch_millis, -1)
-    if system.getFileStatus(location).getModificationTime() != epoch_millis:
-        raise OSError(f"the file system of {path} does not let modification times be set")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
 
@@ -86,6 +78,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="telemere-")
+        _remove_at_exit(spark, folder)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -95,11 +88,15 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder in the shared folder. It lasts until the application ends."""
     path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
     make_folder(spark, path)
-    system, location = _locate(spark, path)
-    system.deleteOnExit(location)
+    _remove_at_exit(spark, path)
     return path
 
 
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    system, location = _locate(spark, own_folder)
+    system.deleteOnExit(location)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Make a new, empty folder in the shared folder, and remove it when the block ends."""

@@ -18,6 +18,14 @@ _PLAIN_STRING = r'(")[^"\\\x00-\x1f]*+(")'
 _PLAIN_NUMBER = r"(-?[1-9])\d*+(?:\.\d++)?+(?=[,}])"
 _TYPE_BY_FIRST_CHARACTER = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
+_TOKEN = rf'{_STRING_LITERAL}|[{{}}\[\]:,]|[^"{{}}\[\]:,]++'
+_READER_STATE = "struct<depth: int, last_string: string, is_inside: boolean, value: string, found: array<string>>"
+
+# What `from_json` makes of an object, an array, an overflowing number, any other fraction, and a negative zero.
+_RESPELT = r'\A(?:[{\["]|-?\d++\.[\dE-]++\z|0\z)'
+
+_INFINITIES_OF_FILES = ("+Infinity", "+INF", "-INF")
+
 
 def display_text(data: Column) -> Column:
     """Bytes read as UTF-8, with U+FFFD for stray bytes."""
@@ -34,6 +42,45 @@ def message_record(value: Column) -> Column:
     return F.from_json(strict_text(value), WIDE_RECORD)
 
 
+def as_written(name: str, text: Column, record_no: Column | int = 0) -> Column:
+    """The parsed text field `name`, but spelt as in the JSON `text` if its value there is a number, object or array.
+
+    That is what Spark's file source gives, whereas `from_json` spells such a value anew, `1.50` as `1.5` for example.
+    The text is read again only for the rare value that looks respelt.
+    """
+    written = F.btrim(F.get(_written_values(text, name), record_no), F.lit(" \t\r\n"))
+    unless_quoted = let(written, lambda value: F.when(~F.left(value, F.lit(1)).isin('"', "'"), value))
+    looks_respelt = F.ascii(name).isin(*b'"-0123456789[{') & (F.regexp_instr(name, F.lit(_RESPELT)) > 0)
+    return F.coalesce(F.when(looks_respelt, unless_quoted), F.col(name))
+
+
+def _written_values(text: Column, name: str) -> Column:
+    """For each record of a valid object or array of objects, the characters between a field's colon and its end."""
+
+    def read(state: Column, token: Column) -> Column:
+        in_record = state["depth"] == 1
+        is_named = F.get_json_object(F.concat(F.lit("["), state["last_string"], F.lit("]")), "$[0]") == name
+        begins, ends = in_record & (token == ":") & is_named, in_record & token.isin(",", "}")
+        going_on = state["is_inside"] & ~ends
+        return F.struct(
+            state["depth"] + F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0),
+            F.when(token.startswith('"'), token).otherwise(state["last_string"]),
+            begins | going_on,
+            F.when(begins, "").when(going_on, F.concat(state["value"], token)).otherwise(state["value"]),
+            F.when(ends & (token == "}"), F.array_append(state["found"], state["value"])).otherwise(state["found"]),
+        )
+
+    depth = -F.btrim(text, F.lit(" \t\r\n")).startswith("[").cast("int")
+    start = F.struct(depth, F.lit(""), F.lit(False), F.lit(None), F.array()).cast(_READER_STATE)
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), 0), start, read)["found"]
+
+
+def message_measure(name: str, text: Column) -> Column:
+    """The parsed measure `name` of a message, in which infinities have fewer names than in a file."""
+    has_other_name = F.get_json_object(text, f"$.{name}").isin(*_INFINITIES_OF_FILES)
+    return F.when((F.abs(name) == float("inf")) & has_other_name, None).otherwise(F.col(name))
+
+
 def message_envelope(value: Column) -> Column:
     """The `sensor_id` and `event_time` of a message, in a form that `is_malformed` can check."""
     return F.from_json(strict_text(value), _ENVELOPE, {"columnNameOfCorruptRecord": "_corrupt_record"})
@@ -47,10 +94,10 @@ def is_malformed(envelope: Column) -> Column:
 def line_records(line: Column, schema: StructType = WIDE_RECORD) -> Column:
     """The records that Spark's JSON file source finds in a line: one per object, alone or in an array.
 
-    The file source gives up on an array that holds a null, where `from_json` would keep the other elements.
+    Any other line gives null. So does an array that holds a null, of which `from_json` would keep the other elements.
     """
-    parsed = F.array(F.from_json(line, ArrayType(schema)))
-    return F.flatten(F.filter(parsed, lambda records: F.forall(records, lambda record: record.isNotNull())))
+    parsed = F.from_json(line, ArrayType(schema))
+    return let(parsed, lambda records: F.when(F.forall(records, lambda record: record.isNotNull()), records))
 
 
 def outline(value: Column) -> Column:

@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemere.functions.evaluation import evaluated_once
-from telemere.functions.payloads import is_malformed, line_records, message_envelope, message_record
+from telemere.functions.payloads import (
+    as_written,
+    is_malformed,
+    line_records,
+    message_envelope,
+    message_measure,
+    message_record,
+)
 from telemere.functions.times import parse_event_time, parse_other_forms, parse_utc_time, utc_now
 
 ACCEPTED = "ok"
@@ -44,7 +51,21 @@ def decode_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     Expanding the struct with a generator has each message parsed once, however many fields are filtered on.
     """
-    return messages.select(*keep, F.inline(F.array(message_record(F.col("msg_value")))))
+    value, text = F.col("msg_value"), F.col("_text")
+    parsed = messages.select(*keep, value.cast("string").alias("_text"), F.inline(F.array(message_record(value))))
+    measures = [message_measure(name, text).alias(name) for name in ("temperature", "humidity")]
+    sensor_id = evaluated_once(as_written("sensor_id", text)).alias("sensor_id")
+    return parsed.select(*keep, sensor_id, *measures, "event_time")
+
+
+def decode_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The wide records that a landing folder's reader finds in a table of lines, after the `keep` columns."""
+    text = F.col("line_text")
+    unless_blank = F.array_repeat(F.lit(None), (F.btrim(text, F.lit(" \t\r")) != "").cast("int"))
+    records = lines.select(*keep, text, F.posexplode(F.coalesce(line_records(text), unless_blank)))
+    fields = records.select(*keep, text, "pos", "col.*")
+    spelt = fields.withColumn("event_time", as_written("event_time", text, F.col("pos")))
+    return spelt.withColumn("sensor_id", evaluated_once(as_written("sensor_id", text, F.col("pos")))).drop(text, "pos")
 
 
 def message_readings(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -54,7 +75,7 @@ def message_readings(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame
 
 def line_readings(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The readings that a load of the files would find in a table of their lines."""
-    return clean_records(lines.select(*keep, F.inline(line_records(F.col("line_text")))))
+    return clean_records(decode_lines(lines, keep))
 
 
 def _outcome(malformed: Column, sensor_id: Column, event_time: Column) -> Column:

@@ -5,9 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from telemere.operators.lookups import Lookup
+from telemere.operators.sequences import up_to_here
+from telemere.reuse import cut_lineage
+
 # Spark pads the numbers in file names to five digits, so more files than this would not sort by name.
 MAX_SORTED_FILES = 100_000
 
@@ -38,6 +42,18 @@ def write_sorted(rows: DataFrame, order: Sequence[str], folder: str) -> DataFram
     return stored.select((first_numbers[file_no] + F.col("_metadata.row_index")).alias("row_no"), "*")
 
 
+def number_in_blocks(rows: DataFrame, keys: Sequence[str], block: Sequence[str]) -> DataFrame:
+    """Add `row_no`, from 1 within each key, without shuffling the rows. Those of a key and block must be adjacent.
+
+    Each block numbers its own rows and adds the sizes of the key's blocks before it.
+    """
+    placed = cut_lineage(rows.withColumn("_place", F.monotonically_increasing_id()))
+    last_row_no = F.sum(F.count("*")).over(up_to_here(Window.partitionBy(*keys).orderBy(*block)))
+    shifts = placed.groupBy(*keys, *block).agg((last_row_no - F.max("_place")).alias("_shift"))
+    shifted = Lookup.of(shifts, [*keys, *block]).join_to(placed)
+    return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias("row_no"))
+
+
 def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """The `count` first rows by the `order` columns, with `row_no` in front. Each task keeps only that many."""
     leading = rows.orderBy(*order).limit(count)

@@ -6,26 +6,18 @@ import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from telemere.audits.readings import backfill_agreement
-from telemere.folders import scratch_folder
+from telemere.audits.readings import backfill_agreement, stamps_per_batch
 from telemere.maintenance.backfill import rebuild_bronze, reload_days
-from telemere.operators.cleaning import clean_records
+from telemere.operators.cleaning import clean_records, decode_lines
 from telemere.plans.sql_terms import FILE_READINGS, READING_COLUMNS, number_field, text_field, utc_time
 from telemere.plans.workspace import Workspace
-from telemere.schemas import BOOLEAN, READING, STRING, WIDE_RECORD, layout
-from telemere.sources.landing import LandingFolder, source_file_name
-from telemere.sources.landing_archive import archived_name, restore_backlog, restore_files
-from telemere.streaming.bronze import (
-    MIXED_READING,
-    batch_report,
-    files_taken,
-    load_bronze,
-    load_mixed_bronze,
-    readings_per_file,
-)
-from telemere.streaming.gold import DAILY_FIGURES
+from telemere.schemas import BOOLEAN, READING, WIDE_RECORD, layout
+from telemere.sources.data_folder import DataFolder
+from telemere.sources.landing_archive import of_matching_files
+from telemere.streaming.backlog import BACKLOG_READING, backlog_report, load_backlog
+from telemere.streaming.bronze import MIXED_READING, load_bronze, load_mixed_bronze
+from telemere.streaming.gold import DAILY_FIGURES, DAILY_GOLD
 from telemere.streaming.medallion import Tiers, run_tiers
 from telemere.streaming.ordered_replay import REPLAYED_READING, replay_in_order
 from telemere.streaming.runner import sink_stream
@@ -76,24 +68,27 @@ FROM long_records WHERE device_id IS NOT NULL AND measured_at IS NOT NULL
 """
 
 
+def _work_off_backlog(work: Workspace, batches: int) -> None:
+    files = work.data.landing_files()
+    files_per_batch = max(math.ceil(files.count() / batches), 1)
+    load_backlog(files, work.data.landing_lines(), work.target, work.run, files_per_batch)
+
+
 def rate_limited_batches(spark: SparkSession, data_dir: str, batches: int = 8) -> DataFrame:
     """Work off all listed files, oldest first, in at most `batches` batches, and report what each one loaded."""
     work = Workspace(spark, data_dir)
-    files = work.data.landing_files()
-    files_per_batch = max(math.ceil(files.count() / batches), 1)
-    with scratch_folder(spark, "backlog") as folder:
-        landing = restore_backlog(files, work.data.landing_lines(), folder, files_per_batch)
-        load_bronze(spark, landing, work.target, work.run, {"file_name": source_file_name()}).awaitTermination()
-    yields = readings_per_file(files_taken(spark, work.run.checkpoint), work.result(layout(file_name=STRING)))
-    return batch_report(yields.withColumn("file_name", archived_name(F.col("file_name"))), files)
+    _work_off_backlog(work, batches)
+    return backlog_report(spark, work.target, work.run)
 
 
-RATE_LIMITED_BATCHES_SQL = f"""
-WITH {FILE_READINGS},
+_QUEUE = """
 queue AS (
     SELECT *, (row_number() OVER (ORDER BY modified_at, file_name) - 1) // ((count(*) OVER () + 7) // 8) AS batch_no
     FROM landing_files
-),
+)"""
+
+RATE_LIMITED_BATCHES_SQL = f"""
+WITH {FILE_READINGS}, {_QUEUE},
 yields AS (SELECT file_name, count(*) AS readings FROM file_kept GROUP BY file_name)
 SELECT batch_no, count(*) AS files, coalesce(sum(readings), 0)::BIGINT AS readings,
        min(modified_at) AS oldest_file, max(modified_at) AS newest_file
@@ -101,12 +96,23 @@ FROM queue LEFT JOIN yields USING (file_name) GROUP BY batch_no
 """
 
 
+def ingest_time_stamp(spark: SparkSession, data_dir: str, batches: int = 8) -> DataFrame:
+    """Load the files in several batches, and check in the stored table that each has one ingest time of its own."""
+    work = Workspace(spark, data_dir)
+    _work_off_backlog(work, batches)
+    return stamps_per_batch(work.target.read(spark, BACKLOG_READING))
+
+
+INGEST_TIME_STAMP_SQL = f"""
+WITH {FILE_READINGS}, {_QUEUE}
+SELECT batch_no, count(*) AS readings, count(*) AS stamped, 1::BIGINT AS stamps, 0::BIGINT AS shared_stamps
+FROM file_kept JOIN queue USING (file_name) GROUP BY batch_no
+"""
+
+
 def glob_filtered_scan(spark: SparkSession, data_dir: str, pattern: str = "*.json") -> DataFrame:
     """The raw records of the landing files whose names match a pattern."""
-    work = Workspace(spark, data_dir)
-    landing = LandingFolder(work.path("landing"), pattern)
-    restore_files(work.data.landing_lines(), landing.path)
-    return landing.read(spark).select(archived_name(source_file_name()).alias("file_name"), "*")
+    return decode_lines(of_matching_files(DataFolder(spark, data_dir).landing_lines(), pattern), ["file_name"])
 
 
 GLOB_FILTERED_SCAN_SQL = f"""
@@ -168,8 +174,8 @@ def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     tiers = Tiers(work.root)
     with work.landing() as landing:
-        run_tiers(spark, landing, tiers)
-    return tiers.table("gold").read(spark, DAILY_FIGURES)
+        run_tiers(spark, landing, tiers, files_per_batch=work.data.files_per_batch())
+    return DAILY_GOLD.read(spark, tiers.table("gold")).select(*DAILY_FIGURES.names)
 
 
 MEDALLION_END_TO_END_SQL = f"""

@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telemere.plans.sql_terms import DEVICE_READINGS, LOG_READINGS
 from telemere.plans.workspace import Workspace
-from telemere.streaming.co2_events import CO2_EVENT, keep_co2_events
-from telemere.streaming.gold import CO2_FIGURES, HOURLY_FIGURES, keep_co2_windows, keep_hourly_figures
+from telemere.streaming.co2_events import CO2_EVENT, CO2_EVENTS, keep_co2_events
+from telemere.streaming.gold import (
+    CO2_FIGURES,
+    CO2_GOLD,
+    HOURLY_FIGURES,
+    HOURLY_GOLD,
+    keep_co2_windows,
+    keep_hourly_figures,
+)
 from telemere.streaming.heat_alerts import HEAT_ALERT, HeatLimits, keep_heat_alerts
 from telemere.streaming.lateness import LATE_READING, keep_late_readings
 from telemere.streaming.sessions import SESSION, keep_sessions
@@ -18,7 +25,7 @@ def stream_hourly_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly figures per sensor from the log, late readings included."""
     work = Workspace(spark, data_dir)
     keep_hourly_figures(spark, work.data.log(), work.target, work.run).awaitTermination()
-    return work.result(HOURLY_FIGURES)
+    return HOURLY_GOLD.read(spark, work.target).select(*HOURLY_FIGURES.names)
 
 
 STREAM_HOURLY_GOLD_SQL = f"""
@@ -35,7 +42,7 @@ def stream_building_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each building's CO2 level over one-hour windows that start every quarter hour."""
     work = Workspace(spark, data_dir)
     keep_co2_windows(work.data.device_stream(), work.target, work.run).awaitTermination()
-    return work.result(CO2_FIGURES)
+    return CO2_GOLD.read(spark, work.target).select(*CO2_FIGURES.names)
 
 
 STREAM_BUILDING_SLIDING_SQL = f"""
@@ -115,7 +122,7 @@ FROM opening WHERE event_time >= opened_at GROUP BY sensor_id, opened_at, closed
 def stream_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that arrive more than ten minutes behind their partition's event-time progress."""
     work = Workspace(spark, data_dir)
-    keep_late_readings(spark, work.data.ordered_log(), work.target, work.run).awaitTermination()
+    keep_late_readings(spark, work.data.log(), work.target, work.run).awaitTermination()
     return work.result(LATE_READING)
 
 
@@ -134,7 +141,7 @@ def stream_co2_with_temperature(spark: SparkSession, data_dir: str) -> DataFrame
     """High CO2 readings with the temperatures on their floor within 15 minutes either way."""
     work = Workspace(spark, data_dir)
     keep_co2_events(work.data.device_stream(), work.target, work.run).awaitTermination()
-    return work.result(CO2_EVENT)
+    return CO2_EVENTS.read(spark, work.target).select(*CO2_EVENT.names)
 
 
 STREAM_CO2_WITH_TEMPERATURE_SQL = f"""

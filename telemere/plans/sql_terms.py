@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+_NON_FINITE_IN_MESSAGES = ("NaN", "Infinity", "-Infinity")
+_NON_FINITE_IN_FILES = (*_NON_FINITE_IN_MESSAGES, "+Infinity", "+INF", "-INF")
+
 
 def exact_time(text: str, shape: str, pattern: str) -> str:
     """The time that `text` spells in exactly this shape, else null."""
@@ -20,10 +23,10 @@ def text_field(name: str) -> str:
     return f"json_extract_string(doc, '$.{name}')"
 
 
-def number_field(name: str) -> str:
-    """A field of the JSON column `doc` that takes numbers and the three names of non-finite values."""
+def number_field(name: str, non_finite: tuple[str, ...] = _NON_FINITE_IN_FILES) -> str:
+    """A field of the JSON column `doc` that takes numbers and the names of non-finite values."""
     return f"""CASE WHEN json_type(doc, '$.{name}') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
-                    OR {text_field(name)} IN ('NaN', 'Infinity', '-Infinity')
+                    OR {text_field(name)} IN {non_finite}
                THEN TRY_CAST({text_field(name)} AS DOUBLE) END"""
 
 
@@ -37,8 +40,10 @@ READING_COLUMNS = "sensor_id, temperature, humidity, event_time, day"
 POSITIONED_COLUMNS = f"msg_partition, msg_offset, {READING_COLUMNS}"
 LANDED_AT = r"epoch_ms(TRY_CAST(regexp_extract(file_name, '__(\d{13})\.', 1) AS BIGINT))"
 
-_WIDE_FIELDS = f"""{text_field("sensor_id")} AS sensor_id, {number_field("temperature")} AS temperature,
-    {number_field("humidity")} AS humidity, {text_field("event_time")} AS event_time"""
+
+def _wide_fields(non_finite: tuple[str, ...]) -> str:
+    return f"""{text_field("sensor_id")} AS sensor_id, {number_field("temperature", non_finite)} AS temperature,
+    {number_field("humidity", non_finite)} AS humidity, {text_field("event_time")} AS event_time"""
 
 
 def _cleaned(route: str, records: str) -> str:
@@ -57,7 +62,10 @@ log_documents AS (
     SELECT *, CASE WHEN json_type(parsed) = 'OBJECT' THEN parsed END AS doc
     FROM (SELECT *, TRY_CAST(try(decode(msg_value)) AS JSON) AS parsed FROM sensor_log WHERE topic = 'iot_sensor')
 ),
-log_records AS (SELECT msg_partition, msg_offset, msg_timestamp, msg_value, doc, {_WIDE_FIELDS} FROM log_documents),
+log_records AS (
+    SELECT msg_partition, msg_offset, msg_timestamp, msg_value, doc, {_wide_fields(_NON_FINITE_IN_MESSAGES)}
+    FROM log_documents
+),
 {_cleaned("log", "log_records")},
 log_outcomes AS (
     SELECT *, CASE WHEN doc IS NULL THEN 'malformed' WHEN sensor_id IS NULL THEN 'missing_sensor_id'
@@ -77,7 +85,7 @@ file_documents AS (
                        THEN docs ELSE [NULL::JSON] END) AS doc
     FROM file_lists
 ),
-file_records AS (SELECT file_name, line_no, doc, {_WIDE_FIELDS} FROM file_documents),
+file_records AS (SELECT file_name, line_no, doc, {_wide_fields(_NON_FINITE_IN_FILES)} FROM file_documents),
 {_cleaned("file", "file_records")}"""
 
 EXPECTED_UNIT = """coalesce(unit = CASE reading_type WHEN 'temperature' THEN '°C' WHEN 'humidity' THEN '%'

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemere.functions.payloads import display_text
-from telemere.operators.cleaning import clean_records, decode_messages, type_records, with_ingest_time
+from telemere.operators.cleaning import clean_records, decode_messages, type_records
 from telemere.operators.devices import to_wide
 from telemere.plans.sql_terms import LOG_READINGS, RAW_READINGS, READING_COLUMNS, event_time, readable, utc_time
 from telemere.schemas import POSITION
@@ -69,19 +69,6 @@ def required_fields_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 REQUIRED_FIELDS_FILTER_SQL = f"WITH {RAW_READINGS} SELECT {READING_COLUMNS} FROM raw_kept"
 
 
-def ingest_time_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stamp the valid raw readings as one load, and count per day the stamped rows and their distinct stamps."""
-    stamped = with_ingest_time(required_fields_filter(spark, data_dir))
-    return stamped.groupBy("day").agg(
-        F.count("ingest_time").alias("stamped"), F.count_distinct("ingest_time").alias("stamps")
-    )
-
-
-INGEST_TIME_STAMP_SQL = f"""
-WITH {RAW_READINGS} SELECT day, count(*) AS stamped, 1::BIGINT AS stamps FROM raw_kept GROUP BY day
-"""
-
-
 def long_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every device reading in the wide layout that the loads expect."""
     return to_wide(DataFolder(spark, data_dir).device_readings())

@@ -26,20 +26,18 @@ SELECT sensor_id, temperature, humidity, event_time, ingest_time, event_day AS d
 
 
 def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns of Bronze with their types, and how many values of each are set."""
-    return column_report(DataFolder(spark, data_dir).bronze())
+    """The columns that Bronze's files have, with their types, and how many values of each are set."""
+    return column_report(DataFolder(spark, data_dir).bronze_as_stored())
 
 
 SCHEMA_REPORT_SQL = """
-SELECT unnest([1, 2, 3, 4, 5, 6]) AS ordinal,
-       unnest(['sensor_id', 'temperature', 'humidity', 'event_time', 'ingest_time', 'day']) AS column_name,
-       unnest(['string', 'double', 'double', 'timestamp_ntz', 'timestamp_ntz', 'date']) AS data_type,
-       unnest(counts) AS filled, total - unnest(counts) AS nulls
-FROM (
-    SELECT count(*) AS total, [count(sensor_id), count(temperature), count(humidity), count(event_time),
-                               count(ingest_time), count(event_day)] AS counts
-    FROM bronze_readings
-)
+WITH described AS (SELECT row_number() OVER () AS ordinal, column_name, column_type FROM (DESCRIBE bronze_readings)),
+counts AS (UNPIVOT (SELECT count(COLUMNS(*)) FROM bronze_readings) ON COLUMNS(*) INTO NAME column_name VALUE filled)
+SELECT ordinal, if(column_name = 'event_day', 'day', column_name) AS column_name,
+       CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'INTEGER' THEN 'int'
+                        ELSE lower(column_type) END AS data_type,
+       filled, (SELECT count(*) FROM bronze_readings) - filled AS nulls
+FROM described JOIN counts USING (column_name)
 """
 
 
@@ -58,7 +56,7 @@ FROM ({TABLE_BATCH_SCAN_SQL})
 
 def bronze_batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print the schema of Bronze and its 20 earliest readings, and return those."""
-    return preview(DataFolder(spark, data_dir).bronze())
+    return preview(DataFolder(spark, data_dir).bronze_as_stored())
 
 
 BRONZE_BATCH_PREVIEW_SQL = f"SELECT * FROM ({SORT_BY_EVENT_TIME_SQL}) ORDER BY row_no LIMIT 20"

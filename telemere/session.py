@@ -9,6 +9,13 @@ from pyspark.sql import SparkSession
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MIN_LISTING_TASKS = 8
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -44,3 +51,13 @@ def limit_listing_tasks(spark: SparkSession) -> None:
     """
     if spark.conf.get(_LISTING_TASKS_SETTING, None) is None:
         spark.conf.set(_LISTING_TASKS_SETTING, max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS))
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Have streams keep their state in RocksDB and checkpoint only its changes, unless the session says otherwise.
+
+    By itself, Spark holds all state on the executors' heaps, which state without a watermark outgrows.
+    """
+    for name, value in _STATE_ON_DISK.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

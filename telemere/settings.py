@@ -27,3 +27,6 @@ ROWS_PER_TASK = Setting("spark.telemere.rowsPerTask", 2_000_000)
 # Plans work off a backlog in micro-batches of this much input per core, so their size follows the cluster.
 BATCH_BYTES_PER_CORE = Setting("spark.telemere.batchBytesPerCore", 1 << 30)
 BATCH_FILES_PER_CORE = Setting("spark.telemere.batchFilesPerCore", 4)
+
+# A day of a live table is not compacted before this many batches have added to it.
+REVISIONS_PER_COMPACTION = Setting("spark.telemere.revisionsPerCompaction", 16)

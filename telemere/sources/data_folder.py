@@ -36,10 +36,6 @@ class DataFolder:
         """One topic, streamed in batches of bounded size."""
         return ArchivedLog(self._path("sensor_log"), topic, bytes_per_batch=self._per_batch(BATCH_BYTES_PER_CORE))
 
-    def ordered_log(self, topic: str = DEFAULT_TOPIC) -> ArchivedLog:
-        """The log for jobs that rely on offset order. Its files may be in any order, so a batch takes all."""
-        return ArchivedLog(self._path("sensor_log"), topic)
-
     def offset_commits(self) -> DataFrame:
         return self._read("offset_commits", schemas.OFFSET_COMMIT)
 
@@ -52,12 +48,19 @@ class DataFolder:
     def export_landing(self, folder: str) -> LandingFolder:
         """Fill a new landing folder with all archived lines."""
         export_lines(self.landing_lines(), folder)
-        return LandingFolder(folder, files_per_batch=self._per_batch(BATCH_FILES_PER_CORE))
+        return LandingFolder(folder, files_per_batch=self.files_per_batch())
+
+    def files_per_batch(self) -> int:
+        return self._per_batch(BATCH_FILES_PER_CORE)
 
     def bronze(self) -> DataFrame:
         """The stored readings in the `READING` layout."""
         return self._read("bronze_readings", schemas.BRONZE_EXTRACT).withColumnRenamed("event_day", "day")
 
+    def bronze_as_stored(self) -> DataFrame:
+        """The same table with whatever columns and types its files have."""
+        return Table(self._path("bronze_readings")).read(self.spark).withColumnRenamed("event_day", "day")
+
     def raw_readings(self) -> DataFrame:
         return self._read("raw_readings", schemas.WIDE_RECORD)
 

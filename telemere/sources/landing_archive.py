@@ -2,27 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemere import folders
 from telemere.functions.times import after_epoch
-from telemere.operators.lookups import Lookup
-from telemere.operators.ordering import write_sorted
-from telemere.operators.sequences import up_to_here
-from telemere.reuse import cut_lineage
-from telemere.sources.landing import LandingFolder, percent_decoded, source_file_name
-from telemere.sources.named_files import write_named_files
-
-# No task writes more lines of one file than this. A longer file continues under its name in subfolders `piece-<n>`.
-LINES_PER_PIECE = 250_000
-
-_PIECE = ["file_name", "piece"]
-_USUAL_NAME = r"\A[A-Za-z0-9][\w-]*+\.json\z"
-
-# Spark skips files whose names start so, and decompresses or skips those with these endings.
-_HIDING_START = "(?=[_.]|$)"
-_MISLEADING_DOT = r"(?i)\.(?=(_COPYING_|bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$)"
+from telemere.operators.ordering import number_in_blocks
+from telemere.sources.landing import LandingFolder, source_file_name
 
 
 def archive_listing(spark: SparkSession, landing: LandingFolder) -> DataFrame:
@@ -35,94 +21,22 @@ def archive_listing(spark: SparkSession, landing: LandingFolder) -> DataFrame:
 
 
 def archive_lines(spark: SparkSession, landing: LandingFolder) -> DataFrame:
-    """Every line of every file, numbered from 1 within its file name.
-
-    A large file is read in many blocks. Each numbers its own lines and adds the sizes of the blocks before it.
-    """
-    block = ["file_name", "path", "block_start"]
-    lines = cut_lineage(
-        landing.lines(spark).select(
-            source_file_name().alias("file_name"),
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("line_text"),
-        )
+    """Every line of every file, numbered from 1 within its file name. A large file is read in many blocks."""
+    lines = landing.lines(spark).select(
+        source_file_name().alias("file_name"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("line_text"),
     )
-    last_line_no = F.sum(F.count("*")).over(up_to_here(Window.partitionBy("file_name").orderBy("path", "block_start")))
-    shifts = lines.groupBy(*block).agg((last_line_no - F.max("place")).alias("shift"))
-    numbered = Lookup.of(shifts, block).join_to(lines)
-    return numbered.select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line_text")
-
-
-def export_lines(lines: DataFrame, folder: str) -> None:
-    """Write the archived lines as a few large files, without a shuffle, for loads that ignore file names."""
-    lines.select("line_text").write.text(folder)
-
-
-def restored_name(file_name: Column) -> Column:
-    """The name under which a file is restored. Usual names stay as they are.
-
-    Whatever would lead out of the folder or have a file taken for a compressed one is percent-encoded, and a name
-    that is empty or would hide the file from Spark gets a `%` in front.
-    """
-    escaped = F.url_encode(file_name)
-    for pattern, escape in {r"\+": "%20", r"\*": "%2A", _MISLEADING_DOT: "%2E", f"^{_HIDING_START}": "%"}.items():
-        escaped = F.regexp_replace(escaped, pattern, escape)
-    return F.when(file_name.rlike(_USUAL_NAME), file_name).otherwise(escaped)
-
+    numbered = number_in_blocks(lines, ["file_name"], ["path", "block_start"])
+    return numbered.select("file_name", F.col("row_no").alias("line_no"), "line_text")
 
-def archived_name(restored: Column) -> Column:
-    """The inverse of `restored_name`."""
-    return percent_decoded(F.regexp_replace(restored, f"^%{_HIDING_START}", ""))
 
+def of_matching_files(rows: DataFrame, pattern: str) -> DataFrame:
+    """The archived rows whose `file_name` matches a glob, by the same rules as a `LandingFolder`'s pattern."""
+    return rows.where(F.col("file_name").rlike(folders.glob_as_regex(rows.sparkSession, pattern)))
 
-def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Write each archived file into an empty folder under its own name, its lines in order."""
-    _write_files(_in_pieces(lines, lines_per_piece), folder)
 
-
-def restore_backlog(
-    files: DataFrame, lines: DataFrame, folder: str, files_per_batch: int, lines_per_piece: int = LINES_PER_PIECE
-) -> LandingFolder:
-    """Write every listed file, empty ones too, for a stream that takes `files_per_batch` whole ones at a time.
-
-    Spark orders files by modification time alone, so they are dated one second apart in the order of `modified_at`
-    and name. That needs a file system which lets times be set: a mounted one or HDFS, but no object store.
-
-    Spark's limit counts the pieces of a long file singly. If there are any, the limit is raised by the most that
-    one batch has, and the other batches are filled up with empty pieces of their first file.
-    """
-    with folders.scratch_folder(files.sparkSession, "queue") as scratch:
-        queue = write_sorted(files, ["modified_at", "file_name"], f"{scratch}/files")
-        dated = Lookup.of(queue.select("file_name", F.col("row_no").alias("modified_s")), ["file_name"])
-    content = dated.join_to(_in_pieces(lines, lines_per_piece))
-    further_lines = content.where(F.col("line_no") >= lines_per_piece)
-    empty, further_per_batch = _empty_pieces(dated.rows, further_lines, files_per_batch)
-    _write_files(content.unionByName(empty, allowMissingColumns=True), folder)
-    return LandingFolder(folder, files_per_batch=files_per_batch + further_per_batch)
-
-
-def _empty_pieces(dated: DataFrame, further_lines: DataFrame, files_per_batch: int) -> tuple[DataFrame, int]:
-    """The pieces that must exist even without lines, and how many each batch then has beyond one per file.
-
-    They are piece 0 of every file, and fillers, numbered from -1 downwards, for the first file of each batch.
-    """
-    first_of_batch = F.col("modified_s") - (F.col("modified_s") - 1) % files_per_batch
-    further = further_lines.groupBy(first_of_batch.alias("modified_s")).agg(F.count_distinct(*_PIECE).alias("further"))
-    most = further.agg(F.max("further")).first()[0]
-    if not most:
-        return dated.withColumn("piece", F.lit(0)), 0
-    fillers = F.when(F.col("modified_s") == first_of_batch, most - F.coalesce("further", F.lit(0))).otherwise(0)
-    pieces = dated.join(further, "modified_s", "left").withColumn("piece", F.explode(F.sequence(-fillers, F.lit(0))))
-    return pieces.drop("further"), most
-
-
-def _in_pieces(lines: DataFrame, lines_per_piece: int) -> DataFrame:
-    return lines.withColumn("piece", F.greatest(F.floor(F.col("line_no") / lines_per_piece), F.lit(0)))
-
-
-def _write_files(pieces: DataFrame, folder: str) -> None:
-    subfolder = F.when(F.col("piece") != 0, F.concat_ws("-", F.lit("piece"), "piece"))
-    path = F.concat_ws("/", subfolder, restored_name(F.col("file_name")))
-    write_named_files(pieces.withColumn("path", path).drop(*_PIECE), folder)
+def export_lines(lines: DataFrame, folder: str) -> None:
+    """Write archived lines into a new folder as a few large files that the loads read. Nothing is shuffled."""
+    lines.select("line_text").write.text(folder)

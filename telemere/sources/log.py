@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime, timedelta, timezone
 from typing import Protocol
 
 import pyarrow as pa
@@ -15,26 +16,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemere.functions.times import after_epoch, utc_now
+from telemere.operators.lookups import Lookup
+from telemere.operators.ordering import number_in_blocks
+from telemere.operators.positions import offsets_for_time
 from telemere.schemas import MESSAGE
 from telemere.tables import Table
 
 DEFAULT_TOPIC = "iot_sensor"
+DEFAULT_PARTITIONS = 3
 EARLIEST = -(2**63)
 MAX_TOPIC_PARTITIONS = 1_000_000
 
 # How Kafka's connector spells the earliest offset of a partition.
 _KAFKA_EARLIEST = -2
 
-# `monotonically_increasing_id` counts the rows of a task in its lower 33 bits.
-_PLACE_MASK = (1 << 33) - 1
-
 
 @dataclass(frozen=True)
 class StartOffsets:
-    """The first offset to read in each partition. Partitions not listed start at `others`; None skips them."""
+    """The first offset to read in each partition. Partitions not listed start at `others`; None skips them.
+
+    An offset that Kafka does not hold means the nearest one that it does, or an error if it `must_be_retained`.
+    """
 
     by_partition: Mapping[int, int] = field(default_factory=dict)
     others: int | None = EARLIEST
+    must_be_retained: bool = False
 
     def __post_init__(self) -> None:
         if len(self.by_partition) > MAX_TOPIC_PARTITIONS:
@@ -61,6 +67,21 @@ class StartOffsets:
         )
 
 
+@dataclass(frozen=True)
+class StartTime:
+    """Start each partition at its first message that was sent at or after `moment`, which is UTC if it has no zone."""
+
+    moment: datetime
+
+    def epoch_millis(self) -> int:
+        """Rounded up, since Kafka's times are whole milliseconds."""
+        moment = self.moment.replace(tzinfo=self.moment.tzinfo or timezone.utc)
+        return -((datetime.fromtimestamp(0, timezone.utc) - moment) // timedelta(milliseconds=1))
+
+
+Start = StartOffsets | StartTime
+
+
 class MessageLog(Protocol):
     """What the jobs need of a topic."""
 
@@ -69,7 +90,7 @@ class MessageLog(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
 
-    def stream(self, spark: SparkSession, start: StartOffsets | None = None) -> DataFrame:
+    def stream(self, spark: SparkSession, start: Start | None = None) -> DataFrame:
         """Follow the topic from `start` or its earliest offsets. After a restart the checkpoint decides."""
 
     def publish(self, messages: DataFrame) -> None:
@@ -80,34 +101,43 @@ class MessageLog(Protocol):
 class ArchivedLog:
     """Messages kept as Parquet: a folder that files are added to, or one file.
 
-    A stream takes whole files, oldest first, within one of the two limits. It sees each partition in offset order
-    if the files were written in that order, or if no limit is set.
+    A stream takes whole files, oldest first, within one of the two limits. Published messages are dealt to
+    `partitions` by their keys.
     """
 
     path: str
     topic: str = DEFAULT_TOPIC
     files_per_batch: int | None = None
     bytes_per_batch: int | None = None
+    partitions: int = DEFAULT_PARTITIONS
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE).parquet(self.path).where(F.col("topic") == self.topic)
 
-    def stream(self, spark: SparkSession, start: StartOffsets | None = None) -> DataFrame:
+    def stream(self, spark: SparkSession, start: Start | None = None) -> DataFrame:
+        if isinstance(start, StartTime):
+            start = StartOffsets.from_rows(offsets_for_time(self.read(spark), start.moment), others=None)
         messages = Table(self.path).stream(spark, MESSAGE, self.files_per_batch, self.bytes_per_batch)
         messages = messages.where(F.col("topic") == self.topic)
         return start.apply(messages) if start else messages
 
     def publish(self, messages: DataFrame) -> None:
-        """Start a new archive. Each task fills a partition of its own, so nothing is shuffled and no key is hot."""
-        messages.select(
-            "msg_key",
-            "msg_value",
-            F.lit(self.topic).alias("topic"),
-            F.spark_partition_id().cast("long").alias("msg_partition"),
-            F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK).alias("msg_offset"),
-            utc_now().alias("msg_timestamp"),
-            F.lit(0).alias("msg_timestamp_type"),
-        ).write.parquet(self.path)
+        """Add messages after those that the archive has. A key always goes to the same partition, as in Kafka."""
+        spark, archive = messages.sparkSession, Table(self.path)
+        partition = F.pmod(F.xxhash64(F.coalesce("msg_key", "msg_value")), F.lit(self.partitions))
+        placed = messages.select("msg_key", "msg_value", partition.alias("msg_partition"))
+        in_blocks = placed.sortWithinPartitions("msg_partition").withColumn("task", F.spark_partition_id())
+        numbered = number_in_blocks(in_blocks, ["msg_partition"], ["task"])
+
+        held = archive.read(spark, MESSAGE).where(F.col("topic") == self.topic)
+        ends = Lookup.of(held.groupBy("msg_partition").agg(F.max("msg_offset").alias("end")), ["msg_partition"])
+        envelope = {
+            "topic": F.lit(self.topic),
+            "msg_offset": F.coalesce("end", F.lit(-1)) + F.col("row_no"),
+            "msg_timestamp": utc_now(),
+            "msg_timestamp_type": F.lit(0),
+        }
+        archive.append(ends.join_to(numbered, "left").withColumns(envelope).select(*MESSAGE.names))
 
 
 @dataclass(frozen=True)
@@ -132,22 +162,29 @@ class KafkaLog:
         reader = spark.read.option("minPartitions", spark.sparkContext.defaultParallelism)
         return from_kafka_rows(reader.load(format="kafka", **self.source_options()))
 
-    def stream(self, spark: SparkSession, start: StartOffsets | None = None) -> DataFrame:
+    def stream(self, spark: SparkSession, start: Start | None = None) -> DataFrame:
         reader = spark.readStream.option("minPartitions", spark.sparkContext.defaultParallelism)
         messages = from_kafka_rows(reader.load(format="kafka", **self.source_options(start)))
-        return start.apply(messages) if start else messages
+        return start.apply(messages) if isinstance(start, StartOffsets) else messages
 
     def publish(self, messages: DataFrame) -> None:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         records.write.save(format="kafka", mode="append", topic=self.topic, **self._connection())
 
-    def source_options(self, start: StartOffsets | None = None) -> dict[str, str]:
+    def source_options(self, start: Start | None = None) -> dict[str, str]:
         """The connector options that read the topic from `start`."""
         options = {"subscribe": self.topic, "startingOffsets": "earliest"}
-        if offsets := self._seek_offsets(start):
+        if isinstance(start, StartTime):
+            options = {
+                "subscribe": self.topic,
+                "startingTimestamp": str(start.epoch_millis()),
+                "startingOffsetsByTimestampStrategy": "latest",
+            }
+        elif offsets := self._seek_offsets(start):
             options = {
                 "assign": json.dumps({self.topic: sorted(offsets)}),
                 "startingOffsets": json.dumps({self.topic: offsets}),
+                "failOnDataLoss": json.dumps(start.must_be_retained),
             }
         if self.messages_per_batch is not None:
             options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)

@@ -6,17 +6,20 @@ leaves a mark in the checkpoint of how far it got, and a repeat does only what i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from telemere import folders
 from telemere.functions.times import time_literal
 from telemere.operators.differences import row_surplus
 from telemere.reuse import cached
-from telemere.tables import Table, days_of
+from telemere.streaming import revisions
+from telemere.streaming.revisions import Folding
+from telemere.tables import DELTA, Table, days_of
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 Extend = Callable[[DataFrame], DataFrame]
@@ -25,16 +28,6 @@ Extend = Callable[[DataFrame], DataFrame]
 _BEGUN, _FOUNDING, _JOURNALED, _DONE = "begun", "founding", "journaled", "done"
 
 
-def replacing(*key: str) -> Combine:
-    """Updates take the place of all stored rows with their key."""
-    return lambda stored, updates: stored.join(updates, list(key), "left_anti").unionByName(updates)
-
-
-def folding(key: Sequence[str], aggregates: Sequence[Column]) -> Combine:
-    """A stored row and its update are aggregated into one."""
-    return lambda stored, updates: stored.unionByName(updates).groupBy(*key).agg(*aggregates)
-
-
 @dataclass(frozen=True)
 class _Write:
     """One write of a batch. Its mark is an empty folder that is renamed from stage to stage and batch to batch."""
@@ -71,6 +64,14 @@ class _Write:
             self.move_to(_JOURNALED)
         return journal.read(self.spark, rows.schema)
 
+    def revision_in(self, table: Table) -> int:
+        """The number of this write's revision. It counts on from those that the table had before this checkpoint."""
+        if marks := folders.matches(self.spark, f"{self.folder}/first-revision=*"):
+            return int(marks[0].rpartition("=")[2]) + self.batch_id
+        first = revisions.next_revision(self.spark, table)
+        folders.make_folder(self.spark, f"{self.folder}/first-revision={first}")
+        return first + self.batch_id
+
     def _mark(self, stage: str) -> str:
         return f"{self.folder}/batch-{self.batch_id}-{stage}"
 
@@ -91,6 +92,16 @@ class Batch:
         """A table for what the job remembers. It lives and dies with the checkpoint."""
         return Table(f"{self.checkpoint}/tables/{name}")
 
+    def carried_over(self, name: str, schema: StructType) -> DataFrame:
+        """What the batch before this one carried over, or no rows."""
+        return self.state_table(f"{name}-{(self.id - 1) % 2}").read(self.spark, schema)
+
+    def carry_over(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store rows for the next batch. Two tables take turns, so a repeat still finds what it started from."""
+        table = self.state_table(f"{name}-{self.id % 2}")
+        table.overwrite(rows)
+        return table.read(self.spark, rows.schema)
+
     def append(self, table: Table, rows: DataFrame, name: str = "table", extend: Extend | None = None) -> None:
         """Append rows that are stamped with the batch's `ingest_time`, by which an interrupted write is completed.
 
@@ -106,20 +117,28 @@ class Batch:
         table.append(extend(rows) if extend else rows)
         write.move_to(_DONE)
 
-    def remember(self, history: Table, rows: DataFrame) -> list[str]:
-        """Add rows with their `batch_id` to a state table that only grows, and return the days on which they fall.
+    def upsert(self, table: Table, updates: DataFrame, folding: Folding, name: str = "table") -> None:
+        """Add `updates` as a revision of their own, and compact the days that are due. Delta Lake merges instead."""
+        write = self._write(name)
+        if write.is_at(_DONE):
+            return
+        revision, updates = write.revision_in(table), updates.select(*folding.schema.names)
+        if table.format == DELTA and not write.founds(table):
+            numbered = updates.withColumn("revision", F.lit(1).cast("long"))
+            affected = table.read_days_of(numbered).join(numbered, list(folding.key), "left_semi")
+            merged = write.journaled(folding.current(affected.unionByName(numbered)))
+            table.merge(merged.withColumn("revision", F.lit(0).cast("long")), folding.key)
+        else:
+            days = [] if write.is_at(_JOURNALED) else revisions.write_revision(table, updates, revision)
+            due = [day for day in days if revisions.is_due_for_compaction(self.spark, table, day)]
+            if due or write.is_at(_JOURNALED):
+                compacted = write.journaled(folding.current(table.read_days(self.spark, folding.stored_schema, due)))
+                for day in days_of(compacted):
+                    revisions.replace_day(table, day, compacted, revision)
+        write.move_to(_DONE)
 
-        A repeat overwrites the folders of its own batch.
-        """
-        tagged = rows.withColumn("batch_id", F.lit(self.id))
-        tagged.write.partitionBy("day", "batch_id").save(
-            history.path, history.format, mode="overwrite", partitionOverwriteMode="dynamic"
-        )
-        written = folders.matches(self.spark, f"{history.path}/day=*/batch_id={self.id}")
-        return [path.split("/")[-2].removeprefix("day=") for path in written]
-
-    def upsert(self, table: Table, updates: DataFrame, combine: Combine, name: str = "table") -> None:
-        """Rewrite the days on which `updates` fall, or a table without days, as `combine(stored rows, updates)`."""
+    def rewrite(self, table: Table, updates: DataFrame, combine: Combine, name: str = "table") -> None:
+        """Replace a table by `combine(stored rows, updates)`, which suits one that each batch changes throughout."""
         write = self._write(name)
         if write.is_at(_DONE):
             return
@@ -143,8 +162,8 @@ class Batch:
         else:
             with cached(row_surplus(current, outdated).where(F.col("surplus") != 0)) as changes:
                 stored = table.read_days(self.spark, current.schema, days_of(changes)).withColumn("surplus", F.lit(1))
-                combine = folding(current.columns, [F.sum("surplus").alias("surplus")])
-                revised = write.journaled(combine(stored, changes))
+                totals = stored.unionByName(changes).groupBy(*current.columns).agg(F.sum("surplus").alias("surplus"))
+                revised = write.journaled(totals)
             emptied = days_of(revised.groupBy("day").agg(F.max("surplus").alias("most")).where(F.col("most") <= 0))
         table.overwrite_days(revised.where(F.col("surplus") > 0).drop("surplus"))
         table.clear_days(self.spark, current.schema, emptied)

@@ -4,22 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from telemere import folders
 from telemere.operators.cleaning import clean_mixed_records, clean_records, with_ingest_time
-from telemere.schemas import LONG, MIXED_RECORD, READING, STRING, layout
-from telemere.sources.landing import LandingFolder, percent_decoded
+from telemere.schemas import MIXED_RECORD, READING, STRING, layout
+from telemere.sources.landing import LandingFolder
 from telemere.streaming.runner import Run, append_stream, sink_stream
-from telemere.tables import Table, no_rows
+from telemere.tables import Table
 
 MIXED_READING = layout(READING, layout=STRING)
 
-# An entry in the file source's record of what each batch took.
-_TAKEN_FILE = layout(path=STRING, batchId=LONG)
-
 
 def load_bronze(
     spark: SparkSession, landing: LandingFolder, bronze: Table, run: Run, lineage: Mapping[str, Column] | None = None
@@ -39,35 +34,12 @@ def load_mixed_bronze(spark: SparkSession, landing: LandingFolder, bronze: Table
 
 
 def follow_bronze(
-    spark: SparkSession, bronze: Table, downstream: Table, run: Run, lineage: Mapping[str, Column] | None = None
+    spark: SparkSession,
+    bronze: Table,
+    downstream: Table,
+    run: Run,
+    lineage: Mapping[str, Column] | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Pass each row that is appended to Bronze on to a downstream table, once and unchanged."""
-    return sink_stream(bronze.stream(spark, READING).withColumns(dict(lineage or {})), downstream, run)
-
-
-def files_taken(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The `file_name` and `batch_no` of each file that a load has taken, also those that held no reading."""
-    record = f"{checkpoint}/sources/0"
-    entries = spark.read.json(record, _TAKEN_FILE) if folders.exists(spark, record) else no_rows(spark, _TAKEN_FILE)
-    file_name = percent_decoded(F.substring_index("path", "/", -1))
-    return entries.dropna().distinct().select(file_name.alias("file_name"), F.col("batchId").alias("batch_no"))
-
-
-def readings_per_file(taken: DataFrame, readings: DataFrame) -> DataFrame:
-    """Each name in `files_taken` with its number of `readings`, given rows that were loaded with a `file_name`."""
-    counts = readings.groupBy("file_name").agg(F.count("*").alias("readings"))
-    return taken.distinct().join(counts, "file_name", "left").fillna({"readings": 0})
-
-
-def batch_report(loaded: DataFrame, listing: DataFrame) -> DataFrame:
-    """What each batch loaded, from `readings_per_file` and a listing with each file's `modified_at`."""
-    return (
-        loaded.join(listing, "file_name", "left")
-        .groupBy("batch_no")
-        .agg(
-            F.count("*").alias("files"),
-            F.sum("readings").alias("readings"),
-            F.min("modified_at").alias("oldest_file"),
-            F.max("modified_at").alias("newest_file"),
-        )
-    )
+    return sink_stream(bronze.stream(spark, READING, files_per_batch).withColumns(dict(lineage or {})), downstream, run)

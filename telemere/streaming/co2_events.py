@@ -17,12 +17,14 @@ from telemere.operators.cleaning import with_day
 from telemere.operators.devices import FLOOR, usable_readings
 from telemere.operators.lookups import Lookup
 from telemere.operators.time_ranges import with_range_sums
-from telemere.schemas import DOUBLE, INT, LONG, STRING, TIME, layout
-from telemere.streaming.batches import Batch, replacing
+from telemere.schemas import DATE, DOUBLE, INT, LONG, STRING, TIME, layout
+from telemere.streaming.batches import Batch
+from telemere.streaming.revisions import Folding, write_revision
 from telemere.streaming.runner import Run, for_each_batch
 from telemere.tables import Table, days_of
 
 CO2_EVENT = layout(building=STRING, floor_no=INT, event_time=TIME, co2=DOUBLE, matches=LONG, avg_temperature=DOUBLE)
+CO2_EVENTS = Folding.latest(layout(CO2_EVENT, day=DATE), [*FLOOR, "event_time", "day"])
 
 
 def _per_instant(rows: DataFrame) -> DataFrame:
@@ -78,12 +80,12 @@ def keep_co2_events(
 
     def revise(batch: Batch) -> None:
         history, instants = batch.state_table("instants"), _per_instant(batch.rows)
-        remembered = layout(instants.schema, batch_id=LONG)
-        days = batch.remember(history, instants)
-        arrived = history.read_days(batch.spark, remembered, days).where(F.col("batch_id") == batch.id)
+        remembered = layout(instants.schema, revision=LONG)
+        days = write_revision(history, instants, batch.id)
+        arrived = history.read_days(batch.spark, remembered, days).where(F.col("revision") == batch.id)
         spans = Lookup.of(_spans_by_day(arrived, 2 * around), [*FLOOR, "day"])
         spanned = spans.join_to(history.read_days(batch.spark, remembered, days_of(spans.rows)))
-        batch.upsert(events, with_day(_changed_events(spanned, around)), replacing(*FLOOR, "event_time"))
+        batch.upsert(events, with_day(_changed_events(spanned, around)), CO2_EVENTS)
 
     value, is_temperature = F.col("reading_value"), F.col("reading_type") == "temperature"
     relevant = with_day(usable_readings(devices, "co2", "temperature").where(is_temperature | (value > above_ppm)))

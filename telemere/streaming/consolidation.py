@@ -1,8 +1,4 @@
-"""Streams that keep each reading once, however late a repeat or a correction comes.
-
-A watermark would forget readings, and a state store without one would hold a second copy of the table. So the
-table is its own memory, and a batch reads only the days on which it has readings.
-"""
+"""Streams that keep each reading once, however late a repeat or a correction comes."""
 
 from __future__ import annotations
 
@@ -12,20 +8,33 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from telemere.maintenance.merge import insert_missing
-from telemere.operators.cleaning import clean_records, message_readings, with_day
+from telemere.operators.cleaning import clean_records, message_readings, with_day, with_ingest_time
 from telemere.operators.positions import SENDING_ORDER
 from telemere.schemas import DATE, DOUBLE, POSITION, STRING, TIME, layout
+from telemere.session import keep_state_on_disk
 from telemere.sources.landing import LandingFolder
 from telemere.sources.log import MessageLog
-from telemere.streaming.batches import Batch
-from telemere.streaming.runner import Run, for_each_batch
+from telemere.streaming.revisions import Folding, write_revision
+from telemere.streaming.runner import Run, for_each_batch, sink_stream
 from telemere.tables import Table
 
 CURRENT_READING = layout(
     sensor_id=STRING, temperature=DOUBLE, humidity=DOUBLE, event_time=TIME, day=DATE, origin=STRING
 )
 _VERSION = layout(POSITION, msg_timestamp=TIME)
+_MOMENT = ["sensor_id", "event_time", "day"]
+CURRENT_READINGS = Folding(layout(CURRENT_READING, _VERSION), _MOMENT, lambda rows: _latest(rows, SENDING_ORDER))
+
+
+def first_arrivals(readings: DataFrame) -> DataFrame:
+    """Each distinct reading of a stream when it first comes. Null equals null, NaN equals NaN, and -0.0 equals 0.0.
+
+    The state store remembers every reading, since a watermark would forget some. A batch looks up only its own.
+    """
+    keep_state_on_disk(readings.sparkSession)
+    # The store compares bytes, and adding zero gives both zeros the same ones.
+    measures = {name: F.col(name) + 0.0 for name in ("temperature", "humidity")}
+    return readings.withColumns(measures).dropDuplicates(["event_time", "sensor_id", *measures])
 
 
 def merge_routes(
@@ -33,12 +42,12 @@ def merge_routes(
 ) -> StreamingQuery:
     """Append every distinct reading that arrives by files or by the log to one table."""
     readings = clean_records(landing.stream(spark)).unionByName(message_readings(log.stream(spark)))
-    return for_each_batch(readings, run, lambda batch: insert_missing(merged, batch.rows))
+    return sink_stream(with_ingest_time(first_arrivals(readings)), merged, run)
 
 
 def _latest(readings: DataFrame, order: Sequence[str]) -> DataFrame:
     """The greatest row by `order` of each sensor and time. Each task passes on only its own best."""
-    ranking = Window.partitionBy("sensor_id", "event_time").orderBy(*map(F.desc, order))
+    ranking = Window.partitionBy(*_MOMENT).orderBy(*map(F.desc, order))
     return readings.withColumn("_place", F.row_number().over(ranking)).where(F.col("_place") == 1).drop("_place")
 
 
@@ -46,22 +55,16 @@ def seed_current_readings(bronze: DataFrame, silver: Table) -> None:
     """Start a new table with the last loaded Bronze row of each sensor and time. Any message outranks these."""
     if silver.exists(bronze.sparkSession):
         raise FileExistsError(silver.path)
-    latest = _latest(bronze, ["ingest_time", "temperature", "humidity"]).withColumn("origin", F.lit("bronze"))
+    latest = _latest(with_day(bronze), ["ingest_time", "temperature", "humidity"]).withColumn("origin", F.lit("bronze"))
     no_version = [F.lit(None).cast(field.dataType).alias(field.name) for field in _VERSION]
-    silver.overwrite(with_day(latest).select(*CURRENT_READING.names, *no_version))
+    write_revision(silver, latest.select(*CURRENT_READING.names, *no_version), revision=0)
 
 
 def upsert_current_readings(spark: SparkSession, log: MessageLog, silver: Table, run: Run) -> StreamingQuery:
-    """Keep one row per sensor and time, from the message sent last.
+    """Keep one row per sensor and time, from the message sent last, in a table that `CURRENT_READINGS` reads.
 
     Each row remembers its message, so an older one that arrives afterwards does not undo a correction.
     """
-
-    def newer_wins(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        return _latest(stored.unionByName(updates), SENDING_ORDER)
-
-    def upsert(batch: Batch) -> None:
-        batch.upsert(silver, _latest(batch.rows, SENDING_ORDER), newer_wins)
-
     readings = message_readings(log.stream(spark), SENDING_ORDER).withColumn("origin", F.lit("log"))
-    return for_each_batch(readings.select(*CURRENT_READING.names, *_VERSION.names), run, upsert)
+    folding = CURRENT_READINGS
+    return for_each_batch(readings, run, lambda batch: batch.upsert(silver, folding.fold(batch.rows), folding))

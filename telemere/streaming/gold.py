@@ -1,7 +1,7 @@
 """Gold tables of figures per period that stay right however late a reading comes.
 
-Each row keeps the sums and counts behind its averages. A batch is reduced to the same form and added to the
-stored rows of the days that it touches; no reading is read twice, and no watermark drops any.
+Each row keeps the sums and counts behind its averages. A batch is reduced to the same form and stored as a
+revision, and revisions add up when they are read. No reading is read twice, and no watermark drops any.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from telemere.functions.measures import plausible_humidity, plausible_temperature
 from telemere.functions.times import HOUR, QUARTER_HOUR, floor_time
@@ -19,7 +20,8 @@ from telemere.operators.cleaning import message_readings, with_day
 from telemere.operators.devices import usable_readings
 from telemere.schemas import DATE, DOUBLE, LONG, STRING, TIME, layout
 from telemere.sources.log import MessageLog
-from telemere.streaming.batches import Batch, folding
+from telemere.streaming.batches import Batch
+from telemere.streaming.revisions import Folding
 from telemere.streaming.runner import Run, for_each_batch
 from telemere.tables import Table
 
@@ -52,22 +54,29 @@ def _added_up(*measures: str) -> list[Column]:
     return columns
 
 
-def keep_sensor_figures(readings: DataFrame, period: Sequence[str], gold: Table, run: Run) -> StreamingQuery:
-    """Keep the count and the plausible measures' figures per sensor and `period` columns, which include `day`."""
-    key = ["sensor_id", *period]
-    totals = _added_up("temperature", "humidity")
+def _adding(period: StructType, *measures: str) -> Folding:
+    """The figures of `measures` per `period`."""
+    kinds = {"avg": DOUBLE, "max": DOUBLE, "sum": DOUBLE, "count": LONG}
+    figures = {f"{figure}_{name}": kind for name in measures for figure, kind in kinds.items()}
+    schema = layout(period, readings=LONG, **figures)
+    return Folding(schema, period.names, lambda rows: rows.groupBy(*period.names).agg(*_added_up(*measures)))
+
+
+HOURLY_GOLD = _adding(layout(sensor_id=STRING, hour_start=TIME, day=DATE), "temperature", "humidity")
+DAILY_GOLD = _adding(layout(sensor_id=STRING, day=DATE), "temperature", "humidity")
+CO2_GOLD = _adding(layout(building=STRING, window_start=TIME, day=DATE), "co2")
 
-    def upsert(batch: Batch) -> None:
-        batch.upsert(gold, batch.rows.groupBy(*key).agg(*totals), folding(key, totals))
 
-    figures = _as_figures(readings, key, temperature=plausible_temperature(), humidity=plausible_humidity())
-    return for_each_batch(figures, run, upsert)
+def keep_sensor_figures(readings: DataFrame, folding: Folding, gold: Table, run: Run) -> StreamingQuery:
+    """Keep the count and the plausible measures' figures per key of `folding`, by which the table is also read."""
+    figures = _as_figures(readings, folding.key, temperature=plausible_temperature(), humidity=plausible_humidity())
+    return for_each_batch(figures, run, lambda batch: batch.upsert(gold, folding.fold(batch.rows), folding))
 
 
 def keep_hourly_figures(spark: SparkSession, log: MessageLog, gold: Table, run: Run) -> StreamingQuery:
     """Keep figures per sensor and clock hour of the event time up to date from the log."""
     readings = message_readings(log.stream(spark)).withColumn("hour_start", floor_time(F.col("event_time"), HOUR))
-    return keep_sensor_figures(readings, ["hour_start", "day"], gold, run)
+    return keep_sensor_figures(readings, HOURLY_GOLD, gold, run)
 
 
 def keep_co2_windows(
@@ -79,14 +88,12 @@ def keep_co2_windows(
     """
     if length % slide:
         raise ValueError("the window length must be a multiple of the slide")
-    key = ["building", "window_start", "day"]
-    totals = _added_up("co2")
     window_starts = F.array(*[F.col("slide_start") - F.lit(slide * back) for back in range(length // slide)])
 
     def upsert(batch: Batch) -> None:
-        slides = batch.rows.groupBy("building", "slide_start").agg(*totals)
+        slides = batch.rows.groupBy("building", "slide_start").agg(*_added_up("co2"))
         windows = with_day(slides.withColumn("window_start", F.explode(window_starts)), "window_start")
-        batch.upsert(gold, windows.groupBy(*key).agg(*totals), folding(key, totals))
+        batch.upsert(gold, CO2_GOLD.fold(windows), CO2_GOLD)
 
     readings = usable_readings(devices, "co2").withColumn("slide_start", floor_time(F.col("event_time"), slide))
     return for_each_batch(_as_figures(readings, ["building", "slide_start"], co2=F.col("reading_value")), run, upsert)

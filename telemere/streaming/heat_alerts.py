@@ -1,37 +1,49 @@
 """Alerts that open at one temperature and close below a lower one, in event-time order.
 
-A late reading can open, split or join alerts anywhere in the past, so the job keeps three tables:
+A late reading can open, split or join alerts anywhere in the past, so the job keeps three things:
 
-1. the temperatures of all batches;
-2. each day of a sensor summarized as a few stretches, runs of readings that end with a cool one or with the day;
+1. in the state store, the highest temperature at each time of each sensor's day;
+2. in a table, each such day summarized as a few stretches, runs of readings that end with a cool one or with the day;
 3. the alerts, which are stretches chained across days.
 
-A batch renews the stretches of only the sensors and days that it touches, and then those sensors' alerts.
+A batch fetches only the days of sensors that it touches, and chains anew from the last cool reading before them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import date
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from telemere.functions.measures import has_plausible_temperature
+from telemere.functions.times import after_epoch, epoch_micros
 from telemere.operators.cleaning import message_readings, with_day
-from telemere.operators.lookups import Lookup
 from telemere.operators.sequences import before_here, up_to_here
 from telemere.reuse import cut_lineage
 from telemere.schemas import DATE, DOUBLE, LONG, STRING, TIME, layout
+from telemere.session import keep_state_on_disk
 from telemere.sources.log import MessageLog
-from telemere.streaming.batches import Batch, replacing
+from telemere.streaming.batches import Batch
+from telemere.streaming.revisions import Folding
 from telemere.streaming.runner import Run, for_each_batch
-from telemere.tables import Table
+from telemere.tables import Table, earliest_day
 
 HEAT_ALERT = layout(sensor_id=STRING, opened_at=TIME, closed_at=TIME, reports=LONG, peak_temperature=DOUBLE)
 
-_REMEMBERED = layout(sensor_id=STRING, temperature=DOUBLE, event_time=TIME, day=DATE, batch_id=LONG)
+# Alerts are kept by the day on which they closed, and the open ones under this day.
+STILL_OPEN = date.max
+
 _SENSOR_DAY = ["sensor_id", "day"]
+_STRETCHES = Folding.latest(layout(HEAT_ALERT, stretch_no=LONG, reports_if_open=LONG, day=DATE), _SENSOR_DAY)
+_ROWS_PER_REDUCTION = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -46,8 +58,47 @@ class HeatLimits:
             raise ValueError("an alert cannot close above the temperature at which it opens")
 
 
-def _highest_per_time(readings: DataFrame) -> DataFrame:
-    return readings.groupBy(*_SENSOR_DAY, "event_time").agg(F.max("temperature").alias("temperature"))
+def _touched_days(readings: DataFrame, close_below: float) -> DataFrame:
+    """In each batch: all points, old and new, of the sensors' days that it adds to; of a cool day only the first.
+
+    Each task first reduces its readings to one per sensor and time, so a busy sensor floods no task, and a day's
+    state has at most 86,400 points. The two functions need nothing of this package on the executors.
+    """
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            held = [first]
+            while sum(map(len, held)) < _ROWS_PER_REDUCTION and (more := next(batches, None)) is not None:
+                held.append(more)
+            groups = pa.Table.from_batches(held).group_by(first.schema.names[:-1], use_threads=False)
+            yield from groups.aggregate([("temperature", "max")]).rename_columns(first.schema.names).to_batches()
+
+    def merge(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        times, temperatures = map(np.frombuffer, state.get if state.exists else (b"", b""), ("<i8", "<f8"))
+        for arrival in arrivals:
+            times, temperatures = np.append(times, arrival["time"]), np.append(temperatures, arrival["temperature"])
+            hottest_first = np.argsort(-temperatures)
+            times, firsts = np.unique(times[hottest_first], return_index=True)
+            temperatures = temperatures[hottest_first[firsts]]
+        state.update((times.tobytes(), temperatures.tobytes()))
+        telling = slice(1 if temperatures.max() < close_below else None)
+        yield pd.DataFrame({"sensor_id": key[0], "time": times[telling], "temperature": temperatures[telling]})
+
+    keep_state_on_disk(readings.sparkSession)
+    time = epoch_micros(F.col("event_time")).alias("time")
+    points = readings.select("sensor_id", F.unix_date("day").alias("day"), time, "temperature")
+    merged = (
+        points.mapInArrow(lambda batches: reduce(iter(batches)), points.schema)
+        .groupBy(*_SENSOR_DAY)
+        .applyInPandasWithState(
+            merge,
+            outputStructType="sensor_id string, time long, temperature double",
+            stateStructType="times binary, temperatures binary",
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+    )
+    return with_day(merged.select("sensor_id", after_epoch(F.col("time")).alias("event_time"), "temperature"))
 
 
 def day_stretches(points: DataFrame, limits: HeatLimits) -> DataFrame:
@@ -97,37 +148,32 @@ def alerts_from_stretches(stretches: DataFrame) -> DataFrame:
     return stretches.where(~at_edge).select(*HEAT_ALERT.names).unionByName(chained.select(*HEAT_ALERT.names))
 
 
-def _renewed_stretches(remembered: DataFrame, touched: DataFrame, limits: HeatLimits) -> DataFrame:
-    """The stretches of the touched days of sensors. Most days stay cool and need no look at their readings."""
-    stays_cool = F.col("peak_temperature") < limits.close_below
-    warm_days = Lookup.of(touched.where(~stays_cool).select(*_SENSOR_DAY), _SENSOR_DAY)
-    warm = day_stretches(_highest_per_time(warm_days.join_to(remembered)), limits)
-    zeros = {name: F.lit(0) for name in ("stretch_no", "reports", "reports_if_open")}
-    cool = touched.where(stays_cool).withColumnRenamed("first_time", "closed_at").withColumns(zeros)
-    return warm.unionByName(cool, allowMissingColumns=True)
+def _chain_anew(batch: Batch, stretches: Table, alerts: Table, changed: DataFrame, first_day: str) -> None:
+    """Replace the alerts that had not closed before `since`, the start of a sensor's first changed day."""
+    stored = alerts.read_from(batch.spark, layout(HEAT_ALERT, day=DATE), first_day)
+    outdated = cut_lineage(stored.join(changed, "sensor_id").where(F.col("day") >= F.col("since")).drop("since"))
+
+    beginnings = changed.unionByName(outdated.select("sensor_id", F.col("opened_at").alias("since")))
+    reach = beginnings.groupBy("sensor_id").agg(F.min("since").alias("since"))
+    recent = stretches.read_from(batch.spark, _STRETCHES.stored_schema, earliest_day(beginnings, F.col("since")))
+    since = F.col("since")
+    in_reach = (F.col("day") >= since.cast("date")) & F.coalesce(F.col("closed_at") >= since, F.lit(True))
+    current = alerts_from_stretches(_STRETCHES.current(recent).join(reach, "sensor_id").where(in_reach))
+    closing_day = F.coalesce(F.col("closed_at").cast("date"), F.lit(STILL_OPEN))
+    batch.swap(alerts, outdated, current.withColumn("day", closing_day))
 
 
 def keep_heat_alerts(
     spark: SparkSession, log: MessageLog, alerts: Table, run: Run, limits: HeatLimits = HeatLimits()
 ) -> StreamingQuery:
-    """Keep all alerts, open ones too, in a table by the day of opening. New limits need a new checkpoint."""
+    """Keep all alerts, open ones too, in a table by the day of closing. New limits need a new checkpoint."""
 
     def revise(batch: Batch) -> None:
-        history, stretches = batch.state_table("temperatures"), batch.state_table("stretches")
-        remembered = history.read_days(batch.spark, _REMEMBERED, batch.remember(history, batch.rows))
-        sensor_days = remembered.groupBy(*_SENSOR_DAY).agg(
-            F.min("event_time").alias("first_time"),
-            F.max("temperature").alias("peak_temperature"),
-            F.max("batch_id").alias("batch_id"),
-        )
-        touched = cut_lineage(sensor_days.where(F.col("batch_id") == batch.id).drop("batch_id"))
-        renewed = _renewed_stretches(remembered, touched, limits)
-        batch.upsert(stretches, renewed, replacing(*_SENSOR_DAY), name="stretches")
-
-        sensors = touched.select("sensor_id").distinct()
-        known = stretches.read(batch.spark, renewed.schema).join(sensors, "sensor_id", "left_semi")
-        outdated = alerts.read(batch.spark, layout(HEAT_ALERT, day=DATE)).join(sensors, "sensor_id", "left_semi")
-        batch.swap(alerts, outdated, with_day(alerts_from_stretches(known), "opened_at"))
-
-    readings = message_readings(log.stream(spark)).where(has_plausible_temperature()).drop("humidity")
-    return for_each_batch(readings, run, revise)
+        stretches, renewed = batch.state_table("stretches"), cut_lineage(day_stretches(batch.rows, limits))
+        if first_day := earliest_day(renewed, F.col("day")):
+            batch.upsert(stretches, renewed, _STRETCHES, name="stretches")
+            changed = renewed.groupBy("sensor_id").agg(F.min("day").cast("timestamp_ntz").alias("since"))
+            _chain_anew(batch, stretches, alerts, changed, first_day)
+
+    readings = message_readings(log.stream(spark)).where(has_plausible_temperature())
+    return for_each_batch(_touched_days(readings, limits.close_below), run, revise)

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from telemere.functions.times import whole_seconds
-from telemere.operators.cleaning import message_readings, with_ingest_time
+from telemere.operators.cleaning import message_readings
 from telemere.operators.sequences import number_chunk, with_earlier_maximum
 from telemere.reuse import cached
 from telemere.schemas import LONG, POSITION, STRING, TIME, layout
 from telemere.sources.log import MessageLog
 from telemere.streaming.batches import Batch
-from telemere.streaming.runner import Run, for_each_batch
+from telemere.streaming.offset_order import for_each_ordered_batch
+from telemere.streaming.runner import Run
 from telemere.tables import Table
 
 LATE_READING = layout(POSITION, sensor_id=STRING, event_time=TIME, progress_time=TIME, behind_s=LONG)
@@ -35,13 +36,11 @@ def keep_late_readings(
 
     A reading dated more than `clock_tolerance` after its own sending has a wrong clock and advances nothing.
     Unlike Spark's watermark, progress is per partition and per message, so batch boundaries do not matter.
-    The log must deliver each partition in offset order.
     """
 
-    def set_aside(batch: Batch) -> None:
-        # Two tables take turns, so a batch that runs again still finds the progress that it started from.
-        earlier = batch.state_table(f"progress-{(batch.id - 1) % 2}").read(batch.spark, _PROGRESS)
-        with cached(batch.rows) as rows:
+    def set_aside(batch: Batch, reached: DataFrame) -> None:
+        earlier = batch.carried_over("progress", _PROGRESS)
+        with cached(_with_trusted_time(batch.rows, clock_tolerance)) as rows:
             assessed = with_earlier_maximum(
                 rows, ["msg_partition"], "msg_offset", number_chunk("msg_offset"), "progress_time", initial=earlier
             )
@@ -49,11 +48,16 @@ def keep_late_readings(
             behind_s = whole_seconds(F.col("event_time"), F.col("progress_time"))
             batch.append(late, behind.withColumn("behind_s", behind_s))
 
-            seen = rows.select(*_PROGRESS.names).unionByName(earlier)
-            progress = seen.groupBy("msg_partition").agg(F.max("progress_time").alias("progress_time"))
-            batch.state_table(f"progress-{batch.id % 2}").overwrite(progress)
+            seen = rows.select(*_PROGRESS.names).unionByName(earlier).groupBy("msg_partition")
+            batch.carry_over("progress", seen.agg(F.max("progress_time").alias("progress_time")))
 
-    readings = message_readings(log.stream(spark), [*POSITION.names, "msg_timestamp"])
+    return for_each_ordered_batch(spark, log, run, set_aside)
+
+
+def _with_trusted_time(messages: DataFrame, clock_tolerance: timedelta) -> DataFrame:
+    """The readings, each with its event time as `progress_time` unless its clock is wrong."""
+    readings = message_readings(messages, [*POSITION.names, "msg_timestamp", "ingest_time"])
     trusted_time = F.when(F.col("event_time") <= F.col("msg_timestamp") + F.lit(clock_tolerance), F.col("event_time"))
-    timed = readings.select(*POSITION.names, "sensor_id", "event_time", trusted_time.alias("progress_time"), "day")
-    return for_each_batch(with_ingest_time(timed), run, set_aside)
+    return readings.select(
+        *POSITION.names, "sensor_id", "event_time", trusted_time.alias("progress_time"), "ingest_time", "day"
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from telemere import folders
 from telemere.functions.measures import plausible_humidity, plausible_temperature
-from telemere.maintenance.merge import insert_missing
+from telemere.operators.cleaning import with_ingest_time
 from telemere.schemas import READING
 from telemere.sources.landing import LandingFolder
 from telemere.streaming.bronze import load_bronze
-from telemere.streaming.gold import keep_sensor_figures
-from telemere.streaming.runner import Run, for_each_batch
+from telemere.streaming.consolidation import first_arrivals
+from telemere.streaming.gold import DAILY_GOLD, keep_sensor_figures
+from telemere.streaming.runner import Run, sink_stream
 from telemere.tables import Table
 
 
@@ -33,12 +35,14 @@ class Tiers:
         return f"{self.base}/checkpoints/{tier}"
 
 
-def refine_bronze(spark: SparkSession, bronze: Table, silver: Table, run: Run) -> StreamingQuery:
+def refine_bronze(
+    spark: SparkSession, bronze: Table, silver: Table, run: Run, files_per_batch: int | None = None
+) -> StreamingQuery:
     """Give Silver each distinct Bronze reading once, with implausible measures set to null.
 
     The values as sent stay beside the screened ones: they are what tells a repeat from another faulty reading.
     """
-    screened = bronze.stream(spark, READING).select(
+    screened = first_arrivals(bronze.stream(spark, READING, files_per_batch)).select(
         "sensor_id",
         plausible_temperature().alias("temperature"),
         plausible_humidity().alias("humidity"),
@@ -47,21 +51,32 @@ def refine_bronze(spark: SparkSession, bronze: Table, silver: Table, run: Run) -
         F.col("humidity").alias("sent_humidity"),
         "day",
     )
-    return for_each_batch(screened, run, lambda batch: insert_missing(silver, batch.rows))
+    return sink_stream(with_ingest_time(screened), silver, run)
 
 
-def summarize_silver(spark: SparkSession, silver: Table, gold: Table, run: Run) -> StreamingQuery:
+def summarize_silver(
+    spark: SparkSession, silver: Table, gold: Table, run: Run, files_per_batch: int | None = None
+) -> StreamingQuery:
     """Keep daily figures per sensor up to date from what is appended to Silver."""
-    return keep_sensor_figures(silver.stream(spark, READING), ["day"], gold, run)
+    return keep_sensor_figures(silver.stream(spark, READING, files_per_batch), DAILY_GOLD, gold, run)
 
 
 def run_tiers(
-    spark: SparkSession, landing: LandingFolder, tiers: Tiers, follow: bool = False, interval: str = Run.interval
+    spark: SparkSession,
+    landing: LandingFolder,
+    tiers: Tiers,
+    follow: bool = False,
+    interval: str = Run.interval,
+    files_per_batch: int | None = None,
 ) -> list[StreamingQuery]:
-    """Bring the tiers up to date one after the other, or, with `follow`, start all three and leave them running."""
+    """Bring the tiers up to date one after the other, or, with `follow`, start all three and leave them running.
+
+    A batch of Silver or Gold takes at most `files_per_batch` files of the tier before it.
+    """
+    refine, summarize = (partial(job, files_per_batch=files_per_batch) for job in (refine_bronze, summarize_silver))
     queries = []
     source = landing
-    for tier, job in (("bronze", load_bronze), ("silver", refine_bronze), ("gold", summarize_silver)):
+    for tier, job in (("bronze", load_bronze), ("silver", refine), ("gold", summarize)):
         table = tiers.table(tier)
         folders.make_folder(spark, table.path)
         queries.append(job(spark, source, table, Run(tiers.checkpoint(tier), follow, interval)))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,8 @@ from telemere.operators.cleaning import clean_records, with_ingest_time
 from telemere.schemas import INT, READING, layout
 from telemere.sources.landing import LandingFolder
 from telemere.streaming.batches import Batch
-from telemere.streaming.runner import Run, for_each_batch
+from telemere.streaming.runner import Run
+from telemere.streaming.waves import Waves
 from telemere.tables import Table
 
 REPLAYED_READING = layout(READING, slice_no=INT)
@@ -23,11 +22,10 @@ REPLAYED_READING = layout(READING, slice_no=INT)
 _ACCURACY_PER_SLICE = 25
 
 
-def stage_slices(readings: DataFrame, folder: str, slices: int) -> list[str]:
-    """Write at most `slices` folders of about equal size and return their paths, earliest slice first.
+def in_slices(readings: DataFrame, slices: int) -> DataFrame:
+    """The readings as JSON lines in event-time order, in at most `slices` waves of about equal size.
 
-    A slice is as many JSON-lines files as its size calls for; in name order they are sorted by event time.
-    Readings of one instant share a slice, but the input split lets them spread over many tasks.
+    Readings of one instant share a wave, but the input split lets them spread over many tasks.
     """
     shares = [index / slices for index in range(1, slices + 1)]
     quantiles = F.percentile_approx(epoch_micros(F.col("event_time")), shares, _ACCURACY_PER_SLICE * slices)
@@ -35,44 +33,18 @@ def stage_slices(readings: DataFrame, folder: str, slices: int) -> list[str]:
     bounds = [after_epoch(F.lit(end)) for end in sorted(set(ends[:-1]))]
     slice_index = sum(((F.col("event_time") > bound).cast("int") for bound in bounds), F.lit(0))
     line = wide_json(F.col("sensor_id"), F.col("temperature"), F.col("humidity"), F.col("event_time"))
-    (
-        readings.withColumns({"slice": slice_index, "split": F.spark_partition_id()})
-        .orderBy("slice", "event_time", "split")
-        .select("slice", line)
-        .write.partitionBy("slice")
-        .text(folder)
-    )
-    paths = [f"{folder}/slice={index}" for index in range(len(bounds) + 1)]
-    return [path for path in paths if folders.exists(readings.sparkSession, path)]
+    sliced = readings.withColumns({"wave": slice_index, "split": F.spark_partition_id()})
+    return sliced.orderBy("wave", "event_time", "split").select("wave", line)
 
 
 def replay_in_order(spark: SparkSession, readings: DataFrame, target: Table, slices: int = 8) -> None:
-    """Stage the readings and stream them into `target`, with the batch that brought each as `slice_no`."""
-    with folders.scratch_folder(spark, "ordered-replay") as work:
-        _stream_slices(spark, stage_slices(readings, f"{work}/staged", slices), work, target)
-
-
-def _stream_slices(spark: SparkSession, staged: Sequence[str], work: str, target: Table) -> None:
-    """A batch ends by moving the next slice into the watched folder.
-
-    The stream looks for files only between batches, so it finds each slice whole and alone, without pauses and
-    whatever the files' times are.
-    """
-    landing = LandingFolder(f"{work}/landing")
-    folders.make_folder(spark, landing.path)
-
-    def release(slice_no: int) -> None:
-        if slice_no < len(staged):
-            folders.rename(spark, staged[slice_no], f"{landing.path}/slice-{slice_no}")
+    """Stage the readings as files and stream them into `target`, with the batch that brought each as `slice_no`."""
 
     def load(batch: Batch) -> None:
         batch.append(target, batch.rows.withColumn("slice_no", F.lit(batch.id).cast("int")))
-        release(batch.id + 1)
 
-    release(0)
-    stream = with_ingest_time(clean_records(landing.stream(spark)))
-    query = for_each_batch(stream, Run(f"{work}/checkpoint", follow=True), load)
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    with folders.scratch_folder(spark, "ordered-replay") as work:
+        waves = Waves(spark, f"{work}/waves")
+        waves.stage(in_slices(readings, slices), "text")
+        records = LandingFolder(waves.watched_folder()).stream(spark)
+        waves.feed(with_ingest_time(clean_records(records)), Run(f"{work}/checkpoint"), load)

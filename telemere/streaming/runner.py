@@ -34,6 +34,10 @@ class Run:
         """Whether a batch was ever begun, so that a start is a restart."""
         return folders.has_match(spark, f"{self.checkpoint}/offsets/[0-9]*")
 
+    def committed_batches(self, spark: SparkSession) -> int:
+        commits = folders.matches(spark, f"{self.checkpoint}/commits/[0-9]*")
+        return 1 + max((int(path.rpartition("/")[2]) for path in commits), default=-1)
+
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.follow else {"availableNow": True}
         return writer.outputMode("append").option("checkpointLocation", self.checkpoint).trigger(**trigger).start()

@@ -16,7 +16,7 @@ from telemere.schemas import DATE, LONG, STRING, TIME, layout
 from telemere.sources.log import MessageLog
 from telemere.streaming.batches import Batch
 from telemere.streaming.runner import Run, for_each_batch
-from telemere.tables import Table, days_of
+from telemere.tables import Table, days_of, earliest_day
 
 SESSION = layout(sensor_id=STRING, session_start=TIME, session_end=TIME, readings=LONG)
 
@@ -49,10 +49,10 @@ def join_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
     return _spans(marked.withColumn("session_no", F.count_if("opens").over(up_to_here(in_order))), "session_no")
 
 
-def _within_reach(sessions: Table, spans: DataFrame, gap: timedelta) -> DataFrame:
+def _within_reach(sessions: Table, spans: DataFrame, gap: timedelta, first_day: str) -> DataFrame:
     """The stored sessions that the new spans may join. A span is shorter than `gap`, and reaches that far again."""
     start, end = F.col("session_start"), F.col("session_end")
-    stored = sessions.read(spans.sparkSession, layout(SESSION, day=DATE))
+    stored = sessions.read_from(spans.sparkSession, layout(SESSION, day=DATE), first_day)
     nearby = stored.where(overlaps_days(start, end, days_of(with_day(spans, "session_start")), 2 * gap))
     reach = spans.groupBy("sensor_id").agg(
         (F.min(start) - F.lit(gap)).alias("reach_start"), (F.max(end) + F.lit(gap)).alias("reach_end")
@@ -72,8 +72,9 @@ def keep_sessions(
 
     def revise(batch: Batch) -> None:
         with cached(activity_spans(batch.rows, gap)) as spans:
-            outdated = _within_reach(sessions, spans, gap)
-            current = join_spans(outdated.drop("day").unionByName(spans), gap)
-            batch.swap(sessions, outdated, with_day(current, "session_end"))
+            if first_day := earliest_day(spans, F.col("session_start") - F.lit(gap)):
+                outdated = _within_reach(sessions, spans, gap, first_day)
+                current = join_spans(outdated.drop("day").unionByName(spans), gap)
+                batch.swap(sessions, outdated, with_day(current, "session_end"))
 
     return for_each_batch(message_readings(log.stream(spark)).select("sensor_id", "event_time"), run, revise)

@@ -29,11 +29,11 @@ def _one_per_sensor(rows: DataFrame) -> DataFrame:
 def keep_sensor_status(spark: SparkSession, log: MessageLog, status: Table, run: Run) -> StreamingQuery:
     """Keep each sensor's reading count and the reading that was sent last, whatever the sensor's own clock says."""
 
-    def upsert(batch: Batch) -> None:
-        batch.upsert(status, _one_per_sensor(batch.rows), lambda old, new: _one_per_sensor(old.unionByName(new)))
+    def revise(batch: Batch) -> None:
+        batch.rewrite(status, _one_per_sensor(batch.rows), lambda old, new: _one_per_sensor(old.unionByName(new)))
 
     readings = message_readings(log.stream(spark), SENDING_ORDER).drop("day").withColumn("readings", F.lit(1))
-    return for_each_batch(readings, run, upsert)
+    return for_each_batch(readings, run, revise)
 
 
 def read_sensor_status(spark: SparkSession, status: Table, patience: timedelta = timedelta(hours=6)) -> DataFrame:

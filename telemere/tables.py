@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import secrets
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -35,6 +35,11 @@ def days_of(rows: DataFrame) -> list[str]:
     return sorted(rows.agg(F.collect_set("day").cast("array<string>")).first()[0])
 
 
+def earliest_day(rows: DataFrame, time: Column) -> str | None:
+    """The ISO date of the earliest `time`, if there are any rows."""
+    return rows.agg(F.min(time).cast("date").cast("string")).first()[0]
+
+
 def on_days(days: Collection[str]) -> Column:
     """Whether `day` is one of the ISO dates."""
     return F.col("day").isin([F.lit(day).cast("date") for day in days])
@@ -76,11 +81,18 @@ class Table:
         """Scan some days without listing the files of the others."""
         if self.format == DELTA or self.has_sink_log(spark):
             return self.read(spark, schema).where(on_days(days))
-        paths = [path for path in map(self._day_folder, days) if folders.exists(spark, path)]
+        paths = [path for path in map(self.day_folder, days) if folders.exists(spark, path)]
         if not paths:
             return no_rows(spark, schema)
         return spark.read.load(paths, self.format, schema, basePath=self.path).select(*schema.names)
 
+    def read_from(self, spark: SparkSession, schema: StructType, first_day: str) -> DataFrame:
+        """Scan the days from an ISO date on without listing the files of earlier ones."""
+        if self.format == DELTA or self.has_sink_log(spark):
+            return self.read(spark, schema).where(F.col("day") >= F.lit(first_day).cast("date"))
+        days = [path.rpartition("=")[2] for path in folders.matches(spark, self.day_folder("*"))]
+        return self.read_days(spark, schema, [day for day in days if day >= first_day])
+
     def read_days_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the days on which `rows` fall, with their columns; all of a table without days."""
         spark = rows.sparkSession
@@ -128,6 +140,15 @@ class Table:
         self._require_batch_writable(rows.sparkSession)
         self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
 
+    def merge(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Replace or insert rows by their key. Only Delta Lake can do that in place."""
+        same_key = " AND ".join(f"stored.{name} = merged.{name}" for name in key)
+        rows.sparkSession.sql(
+            f"MERGE INTO delta.`{self.path}` AS stored USING {{rows}} AS merged ON {same_key} "
+            "WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *",
+            rows=rows,
+        )
+
     def clear_days(self, spark: SparkSession, schema: StructType, days: Collection[str]) -> None:
         """Replace some days by no rows at all, which `overwrite_days` cannot express."""
         self._require_batch_writable(spark)
@@ -135,10 +156,10 @@ class Table:
         for day in days:
             if self.format == DELTA:
                 self._writer(nothing).save(self.path, mode="overwrite", replaceWhere=f"day = DATE '{day}'")
-            elif folders.exists(spark, self._day_folder(day)):
-                nothing.drop("day").write.save(self._day_folder(day), self.format, mode="overwrite")
+            elif folders.exists(spark, self.day_folder(day)):
+                nothing.drop("day").write.save(self.day_folder(day), self.format, mode="overwrite")
 
-    def _day_folder(self, day: str) -> str:
+    def day_folder(self, day: str) -> str:
         return f"{self.path}/day={day}"
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from telemere import cli
 from telemere.cli import options
@@ -74,7 +75,6 @@ def test_command_writes_its_table(spark, tmp_path, command, line, rows):
         "replay-in-order --source @lake/bronze --table @out",
         "sample --source @lake/bronze --table @out",
         "predict humidity --source @lake/bronze --train-before 2026-01-01 --table @out",
-        f"current-readings --bronze @lake/bronze {LOG} {INTO}",
     ],
 )
 def test_command_reads_a_streamed_bronze(spark, tmp_path, command, line):
@@ -83,6 +83,14 @@ def test_command_reads_a_streamed_bronze(spark, tmp_path, command, line):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 3
 
 
+def test_current_readings_start_from_bronze_and_take_corrections(spark, tmp_path, command):
+    command(f"load-bronze {FILES} --table @lake/bronze --checkpoint @lake/progress")
+    command(f"current-readings --bronze @lake/bronze {LOG} {INTO}")
+    command("read-live current-readings --source @out --table @current")
+    current = spark.read.parquet(str(tmp_path / "current")).select("sensor_id", "origin")
+    assert sorted(map(tuple, current.collect())) == [("a", "log"), ("a", "log"), ("b", "bronze")]
+
+
 def test_an_editable_bronze_takes_a_backfill_between_two_loads(spark, tmp_path, command):
     command(f"load-bronze {FILES} {INTO} --editable")
     command(f"backfill {FILES} --pattern *.json --table @out --days 2026-03-08 2026-03-08")
@@ -91,17 +99,28 @@ def test_an_editable_bronze_takes_a_backfill_between_two_loads(spark, tmp_path,
     assert sorted(row.sensor_id for row in spark.read.parquet(str(tmp_path / "out")).collect()) == ["a", "b", "c"]
 
 
-def test_an_archived_landing_folder_is_restored_exactly_but_never_over_files(tmp_path, command):
-    def contents(folder: str) -> dict[str, bytes]:
-        return {path.name: path.read_bytes() for path in (tmp_path / folder).iterdir()}
-
+def test_archived_lines_are_restored_but_never_over_files(tmp_path, command):
     command(f"archive-landing {FILES} --files @files --lines @lines")
-    command("restore-landing --lines @lines --folder @restored")
-    assert contents("restored") == contents("landing")
-    with pytest.raises(FileExistsError):
+    command("restore-landing --lines @lines --folder @restored --pattern *.json")
+    restored = [line for path in (tmp_path / "restored").glob("part-*") for line in path.read_bytes().splitlines()]
+    assert sorted(restored) == sorted((tmp_path / "landing" / "a.json").read_bytes().splitlines())
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         command("restore-landing --lines @lines --folder @landing")
 
 
+def test_followers_of_a_table_keep_to_their_batch_limit(spark, tmp_path, command):
+    def count(pattern: str) -> int:
+        return len(list(tmp_path.glob(pattern)))
+
+    command(f"tiers {FILES} --base @lake --batch-limit 1")
+    command(f"follow-bronze --source @lake/bronze {INTO} --batch-limit 1")
+    assert count("progress/commits/?") == count("lake/bronze/*/part-*") > 1
+    assert count("lake/checkpoints/silver/commits/?") == count("lake/bronze/*/part-*")
+    assert count("lake/checkpoints/gold/commits/?") == count("lake/silver/*/part-*") > 1
+    command("read-live daily-figures --source @lake/gold --table @figures")
+    assert [row.readings for row in spark.read.parquet(str(tmp_path / "figures")).collect()] == [1, 1]
+
+
 def test_every_report_runs_on_a_table_that_a_load_wrote(command, capsys):
     command(f"load-bronze {FILES} {INTO}")
     for name in READING_REPORTS:
@@ -142,7 +161,8 @@ def test_kafka_options_reach_the_connector():
 
 
 def test_scoring_with_a_model_that_knows_no_sensor(spark, tmp_path, command):
-    command(f"backfill {FILES} --table @bronze")
+    land(tmp_path / "landing", "no-measure.json", wide("a", temperature=None))
+    command(f"backfill {FILES} --pattern no-measure.json --table @bronze")
     command("learn-behaviour --source @bronze --table @model")
     command(f"score-log {LOG} {INTO} --model @model")
     assert [row.score for row in spark.read.parquet(str(tmp_path / "out")).collect()] == [None, None]

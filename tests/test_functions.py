@@ -104,7 +104,7 @@ def test_display_text_replaces_stray_bytes_as_unicode_recommends(spark):
         (wide(temperature="NaN", humidity="-Infinity"), ("s1", math.nan, -math.inf)),
         (wide(temperature=[1], humidity=False), ("s1", None, None)),
         (wide(4711, battery={"sensor_id": "nested"}), ("4711", 20.0, 50.0)),
-        (wide({"serial": 1}), ('{"serial":1}', 20.0, 50.0)),
+        (wide({"serial": 1}), ('{"serial": 1}', 20.0, 50.0)),
         (wide(""), ("", 20.0, 50.0)),
         (wide(" S1 ").replace(", ", ",\n"), (" S1 ", 20.0, 50.0)),
     ],
@@ -147,7 +147,7 @@ def test_files_take_arrays_but_the_log_does_not(spark, tmp_path):
 def test_a_table_of_lines_decodes_like_the_files(spark, tmp_path):
     land(tmp_path, "odd.json", *ODD_PAYLOADS, wide() + "\r")
     lines = frame(spark, [(line,) for line in [*ODD_PAYLOADS, wide() + "\r"]], "line_text string")
-    assert_rows(cleaning.line_readings(lines), cleaning.clean_records(LandingFolder(str(tmp_path)).read(spark)))
+    assert_rows(cleaning.decode_lines(lines), LandingFolder(str(tmp_path)).read(spark))
 
 
 def test_field_types(spark):

@@ -9,25 +9,39 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from telemere import ArchivedLog, Table, schemas
+from telemere import ArchivedLog, Run, Table, schemas
 from telemere.functions.measures import EXPECTED_UNITS
 from telemere.plans import live_tables, log_loads
+from telemere.settings import REVISIONS_PER_COMPACTION
 from telemere.sources.data_folder import DataFolder
 from telemere.streaming import batches, co2_events, consolidation, gold, heat_alerts, lateness, sessions, silver, status
-from tests.builders import add_segment, at, data_files, lose_last_commit, message, wide
+from tests.builders import add_segment, at, data_files, lose_last_commit, message, session_settings, wide
 from tests.comparing import assert_matches_sql, assert_rows
 
 BATCHES = 3
 
+
+def stored(schema):
+    return lambda spark, table: table.read(spark, schema)
+
+
+def folded(folding, schema):
+    return lambda spark, table: folding.read(spark, table).select(*schema.names)
+
+
+read_hourly = folded(gold.HOURLY_GOLD, gold.HOURLY_FIGURES)
+read_windows = folded(gold.CO2_GOLD, gold.CO2_FIGURES)
+read_events = folded(co2_events.CO2_EVENTS, co2_events.CO2_EVENT)
+
 LOG_JOBS = {
-    "hourly": (gold.keep_hourly_figures, gold.HOURLY_FIGURES, live_tables.STREAM_HOURLY_GOLD_SQL),
-    "sessions": (sessions.keep_sessions, sessions.SESSION, live_tables.STREAM_SENSOR_SESSIONS_SQL),
-    "alerts": (heat_alerts.keep_heat_alerts, heat_alerts.HEAT_ALERT, live_tables.STREAM_HEAT_ALERTS_SQL),
-    "late": (lateness.keep_late_readings, lateness.LATE_READING, live_tables.STREAM_LATE_READINGS_SQL),
+    "hourly": (gold.keep_hourly_figures, read_hourly, live_tables.STREAM_HOURLY_GOLD_SQL),
+    "sessions": (sessions.keep_sessions, stored(sessions.SESSION), live_tables.STREAM_SENSOR_SESSIONS_SQL),
+    "alerts": (heat_alerts.keep_heat_alerts, stored(heat_alerts.HEAT_ALERT), live_tables.STREAM_HEAT_ALERTS_SQL),
+    "late": (lateness.keep_late_readings, stored(lateness.LATE_READING), live_tables.STREAM_LATE_READINGS_SQL),
 }
 DEVICE_JOBS = {
-    "windows": (gold.keep_co2_windows, gold.CO2_FIGURES, live_tables.STREAM_BUILDING_SLIDING_SQL),
-    "events": (co2_events.keep_co2_events, co2_events.CO2_EVENT, live_tables.STREAM_CO2_WITH_TEMPERATURE_SQL),
+    "windows": (gold.keep_co2_windows, read_windows, live_tables.STREAM_BUILDING_SLIDING_SQL),
+    "events": (co2_events.keep_co2_events, read_events, live_tables.STREAM_CO2_WITH_TEMPERATURE_SQL),
 }
 
 
@@ -74,27 +88,27 @@ def log(folder) -> ArchivedLog:
 
 @pytest.mark.parametrize("name", LOG_JOBS)
 def test_log_job_across_batches_and_a_crash(spark, data_dir, folder, log, table, run, name):
-    job, schema, statement = LOG_JOBS[name]
+    job, read, statement = LOG_JOBS[name]
     feed(log_segments(data_dir), folder, run, lambda: job(spark, log, table, run))
-    assert_matches_sql(table.read(spark, schema), statement, data_dir)
+    assert_matches_sql(read(spark, table), statement, data_dir)
 
 
 @pytest.mark.parametrize("name", ["sessions", "alerts"])
 def test_late_readings_count_as_if_on_time(spark, data_dir, folder, log, table, run, name):
-    job, schema, statement = LOG_JOBS[name]
+    job, read, statement = LOG_JOBS[name]
     feed(interleaved(data_dir, "sensor_log"), folder, run, lambda: job(spark, log, table, run))
-    assert_matches_sql(table.read(spark, schema), statement, data_dir)
+    assert_matches_sql(read(spark, table), statement, data_dir)
 
 
 @pytest.mark.parametrize("name", DEVICE_JOBS)
 def test_device_job_across_batches_and_a_crash(spark, data_dir, folder, table, run, name):
-    job, schema, statement = DEVICE_JOBS[name]
+    job, read, statement = DEVICE_JOBS[name]
 
     def start():
         return job(Table(str(folder)).stream(spark, schemas.DEVICE_READING, files_per_batch=1), table, run)
 
     feed(interleaved(data_dir, "device_readings"), folder, run, start)
-    assert_matches_sql(table.read(spark, schema), statement, data_dir)
+    assert_matches_sql(read(spark, table), statement, data_dir)
 
 
 def test_status_across_batches_and_a_crash(spark, awkward_site, folder, log, table, run):
@@ -107,7 +121,7 @@ def test_corrections_win_in_any_order_of_arrival(spark, awkward_site, folder, lo
     consolidation.seed_current_readings(DataFolder(spark, awkward_site).bronze(), table)
     newest_first = log_segments(awkward_site)[::-1]
     feed(newest_first, folder, run, lambda: consolidation.upsert_current_readings(spark, log, table, run))
-    current = table.read(spark, consolidation.CURRENT_READING)
+    current = folded(consolidation.CURRENT_READINGS, consolidation.CURRENT_READING)(spark, table)
     assert_matches_sql(current, log_loads.SILVER_UPSERT_FROM_LOG_SQL, awkward_site)
 
 
@@ -161,21 +175,46 @@ def test_a_late_temperature_reaches_an_event_across_midnight(spark, folder, tabl
     add_segment(folder, [device(10, "temperature", 30.0)], schemas.DEVICE_READING)
     devices = Table(str(folder)).stream(spark, schemas.DEVICE_READING, files_per_batch=1)
     co2_events.keep_co2_events(devices, table, run).awaitTermination()
-    matched = table.read(spark).select("event_time", "matches", "avg_temperature")
+    matched = read_events(spark, table).select("event_time", "matches", "avg_temperature")
     assert_rows(matched, [(at(-600), 0, None), (at(-6), 2, 15.0), (at(-5), 2, 25.0)])
 
 
-def test_an_upsert_leaves_other_days_alone(spark, folder, log, table, run):
-    send(folder, (0, 20), (1440, 20))
-    gold.keep_hourly_figures(spark, log, table, run).awaitTermination()
+@pytest.mark.parametrize("job", [gold.keep_hourly_figures, consolidation.upsert_current_readings])
+def test_a_late_row_adds_one_row_and_rewrites_nothing(spark, folder, log, table, run, job):
+    send(folder, (0, 20), (60, 20), (1440, 20))
+    job(spark, log, table, run).awaitTermination()
     before = data_files(table)
-    send(folder, (1441, 30))
-    gold.keep_hourly_figures(spark, log, table, run).awaitTermination()
-    assert {path.parent.name for path in before & data_files(table)} == {"day=2026-03-08"}
+    send(folder, (0, 30))
+    job(spark, log, table, run).awaitTermination()
+    (added,) = data_files(table) ^ before
+    assert pq.read_metadata(added).num_rows == 1
+
 
+def test_a_new_checkpoint_builds_on_the_revisions_of_an_earlier_one(spark, tmp_path, table):
+    for name, temperature in (("first", 20), ("second", 30)):
+        send(tmp_path / name, (0, temperature))
+        log, run = ArchivedLog(str(tmp_path / name)), Run(str(tmp_path / f"{name}-checkpoint"))
+        gold.keep_hourly_figures(spark, log, table, run).awaitTermination()
+    assert_rows(read_hourly(spark, table), [("s1", at(0), 2, 25.0, 30.0, 50.0)])
 
-def test_a_crash_while_a_day_is_being_replaced_loses_nothing(spark, folder, log, table, run, monkeypatch):
-    def lose_the_day(self, rows):
+
+@pytest.fixture
+def eager_compaction(spark):
+    with session_settings(spark, {REVISIONS_PER_COMPACTION.name: "1"}):
+        yield
+
+
+@pytest.mark.parametrize("name", ["hourly", "alerts"])
+def test_compaction_changes_no_row(spark, awkward_site, folder, log, table, run, eager_compaction, name):
+    job, read, statement = LOG_JOBS[name]
+    feed(interleaved(awkward_site, "sensor_log"), folder, run, lambda: job(spark, log, table, run))
+    assert_matches_sql(read(spark, table), statement, awkward_site)
+    days = [revision.parent for revision in folder.parent.rglob("day=*/revision=*")]
+    assert len(days) == len(set(days)) > 0
+
+
+def test_a_crash_while_a_day_is_compacted_loses_nothing(spark, folder, log, table, run, eager_compaction, monkeypatch):
+    def lose_the_day(*_):
         for path in data_files(table):
             path.unlink()
         raise OSError("made-up failure after the old files are gone and before the new ones are in place")
@@ -184,21 +223,37 @@ def test_a_crash_while_a_day_is_being_replaced_loses_nothing(spark, folder, log,
     gold.keep_hourly_figures(spark, log, table, run).awaitTermination()
     send(folder, (1, 30))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Table, "overwrite_days", lose_the_day)
+        patch.setattr(batches.revisions, "replace_day", lose_the_day)
         gold.keep_hourly_figures(spark, log, table, run).awaitTermination()
     gold.keep_hourly_figures(spark, log, table, run).awaitTermination()
-    assert_rows(table.read(spark, gold.HOURLY_FIGURES), [("s1", at(0), 2, 25.0, 30.0, 50.0)])
+    assert_rows(read_hourly(spark, table), [("s1", at(0), 2, 25.0, 30.0, 50.0)])
+
+
+@pytest.mark.parametrize("name", ["sessions", "alerts"])
+def test_a_batch_does_not_read_days_that_it_cannot_change(spark, folder, log, table, run, name):
+    job, read, _ = LOG_JOBS[name]
+    send(folder, (0, 35), (1, 20), (3000, 35))
+    job(spark, log, table, run).awaitTermination()
+    old_files = {path: path.read_bytes() for path in folder.parent.rglob("day=2026-03-08/**/part-*")}
+    for path in old_files:
+        path.write_bytes(b"made-up damage that fails any reader")
+    send(folder, (3010, 20))
+    job(spark, log, table, run).awaitTermination()
+    for path, content in old_files.items():
+        path.write_bytes(content)
+    assert old_files
+    assert [row[1:3] for row in sorted(read(spark, table).collect())] == [(at(0), at(1)), (at(3000), at(3010))]
 
 
 @pytest.mark.parametrize("name", LOG_JOBS)
 def test_batches_without_readings_and_a_repeated_first_batch(spark, folder, log, table, run, name):
-    job, schema, _ = LOG_JOBS[name]
+    job, read, _ = LOG_JOBS[name]
     add_segment(folder, [message(0, None)])
     add_segment(folder, [message(1, wide("s1", 30, 35.0)), message(2, wide("s1", 0, 35.0))])
     job(spark, log, table, run).awaitTermination()
-    once = table.read(spark, schema).collect()
+    once = read(spark, table).collect()
     lose_last_commit(run.checkpoint)
     add_segment(folder, [message(3, None)])
     job(spark, log, table, run).awaitTermination()
     assert len(once) == 1
-    assert table.read(spark, schema).collect() == once
+    assert read(spark, table).collect() == once

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from telemere import ArchivedLog, LandingFolder, Run, StartOffsets, Table, schemas
 from telemere.maintenance.backfill import rebuild_bronze
 from telemere.operators.positions import committed_offsets
+from telemere.sources.landing import source_file_name
 from telemere.streaming import silver
-from telemere.streaming.bronze import files_taken, follow_bronze, load_bronze
+from telemere.streaming.bronze import follow_bronze, load_bronze
 from telemere.streaming.console import watch_log
-from telemere.streaming.gold import DAILY_FIGURES
+from telemere.streaming.gold import DAILY_FIGURES, DAILY_GOLD
 from telemere.streaming.medallion import Tiers, run_tiers
 from telemere.streaming.runner import await_all, for_each_batch
 from tests.builders import add_segment, at, data_files, frame, land, lose_last_commit, message, reading, wide
@@ -53,9 +54,10 @@ def test_batches_take_the_oldest_files_and_have_one_ingest_time_each(spark, fold
     names = [f"file {number}+.json" for number in range(23)]
     for age, name in enumerate(names):
         os.utime(land(folder, name, *([wide(name)] * 2 if age else [])), (5000 - age,) * 2)
-    load_bronze(spark, LandingFolder(str(folder), files_per_batch=2), table, run).awaitTermination()
-    assert_rows(files_taken(spark, run.checkpoint), [(name, place // 2) for place, name in enumerate(names[::-1])])
-    assert [row["count"] for row in table.read(spark).groupBy("ingest_time").count().collect()] == [4] * 11
+    landing = LandingFolder(str(folder), files_per_batch=2)
+    load_bronze(spark, landing, table, run, {"file_name": source_file_name()}).awaitTermination()
+    batches = table.read(spark).groupBy("ingest_time").agg(F.sort_array(F.collect_list("file_name"))).collect()
+    assert [files for _, files in sorted(batches)] == [sorted(names[age - 1 : age + 1] * 2) for age in range(22, 0, -2)]
 
 
 def test_a_file_written_long_before_it_landed_is_loaded(spark, folder, table, run):
@@ -240,7 +242,7 @@ def test_tiers_restart_on_their_own_and_ignore_a_second_delivery(spark, folder,
     land(folder, "late.json", wide("a", 0, -127.0), wide("a", 5, 30.0), wide("a", -1440, 10.0))
     run_tiers(spark, landing, tiers)
     expected = [("a", date(2026, 3, 8), 4, 25.0, 30.0, 50.0), ("a", date(2026, 3, 7), 1, 10.0, 10.0, 50.0)]
-    assert_rows(tiers.table("gold").read(spark, DAILY_FIGURES), expected)
+    assert_rows(DAILY_GOLD.read(spark, tiers.table("gold")).select(*DAILY_FIGURES.names), expected)
 
 
 def test_tiers_can_follow_a_folder_that_starts_empty(spark, folder, tmp_path):

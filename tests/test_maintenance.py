@@ -14,13 +14,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from telemere import ArchivedLog, LandingFolder, Table, schemas
+from telemere.audits.identities import scattered_keys
+from telemere.audits.log import offset_gaps
 from telemere.maintenance import backfill, compaction, export, inspection, merge
 from telemere.plans import file_loads, log_loads, stored_tables
 from telemere.plans.sql_terms import RAW_READINGS
 from telemere.sources.data_folder import DataFolder
 from telemere.streaming.bronze import load_bronze
-from telemere.streaming.ordered_replay import stage_slices
+from telemere.streaming.ordered_replay import in_slices
 from telemere.streaming.silver import load_silver
+from telemere.streaming.waves import Waves
 from tests.builders import at, data_files, frame, land, message, reading, session_settings, wide
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 
@@ -160,9 +163,13 @@ def test_published_messages_decode_to_the_readings(spark, data_dir):
 
 def test_the_silver_load_accepts_what_was_published(spark, awkward_site, tmp_path, table, run):
     bronze, log = DataFolder(spark, awkward_site).bronze().repartition(3), ArchivedLog(str(tmp_path / "log"))
-    export.publish_readings(bronze, log)
-    load_silver(spark, log, table, run, keep_position=True).awaitTermination()
-    assert table.read(spark, schemas.POSITION).distinct().count() == bronze.count()
+    for published in (1, 2):
+        export.publish_readings(bronze, log)
+        load_silver(spark, log, table, run, keep_position=True).awaitTermination()
+        assert table.read(spark, schemas.POSITION).distinct().count() == published * bronze.count()
+    messages = log.read(spark)
+    assert scattered_keys(messages).isEmpty() and offset_gaps(messages).isEmpty()
+    assert_rows(messages.groupBy("msg_partition").min("msg_offset"), [(0, 0), (1, 0), (2, 0)])
 
 
 def test_replay_returns_every_reading_in_ordered_slices(spark, data_dir):
@@ -180,10 +187,23 @@ def test_replay_returns_every_reading_in_ordered_slices(spark, data_dir):
 
 def test_staged_files_are_sorted_and_an_instant_is_never_split(spark, tmp_path):
     minutes = [*range(60, 0, -1), *[30] * 100]
-    staged = stage_slices(bronze_rows(spark, *[reading("a", at(m), 1.0) for m in minutes]), str(tmp_path / "staged"), 8)
+    readings = bronze_rows(spark, *[reading("a", at(m), 1.0) for m in minutes])
+    Waves(spark, str(tmp_path)).stage(in_slices(readings, 8), "text")
+    staged = sorted(tmp_path.rglob("wave=*"))
     slices = [
         [json.loads(line)["event_time"] for path in sorted(Path(folder).glob("part-*")) for line in path.open()]
         for folder in staged
     ]
     assert [time for times in slices for time in times] == [str(at(m)) for m in sorted(minutes)]
     assert sum(str(at(30)) in times for times in slices) == 1
+
+
+def test_the_reported_schema_is_the_stored_one(spark, tmp_path, capsys):
+    changed = bronze_rows(spark, reading("a", at(0), None)).drop("humidity").withColumn("battery", F.lit(87))
+    changed.withColumnRenamed("day", "event_day").write.parquet(str(tmp_path / "bronze_readings.parquet"))
+    report = stored_tables.schema_report(spark, str(tmp_path))
+    assert [row.column_name for row in report.collect()] == changed.columns
+    assert_matches_sql(report, stored_tables.SCHEMA_REPORT_SQL, tmp_path)
+    stored_tables.bronze_batch_preview(spark, str(tmp_path))
+    printed = capsys.readouterr().out
+    assert "battery: integer" in printed and "humidity" not in printed

@@ -1,4 +1,4 @@
-"""Kafka's options and rows, restored landing files, and the shared folder."""
+"""Kafka's options and rows, archived landing files, and the shared folder."""
 
 from __future__ import annotations
 
@@ -12,11 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from telemere import KafkaLog, LandingFolder, StartOffsets, folders, schemas
-from telemere.sources import landing_archive, named_files
-from telemere.sources.landing import source_file_name
-from telemere.sources.log import from_kafka_rows
-from telemere.streaming.bronze import files_taken, load_bronze, readings_per_file
-from tests.builders import at, frame, land, session_settings, wide
+from telemere.plans.file_loads import glob_filtered_scan
+from telemere.sources import landing_archive
+from telemere.sources.log import StartTime, from_kafka_rows
+from tests.builders import frame, land, session_settings, wide, write_data_folder
 from tests.comparing import assert_rows, rows_of
 
 
@@ -52,51 +51,40 @@ def test_kafka_rows_become_messages_in_utc(spark):
     assert rows_of(messages) == [(b"k", b"v", "t", 2, 9, datetime(1970, 1, 1, 0, 1), 1)]
 
 
-@pytest.fixture(params=["arrow", "hadoop"])
-def either_writer(request, monkeypatch) -> None:
-    if request.param == "hadoop":
-        monkeypatch.setattr(named_files, "_arrow_can_write", lambda uri, dated: False)
-
-
-def test_a_long_file_is_restored_in_pieces_under_one_name(spark, tmp_path, either_writer):
-    folder = tmp_path / "landing zone"
-    lines = [("long.json", number, wide(str(number))) for number in range(25, 0, -1)]
-    landing_archive.restore_files(frame(spark, lines, schemas.LANDING_LINE), str(folder), lines_per_piece=10)
-    pieces = [folder / piece / "long.json" for piece in ("", "piece-1", "piece-2")]
-    assert "".join(path.read_text() for path in pieces).splitlines() == [text for *_, text in lines[::-1]]
-    names = LandingFolder(str(folder), "*.json").read(spark).select(source_file_name())
-    assert_rows(names, [("long.json",)] * 25)
-
-
-def test_a_backlog_is_dated_by_time_then_name(spark, tmp_path, either_writer):
-    files = frame(spark, [("b", at(1), 2), ("z", at(0), 0), ("a", at(1), 0)], schemas.LANDING_FILE)
-    lines = frame(spark, [("b", 1, "x"), ("unlisted", 1, "y")], schemas.LANDING_LINE)
-    landing_archive.restore_backlog(files, lines, str(tmp_path), files_per_batch=2)
-    restored = sorted((path.stat().st_mtime, path.name, path.read_text()) for path in tmp_path.glob("[!_.]*"))
-    assert restored == [(1, "z", ""), (2, "a", ""), (3, "b", "x\n")]
-
-
-def test_long_files_of_a_backlog_are_split_but_stay_whole_within_a_batch(spark, tmp_path, table, run):
-    lengths = {"a": 3, "b": 35, "c": 0, "d": 1, "e": 12, "f": 2, "g": 25}
-    files = frame(spark, [(name, at(0), length) for name, length in lengths.items()], schemas.LANDING_FILE)
-    lines = [(name, number + 1, wide(name)) for name, length in lengths.items() for number in range(length)]
-    landing = landing_archive.restore_backlog(
-        files, frame(spark, lines, schemas.LANDING_LINE), str(tmp_path / "in"), files_per_batch=2, lines_per_piece=10
-    )
-    assert max(len(path.read_text().splitlines()) for path in (tmp_path / "in").rglob("?")) == 10
-    load_bronze(spark, landing, table, run, {"file_name": source_file_name()}).awaitTermination()
-    expected = [(name, place // 2, length) for place, (name, length) in enumerate(lengths.items())]
-    assert_rows(readings_per_file(files_taken(spark, run.checkpoint), table.read(spark)), expected)
-
-
-def test_any_name_survives_restoring(spark, tmp_path, either_writer):
-    names = ["", ".", "..", "_hidden", ".hidden", "../out", "a.json.gz", "a.ZST"]
-    names += ["a b+c%20*.json", "é:温.json", "%", "%_"]
-    lines = frame(spark, [(name, 1, wide(name)) for name in names], schemas.LANDING_LINE)
-    landing_archive.restore_files(lines, str(tmp_path))
-    records = LandingFolder(str(tmp_path)).read(spark)
-    found = records.select(landing_archive.archived_name(source_file_name()), "sensor_id")
-    assert_rows(found, [(name, name) for name in names])
+def test_kafka_seeks_a_time_itself():
+    log = KafkaLog("broker.invalid:9092")
+    options = log.source_options(StartTime(datetime(1970, 1, 1, 0, 1, 0, 1)))
+    assert (options["startingTimestamp"], options["startingOffsetsByTimestampStrategy"]) == ("60001", "latest")
+    assert "startingOffsets" not in options
+    assert log.source_options(StartTime(datetime.fromisoformat("1970-01-01T01:00+01:00")))["startingTimestamp"] == "0"
+
+
+@pytest.mark.parametrize(("strict", "option"), [(False, "false"), (True, "true")])
+def test_only_a_strict_start_fails_on_offsets_that_kafka_lacks(strict, option):
+    start = StartOffsets({0: 7}, others=None, must_be_retained=strict)
+    assert KafkaLog("broker.invalid:9092").source_options(start)["failOnDataLoss"] == option
+
+
+NAMES = ["hall 1.json", "salle é.json", "a.json", "a.JSON", "a.json.tmp", "a+b(1).json", "温" * 30 + ".txt"]
+
+
+@pytest.mark.parametrize(
+    ("pattern", "matching"),
+    [
+        ("hall *.json", ["hall 1.json"]),
+        ("*é.json", ["salle é.json"]),
+        ("*.json", ["hall 1.json", "salle é.json", "a.json", "a+b(1).json"]),
+        ("?.{JSON,json.tmp}", ["a.JSON", "a.json.tmp"]),
+        ("[!h-z]+b(*", ["a+b(1).json"]),
+    ],
+)
+def test_a_pattern_picks_the_same_names_from_an_archive_as_from_a_folder(spark, tmp_path, pattern, matching):
+    archive = write_data_folder(tmp_path, landing_lines=[(name, 1, wide(name)) for name in NAMES])
+    for name in NAMES:
+        land(tmp_path / "landing", name, wide(name))
+    archived = glob_filtered_scan(spark, archive, pattern)
+    assert_rows(archived.select("file_name", "sensor_id"), [*zip(matching, matching)])
+    assert_rows(LandingFolder(str(tmp_path / "landing"), pattern).read(spark).select("sensor_id"), [*zip(matching)])
 
 
 def test_archiving_numbers_the_lines_of_files_that_are_read_in_blocks(spark, tmp_path):
