@@ -35,8 +35,8 @@ class Lookup:
         size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + 8 * len(rows.columns))).first()[0]
         return cls(stored, keys, (size or 0) <= BROADCAST_BYTES.of(rows.sparkSession))
 
-    def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner or left join of `rows` with the table."""
+    def join_to(self, rows: DataFrame, how: str = "inner", spread_by: Sequence[str] = ()) -> DataFrame:
+        """An inner or left join of `rows` with the table. A hot key's rows part by `spread_by`, or by all columns."""
         if self.small:
             return rows.join(F.broadcast(self.rows), list(self.keys), how)
 
@@ -50,6 +50,6 @@ class Lookup:
             return sized.select(*side.columns, salt.alias("_salt"))
 
         shards = F.coalesce("_shards", F.lit(1))
-        scattered = salted(rows, spread_over(shards, rows.columns))
+        scattered = salted(rows, spread_over(shards, spread_by or rows.columns))
         copied = salted(self.rows, F.explode(F.sequence(F.lit(0).cast("long"), shards - 1)))
         return scattered.join(copied, [*self.keys, "_salt"], how).drop("_salt")
