@@ -23,7 +23,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from telemere.llm import arrays
@@ -119,8 +119,9 @@ def remove_repeats(docs: DataFrame, removal: RepeatRemoval, sizes: Sizes) -> Dat
         lambda block, answers: router.send_fragments(block, answers), from_arrow_schema(_FRAGMENTS)
     )
     spans = fragments.groupBy("shard").applyInArrow(lambda sent: router.search(sent), from_arrow_schema(_SPANS))
+    schema = StructType([rows.schema["carried"], *results])
     cut = blocks.cogroup(spans.groupBy("block")).applyInArrow(
-        lambda block, found: router.cut(block, found), StructType([rows.schema["carried"], *results])
+        lambda block, found: router.cut(block, found).cast(to_arrow_schema(schema)), schema
     )
     return cut.select("carried.*", *results.names)
 

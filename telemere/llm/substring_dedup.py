@@ -55,8 +55,5 @@ class _WordRemoval(RepeatRemoval):
         next_word = np.where(closes, texts.offsets[number + 1], units.starts.take(ends, mode="clip"))
         first_bytes = np.where(opens, texts.offsets[number], units.ends[starts - 1])
         kept = without_bytes(texts, first_bytes, np.where(opens, next_word, units.ends[ends - 1]))
-        return {
-            "text": kept.to_strings().cast(pa.string()),
-            "n_words": pa.array(units.counts),
-            "removed": spans_by_text(units, starts, ends),
-        }
+        removed = spans_by_text(units, starts, ends)
+        return {"text": kept.to_strings(), "n_words": pa.array(units.counts), "removed": removed}

@@ -53,5 +53,5 @@ class _ByteRemoval(RepeatRemoval):
         return owners
 
     def cut(self, units: Units, starts: np.ndarray, ends: np.ndarray) -> dict[str, pa.Array]:
-        kept = without_bytes(units.texts, starts, ends).to_binary().cast(pa.binary())
+        kept = without_bytes(units.texts, starts, ends).to_binary()
         return {"n_bytes": pa.array(units.counts), "removed": spans_by_text(units, starts, ends), "kept": kept}

@@ -9,6 +9,9 @@ import pyarrow as pa
 
 from telemere.llm.arrays import GOLDEN, eight_bytes_at, mix, offsets_of, ranges, segment_numbers, segment_sums
 
+# A byte's position takes eight times its room, so positions are held for only so many excerpts at once.
+_EXCERPTS_PER_STEP = 2048
+
 
 @dataclass(frozen=True)
 class Texts:
@@ -43,7 +46,10 @@ class Texts:
 
     def excerpts(self, starts: np.ndarray, ends: np.ndarray) -> Texts:
         """The given ranges of `data`, each as a text."""
-        return Texts(self.data[ranges(starts, ends - starts)], offsets_of(ends - starts))
+        lengths = ends - starts
+        steps = (slice(first, first + _EXCERPTS_PER_STEP) for first in range(0, len(starts) + 1, _EXCERPTS_PER_STEP))
+        parts = [self.data[ranges(starts[step], lengths[step])] for step in steps]
+        return Texts(np.concatenate(parts), offsets_of(lengths))
 
     def distinct(self) -> tuple[Texts, np.ndarray]:
         """The different texts in the order in which they first occur, and each text's number among them."""

@@ -16,6 +16,8 @@ from telemere.llm.token_counts import count_tokens
 from telemere.llm.tokenizing import tokenizer_file
 from tests.llm.corpora import CLASHING, documents, prose
 
+OTHER_TYPES = ["TIMESTAMP '2026-03-08 12:00:00'", "map('k', array(1.50, NULL))", "struct(DATE '2026-03-08')", "NULL"]
+
 
 def judge(docs):
     labels = docs.selectExpr("doc_id", "doc_id % 2 AS quality", "0 AS toxic", "'x' AS text")
@@ -40,9 +42,11 @@ def test_other_columns_pass_and_an_empty_table_keeps_the_schema(spark, result):
     docs = documents(spark, [(1, prose(60, 0)), (2, prose(60, 0)), (None, None)], [*CLASHING, result.upper()])
     # Made-up corruption: bytes that are no UTF-8.
     docs = docs.withColumn("text", F.concat("text", F.lit(b"\xff\xfe\xc3").cast("string")))
+    docs = docs.selectExpr("*", *[f"{value} AS extra_{number}" for number, value in enumerate(OTHER_TYPES)])
     full, empty = OPERATORS[result](docs), OPERATORS[result](docs.where("doc_id > 5"))
     rows = full.collect()
     assert len(rows) == 3 and all(row[name] == "mine" != row[result] for row in rows for name in CLASHING)
+    assert all(row[name] == docs.first()[name] for row in rows[:1] for name in docs.columns[-len(OTHER_TYPES) :])
     assert result.upper() not in full.columns
     assert empty.dtypes == full.dtypes and empty.collect() == []
 
