@@ -50,8 +50,10 @@ def as_written(name: str, text: Column, record_no: Column | int = 0) -> Column:
     """
     written = F.btrim(F.get(_written_values(text, name), record_no), F.lit(" \t\r\n"))
     unless_quoted = let(written, lambda value: F.when(~F.left(value, F.lit(1)).isin('"', "'"), value))
-    looks_respelt = F.ascii(name).isin(*b'"-0123456789[{') & (F.regexp_instr(name, F.lit(_RESPELT)) > 0)
-    return F.coalesce(F.when(looks_respelt, unless_quoted), F.col(name))
+    parsed = F.col(name)
+    starts_without_letter = (parsed < "A") | parsed.startswith("[") | parsed.startswith("{")
+    looks_respelt = starts_without_letter & (F.regexp_instr(parsed, F.lit(_RESPELT)) > 0)
+    return F.coalesce(F.when(looks_respelt, unless_quoted), parsed)
 
 
 def _written_values(text: Column, name: str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,36 +46,47 @@ def clean_records(records: DataFrame) -> DataFrame:
     return type_records(records).where(is_reading())
 
 
-def decode_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One wide record per message, after the `keep` columns.
+def _from_messages(messages: DataFrame, keep: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Parse the messages, apply `step`, and only then look at the text again for the rare values that need it.
 
     Expanding the struct with a generator has each message parsed once, however many fields are filtered on.
     """
     value, text = F.col("msg_value"), F.col("_text")
-    parsed = messages.select(*keep, value.cast("string").alias("_text"), F.inline(F.array(message_record(value))))
-    measures = [message_measure(name, text).alias(name) for name in ("temperature", "humidity")]
-    sensor_id = evaluated_once(as_written("sensor_id", text)).alias("sensor_id")
-    return parsed.select(*keep, sensor_id, *measures, "event_time")
+    records = messages.select(*keep, value.cast("string").alias("_text"), F.inline(F.array(message_record(value))))
+    measures = {name: message_measure(name, text) for name in ("temperature", "humidity")}
+    return step(records).withColumns({"sensor_id": as_written("sensor_id", text), **measures}).drop(text)
 
 
-def decode_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The wide records that a landing folder's reader finds in a table of lines, after the `keep` columns."""
+def decode_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One wide record per message, after the `keep` columns."""
+    return _from_messages(messages, keep, lambda records: records)
+
+
+def message_readings(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The readings among the messages, after the `keep` columns."""
+    return _from_messages(messages, keep, clean_records)
+
+
+def _parse_lines(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     text = F.col("line_text")
     unless_blank = F.array_repeat(F.lit(None), (F.btrim(text, F.lit(" \t\r")) != "").cast("int"))
     records = lines.select(*keep, text, F.posexplode(F.coalesce(line_records(text), unless_blank)))
-    fields = records.select(*keep, text, "pos", "col.*")
-    spelt = fields.withColumn("event_time", as_written("event_time", text, F.col("pos")))
-    return spelt.withColumn("sensor_id", evaluated_once(as_written("sensor_id", text, F.col("pos")))).drop(text, "pos")
+    return records.select(*keep, text, "pos", "col.*")
 
 
-def message_readings(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The readings among the messages, after the `keep` columns."""
-    return clean_records(decode_messages(messages, keep))
+def _spelt_as_in_lines(records: DataFrame, *names: str) -> DataFrame:
+    spelt = {name: as_written(name, F.col("line_text"), F.col("pos")) for name in names}
+    return records.withColumns(spelt).drop("line_text", "pos")
+
+
+def decode_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The wide records that a landing folder's reader finds in a table of lines, after the `keep` columns."""
+    return _spelt_as_in_lines(_parse_lines(lines, keep), "sensor_id", "event_time")
 
 
 def line_readings(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The readings that a load of the files would find in a table of their lines."""
-    return clean_records(decode_lines(lines, keep))
+    return _spelt_as_in_lines(clean_records(_parse_lines(lines, keep)), "sensor_id")
 
 
 def _outcome(malformed: Column, sensor_id: Column, event_time: Column) -> Column:
