@@ -28,6 +28,9 @@ _PATTERNS = {
 }
 PATTERN_KINDS = tuple(kind for kind in _PATTERNS if kind != LEARNT)
 
+# Harmless strings are sorted into kinds by these traits, so that a rare kind is not lost in a sample of long words.
+_TRAITS = {"digits": "[0-9]", "small letters": "[a-z]", "inner capitals": ".[A-Z]", "punctuation": "[^A-Za-z0-9]"}
+
 _MAX_KINDS = 64
 _SPANS = "array<struct<kind: string, start: long, end: long, log_odds: double>>"
 
@@ -86,7 +89,8 @@ def label_examples(docs: DataFrame) -> DataFrame:
 
     found = docs.select(F.inline(in_batches(matches, whole_text(), "array<struct<kind: string, value: string>>")))
     secret, value = F.col("kind") != LEARNT, F.col("value")
-    kind = F.when(secret, F.col("kind")).when(~value.rlike("[0-9]"), "word").when(~value.rlike("[A-Za-z]"), "number")
+    traits = F.concat_ws(" ", *[F.when(value.rlike(pattern), trait) for trait, pattern in _TRAITS.items()])
+    kind = F.when(secret, F.col("kind")).when(~(value.rlike("[0-9]") & value.rlike("[A-Za-z]")), traits)
     return found.select("value", kind.alias("kind"), secret.alias("secret")).dropna()
 
 

@@ -64,6 +64,13 @@ def test_formats_learnt_from_assignments_find_bare_credentials_but_no_words_or_n
     assert not any(found[n] for n, _ in clean)
 
 
+def test_a_rare_word_in_capitals_is_not_taken_for_an_access_key(spark):
+    keys = [(n, "AKIA" + made_up(string.ascii_uppercase + string.digits, 16, n)) for n in range(300)]
+    words = [(n, made_up(string.ascii_lowercase, 17, n)) for n in range(300, 20_000)]
+    scanned = plans.with_secrets(documents(spark, [*keys, *words, (20_000, "ANTARCTICEXPLORERS")]))
+    assert scanned.where("size(secrets) > 0").count() == len(keys)
+
+
 def test_given_labels_define_a_format(spark):
     examples = [(f"KEY-{made_up(string.digits, 14, n)}", "licence", True) for n in range(300)]
     examples += [(made_up(string.digits, 18, n), "number", False) for n in range(300)] + [(None, None, None)]
