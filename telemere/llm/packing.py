@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate, chain
 
 import numpy as np
@@ -24,6 +24,10 @@ _TEXT_BYTES_PER_BATCH = 8 << 20
 _WORD_BYTES_PER_BATCH = 16 << 10
 _REMEMBERED_BYTES = 48 << 20
 
+# A word that begins with white space and ends without any has safe cuts on both sides between two markers.
+_MARKER = " ~"
+_JOINABLE = r"(?s)\A[ \t\r\n].*[\pL\pN\pP\pS]\z"
+
 _ENCODED = "doc_id long, part int, tokens_before long, doc_tokens long, ids binary"
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -124,20 +128,33 @@ class _WordEncoder:
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
         cuts = safe_cuts(texts)
-        words, numbers = Texts(texts.data, cuts).distinct()
-        slots = pc.index_in(words.to_strings(), self._words).fill_null(-1).to_numpy().copy()
-        unknown = slots < 0
-        slots[unknown] = len(self._words) + np.arange(unknown.sum())
-        self._learn(words.to_strings().filter(unknown))
+        different, numbers = Texts(texts.data, cuts).distinct()
+        words = different.to_strings()
+        slots = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        unknown = np.flatnonzero(slots < 0)
+        joinable = pc.match_substring_regex(words.take(unknown), _JOINABLE).to_numpy(zero_copy_only=False)
+        for new, encoding in ((unknown[joinable], self._encode_joined), (unknown[~joinable], self._encode_singly)):
+            slots[new] = len(self._words) + np.arange(len(new))
+            self._learn(words.take(new), encoding)
         ids = Texts.of(self._ids.take(slots).take(numbers))
         return ids.data.view(_ID), ids.offsets[np.searchsorted(cuts, texts.offsets)] // _ID.itemsize
 
-    def _learn(self, words: pa.Array) -> None:
-        learnt = [self._ids]
-        for rows in balanced_slices(words, _WORD_BYTES_PER_BATCH):
-            ids = [encoding.ids for encoding in encode(self._tokenizer, words[rows].to_pylist())]
-            learnt.append(_as_binary(np.fromiter(chain.from_iterable(ids), _ID), offsets_of(list(map(len, ids)))))
-        self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays(learnt)
+    def _learn(self, words: pa.Array, encoding: Callable[[list[str]], pa.Array]) -> None:
+        ids = [encoding(words[rows].to_pylist()) for rows in balanced_slices(words, _WORD_BYTES_PER_BATCH)]
+        self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays([self._ids, *ids])
+
+    def _encode_singly(self, words: list[str]) -> pa.Array:
+        ids = [encoding.ids for encoding in encode(self._tokenizer, words)]
+        return _as_binary(np.fromiter(chain.from_iterable(ids), _ID), offsets_of(list(map(len, ids))))
+
+    def _encode_joined(self, words: list[str]) -> pa.Array:
+        """One long text costs far less than many short ones, so the words are joined and split again at a marker."""
+        marker, joined = encode(self._tokenizer, [_MARKER, _MARKER.join([*words, ""])])
+        ids = np.array(joined.ids, _ID)
+        ends = np.flatnonzero(np.isin(ids, marker.ids))
+        if len(marker) != 1 or len(ends) != len(words):
+            return self._encode_singly(words)
+        return _as_binary(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.binary())

@@ -21,7 +21,8 @@ def tricky_rows() -> list[tuple]:
     blanks = [chr(point) for point in range(0x3001) if chr(point).isspace()]
     parts = [*blanks, *"     \n\n..,,'aZé1Σ́東🧭᠎​", "'s", "'ll", "word", "<|endoftext|>", "<|startoftext|>"]
     chance = random.Random(0)
-    return odd_rows() + [(100 + number, "".join(chance.choices(parts, k=60))) for number in range(1500)]
+    jumbles = [(100 + number, "".join(chance.choices(parts, k=60))) for number in range(1500)]
+    return [(99, "about ~ 5 or ~6, a~ b ~~"), *odd_rows(), *jumbles]
 
 
 def ids_of(name: str, rows: list[tuple]) -> list[list[int]]:
