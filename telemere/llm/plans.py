@@ -15,7 +15,7 @@ from telemere.llm.packing import pack
 from telemere.llm.quality import MEASURES, BaseRules, judge_quality
 from telemere.llm.quality_model import fit_quality_model
 from telemere.llm.secret_scan import PATTERN_KINDS, fit_formats, label_examples, scan
-from telemere.llm.segmentation import decode, sample_segmentations
+from telemere.llm.segmentation import sample_segmentations
 from telemere.llm.substring_dedup import remove_repeated_passages
 from telemere.llm.suffix_dedup import remove_repeated_bytes
 from telemere.llm.token_counts import count_tokens
@@ -136,17 +136,8 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Two different segmentations of each document, as training on two views needs, and whether each decodes to it."""
-    model = tokenizer_file(PIECE_MODEL)
-    docs = read_table(spark, folder, "documents").select("doc_id", "text", F.xxhash64(whole_text()).alias("original"))
-    return decode(sample_segmentations(docs, model), model).select(
-        "doc_id",
-        "sample",
-        "ids",
-        F.size("ids").cast("long").alias("n_pieces"),
-        "log_prob",
-        "log_inclusion",
-        (F.xxhash64("text") == F.col("original")).alias("round_trip"),
-    )
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return sample_segmentations(docs, tokenizer_file(PIECE_MODEL)).withColumn("n_pieces", F.size("ids").cast("long"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

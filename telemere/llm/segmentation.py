@@ -13,12 +13,11 @@ from pyspark.sql.types import StructType
 
 from telemere.llm import arrays
 from telemere.llm.frames import balanced_slices, columns_except, in_batches, ordered_id, whole_text
-from telemere.llm.gumbel_search import GumbelSearch
+from telemere.llm.gumbel_search import GumbelSearch, Samples
 from telemere.llm.lattice import Lattice, Vocabulary
 from telemere.llm.texts import Texts
 
-_TEXT_BYTES_PER_LATTICE = 2 << 20
-_SAMPLES = "sample int, ids array<int>, log_prob double, log_inclusion double"
+_SAMPLES = "sample int, ids array<int>, log_prob double, log_inclusion double, round_trip boolean"
 
 
 def sample_segmentations(
@@ -26,10 +25,11 @@ def sample_segmentations(
 ) -> DataFrame:
     """`samples` rows per document with different segmentations of its whole text, or all if it has fewer.
 
-    `text` gives way to `sample` (from 0, in the order drawn), `ids`, `log_prob` and `log_inclusion`, the logarithm of
-    the chance to be in the sample. Weights of exp(log_prob - log_inclusion) give unbiased estimates. A smaller `alpha`
-    gives more varied segmentations. They depend on `seed`, `doc_id` and the text alone, so repeated rows and repeated
-    tasks get the same ones. A null or empty text has one segmentation, without ids. Nothing is shuffled.
+    `text` gives way to `sample` (from 0, in the order drawn), `ids`, `log_prob`, `log_inclusion` (of the chance to be
+    in the sample) and `round_trip`, whether the ids decode to the text. Weights of exp(log_prob - log_inclusion) give
+    unbiased estimates, and a smaller `alpha` gives more varied segmentations. These depend on `seed`, `doc_id` and the
+    text alone, so repeated rows and repeated tasks get the same ones. A null or empty text has one segmentation,
+    without ids. Nothing is shuffled.
     """
     if samples < 1:
         raise ValueError("at least one sample is needed")
@@ -39,15 +39,16 @@ def sample_segmentations(
         transitions = vocabulary.transitions()
         for batch in batches:
             is_empty = pc.equal(batch["text"], " ")
-            yield _without_pieces(batch["carried"].filter(is_empty))
-            batch = batch.filter(pc.invert(is_empty)) if is_empty.true_count else batch
-            for rows in balanced_slices(batch["text"], _TEXT_BYTES_PER_LATTICE):
+            if count := is_empty.true_count:
+                nothing = Samples(np.arange(count), np.zeros(0, np.int32), np.zeros(count + 1, int), np.zeros(count))
+                yield _rows(batch.filter(is_empty), 0, nothing, np.zeros(count), vocabulary)
+                batch = batch.filter(pc.invert(is_empty))
+            for rows in balanced_slices(batch["text"]):
                 texts = Texts.of(batch["text"][rows])
                 lattice = Lattice(texts, vocabulary, transitions, alpha)
                 search = GumbelSearch(lattice, texts.offsets, batch["seed"][rows].to_numpy())
                 for number, (drawn, inclusion) in enumerate(search.top(samples)):
-                    carried, ids = batch["carried"][rows].take(drawn.numbers), arrays.lists(drawn.offsets, drawn.ids)
-                    yield _rows(carried, number, ids, drawn.log_probs, inclusion)
+                    yield _rows(batch[rows], number, drawn, inclusion, vocabulary)
 
     rows = docs.select(
         F.struct(*columns_except(docs, ["text", *results.names])).alias("carried"),
@@ -63,28 +64,33 @@ def decode(rows: DataFrame, model_path: str) -> DataFrame:
     Null and empty lists give an empty text. Nulls, control ids and ids outside the vocabulary spell nothing, and
     bytes that are no UTF-8 become U+FFFD.
     """
-    surfaces = pa.concat_arrays([Vocabulary.load(model_path).surfaces, pa.array([b""])])
+    surfaces = Vocabulary.load(model_path).surfaces
+    spelt = in_batches(lambda ids: _spell(ids, surfaces), F.col("ids").try_cast("array<int>"), "binary")
+    return rows.withColumn("text", F.make_valid_utf8(spelt.cast("string")))
 
-    def spell(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy().view(np.uint32)
-        pieces = Texts.of(surfaces.take(np.minimum(ids, len(surfaces) - 1)))
-        offsets = arrays.offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        texts = Texts(pieces.data, pieces.offsets[offsets]).to_binary().cast(pa.binary())
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
 
-    spelt = in_batches(spell, F.col("ids").try_cast("array<int>"), "binary")
-    return rows.withColumn("text", F.make_valid_utf8(spelt.cast("string")))
+def _spell(lists: pa.Array, surfaces: pa.Array) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    pieces = Texts.of(surfaces.take(pa.array(ids, mask=(ids < 0) | (ids >= len(surfaces)))).fill_null(b""))
+    offsets = arrays.offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    return _without_dummy_prefix(Texts(pieces.data, pieces.offsets[offsets]).to_binary())
 
 
-def _without_pieces(carried: pa.Array) -> pa.RecordBatch:
-    certain = np.zeros(len(carried))
-    return _rows(carried, 0, pa.array([[]] * len(carried), pa.list_(pa.int32())), certain, certain)
+def _without_dummy_prefix(texts: pa.Array) -> pa.Array:
+    data = texts.cast(pa.binary())
+    return pc.if_else(pc.starts_with(data, " "), pc.binary_replace_slice(data, 0, 1, b""), data)
 
 
 def _rows(
-    carried: pa.Array, number: int, ids: pa.Array, log_probs: np.ndarray, inclusion: np.ndarray
+    docs: pa.RecordBatch, number: int, drawn: Samples, inclusion: np.ndarray, vocabulary: Vocabulary
 ) -> pa.RecordBatch:
-    sample = np.full(len(carried), number, np.int32)
-    return pa.record_batch(
-        {"carried": carried, "sample": sample, "ids": ids, "log_prob": log_probs, "log_inclusion": inclusion}
-    )
+    docs, ids = docs.take(drawn.numbers), arrays.lists(drawn.offsets, drawn.ids)
+    columns = {
+        "carried": docs["carried"],
+        "sample": np.full(len(docs), number, np.int32),
+        "ids": ids,
+        "log_prob": drawn.log_probs,
+        "log_inclusion": inclusion,
+        "round_trip": pc.equal(_spell(ids, vocabulary.surfaces), _without_dummy_prefix(docs["text"])),
+    }
+    return pa.record_batch(columns)

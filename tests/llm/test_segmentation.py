@@ -35,10 +35,11 @@ def distribution(text: str, model: str, alpha: float) -> dict[tuple, float]:
 
 def test_samples_differ_and_decode_to_the_text_here_and_in_the_library(spark, tmp_path, model):
     rows, library = odd_rows(), SentencePieceProcessor(model_file=model)
-    samples = plans.sampled_segmentations(spark, write_documents(tmp_path, rows)).collect()
+    samples = decode(plans.sampled_segmentations(spark, write_documents(tmp_path, rows)), model).collect()
     assert all(row.round_trip and row.log_prob <= 0 and row.log_inclusion <= 0 for row in samples)
     expected = Counter((doc_id, text or "") for doc_id, text in rows for _ in range(2 if text else 1))
     assert Counter((row.doc_id, library.decode(row.ids)) for row in samples) == expected
+    assert Counter((row.doc_id, row.text) for row in samples) == expected
     numbered = {(row.sample, row.doc_id, *row.ids) for row in samples}
     assert len({sample[1:] for sample in numbered}) == len(numbered)
 
