@@ -35,16 +35,21 @@ _VOID = set("area base br col embed hr img input link meta source track wbr".spl
 _PROSE = set("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 _CONTAINERS = set("article aside body center dialog div fieldset footer form header main menu nav section td".split())
 _BLOCKS = _PROSE | _CONTAINERS | set("address caption dd dl dt figcaption figure hr li ol table th tr ul".split())
-_FURNITURE = set("aside button dialog footer form head header menu nav object select svg template".split())
+_FURNITURE = set("aside audio button dialog footer form head header menu nav object select svg template video".split())
 _ENDED_BY_THEIR_LIKE = set("a dd dt li td th".split())
 
 # The words by which sites name page furniture in `class`, `id` and `role`, and those that only describe a layout.
 _FURNITURE_NAMES = set(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies copyright footer masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe toolbar""".split()
+    """ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright footer header masthead menu modal nav navbar navigation
+    newsletter notice pagination popup promo related replies reply share sidebar signup social sponsor sponsored
+    subscribe toolbar topbar""".split()
 )
-_MODIFIERS = set("category has no tag with without".split())
+_MODIFIERS = set("category closed enabled has no open tag with without".split())
+_ARTICLE_NAMES = set("article entry post story".split())
+
+# How deep in the page's marked content something lies. Outside of it, the depth is 0.
+_IN_MAIN, _IN_ARTICLE = 1, 2
 
 
 def extract_main_text(pages: DataFrame, window: int = 2, surge: int = 80) -> DataFrame:
@@ -69,7 +74,7 @@ class _Line(NamedTuple):
 
 
 class _Scope(NamedTuple):
-    """An open element. `depth` is 2 within an article, 1 elsewhere in the main part, and 0 outside both."""
+    """An open element, with the tag of the furniture that it is part of, if any."""
 
     tag: str
     furniture: str | None
@@ -140,7 +145,8 @@ class _LineReader:
             self.close(tag)
         if tag in _BLOCKS or tag == "br":
             self._break(tag)
-        if tag not in _VOID and not (tag == "svg" and attributes.endswith("/")):
+        is_mere_anchor = tag == "a" and "href" not in attributes.lower()
+        if not (tag in _VOID or is_mere_anchor or (tag == "svg" and attributes.endswith("/"))):
             self._scopes.append(_scope_of(tag, attributes, self._scopes[-1]))
             self._open[tag] += 1
 
@@ -168,16 +174,21 @@ def _scope_of(tag: str, attributes: str, parent: _Scope) -> _Scope:
     if tag in ("html", "body"):
         return parent._replace(tag=tag)
     if tag == "main" or values.get("role") == "main":
-        return _Scope(tag, None, max(parent.depth, 1))
+        return _Scope(tag, None, max(parent.depth, _IN_MAIN))
     # Some sites wrap the whole page in a form, and an article's own header holds its heading.
     inherited = None if tag == "article" and parent.furniture == "form" else parent.furniture
-    own = (tag in _FURNITURE and (tag, parent.depth) != ("header", 2)) or _is_marked_as_furniture(values)
-    return _Scope(tag, tag if own else inherited, 2 if tag == "article" else parent.depth)
+    in_article = parent.depth == _IN_ARTICLE
+    own = (tag in _FURNITURE and not (tag == "header" and in_article)) or _is_marked_as_furniture(values, in_article)
+    return _Scope(tag, tag if own else inherited, _IN_ARTICLE if tag == "article" else parent.depth)
 
 
-def _is_marked_as_furniture(values: dict[str, str]) -> bool:
+def _is_marked_as_furniture(values: dict[str, str], in_article: bool) -> bool:
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         return True
-    names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split()
-    parts = ({part.lower() for part in _NAME_PART.findall(name)} for name in names)
-    return any(words & _FURNITURE_NAMES and not words & _MODIFIERS for words in parts)
+    for name in " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split():
+        words = {part.lower() for part in _NAME_PART.findall(name)}
+        if in_article or words & _ARTICLE_NAMES:
+            words.discard("header")
+        if words & _FURNITURE_NAMES and not words & _MODIFIERS:
+            return True
+    return False

@@ -25,6 +25,7 @@ PAGES = {
     f"<article><header><h1>Title</h1></header><p>{ONE}<div class=ad>{NOISE}</div><p hidden>x<p>End.": (
         f"Title\n{ONE}\nEnd."
     ),
+    f"<a name=top><div id=header>{NOISE}</div><div class='post comments-open'><div class=post-header>{BODY}": ARTICLE,
     f"<div><div>{ONE}</div><div>Yes.</div><div>{TWO}</div></div>": f"{ONE}\nYes.\n{TWO}",
     "<p> a &amp;lt; <b>b</b>c\n\t&#233;&nbsp;&euro; <a href=x>link</a> 1 < 2<br>next</i></div>": (
         "a &lt; bc é € link 1 < 2\nnext"
