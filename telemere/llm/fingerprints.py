@@ -66,6 +66,7 @@ def fingerprint(docs: DataFrame, rarity: Rarity, text: str = "text", result: str
 
     Equal texts have equal digests. A null or empty text has an empty one, and a text shorter than a window is its own
     only feature. A long text gets a longer chain.
+    An empty table gives no rows, and other columns are passed on unless a result has their name.
     """
     digests = in_batches(lambda batch: _digests(Texts.of(batch), rarity), whole_text(text), "binary")
     return docs.withColumn(result, digests)

@@ -59,6 +59,7 @@ def extract_main_text(pages: DataFrame, window: int = 2, surge: int = 80) -> Dat
     `window` lines, and a surge needs `surge` characters and a quarter of the page's peak; on a page with less text,
     the peak itself is the surge. Null, empty and furniture-only pages give an empty text. Unclosed and stray tags
     are tolerated, and every row is treated by itself. Nothing is shuffled.
+    An empty table gives no rows, and other columns are passed on unless a result has their name.
     """
 
     def extract(batch: pa.Array) -> pa.Array:

@@ -37,7 +37,8 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, sequence_length: int
 
     A document is its tokens and then `end_id`, `doc_tokens` in all. A piece holds `length` of them from `start` on, at
     `offset` in sequence `sequence_id`; `ids` has them as little-endian 32-bit numbers. A null or empty text is
-    `end_id` alone. Each row is packed, also with a null or repeated id. Other columns are left behind.
+    `end_id` alone. Each row is packed, also with a null or repeated id. A long one spans several sequences, an empty
+    table gives no piece, and other columns are left behind.
 
     Documents keep the order of their partitions, so no token is shuffled. The first pass stores the tokens with their
     running total in the partition, and the second adds the totals of the partitions before.

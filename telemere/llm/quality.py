@@ -46,6 +46,7 @@ def judge_quality(
     marks too few words or too many repeated ones. A document is `kept` if it has not failed so and no probability
     exceeds its fault's threshold. A null or empty text has measures of 0 and fails. Every row is judged by itself,
     and nothing is shuffled.
+    An empty table gives no rows, and other columns are passed on unless a result has their name.
     """
     limits, probability_names = [thresholds[fault] for fault in model.faults], [f"p_{fault}" for fault in model.faults]
 

@@ -100,6 +100,7 @@ def scan(docs: DataFrame, formats: Formats, min_log_odds: float = 8.0) -> DataFr
     The fixed patterns give the kinds `assign` (the value assigned to a password, token or key), `access` and `hex`,
     which may overlap. Any other run of 16 or more token characters is of the kind `format` if its `log_odds` reach
     `min_log_odds`. A null or empty text has no spans, and every row is scanned by itself. Nothing is shuffled.
+    An empty table gives no rows, and other columns are passed on unless a result has their name.
     """
     span_type = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64()})
 

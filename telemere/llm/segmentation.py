@@ -30,6 +30,7 @@ def sample_segmentations(
     unbiased estimates, and a smaller `alpha` gives more varied segmentations. These depend on `seed`, `doc_id` and the
     text alone, so repeated rows and repeated tasks get the same ones. A null or empty text has one segmentation,
     without ids. Nothing is shuffled.
+    An empty table gives no rows, and other columns are passed on unless a result has their name.
     """
     if samples < 1:
         raise ValueError("at least one sample is needed")

@@ -23,6 +23,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, sizes: Sizes
     need not. Passages are judged on the input. Repeats within a document or between rows with one id stay, and so
     does any text of fewer than `min_words` words. A null text is empty, and a row with a null id loses to all rows
     that have one.
+    An empty table gives no rows, and other columns are passed on unless a result has their name.
     """
     return remove_repeats(docs, _WordRemoval(window=min_words, anchor=max(min_words // 6, 1)), sizes)
 

@@ -19,6 +19,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, sizes: Sizes = S
     because a run can end inside a character. Strings are judged on the input and never cross documents. Repeats
     within a document or between rows with one id stay, and so does any text shorter than `min_bytes`. A null text
     is empty, and a row with a null id loses to all rows that have one.
+    An empty table gives no rows, and other columns are passed on unless a result has their name.
     """
     return remove_repeats(docs, _ByteRemoval(window=min_bytes, anchor=max(min_bytes * 2 // 5, 1)), sizes)
 

@@ -18,6 +18,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, piece_bytes: int = 8192,
     Long texts are cut at a safe place about every `piece_bytes`, and the pieces are encoded `batch_bytes` at a time,
     so that the tokenizer's memory does not follow the longest document. A stretch without a safe place stays whole.
     Neither size changes a count. A null or empty text has 0 tokens, and every row is counted by itself.
+    An empty table gives no rows, and other columns are passed on unless a result has their name.
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 
