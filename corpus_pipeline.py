@@ -1,7 +1,8 @@
 """From a table of raw documents to packed training sequences.
 
 Each stage takes the session, what the stage before it kept, and the data folder. All but the last return the columns
-that they were given. Odd rows are treated as `telemere.llm` describes.
+that they were given, whatever their names. In every stage a null text is empty, a null id comes last, a long text is
+taken whole, and an empty table stays empty. Only the stage for near copies merges repeated rows.
 """
 
 from __future__ import annotations
