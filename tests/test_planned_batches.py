@@ -74,14 +74,20 @@ def test_unordered_files_make_no_reading_late(spark, unordered_log, table, run):
     assert table.read(spark, LATE_READING).isEmpty()
 
 
-@pytest.mark.parametrize("files_per_batch", [None, 1])
-def test_messages_that_turn_up_behind_the_job_stop_it(spark, tmp_path, unordered_log, table, run, files_per_batch):
-    log = replace(unordered_log, files_per_batch=files_per_batch)
-    keep_late_readings(spark, log, table, run).awaitTermination()
+def resume(spark, log, table, run):
+    return resume_consumer(spark, log, "silver", Table(f"{table.path}-commits"), table, run)
+
+
+@pytest.mark.parametrize("job", [keep_late_readings, resume])
+@pytest.mark.parametrize("limit", [None, 1])
+def test_messages_that_turn_up_behind_the_job_stop_it(spark, tmp_path, unordered_log, table, run, job, limit):
+    log = replace(unordered_log, files_per_batch=limit)
+    job(spark, log, table, run).awaitTermination()
+    before = data_files(table)
     add_segment(tmp_path / "log", [message(5, wide("a", 300))])
     with pytest.raises(StreamingQueryException, match="partition 0 is out of order: offset 5 came after 11"):
-        keep_late_readings(spark, log, table, run).awaitTermination()
-    assert table.read(spark, LATE_READING).isEmpty()
+        job(spark, log, table, run).awaitTermination()
+    assert data_files(table) == before
 
 
 def test_an_archive_is_not_followed_in_limited_batches(spark, unordered_log, table, run):
