@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemere.operators.lookups import Lookup
+from telemere.llm.frames import growing_lookup
 from telemere.reuse import cut_lineage
 
 
@@ -37,12 +37,13 @@ def local_components(count: int, left: np.ndarray, right: np.ndarray) -> np.ndar
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to the least of it and its neighbours."""
     least = edges.groupBy("node").agg(F.min("root").alias("least")).withColumnRenamed("node", "root")
-    return Lookup.of(least, ["root"]).join_to(edges, "left").select("node", F.coalesce("least", "root").alias("root"))
+    joined = growing_lookup(least, "root").join_to(edges, "left")
+    return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
-    joined = Lookup.of(edges.groupBy("node").agg(F.min("root").alias("least")), ["node"]).join_to(edges)
+    joined = growing_lookup(edges.groupBy("node").agg(F.min("root").alias("least")), "node").join_to(edges)
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return joined.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemere.llm.arrays import offsets_of
+from telemere.operators.lookups import Lookup
+from telemere.reuse import cut_lineage
 
 # A function works on this much text at a time, which bounds its arrays whatever the size of Spark's Arrow batches.
 BATCH_BYTES = 1 << 20
@@ -44,6 +46,11 @@ def group_count(spark: SparkSession, total: float, group_size: int) -> int:
     return max(math.ceil(total / group_size), spark.sparkContext.defaultParallelism)
 
 
+def growing_lookup(rows: DataFrame, key: str) -> Lookup:
+    """A table that grows with the corpus. It is never broadcast, but joined with the other side's hot keys salted."""
+    return Lookup(cut_lineage(rows), [key], small=False)
+
+
 def balanced_slices(values: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
     """Consecutive slices of texts or lists with at most `limit` bytes or elements. A longer value stands alone."""
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from telemere.llm import arrays
 from telemere.llm.components import least_members, local_components
-from telemere.llm.frames import LAST_ID, columns_except, group_count, in_batches, ordered_id, whole_text
-from telemere.llm.lsh_forest import DEPTH, Forest, Shingles
+from telemere.llm.frames import LAST_ID, columns_except, group_count, growing_lookup, in_batches, ordered_id, whole_text
+from telemere.llm.lsh_forest import Forest, Shingles
 from telemere.llm.texts import Texts
 from telemere.operators.lookups import Lookup
 from telemere.reuse import cut_lineage
@@ -30,6 +30,7 @@ _MIN_LOAD = 500
 _DENSE_SHARE = 512
 _SHINGLES_PER_STEP = 1024
 
+_NAME = ["first_id", "tag"]
 _LINKS = "node struct<first_id: long, tag: long>, root struct<first_id: long, tag: long>, links long"
 
 
@@ -52,40 +53,45 @@ class Similarity:
 
 
 def link_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Add `n_links`, the number of other rows that are similar, and `class_id`, the least id that links lead to.
+    """Replace `text` by `class_id`, the least id that links lead to, and `n_links`, the count of similar rows.
 
     A text with fewer words than a shingle is similar only to texts with the same words; null, empty and blank texts
     are all alike. Repeated rows link to each other. `class_id` is null if no row of the class has an id.
     """
-    classified = _classify(docs, similarity, replaced=["class_id", "n_links"])
-    return classified.select("row.*", F.nullif("root.first_id", F.lit(LAST_ID)).alias("class_id"), "n_links")
+    texts = _named(docs, replaced=["text", "class_id", "n_links"])
+    joined = _linked_texts(texts, similarity).join_to(texts.select("row", "id", "digest"), "left", spread_by=["id"])
+    class_id = F.nullif(F.coalesce("root.first_id", "id"), F.lit(LAST_ID)).alias("class_id")
+    return joined.select("row.*", class_id, F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def drop_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep exactly one row of each class of `link_similar`, one with its least id."""
-    classified = _classify(docs, similarity, replaced=[])
-    firsts = classified.where((F.col("n_links") > 0) & (F.col("node") == F.col("root")))
-    alone = classified.where(F.col("n_links") == 0)
-    return alone.select("row.*").union(firsts.dropDuplicates(["root"]).select("row.*"))
+    texts = _named(docs, replaced=[])
+    members = _linked_texts(texts, similarity).join_to(cut_lineage(texts.select("node", "digest")))
+    followers = members.where(F.col("node") != F.col("root")).select("node")
+    return texts.select("node", "row").dropDuplicates(["node"]).join(followers, "node", "left_anti").select("row.*")
 
 
-def _classify(docs: DataFrame, similarity: Similarity, replaced: list[str]) -> DataFrame:
-    """Each `row` with its `n_links`, its own name as `node` and that of its class's first row as `root`."""
+def _named(docs: DataFrame, replaced: list[str]) -> DataFrame:
+    """Each `row` with its `id`, its `text`, the `digest` that equal texts share, and its own name as `node`."""
     row = F.struct(*columns_except(docs, replaced)).alias("row")
     texts = docs.select(row, ordered_id().alias("id"), whole_text().alias("text"))
-    texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256))).withColumn("node", _node(F.col("id")))
+    return texts.withColumn("digest", F.unhex(F.sha2("text", 256))).withColumn("node", _node(F.col("id")))
 
+
+def _linked_texts(texts: DataFrame, similarity: Similarity) -> Lookup:
+    """For the `digest` of each text that has links: their number, and the name of its class's first row as `root`."""
     nodes = _nodes(texts, similarity)
     seats = _seats(nodes, similarity).join(nodes.drop("digest", "load"), "node")
-    tiles = seats.join(texts.select("node", "text"), "node").groupBy("cell", "part")
+    contents = texts.select("node.*", "text").dropDuplicates(_NAME)
+    tiles = seats.select("*", "node.*").drop("node").join(contents, _NAME).groupBy("cell", "part")
     found = cut_lineage(tiles.applyInArrow(lambda tile: _verify(tile, similarity), _LINKS))
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     classes = nodes.join(links, "node", "left").join(least_members(found), "node", "left")
     n_links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
     linked = classes.select("digest", F.coalesce("root", "node").alias("root"), n_links).where("n_links > 0")
-    joined = Lookup.of(linked, ["digest"]).join_to(texts.drop("id", "text"), "left")
-    return joined.withColumns({"root": F.coalesce("root", "node"), "n_links": F.coalesce("n_links", F.lit(0))})
+    return growing_lookup(linked, "digest")
 
 
 def _node(first_id: Column) -> Column:
@@ -112,11 +118,11 @@ def _nodes(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _seats(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The tiles (`cell` and `part`) in which each node takes part, as host or as guest, and its `rank`."""
     memberships = _memberships(nodes, similarity.forest)
-    residents = _residents(memberships, similarity.tile_shingles)
+    residents = cut_lineage(_residents(memberships, similarity.tile_shingles))
 
-    placed = memberships.select("node", "bucket").join(residents, "node")
+    placed = cut_lineage(memberships.select("node", "bucket").join(residents, "node"))
     highest = placed.groupBy("bucket", F.col("cell").alias("visited")).agg(F.max(_standing()).alias("highest"))
-    visits = Lookup.of(highest, ["bucket"]).join_to(placed).where(_standing() < F.col("highest"))
+    visits = growing_lookup(highest, "bucket").join_to(placed).where(_standing() < F.col("highest"))
     guests = cut_lineage(visits.select("node", "rank", "load", F.col("visited").alias("cell")).distinct())
 
     needed = F.ceil(F.sum("load") / similarity.tile_shingles).alias("parts")
@@ -133,11 +139,11 @@ def _standing() -> Column:
 
 def _memberships(nodes: DataFrame, forest: Forest) -> DataFrame:
     """Each node in each bucket that it shares, with the bucket's `size`."""
-    unused_bits = 8 * (DEPTH - forest.shortest_prefix)
+    unused_bits = forest.bits_below(forest.shortest_prefix)
     labels = nodes.select("node", "load", F.posexplode("labels").alias("tree", "label"))
     members = labels.select("node", "load", F.xxhash64("tree", F.shiftright("label", unused_bits)).alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return cut_lineage(Lookup.of(shared, ["bucket"]).join_to(members))
+    return cut_lineage(growing_lookup(shared, "bucket").join_to(members))
 
 
 def _residents(memberships: DataFrame, tile_shingles: int) -> DataFrame:
@@ -146,8 +152,8 @@ def _residents(memberships: DataFrame, tile_shingles: int) -> DataFrame:
     A node is at home in its largest bucket. A large home is divided among cells, and small ones share a cell. Larger
     homes rank higher, so that few nodes visit many rather than the other way round.
     """
-    homes = memberships.groupBy("node", "load").agg(F.max(F.struct("size", "bucket")).alias("home"))
-    loads = Lookup.of(homes.groupBy("home").agg(F.sum("load").alias("home_load")), ["home"])
+    homes = cut_lineage(memberships.groupBy("node", "load").agg(F.max(F.struct("size", "bucket")).alias("home")))
+    loads = growing_lookup(homes.groupBy("home").agg(F.sum("load").alias("home_load")), "home")
     cells = group_count(memberships.sparkSession, loads.rows.agg(F.sum("home_load")).first()[0] or 0, tile_shingles)
     division = F.xxhash64("home", F.pmod(F.hash("node"), F.ceil(F.col("home_load") / tile_shingles)))
     rank = F.shiftleft(F.col("home.size"), 20) + F.pmod(division, F.lit(1 << 20))
@@ -156,8 +162,7 @@ def _residents(memberships: DataFrame, tile_shingles: int) -> DataFrame:
 
 def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """For each linked node: how many rows it is linked to in this tile, and a node of its component here."""
-    flat = tile.flatten()
-    keys = np.column_stack([flat[name].to_numpy() for name in ("rank", "node.first_id", "node.tag")])
+    keys = np.column_stack([tile[name].to_numpy() for name in ("rank", *_NAME)])
     keys, first_rows, standings = np.unique(keys, axis=0, return_index=True, return_inverse=True)
     is_host = tile["is_host"].to_numpy()
     rows = np.unique(standings + is_host * len(tile), return_index=True)[1]

@@ -10,8 +10,10 @@ import numpy as np
 from telemere.llm import arrays
 from telemere.llm.texts import Texts, words_of
 
-# A label is a path in a tree: one byte for each of eight min-hashes, the first in the highest place.
-DEPTH = 8
+# A label is a path in a tree: some bits of each of eight min-hashes, the first in the highest place. The steps beyond
+# the shortest prefix get few bits, which leaves it enough that strangers do not share it by chance in any corpus.
+_DEPTH = 8
+_BITS_OF_A_DEEP_STEP = 3
 
 
 @dataclass(frozen=True)
@@ -47,27 +49,35 @@ class Forest:
     @property
     def trees(self) -> int:
         """As many as reach the recall with the longest prefix that such a pair shares in three trees of ten."""
-        shares = (self.threshold**depth for depth in range(1, DEPTH + 1))
+        shares = (self.threshold**depth for depth in range(1, _DEPTH + 1))
         share = min((share for share in shares if share >= 0.3), default=self.threshold)
         return math.ceil(math.log1p(-self.recall) / math.log1p(-share)) if share < 1 else 1
 
     @property
     def shortest_prefix(self) -> int:
         """The length at which shortening stops at the latest."""
-        return next(depth for depth in range(DEPTH, -1, -1) if self.recall_at(depth) >= self.recall)
+        return next(depth for depth in range(_DEPTH, 0, -1) if depth == 1 or self.recall_at(depth) >= self.recall)
 
     def recall_at(self, depth: int) -> float:
         return 1 - (1 - self.threshold**depth) ** self.trees
 
+    def bits_below(self, depth: int) -> int:
+        """How many of a label's lowest bits belong to the steps after the first `depth`."""
+        prefix = self.shortest_prefix
+        deep = [_BITS_OF_A_DEEP_STEP] * (_DEPTH - prefix)
+        return sum(([(63 - sum(deep)) // prefix] * prefix + deep)[depth:])
+
     def labels(self, shingles: Shingles) -> np.ndarray:
         """One row per text and one label per tree."""
         values = shingles.hashes.astype(np.uint32) | 1
         permuted = np.empty_like(values)
         minima = [
             np.minimum.reduceat(np.multiply(values, multiplier, out=permuted), shingles.offsets[:-1])
-            for multiplier in arrays.odd_constants(self.trees * DEPTH).astype(np.uint32)
+            for multiplier in arrays.odd_constants(self.trees * _DEPTH).astype(np.uint32)
         ]
-        return arrays.mix(np.column_stack(minima).astype(np.uint64)).astype(np.uint8).view(np.int64)
+        steps = arrays.mix(np.column_stack(minima).astype(np.uint64)).reshape(-1, self.trees, _DEPTH)
+        below = np.array([self.bits_below(depth) for depth in range(_DEPTH + 1)], np.uint64)
+        return (steps >> (64 - below[:-1] + below[1:]) << below[1:]).sum(axis=2).view(np.int64)
 
     def candidates(self, indexed: np.ndarray, queries: np.ndarray) -> np.ndarray:
         """Marks, for each query, the indexed texts that share a long enough prefix with it in some tree.
@@ -79,9 +89,10 @@ class Forest:
         singletons = np.packbits(np.eye(len(indexed), dtype=bool), axis=1)
         tries = [_Trie(labels, singletons) for labels in indexed.T]
         climbing = np.arange(len(queries))
-        for depth in range(DEPTH, self.shortest_prefix - 1, -1):
+        for depth in range(_DEPTH, self.shortest_prefix - 1, -1):
+            free_bits = self.bits_below(depth)
             for trie, labels in zip(tries, queries[climbing].T):
-                met[climbing] |= trie.members(labels, depth)
+                met[climbing] |= trie.members(labels, free_bits)
             climbing = climbing[np.bitwise_count(met[climbing]).sum(axis=1) < len(indexed)]
         return np.unpackbits(met, axis=1, count=len(indexed)).view(bool)
 
@@ -92,8 +103,8 @@ class _Trie:
         self._labels = labels[order]
         self._members_before = np.bitwise_or.accumulate(np.insert(singletons[order], 0, 0, axis=0))
 
-    def members(self, labels: np.ndarray, depth: int) -> np.ndarray:
-        """For each label, the bit set of the texts below the node that its first `depth` steps lead to."""
-        rest = (1 << 8 * (DEPTH - depth)) - 1
+    def members(self, labels: np.ndarray, free_bits: int) -> np.ndarray:
+        """For each label, the bit set of the texts below the node that all but its `free_bits` lead to."""
+        rest = (1 << free_bits) - 1
         low, high = np.searchsorted(self._labels, labels & ~rest), np.searchsorted(self._labels, labels | rest, "right")
         return self._members_before[high] ^ self._members_before[low]

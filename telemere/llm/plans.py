@@ -101,7 +101,7 @@ GROUP BY doc, docs.doc_id"""
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near copies, and how many others have a similarity of 0.8 or more to it."""
-    return link_similar(read_table(spark, folder, "documents")).select("doc_id", "class_id", "n_links")
+    return link_similar(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
 SIMILAR_DOCUMENTS_SQL = r"""

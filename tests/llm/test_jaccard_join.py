@@ -35,7 +35,7 @@ def test_small_tiles_and_salted_joins_change_nothing(spark, tmp_path):
     session.conf.set(BROADCAST_BYTES.name, 0)
     session.conf.set(ROWS_PER_TASK.name, 20)
     linked = link_similar(plans.read_table(session, folder, "documents"), Similarity(tile_shingles=10_000))
-    assert_equals_statement(linked.drop("text"), plans.SIMILAR_DOCUMENTS_SQL, folder)
+    assert_equals_statement(linked, plans.SIMILAR_DOCUMENTS_SQL, folder)
 
 
 def test_one_row_of_each_class_stays_and_the_threshold_is_inclusive(spark):
