@@ -62,11 +62,19 @@ def balanced_slices(values: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slic
         start = stop
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark reuses its workers, and each would hold on to its highest peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def in_batches(function: Callable[[pa.Array], pa.Array], values: Column, result_type: str) -> Column:
     """Apply a function with one result per value to a column of texts or lists, in batches of bounded size."""
 
     @F.arrow_udf(result_type)
     def apply(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(batch[rows]) for rows in balanced_slices(batch)])
+        results = pa.concat_arrays([function(batch[rows]) for rows in balanced_slices(batch)])
+        release_memory()
+        return results
 
     return apply(values)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +15,12 @@ from tokenizers import Tokenizer
 
 from telemere.folders import work_folder
 from telemere.llm.arrays import offsets_of, ranges, segment_numbers
-from telemere.llm.frames import balanced_slices, whole_text
+from telemere.llm.frames import balanced_slices, release_memory, whole_text
 from telemere.llm.texts import Texts
 from telemere.llm.tokenizing import encode, safe_cuts, share_tokenizer
 
 _ID = np.dtype("<u4")
-_TEXT_BYTES_PER_BATCH = 8 << 20
+_TEXT_BYTES_PER_BATCH = 4 << 20
 _WORD_BYTES_PER_BATCH = 16 << 10
 _REMEMBERED_BYTES = 48 << 20
 
@@ -46,13 +46,14 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, sequence_length: int
     spark = docs.sparkSession
     encoded = _encode_and_store(docs, tokenizer_path, end_id)
     totals = sorted(encoded.groupBy("part").agg(F.sum("doc_tokens")).collect())
-    bases = zip((part for part, _ in totals), accumulate((total for _, total in totals), initial=0))
-    one_row_per_partition = F.broadcast(spark.createDataFrame(list(bases), "part int, base long"))
+    parts, tokens = np.array(totals, np.int64).reshape(-1, 2).T
+    one_row_per_partition = spark.createDataFrame(pa.table({"part": parts, "base": offsets_of(tokens)[:-1]}))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_cut(batch, sequence_length) for batch in batches)
+        yield from (_cut(batch, sequence_length) for batch in batches)
+        release_memory()
 
-    return encoded.join(one_row_per_partition, "part").mapInArrow(cut, _PIECES)
+    return encoded.join(F.broadcast(one_row_per_partition), "part").mapInArrow(cut, _PIECES)
 
 
 def assemble(pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -74,20 +75,8 @@ def _encode_and_store(docs: DataFrame, tokenizer_path: str, end_id: int) -> Data
     tokenizer = share_tokenizer(spark, tokenizer_path)
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, total = _WordEncoder(tokenizer.value), TaskContext.get().partitionId(), 0
-        for batch in batches:
-            for rows in balanced_slices(batch["text"], _TEXT_BYTES_PER_BATCH):
-                ids, offsets = encoder.encode(Texts.of(batch["text"][rows]))
-                ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-                columns = {
-                    "doc_id": batch["doc_id"][rows],
-                    "part": np.full(len(offsets) - 1, part, np.int32),
-                    "tokens_before": total + offsets[:-1],
-                    "doc_tokens": np.diff(offsets),
-                    "ids": _as_binary(ids, offsets),
-                }
-                total += offsets[-1]
-                yield pa.record_batch(columns)
+        yield from _encode(batches, _WordEncoder(tokenizer.value), end_id)
+        release_memory()
 
     path = f"{work_folder(spark, 'tokens')}/table"
     encoded = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
@@ -95,6 +84,23 @@ def _encode_and_store(docs: DataFrame, tokenizer_path: str, end_id: int) -> Data
     return spark.read.schema(_ENCODED).parquet(path)
 
 
+def _encode(batches: Iterator[pa.RecordBatch], encoder: _WordEncoder, end_id: int) -> Iterator[pa.RecordBatch]:
+    part, total = TaskContext.get().partitionId(), 0
+    for batch in batches:
+        for rows in balanced_slices(batch["text"], _TEXT_BYTES_PER_BATCH):
+            ids, offsets = encoder.encode(Texts.of(batch["text"][rows]))
+            ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+            columns = {
+                "doc_id": batch["doc_id"][rows],
+                "part": np.full(len(offsets) - 1, part, np.int32),
+                "tokens_before": total + offsets[:-1],
+                "doc_tokens": np.diff(offsets),
+                "ids": _as_binary(ids, offsets),
+            }
+            total += offsets[-1]
+            yield pa.record_batch(columns)
+
+
 def _cut(batch: pa.RecordBatch, sequence_length: int) -> pa.RecordBatch:
     firsts, tokens = batch["base"].to_numpy() + batch["tokens_before"].to_numpy(), batch["doc_tokens"].to_numpy()
     counts = (firsts + tokens - 1) // sequence_length - firsts // sequence_length + 1

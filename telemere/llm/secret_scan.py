@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemere.llm.automata import Automaton
@@ -17,6 +17,7 @@ from telemere.llm.frames import in_batches, whole_text
 from telemere.reuse import cached
 
 LEARNT = "format"
+MIN_LOG_ODDS = 8.0
 
 # The pattern of each kind of span, whose one group is the secret, and the least length of that group. The last
 # pattern gives the candidates that are judged by their format.
@@ -94,7 +95,7 @@ def label_examples(docs: DataFrame) -> DataFrame:
     return found.select("value", kind.alias("kind"), secret.alias("secret")).dropna()
 
 
-def scan(docs: DataFrame, formats: Formats, min_log_odds: float = 8.0) -> DataFrame:
+def scan(docs: DataFrame, formats: Formats, min_log_odds: float = MIN_LOG_ODDS) -> DataFrame:
     """Add `secrets`, the spans of each text by start and then kind, in code points with exclusive ends.
 
     The fixed patterns give the kinds `assign` (the value assigned to a password, token or key), `access` and `hex`,
@@ -104,36 +105,37 @@ def scan(docs: DataFrame, formats: Formats, min_log_odds: float = 8.0) -> DataFr
     """
     span_type = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64()})
 
-    def judged(matches: list[_Match]) -> Iterator[tuple]:
-        for kind, start, end, value in matches:
-            odds = formats.log_odds(value)
-            if kind != LEARNT or (odds is not None and odds >= min_log_odds):
-                yield kind, start, end, odds
-
     def spans(batch: pa.Array) -> pa.Array:
-        return pa.array([list(judged(matches)) for matches in _matches(batch)], pa.list_(span_type))
+        found = [list(_judged(matches, formats, min_log_odds)) for matches in _matches(batch)]
+        return pa.array(found, pa.list_(span_type))
 
     return docs.withColumn("secrets", in_batches(spans, whole_text(), _SPANS))
 
 
-def redacted(secrets: Column | str = "secrets", placeholder: str = "[SECRET]") -> Column:
-    """`text` with one placeholder for each group of overlapping spans. A null text becomes empty."""
+def redact(
+    docs: DataFrame, formats: Formats, min_log_odds: float = MIN_LOG_ODDS, placeholder: str = "[SECRET]"
+) -> DataFrame:
+    """Put one placeholder in `text` for each group of overlapping spans of `scan`. A null text becomes empty."""
 
-    def redact(text: str, spans: list[dict]) -> str:
+    def cleaned(text: str, matches: list[_Match]) -> str:
         parts, position = [], 0
-        for span in spans:
-            if span["start"] >= position:
-                parts += [text[position : span["start"]], placeholder]
-            position = max(position, span["end"])
+        for _, start, end, _ in _judged(matches, formats, min_log_odds):
+            if start >= position:
+                parts += [text[position:start], placeholder]
+            position = max(position, end)
         return "".join([*parts, text[position:]])
 
-    @F.arrow_udf("string")
-    def apply(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        affected = pc.greater(spans.value_lengths().fill_null(0), 0)
-        changed = map(redact, texts.filter(affected).to_pylist(), spans.filter(affected).to_pylist())
-        return pc.replace_with_mask(texts, affected, pa.array(changed, texts.type))
+    def replace(batch: pa.Array) -> pa.Array:
+        return pa.array(map(cleaned, batch.to_pylist(), _matches(batch)), pa.string())
+
+    return docs.withColumn("text", in_batches(replace, whole_text(), "string"))
+
 
-    return apply(whole_text(), secrets)
+def _judged(matches: list[_Match], formats: Formats, min_log_odds: float) -> Iterator[tuple]:
+    for kind, start, end, value in matches:
+        odds = formats.log_odds(value)
+        if kind != LEARNT or (odds is not None and odds >= min_log_odds):
+            yield kind, start, end, odds
 
 
 def _matches(texts: pa.Array) -> list[list[_Match]]:

@@ -11,7 +11,7 @@ import pytest
 
 from telemere.llm import plans
 from telemere.llm.automata import Automaton
-from telemere.llm.secret_scan import fit_formats, redacted, scan
+from telemere.llm.secret_scan import fit_formats, label_examples, redact, scan
 from tests.llm.corpora import documents, odd_rows, prose, write_documents
 
 HEX = "0123456789abcdef"
@@ -81,5 +81,6 @@ def test_given_labels_define_a_format(spark):
 
 def test_redaction_replaces_overlapping_spans_once_and_leaves_other_texts_alone(spark):
     rows = [(0, f'é token="{made_up(HEX, 40, 0)}" and {made_up(HEX, 32, 1)}.'), *odd_rows()[:-4]]
-    texts = [text for (text,) in plans.with_secrets(documents(spark, rows)).select(redacted()).collect()]
+    docs = documents(spark, rows)
+    texts = [row.text for row in redact(docs, fit_formats(label_examples(docs))).collect()]
     assert texts == ['é token="[SECRET]" and [SECRET].'] + [text or "" for _, text in rows[1:]]
