@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from telemere.folders import work_folder
 from telemere.llm import plans
 from telemere.llm.jaccard_join import drop_similar
-from telemere.llm.secret_scan import redacted
+from telemere.llm.secret_scan import fit_formats, label_examples, redact
 from telemere.llm.substring_dedup import remove_repeated_passages
 
 
@@ -36,7 +36,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a placeholder. Every row stays."""
-    return _unwrapped(plans.with_secrets(_wrapped(docs)).withColumn("text", redacted()))
+    return _unwrapped(redact(_wrapped(docs), fit_formats(label_examples(docs))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
