@@ -32,6 +32,9 @@ from telemere.llm.texts import Texts, Units
 
 _UNIQUE, _SHARED, _HOT = 0, 1, 2
 
+# What a row counts for besides its text, so that a mass of empty texts is spread too.
+_ROW_BYTES = 64
+
 # Between two groups travels one row of lists, not a row for each anchor, fragment or span.
 _ANCHORS = pa.schema(
     {"tally": pa.int64(), "block": pa.int64(), "anchors": pa.list_(pa.int32()), "counts": pa.list_(pa.int32())}
@@ -98,7 +101,7 @@ class RepeatRemoval(ABC):
 def remove_repeats(docs: DataFrame, removal: RepeatRemoval, sizes: Sizes) -> DataFrame:
     """Each document with the result columns of `removal` in place of its text."""
     spark, results = docs.sparkSession, StructType.fromDDL(removal.result_schema)
-    total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    total_bytes, row_count = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count("*")).first()
     windows_per_fragment = (removal.window - removal.anchor + 2) / 2
     fragment_count = total_bytes / removal.unit_bytes / windows_per_fragment
     router = _Router(
@@ -110,8 +113,8 @@ def remove_repeats(docs: DataFrame, removal: RepeatRemoval, sizes: Sizes) -> Dat
 
     carried = F.struct(*columns_except(docs, ["text", *results.names]))
     rows = docs.select(ordered_id().alias("id"), whole_text().alias("text"), carried.alias("carried"))
-    block = F.pmod(F.xxhash64("id", "text"), F.lit(group_count(spark, total_bytes, sizes.block_bytes)))
-    blocks = rows.withColumn("block", block).groupBy("block")
+    block_count = group_count(spark, total_bytes + _ROW_BYTES * row_count, sizes.block_bytes)
+    blocks = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(block_count))).groupBy("block")
 
     anchors = blocks.applyInArrow(lambda block: router.send_anchors(block), from_arrow_schema(_ANCHORS))
     states = anchors.groupBy("tally").applyInArrow(lambda sent: router.count(sent), from_arrow_schema(_STATES))
