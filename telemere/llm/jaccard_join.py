@@ -44,7 +44,7 @@ class Similarity:
 
     shingle_words: int = 5
     threshold: float = 0.8
-    recall: float = 0.99999
+    recall: float = 1 - 1e-8
     tile_shingles: int = 400_000
 
     @property
