@@ -65,24 +65,29 @@ def best_changes(offsets: DataFrame) -> DataFrame:
 
     Both are regressions on a term that is zero before the day tried, so sums over the days from there on give all
     fits in one pass. `shift` is how far the fitted level has moved by the last day, and `error` its standard error.
-    Both are null if neither change fits into the sensor's `days`, those that have any weight.
+    Both are null if neither change fits into the sensor's `days`.
+
+    Time is counted in weight, and a day with less than the sensor's usual weight only in part. A stray reading from
+    a wrong clock thus has no more pull than any other, however far off its date is.
     """
     sensor = Window.partitionBy("sensor_id")
     onwards = sensor.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     x, y, w, days, later = map(F.col, ("x", "y", "weight", "days", "later"))
-    centred = offsets.withColumns(
+    presence = F.when(w > 0, F.least(F.try_divide(w, F.median(w).over(sensor)), F.lit(1))).otherwise(0)
+    all_days, later_days = F.sum("presence").over(sensor), F.sum("presence").over(onwards)
+    centred = offsets.withColumn("presence", presence).withColumns(
         {
-            "x": F.datediff("day", F.max(F.when(w > 0, F.col("day"))).over(sensor)).cast("double"),
+            "x": w - F.sum(w).over(onwards),
             "y": F.col("offset") - F.try_divide(F.sum(w * F.col("offset")).over(sensor), F.sum(w).over(sensor)),
-            "days": F.count_if(w > 0).over(sensor),
+            "days": F.round(all_days).cast("long"),
+            "later": F.round(later_days),
+            "so_far": F.round(all_days - later_days + F.col("presence")),
             "all_w": F.sum(w).over(sensor),
         }
     )
     terms = {"sum_w": w, "sum_x": w * x, "sum_xx": w * x * x, "sum_y": w * y, "sum_xy": w * x * y}
     sums = {name: F.sum(term).over(onwards) for name, term in terms.items()}
-    summed = centred.withColumns(
-        {"variation": F.sum(w * y * y).over(sensor), "later": F.count_if(w > 0).over(onwards), **sums}
-    )
+    summed = centred.withColumns({"variation": F.sum(w * y * y).over(sensor), **sums})
     sum_w, sum_x, sum_xx, sum_y, sum_xy = map(F.col, terms)
 
     def fit(kind: str, allowed: Column, total: Column, squares: Column, products: Column, last: Column) -> Column:
@@ -98,7 +103,8 @@ def best_changes(offsets: DataFrame) -> DataFrame:
 
     jump = fit("jump", later.between(_DAYS_OF_A_LEVEL, days - _DAYS_OF_A_LEVEL), sum_w, sum_w, sum_y, F.lit(1.0))
     ramp_squares = sum_xx - 2 * x * sum_x + sum_w * x * x
-    creep = fit("creep", later > _DAYS_OF_A_LEVEL, sum_x - sum_w * x, ramp_squares, sum_xy - x * sum_y, -x)
+    may_begin = (F.col("so_far") > 0) & (later > _DAYS_OF_A_LEVEL)
+    creep = fit("creep", may_begin, sum_x - sum_w * x, ramp_squares, sum_xy - x * sum_y, -x)
     best_first = sensor.orderBy(F.desc("explained"), F.isnull("shift"), "began_on", "kind")
     return (
         summed.select("sensor_id", F.col("day").alias("began_on"), "days", "peers", F.inline(F.array(jump, creep)))

@@ -184,6 +184,15 @@ def test_small_groups_tell_shared_weather_from_a_jump(spark, group_size):
     assert_rows(report.select("sensor_id", "kind", "began_on"), [("jumps", "jump", at(7 * DAY).date())])
 
 
+def test_readings_from_a_wrong_clock_start_no_creep(spark):
+    rows = room("creeps", 12, change=lambda day: 0.4 * day)
+    rows += [row for number in range(4) for row in room(f"sound-{number}", 12)]
+    for name, error in (("creeps", 0.0), ("sound-0", 8.0), ("sound-1", 0.0)):
+        rows += [reading(name, START.replace(year=year), 20 + side * error) for year, side in ((1970, -1), (2036, 1))]
+    (found,) = drift.drift_report(frame(spark, rows, READING)).where("drifting").collect()
+    assert (found.sensor_id, found.kind, found.began_on.year, found.days) == ("creeps", "creep", START.year, 12)
+
+
 def test_every_sensor_gets_a_drift_row_or_a_reason(spark, site):
     rows = room("sound", 12) + room("other", 12) + room("sparse", 12, change=lambda day: 6.0 * (day >= 6))[::8]
     rows += room("brief", 2) + [reading("broken", at(0), -127.0), reading("alone", at(99 * DAY), 20.0)]
