@@ -68,12 +68,25 @@ def fit_quality_model(
     with cached(one_per_id.where(eligible)) as examples:
         buckets = _telling_buckets(examples.where(~F.col("held_out")), len(faults))
         values = in_batches(lambda batch: _packed_values(batch, buckets), F.col("text"), "binary")
-        table = examples.select("doc_id", "held_out", "marks", values.alias("values")).toArrow().sort_by("doc_id")
+        weights = _fit_weights(examples.select("doc_id", "held_out", "marks", values.alias("values")))
+    return QualityModel(tuple(faults), buckets, np.column_stack(weights or [_never(len(buckets))] * len(faults)))
 
-    matrix = Texts.of(table["values"]).data.view(np.float32).reshape(len(table), len(buckets))
-    marks = arrays.flattened(table["marks"])[1].reshape(len(table), len(faults))
-    weights = [_fit_and_calibrate(matrix, column, table["held_out"].to_numpy()) for column in marks.T]
-    return QualityModel(tuple(faults), buckets, np.column_stack(weights))
+
+def _fit_weights(examples: DataFrame) -> list[list[float]]:
+    """The weights of each fault, or none without examples. The sample is bounded, so one task fits them."""
+
+    def fit(table: pa.Table) -> pa.Table:
+        table = table.sort_by("doc_id")
+        matrix = Texts.of(table["values"]).data.view(np.float32).reshape(len(table), -1)
+        marks = arrays.flattened(table["marks"])[1].reshape(len(table), -1)
+        weights = [_fit_and_calibrate(matrix, column, table["held_out"].to_numpy()) for column in marks.T]
+        return pa.table({"weights": weights})
+
+    return [row.weights for row in examples.groupBy().applyInArrow(fit, "weights array<double>").collect()]
+
+
+def _never(bucket_count: int) -> np.ndarray:
+    return np.append(np.zeros(bucket_count), -np.inf)
 
 
 def _hashed_ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
@@ -158,7 +171,7 @@ def _telling_buckets(examples: DataFrame, fault_count: int) -> np.ndarray:
 def _fit_and_calibrate(matrix: np.ndarray, marks: np.ndarray, held_out: np.ndarray) -> np.ndarray:
     fitting, checking = ~np.isnan(marks) & ~held_out, ~np.isnan(marks) & held_out
     if len(np.unique(marks[fitting])) < 2:
-        return np.append(np.zeros(matrix.shape[1]), -np.inf)
+        return _never(matrix.shape[1])
     weights = _logistic_regression(matrix[fitting], marks[fitting], penalty=0.1)
     if len(np.unique(marks[checking])) < 2:
         return weights
