@@ -73,9 +73,11 @@ def _encode_and_store(docs: DataFrame, tokenizer_path: str, end_id: int) -> Data
     """Storing fixes the order, which a task that is run again might not repeat."""
     spark = docs.sparkSession
     tokenizer = share_tokenizer(spark, tokenizer_path)
+    # A worker keeps a broadcast value from task to task, so its tasks share one encoder and the words that it knows.
+    of_worker = spark.sparkContext.broadcast({})
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _encode(batches, _WordEncoder(tokenizer.value), end_id)
+        yield from _encode(batches, of_worker.value.setdefault("encoder", _WordEncoder(tokenizer.value)), end_id)
         release_memory()
 
     path = f"{work_folder(spark, 'tokens')}/table"
