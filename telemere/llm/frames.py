@@ -20,6 +20,8 @@ BATCH_BYTES = 1 << 20
 
 LAST_ID = 2**63 - 1
 
+_ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
@@ -62,6 +64,12 @@ def balanced_slices(values: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slic
         start = stop
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Keep Spark's Arrow batches small, unless the session says otherwise. Each is held several times off the heap."""
+    if spark.conf.get(_ARROW_BYTES_SETTING, None) is None:
+        spark.conf.set(_ARROW_BYTES_SETTING, 8 * BATCH_BYTES)
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system. Spark reuses its workers, and each would hold on to its highest peak."""
     pa.default_memory_pool().release_unused()

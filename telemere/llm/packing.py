@@ -15,12 +15,12 @@ from tokenizers import Tokenizer
 
 from telemere.folders import work_folder
 from telemere.llm.arrays import offsets_of, ranges, segment_numbers
-from telemere.llm.frames import balanced_slices, release_memory, whole_text
+from telemere.llm.frames import balanced_slices, limit_arrow_batches, release_memory, whole_text
 from telemere.llm.texts import Texts
 from telemere.llm.tokenizing import encode, safe_cuts, share_tokenizer
 
 _ID = np.dtype("<u4")
-_TEXT_BYTES_PER_BATCH = 4 << 20
+_TEXT_BYTES_PER_BATCH = 5 << 20
 _WORD_BYTES_PER_BATCH = 16 << 10
 _REMEMBERED_BYTES = 48 << 20
 
@@ -44,6 +44,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, sequence_length: int
     running total in the partition, and the second adds the totals of the partitions before.
     """
     spark = docs.sparkSession
+    limit_arrow_batches(spark)
     encoded = _encode_and_store(docs, tokenizer_path, end_id)
     totals = sorted(encoded.groupBy("part").agg(F.sum("doc_tokens")).collect())
     parts, tokens = np.array(totals, np.int64).reshape(-1, 2).T
