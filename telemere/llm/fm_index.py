@@ -7,33 +7,8 @@ from __future__ import annotations
 
 import numpy as np
 
-from telemere.llm.arrays import offsets_of
 from telemere.llm.suffix_arrays import FIRST_SYMBOL, concatenate, permuted_common_prefixes, suffix_array
-
-
-class WaveletTree:
-    """A wavelet tree in the level-wise layout without pointers: one bit per symbol and level, with sampled ranks.
-
-    The levels split on the lowest bit first, so that the leaves are in the order of the symbols.
-    """
-
-    def __init__(self, symbols: np.ndarray) -> None:
-        self._levels = []
-        for level in range(int(symbols.max()).bit_length()):
-            ones = (symbols >> level & 1).astype(bool)
-            bits = np.packbits(np.append(ones, np.zeros(64 - len(ones) % 64, bool)), bitorder="little").view("<u8")
-            ranks = offsets_of(np.bitwise_count(bits))
-            self._levels.append((bits, ranks, len(symbols) - ranks[-1]))
-            symbols = np.concatenate([symbols.compress(~ones), symbols.compress(ones)])
-
-    def sorted_positions(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """The number of smaller symbols, plus the occurrences of each symbol before its position."""
-        for level, (bits, ranks, zeros) in enumerate(self._levels):
-            words = positions >> 6
-            ones = ranks[words] + np.bitwise_count(bits[words] & ((1 << (positions & 63)) - 1).view(np.uint64))
-            left = positions - ones
-            positions = left + (symbols >> level & 1) * (zeros + ones - left)
-        return positions
+from telemere.llm.wavelet_tree import WaveletTree
 
 
 class MinimumTree:
