@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 from telemere.cli import options
 from telemere.cli.options import SOURCE, TABLE, Commands, landing, log, option, path, source_rows, table
-from telemere.maintenance import backfill, compaction, export, inspection, merge
+from telemere.maintenance import ageing, backfill, compaction, export, inspection, merge, repair
+from telemere.maintenance.journal import Journal
 from telemere.models.anomaly import learn_parameters
 from telemere.sources.landing import LandingFolder
 from telemere.sources.landing_archive import archive_lines, archive_listing, export_lines, of_matching_files
@@ -17,6 +18,7 @@ from telemere.sources.landing_archive import archive_lines, archive_listing, exp
 command = Commands()
 
 _DAYS = option("--days", "replace only these days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
+_JOURNAL = path("--journal", "folder of this job's own, from which an interrupted run is completed")
 
 
 @command("backfill", options.for_landing, TABLE, _DAYS)
@@ -40,6 +42,30 @@ def _recover_times(spark: SparkSession, args: Namespace) -> None:
     merge.recover_messages(table(args), log(args).read(spark))
 
 
+@command(
+    "repair",
+    TABLE,
+    path("--quarantine", "table for readings with impossible dates"),
+    option("--max-delay", "the most minutes from measuring to loading", type=options.minutes, default=repair.MAX_DELAY),
+    _JOURNAL,
+)
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Unify id spellings, set aside impossible dates and merge doubled readings in a Bronze table."""
+    repair.repair_bronze(spark, table(args), table(args, "quarantine"), Journal(spark, args.journal), args.max_delay)
+
+
+@command(
+    "age-out",
+    TABLE,
+    options.SUMMARIES,
+    option("--before", "the first day that stays", type=date.fromisoformat, required=True, metavar="DAY"),
+    _JOURNAL,
+)
+def _age_out(spark: SparkSession, args: Namespace) -> None:
+    """Replace the old readings of a Bronze table by hourly summaries."""
+    ageing.age_out(spark, table(args), table(args, "summaries"), args.before, Journal(spark, args.journal))
+
+
 @command("compact", SOURCE, TABLE, option("--rows-per-file", "the size of a full file", type=int))
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a table into a new one with few files per day."""

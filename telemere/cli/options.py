@@ -62,6 +62,7 @@ def settings(flag: str, description: str) -> Option:
 
 SOURCE = path("--source", "the table that the job reads")
 TABLE = path("--table", "the table that the job writes")
+SUMMARIES = path("--summaries", "the table of hourly summaries of aged readings")
 EDITABLE = switch("--editable", "write a new table so that backfills and merges can change it later")
 
 

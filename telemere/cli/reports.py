@@ -12,12 +12,13 @@ from telemere.analytics import buildings, cadence, fleet_size, profiles, tempera
 from telemere.audits import consumers, devices, identities, landing, log, readings
 from telemere.cli import options
 from telemere.cli.options import SOURCE, Commands, Option, option, path, source_rows, switch, table
-from telemere.maintenance import inspection
+from telemere.maintenance import ageing, inspection
 from telemere.models.baseline import clipped_baselines
 from telemere.models.clusters import curve_clusters
 from telemere.models.drift import drift_report
 from telemere.models.forecast import backtest
 from telemere.models.humidity import estimate_humidity
+from telemere.models.peers import weather_peers
 from telemere.operators.cleaning import clean_records, message_readings
 from telemere.operators.devices import from_long_records, standardised, to_wide
 from telemere.operators.sampling import sample_per_group
@@ -47,6 +48,7 @@ READING_REPORTS = {
     "baselines": clipped_baselines,
     "clusters": curve_clusters,
     "drift": drift_report,
+    "peers": weather_peers,
 }
 LOG_REPORTS = {
     "offsets": log.offset_coverage,
@@ -114,6 +116,12 @@ def _read_live(spark: SparkSession, args: Namespace) -> None:
     _deliver(REVISED_TABLES[args.kind].read(spark, table(args, "source")), args)
 
 
+@command("history", SOURCE, options.SUMMARIES, _OUTPUT)
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """Give hourly figures over a Bronze table and what was aged out of it."""
+    _deliver(ageing.hourly_history(spark, table(args, "source"), table(args, "summaries")), args)
+
+
 @command("report", _one_of(READING_REPORTS), SOURCE, _OUTPUT)
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Audit or summarize a Bronze or Silver table."""

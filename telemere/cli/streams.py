@@ -12,9 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from telemere.cli import options
 from telemere.cli.options import Commands, landing, log, minutes, option, path, run, switch, table
 from telemere.operators.devices import from_long_records
-from telemere.schemas import LONG_RECORD
+from telemere.schemas import LONG_RECORD, OFFSET_COMMIT
 from telemere.sources.log import StartOffsets, StartTime
-from telemere.streaming import bronze, consolidation, gold, medallion, silver
+from telemere.streaming import bronze, consolidation, gold, medallion, retention, silver
 from telemere.streaming.co2_events import keep_co2_events
 from telemere.streaming.console import watch_log
 from telemere.streaming.heat_alerts import HeatLimits, keep_heat_alerts
@@ -31,6 +31,7 @@ command = Commands()
 _FROM_FILES = (options.for_landing, options.TABLE, options.for_run)
 _FROM_LOG = (options.for_log, options.TABLE, options.for_run)
 _TABLE_LIMIT = option("--batch-limit", "the most files of a followed table in one micro-batch", type=int)
+_TRACE = switch("--trace", "store the file and the batch of each row")
 
 
 def _start_offsets(text: str) -> StartOffsets:
@@ -46,6 +47,12 @@ def _start_options(parser: ArgumentParser) -> None:
     start.add_argument("--time", type=datetime.fromisoformat, help="UTC time of sending")
 
 
+def _silver_options(parser: ArgumentParser) -> None:
+    variant = parser.add_mutually_exclusive_group()
+    variant.add_argument("--quarantine", metavar="PATH", help="table for rejects")
+    variant.add_argument("--health", action="store_true", help="store battery and firmware from now on")
+
+
 def _devices(spark: SparkSession, args: Namespace) -> DataFrame:
     return from_long_records(landing(args).stream(spark, LONG_RECORD))
 
@@ -57,18 +64,19 @@ def _load_bronze(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return load(spark, landing(args), table(args), run(args))
 
 
-@command("follow-bronze", options.SOURCE, options.TABLE, options.for_run, _TABLE_LIMIT)
+@command("follow-bronze", options.SOURCE, options.TABLE, options.for_run, _TABLE_LIMIT, _TRACE)
 def _follow_bronze(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Pass the rows appended to Bronze on to another table."""
-    return bronze.follow_bronze(spark, table(args, "source"), table(args), run(args), files_per_batch=args.batch_limit)
+    follow = bronze.follow_bronze_traced if args.trace else bronze.follow_bronze
+    return follow(spark, table(args, "source"), table(args), run(args), files_per_batch=args.batch_limit)
 
 
-@command("load-silver", *_FROM_LOG, options.EDITABLE, path("--quarantine", "table for rejects", required=False))
+@command("load-silver", *_FROM_LOG, options.EDITABLE, _silver_options)
 def _load_silver(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Stream a topic into a Silver table."""
     if args.quarantine:
         return silver.load_silver_with_quarantine(spark, log(args), table(args), table(args, "quarantine"), run(args))
-    return silver.load_silver(spark, log(args), table(args), run(args))
+    return silver.load_silver(spark, log(args), table(args), run(args), with_health=args.health)
 
 
 @command("replay", *_FROM_LOG, _start_options)
@@ -84,6 +92,19 @@ def _resume(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return silver.resume_consumer(spark, log(args), args.consumer, table(args, "commits"), table(args), run(args))
 
 
+@command(
+    "restart-consumers",
+    *_FROM_LOG,
+    path("--commits", "table of commits"),
+    option("--kept-from", "UTC time before which messages have expired", type=datetime.fromisoformat, required=True),
+)
+def _restart_consumers(spark: SparkSession, args: Namespace) -> None:
+    """Deliver what a topic still holds to each of its consumers, and show what each has lost."""
+    commits = table(args, "commits").read(spark, OFFSET_COMMIT)
+    await_all([retention.restart_consumers(spark, log(args), commits, args.kept_from, table(args), run(args))])
+    retention.restart_report(spark, table(args), run(args)).orderBy("lost_messages", ascending=False).show()
+
+
 @command("watch-log", options.for_log, options.for_run, option("--rows", "rows shown per batch", type=int, default=20))
 def _watch_log(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Print a topic's messages as text."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from telemere.functions.evaluation import let
+from telemere.functions.measures import is_finite
 from telemere.functions.times import format_event_time
 from telemere.schemas import STRING, WIDE_RECORD, layout
 
@@ -25,6 +26,7 @@ _READER_STATE = "struct<depth: int, last_string: string, is_inside: boolean, val
 _RESPELT = r'\A(?:[{\["]|-?\d++\.[\dE-]++\z|0\z)'
 
 _INFINITIES_OF_FILES = ("+Infinity", "+INF", "-INF")
+_NON_FINITE_NAMES = ("NaN", "Infinity", "-Infinity", *_INFINITIES_OF_FILES)
 
 
 def display_text(data: Column) -> Column:
@@ -37,9 +39,9 @@ def strict_text(data: Column) -> Column:
     return F.try_validate_utf8(data.cast("string"))
 
 
-def message_record(value: Column) -> Column:
-    """The wide record in a message. A wrongly typed field is null; so are all fields of anything but one object."""
-    return F.from_json(strict_text(value), WIDE_RECORD)
+def message_record(value: Column, schema: StructType = WIDE_RECORD) -> Column:
+    """The record in a message. A wrongly typed field is null; so are all fields of anything but one object."""
+    return F.from_json(strict_text(value), schema)
 
 
 def as_written(name: str, text: Column, record_no: Column | int = 0) -> Column:
@@ -83,6 +85,20 @@ def message_measure(name: str, text: Column) -> Column:
     return F.when((F.abs(name) == float("inf")) & has_other_name, None).otherwise(F.col(name))
 
 
+def message_percentage(name: str, text: Column) -> Column:
+    """The parsed field `name` of a message if it was a JSON number, or the number in a text such as `87%`.
+
+    The text is read again only for a value that is not finite, or is null in a message with a `%` or an escape.
+    """
+    parsed, written = F.col(name), F.get_json_object(text, f"$.{name}")
+    digits = F.regexp_extract(written, r"\A([0-9]+)%\z", 1)
+    return (
+        F.when(is_finite(parsed), parsed)
+        .when(parsed.isNotNull(), F.when(~written.isin(*_NON_FINITE_NAMES), parsed))
+        .when(text.contains("%") | text.contains("\\"), digits.try_cast("double"))
+    )
+
+
 def message_envelope(value: Column) -> Column:
     """The `sensor_id` and `event_time` of a message, in a form that `is_malformed` can check."""
     return F.from_json(strict_text(value), _ENVELOPE, {"columnNameOfCorruptRecord": "_corrupt_record"})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from telemere.operators.cleaning import clean_records, with_ingest_time
 from telemere.reuse import cut_lineage
 from telemere.sources.landing import LandingFolder
-from telemere.tables import Table, days_of
+from telemere.tables import Table
 
 
 def _file_readings(spark: SparkSession, landing: LandingFolder) -> DataFrame:
@@ -31,5 +31,4 @@ def reload_days(spark: SparkSession, landing: LandingFolder, bronze: Table, firs
         raise ValueError("the range of days is empty")
     readings = cut_lineage(_file_readings(spark, landing).where(F.col("day").between(first_day, last_day)))
     wanted = {(first_day + timedelta(days=offset)).isoformat() for offset in range((last_day - first_day).days + 1)}
-    bronze.overwrite_days(readings)
-    bronze.clear_days(spark, readings.schema, sorted(wanted.difference(days_of(readings))))
+    bronze.replace_days(readings, wanted)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from telemere.functions.evaluation import evaluated_once
 from telemere.functions.payloads import (
@@ -14,9 +15,11 @@ from telemere.functions.payloads import (
     line_records,
     message_envelope,
     message_measure,
+    message_percentage,
     message_record,
 )
 from telemere.functions.times import parse_event_time, parse_other_forms, parse_utc_time, utc_now
+from telemere.schemas import HEALTH_RECORD, WIDE_RECORD
 
 ACCEPTED = "ok"
 
@@ -46,13 +49,16 @@ def clean_records(records: DataFrame) -> DataFrame:
     return type_records(records).where(is_reading())
 
 
-def _from_messages(messages: DataFrame, keep: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _from_messages(
+    messages: DataFrame, keep: Sequence[str], step: Callable[[DataFrame], DataFrame], schema: StructType = WIDE_RECORD
+) -> DataFrame:
     """Parse the messages, apply `step`, and only then look at the text again for the rare values that need it.
 
     Expanding the struct with a generator has each message parsed once, however many fields are filtered on.
     """
     value, text = F.col("msg_value"), F.col("_text")
-    records = messages.select(*keep, value.cast("string").alias("_text"), F.inline(F.array(message_record(value))))
+    fields = F.inline(F.array(message_record(value, schema)))
+    records = messages.select(*keep, value.cast("string").alias("_text"), fields)
     measures = {name: message_measure(name, text) for name in ("temperature", "humidity")}
     return step(records).withColumns({"sensor_id": as_written("sensor_id", text), **measures}).drop(text)
 
@@ -67,6 +73,17 @@ def message_readings(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     return _from_messages(messages, keep, clean_records)
 
 
+def health_readings(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The same readings with `battery` and `firmware`, which are null where a message lacks or mistypes them."""
+
+    def clean(records: DataFrame) -> DataFrame:
+        text = F.col("_text")
+        health = {"battery": message_percentage("battery", text), "fw": as_written("fw", text)}
+        return clean_records(records).withColumns(health).withColumnRenamed("fw", "firmware")
+
+    return _from_messages(messages, keep, clean, HEALTH_RECORD)
+
+
 def _parse_lines(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     text = F.col("line_text")
     unless_blank = F.array_repeat(F.lit(None), (F.btrim(text, F.lit(" \t\r")) != "").cast("int"))

@@ -12,6 +12,7 @@ from telemere.models.clusters import curve_clusters
 from telemere.models.drift import drift_report
 from telemere.models.forecast import backtest
 from telemere.models.humidity import estimate_humidity
+from telemere.models.peers import weather_peers
 from telemere.plans.workspace import Workspace
 from telemere.sources.data_folder import DataFolder
 from telemere.streaming.scoring import SCORED_READING, score_log
@@ -69,3 +70,8 @@ def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_drift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each sensor's level creeps or jumps against similar sensors, and the day on which that began."""
     return drift_report(DataFolder(spark, data_dir).bronze())
+
+
+def sensor_weather_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each sensor, up to five others whose temperatures rise and fall with its own."""
+    return weather_peers(DataFolder(spark, data_dir).bronze())

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from telemere.maintenance.compaction import compact, day_layout
 from telemere.maintenance.export import export_sorted
 from telemere.maintenance.inspection import column_report, earliest_readings, preview
+from telemere.maintenance.journal import Journal
 from telemere.maintenance.merge import merge_records
+from telemere.maintenance.repair import repair_bronze
 from telemere.operators.cleaning import clean_records
 from telemere.plans.sql_terms import RAW_READINGS
 from telemere.plans.workspace import Workspace
 from telemere.schemas import BOOLEAN, READING, layout
 from telemere.sources.data_folder import DataFolder
+from telemere.streaming.bronze import TRACED_READING, follow_bronze_traced
 
 
 def table_batch_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +105,34 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     compact(work.data.bronze(), work.target)
     return day_layout(spark.read.load(work.target.path, work.target.format, READING))
+
+
+def bronze_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of Bronze after its id spellings were unified, impossible dates set aside and doubles merged."""
+    work = Workspace(spark, data_dir)
+    work.target.overwrite(work.data.bronze())
+    repair_bronze(spark, work.target, work.table("quarantine"), Journal(spark, work.path("journal")))
+    return work.target.read(spark, READING)
+
+
+BRONZE_REPAIR_SQL = """
+WITH spellings AS (
+    SELECT sensor_id, first_value(sensor_id) OVER (
+        PARTITION BY lower(nfc_normalize(trim(sensor_id, ' ' || chr(9)))) ORDER BY count(*) DESC, sensor_id) AS usual_id
+    FROM bronze_readings GROUP BY sensor_id
+)
+SELECT usual_id AS sensor_id, temperature, humidity, event_time, min(ingest_time) AS ingest_time, event_day AS day
+FROM bronze_readings JOIN spellings USING (sensor_id)
+WHERE event_time BETWEEN ingest_time - INTERVAL 168 HOUR AND ingest_time + INTERVAL 10 MINUTE
+GROUP BY usual_id, temperature, humidity, event_time, event_day
+"""
+
+
+def bronze_catch_up(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Start a downstream table on a full copy of Bronze, with at most one in `batches` of its files per batch."""
+    work = Workspace(spark, data_dir)
+    bronze = work.table("bronze")
+    bronze.overwrite(work.data.bronze())
+    files = bronze.read(spark, READING).select(F.input_file_name()).distinct().count()
+    follow_bronze_traced(spark, bronze, work.target, work.run, max(math.ceil(files / batches), 1)).awaitTermination()
+    return work.target.read(spark, TRACED_READING)

@@ -30,6 +30,10 @@ LONG_RECORD = layout(
 )
 MIXED_RECORD = layout(WIDE_RECORD, LONG_RECORD)
 
+# Newer sensors also report their health: the charge of their battery and the version of their firmware.
+HEALTH_RECORD = layout(WIDE_RECORD, battery=DOUBLE, fw=STRING)
+HEALTH = layout(battery=DOUBLE, firmware=STRING)
+
 # Bronze and Silver rows, without and with the log position that they came from.
 READING = layout(sensor_id=STRING, temperature=DOUBLE, humidity=DOUBLE, event_time=TIME, ingest_time=TIME, day=DATE)
 POSITION = layout(msg_partition=LONG, msg_offset=LONG)

@@ -117,6 +117,17 @@ class Batch:
         table.append(extend(rows) if extend else rows)
         write.move_to(_DONE)
 
+    def append_numbered(self, table: Table, rows: DataFrame, name: str = "table") -> None:
+        """Like `append` for rows that keep an older `ingest_time`. They gain `batch_no` and are known by that."""
+        write, rows = self._write(name), rows.withColumn("batch_no", F.lit(self.id).cast("long"))
+        if write.is_at(_DONE):
+            return
+        if write.is_at(_BEGUN):
+            rows = rows.exceptAll(table.read_days_of(rows).where(F.col("batch_no") == self.id))
+        write.move_to(_BEGUN)
+        table.append(rows)
+        write.move_to(_DONE)
+
     def upsert(self, table: Table, updates: DataFrame, folding: Folding, name: str = "table") -> None:
         """Add `updates` as a revision of their own, and compact the days that are due. Delta Lake merges instead."""
         write = self._write(name)

@@ -5,15 +5,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from telemere.operators.cleaning import clean_mixed_records, clean_records, with_ingest_time
-from telemere.schemas import MIXED_RECORD, READING, STRING, layout
+from telemere.schemas import LONG, MIXED_RECORD, READING, STRING, layout
 from telemere.sources.landing import LandingFolder
-from telemere.streaming.runner import Run, append_stream, sink_stream
+from telemere.streaming.runner import Run, append_stream, for_each_batch, sink_stream
 from telemere.tables import Table
 
 MIXED_READING = layout(READING, layout=STRING)
+TRACED_READING = layout(READING, source_file=STRING, batch_no=LONG)
 
 
 def load_bronze(
@@ -43,3 +45,14 @@ def follow_bronze(
 ) -> StreamingQuery:
     """Pass each row that is appended to Bronze on to a downstream table, once and unchanged."""
     return sink_stream(bronze.stream(spark, READING, files_per_batch).withColumns(dict(lineage or {})), downstream, run)
+
+
+def follow_bronze_traced(
+    spark: SparkSession, bronze: Table, downstream: Table, run: Run, files_per_batch: int | None = None
+) -> StreamingQuery:
+    """Like `follow_bronze`, but each row names the `source_file` that held it and the `batch_no` that passed it on.
+
+    A backlog is worked off in batches of whole files that each commit, so a restart repeats at most one of them.
+    """
+    rows = bronze.stream(spark, READING, files_per_batch).withColumn("source_file", F.col("_metadata.file_path"))
+    return for_each_batch(rows, run, lambda batch: batch.append_numbered(downstream, batch.rows))

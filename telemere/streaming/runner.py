@@ -71,7 +71,7 @@ def sink_stream(stream: DataFrame, table: Table, run: Run) -> StreamingQuery:
         raise ValueError(f"{table.path} did not begin with this stream, so its sink would hide rows from readers")
     if table.has_sink_log(spark) and table.exists(spark) and not run.has_progress(spark):
         raise ValueError(f"{table.path} was filled from another checkpoint, so its sink would skip the new batches")
-    writer = stream.writeStream.format(table.format).option("path", table.path)
+    writer = stream.writeStream.format(table.format).options(path=table.path, mergeSchema=True)
     return run.start(writer.partitionBy(*partition_columns(stream)))
 
 

@@ -127,9 +127,9 @@ class Table:
         Hadoop publishes all finished tasks that it finds under the job's attempt number, those of a killed earlier
         write too. A number of its own keeps this write from doubling them.
         """
-        self._require_batch_writable(rows.sparkSession)
+        self.require_batch_writable(rows.sparkSession)
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
-        writer.save(self.path, mode="append")
+        writer.save(self.path, mode="append", mergeSchema=True)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows, and the schema with them."""
@@ -137,9 +137,18 @@ class Table:
 
     def overwrite_days(self, rows: DataFrame) -> None:
         """Replace the days on which `rows` fall and leave the others' files alone; all of a table without days."""
-        self._require_batch_writable(rows.sparkSession)
+        self.require_batch_writable(rows.sparkSession)
         self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
 
+    def replace_days(self, rows: DataFrame, days: Collection[str]) -> None:
+        """Make `rows` all that the table holds on some ISO dates. Delta Lake does that in one transaction."""
+        if self.format == DELTA:
+            listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+            self._writer(rows).save(self.path, mode="overwrite", replaceWhere=f"day IN ({listed})")
+        else:
+            self.overwrite_days(rows)
+            self.clear_days(rows.sparkSession, rows.schema, sorted(set(days).difference(days_of(rows))))
+
     def merge(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Replace or insert rows by their key. Only Delta Lake can do that in place."""
         same_key = " AND ".join(f"stored.{name} = merged.{name}" for name in key)
@@ -151,7 +160,7 @@ class Table:
 
     def clear_days(self, spark: SparkSession, schema: StructType, days: Collection[str]) -> None:
         """Replace some days by no rows at all, which `overwrite_days` cannot express."""
-        self._require_batch_writable(spark)
+        self.require_batch_writable(spark)
         nothing = no_rows(spark, schema)
         for day in days:
             if self.format == DELTA:
@@ -162,12 +171,12 @@ class Table:
     def day_folder(self, day: str) -> str:
         return f"{self.path}/day={day}"
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.format).partitionBy(*partition_columns(rows))
-
-    def _require_batch_writable(self, spark: SparkSession) -> None:
+    def require_batch_writable(self, spark: SparkSession) -> None:
         if self.has_sink_log(spark):
             raise ValueError(
                 f"{self.path} belongs to a streaming file sink, whose readers would not see a batch write; "
                 "compact it into a new table first, load it as editable, or use the delta format"
             )
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self.format).partitionBy(*partition_columns(rows))

@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from telemere import cli
 from telemere.cli import options
 from telemere.cli.reports import READING_REPORTS
+from telemere.schemas import OFFSET_COMMIT
 from tests.builders import add_segment, at, land, message, wide
 
 FILES = "--landing @landing"
@@ -34,6 +35,7 @@ def command(spark, tmp_path):
         (f"load-bronze {FILES} {INTO} --files-per-batch 1", 3),
         (f"load-bronze {FILES} {INTO} --pattern *.json --mixed", 3),
         (f"load-silver {LOG} {INTO}", 2),
+        (f"load-silver {LOG} {INTO} --health", 2),
         (f"load-silver {LOG} --table @silver --quarantine @out --checkpoint @progress", 2),
         (f'replay {LOG} {INTO} --offsets {{"0":1}}', 1),
         (f"replay {LOG} {INTO} --time 2026-03-08T01:01:00", 1),
@@ -69,6 +71,7 @@ def test_command_writes_its_table(spark, tmp_path, command, line, rows):
     "line",
     [
         f"follow-bronze --source @lake/bronze {INTO}",
+        f"follow-bronze --source @lake/bronze {INTO} --trace --batch-limit 2",
         "compact --source @lake/bronze --table @out",
         "export-sorted --source @lake/bronze --folder @out",
         "publish --source @lake/bronze --archive @out",
@@ -99,6 +102,25 @@ def test_an_editable_bronze_takes_a_backfill_between_two_loads(spark, tmp_path,
     assert sorted(row.sensor_id for row in spark.read.parquet(str(tmp_path / "out")).collect()) == ["a", "b", "c"]
 
 
+def test_an_editable_bronze_is_repaired_and_aged_between_two_loads(spark, tmp_path, command):
+    command(f"load-bronze {FILES} {INTO} --editable")
+    command("age-out --table @out --summaries @summaries --before 2026-03-09 --journal @ageing")
+    command("repair --table @out --quarantine @rejects --journal @repairs --max-delay 0")
+    land(tmp_path / "landing", "c.json", wide("c"))
+    command(f"load-bronze {FILES} {INTO}")
+    command("history --source @out --summaries @summaries --table @history")
+    history = spark.read.parquet(str(tmp_path / "history")).select("sensor_id", "tier", "readings")
+    assert sorted(map(tuple, history.collect())) == [("a", "archive", 2), ("c", "bronze", 1)]
+    assert [row.sensor_id for row in spark.read.parquet(str(tmp_path / "rejects")).collect()] == ["b"]
+
+
+def test_restarted_consumers_are_told_what_they_lost(spark, tmp_path, command, capsys):
+    add_segment(tmp_path / "commits", [("slow", "iot_sensor", 0, 0, 1, at(0), at(0))], OFFSET_COMMIT)
+    command(f"restart-consumers {LOG} {INTO} --commits @commits --kept-from 2026-03-08T01:02:00")
+    assert "expired" in capsys.readouterr().out
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 2
+
+
 def test_archived_lines_are_restored_but_never_over_files(tmp_path, command):
     command(f"archive-landing {FILES} --files @files --lines @lines")
     command("restore-landing --lines @lines --folder @restored --pattern *.json")
