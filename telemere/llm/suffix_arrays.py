@@ -12,6 +12,9 @@ FIRST_SYMBOL = 2
 _AWAITED = -1
 _MIN_LOOKAHEAD = 1024
 
+# For fewer slots than this, a plain loop costs less than setting up array operations.
+_MIN_STRETCH = 128
+
 
 def concatenate(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Join sequences into a text to index, and say where each begins there.
@@ -88,29 +91,44 @@ class _Induction:
 def _scan(slots: np.ndarray, heads: np.ndarray, bucket_before: np.ndarray) -> None:
     """Pass once over the slots and put the suffix before each at the head of its bucket.
 
-    All slots up to the first awaited one are final, so they are handled in one step.
+    All slots up to the first awaited one are final, so a long stretch of them is handled in one step.
     """
     done = ready = 0
     while done < len(slots):
         ahead = slots[done : done + 2 * ready + _MIN_LOOKAHEAD]
         ready = int((ahead == _AWAITED).argmax()) or len(ahead)
-        done += ready
-        buckets = bucket_before[ahead[:ready]]
-        (inducing,) = (buckets != 0).nonzero()
-        if len(inducing):
-            buckets, order = _sort_stably(buckets[inducing])
-            runs = run_offsets(buckets)
-            filled, counts = buckets[runs[:-1]], runs[1:] - runs[:-1]
-            slots[(heads[filled] - runs[:-1]).repeat(counts) + np.arange(len(order))] = ahead[inducing[order]] - 1
-            heads[filled] += counts
+        if ready >= _MIN_STRETCH:
+            _induce_together(ahead[:ready], slots, heads, bucket_before)
+        else:
+            _induce_singly(*map(memoryview, (ahead[:_MIN_STRETCH], slots, heads, bucket_before)))
+        done += max(ready, _MIN_STRETCH)
+
+
+def _induce_singly(stretch: memoryview, slots: memoryview, heads: memoryview, bucket_before: memoryview) -> None:
+    """`stretch` is a view of `slots`, so each awaited slot in it has been filled by the time it is read."""
+    for suffix in stretch:
+        if bucket := bucket_before[suffix]:
+            slots[heads[bucket]] = suffix - 1
+            heads[bucket] += 1
+
+
+def _induce_together(stretch: np.ndarray, slots: np.ndarray, heads: np.ndarray, bucket_before: np.ndarray) -> None:
+    buckets = bucket_before[stretch]
+    (inducing,) = (buckets != 0).nonzero()
+    if len(inducing):
+        buckets, order = _sort_stably(buckets[inducing])
+        runs = run_offsets(buckets)
+        filled, counts = buckets[runs[:-1]], runs[1:] - runs[:-1]
+        slots[(heads[filled] - runs[:-1]).repeat(counts) + np.arange(len(order))] = stretch[inducing[order]] - 1
+        heads[filled] += counts
 
 
 def _sort_stably(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted symbols and where each stood."""
-    packed = symbols.astype(np.int64) << 32
-    packed |= np.arange(len(symbols))
-    packed.sort()
-    return packed >> 32, packed & 0xFFFFFFFF
+    """The sorted symbols and where each stood, in linear time: NumPy sorts keys of up to 16 bits by counting."""
+    order = (symbols if symbols.itemsize == 1 else symbols.astype(np.uint16)).argsort(kind="stable")
+    for shift in range(16, int(symbols.max()).bit_length(), 16):
+        order = order[(symbols >> shift).astype(np.uint16)[order].argsort(kind="stable")]
+    return symbols[order], order
 
 
 def _name_substrings(text: np.ndarray, leftmost: np.ndarray, by_substring: np.ndarray) -> np.ndarray:

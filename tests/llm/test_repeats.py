@@ -48,6 +48,14 @@ def test_induced_sorting_and_common_prefixes_equal_plain_sorting(symbols, dtype)
     assert permuted_common_prefixes(text, suffixes)[suffixes].tolist() == [0, *shared]
 
 
+@pytest.mark.parametrize("alphabet, dtype", [(2, np.uint8), (250, np.uint8), (200_000, np.int32)])
+def test_long_texts_with_runs_and_repeats_are_sorted(alphabet, dtype):
+    noise = np.random.default_rng(alphabet).integers(1, alphabet + 1, 4000)
+    text = np.concatenate([noise, np.repeat(noise[:3], 300), np.sort(noise[:500]), noise[:900], [0]]).astype(dtype)
+    data = text.astype(">u4").tobytes()
+    assert suffix_array(text).tolist() == sorted(range(len(text)), key=lambda start: data[4 * start :])
+
+
 @given(st.lists(st.tuples(st.text("abcde", min_size=1, max_size=25), st.integers(0, 4)), min_size=1, max_size=8))
 @settings(deadline=None)
 def test_matching_statistics_are_the_longest_matches_with_earlier_owners(owned):
