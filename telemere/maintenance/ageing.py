@@ -52,7 +52,8 @@ def age_out(spark: SparkSession, bronze: Table, archive: Table, cutoff: date, jo
 def hourly_history(spark: SparkSession, bronze: Table, archive: Table) -> DataFrame:
     """Per sensor and hour over both tables: all `readings`, and the least, mean and greatest finite measures.
 
-    `tier` is `archive` for an hour of which anything was aged out, and `bronze` for the others.
+    `tier` is `archive` for an hour of which anything was aged out, and `bronze` for the others. While a run of
+    `age_out` is unfinished, its readings can be in both tables and then show twice.
     """
     archived = archive.read(spark, HOURLY_SUMMARY).withColumn("is_archived", F.lit(True))
     recent = _as_summaries(bronze.read(spark, READING)).withColumn("is_archived", F.lit(False))

@@ -33,7 +33,7 @@ def repair_bronze(
     A table with further columns is refused, since its rewritten days would lose them.
     """
     bronze.require_batch_writable(spark)
-    if bronze.exists(spark) and (further := set(bronze.read(spark).columns).difference(READING.names)):
+    if further := set(bronze.column_names(spark)).difference(READING.names):
         raise ValueError(f"a repair of {bronze.path} would lose its columns {sorted(further)}")
     stored, unfinished = bronze.read(spark, READING), journal.open_rows(_SORTED_OUT)
     readings = journal.not_replaced(stored).unionByName(_side(unfinished, quarantined=False))

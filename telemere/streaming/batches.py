@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,6 +47,16 @@ class _Write:
         else:
             folders.make_folder(self.spark, self._mark(stage))
 
+    def append(self, table: Table, rows: DataFrame, is_own: Callable[[], Column], extend: Extend | None = None) -> None:
+        """Add `rows`, less those that an earlier attempt left in the table, which `is_own` tells from the others."""
+        if self.is_at(_DONE):
+            return
+        if self.is_at(_BEGUN):
+            rows = rows.exceptAll(table.read_days_of(rows).where(is_own()))
+        self.move_to(_BEGUN)
+        table.append(extend(rows) if extend else rows)
+        self.move_to(_DONE)
+
     def founds(self, table: Table) -> bool:
         """Whether the table begins with this write, so that there is nothing in it to merge or to protect."""
         if not table.exists(self.spark) and not self.is_at(_JOURNALED):
@@ -108,25 +118,17 @@ class Batch:
         Files are never rewritten, so streams that follow the table see each row once too. `extend` adds columns
         that may come out differently in a repeat, such as the scores of a model that was replaced meanwhile.
         """
-        write = self._write(name)
-        if write.is_at(_DONE):
-            return
-        if write.is_at(_BEGUN) and (stamp := rows.select("ingest_time").first()):
-            rows = rows.exceptAll(table.read_days_of(rows).where(F.col("ingest_time") == time_literal(stamp[0])))
-        write.move_to(_BEGUN)
-        table.append(extend(rows) if extend else rows)
-        write.move_to(_DONE)
+
+        def has_own_stamp() -> Column:
+            stamp = rows.select("ingest_time").first()
+            return F.col("ingest_time") == time_literal(stamp[0]) if stamp else F.lit(False)
+
+        self._write(name).append(table, rows, has_own_stamp, extend)
 
     def append_numbered(self, table: Table, rows: DataFrame, name: str = "table") -> None:
         """Like `append` for rows that keep an older `ingest_time`. They gain `batch_no` and are known by that."""
-        write, rows = self._write(name), rows.withColumn("batch_no", F.lit(self.id).cast("long"))
-        if write.is_at(_DONE):
-            return
-        if write.is_at(_BEGUN):
-            rows = rows.exceptAll(table.read_days_of(rows).where(F.col("batch_no") == self.id))
-        write.move_to(_BEGUN)
-        table.append(rows)
-        write.move_to(_DONE)
+        numbered = rows.withColumn("batch_no", F.lit(self.id).cast("long"))
+        self._write(name).append(table, numbered, lambda: F.col("batch_no") == self.id)
 
     def upsert(self, table: Table, updates: DataFrame, folding: Folding, name: str = "table") -> None:
         """Add `updates` as a revision of their own, and compact the days that are due. Delta Lake merges instead."""

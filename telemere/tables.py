@@ -66,6 +66,10 @@ class Table:
         """Whether Spark's file sink owns the table. Readers then see only the files in the sink's log."""
         return folders.exists(spark, f"{self.path}/_spark_metadata")
 
+    def column_names(self, spark: SparkSession) -> list[str]:
+        """The columns that any of the files has, which takes a job over all their footers."""
+        return spark.read.load(self.path, self.format, mergeSchema=True).columns if self.exists(spark) else []
+
     def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
         """Scan the table. Given a `schema`, return just those columns, and no rows if nothing was written yet."""
         reader = spark.read.format(self.format)
@@ -122,7 +126,7 @@ class Table:
         return reader.schema(schema).load(path, maxFileAge=ANY_FILE_AGE).select(*schema.names)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows in new files.
+        """Add rows in new files. They may have columns that the stored rows lack.
 
         Hadoop publishes all finished tasks that it finds under the job's attempt number, those of a killed earlier
         write too. A number of its own keeps this write from doubling them.

@@ -89,7 +89,8 @@ def test_interrupted_repair_keeps_its_spellings_and_what_was_appended_since(spar
 
 
 def test_repair_refuses_a_table_whose_further_columns_it_would_lose(spark, table, other, journal):
-    table.overwrite(frame(spark, [loaded("a", 0, 1)] * 2, READING).withColumn("layout", F.lit("wide")))
+    table.overwrite(frame(spark, [loaded("a", 0, 1), loaded("a", 2 * DAY, 1)], READING))
+    table.append(frame(spark, [loaded("a", DAY, 1)] * 2, READING).withColumn("layout", F.lit("wide")))
     with pytest.raises(ValueError, match="layout"):
         repair_bronze(spark, table, other, journal)
 
