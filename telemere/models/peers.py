@@ -1,23 +1,25 @@
-"""Find the sensors that share their weather, without comparing every sensor with every other.
+"""Find the sensors that share their weather.
 
-Sensors are sorted by the signs of random projections of their deviations, which puts similar ones close together,
-and each order is cut into blocks. Within a block, matrix products give exact correlations. There are orders for the
-whole history and for every two days of it, so that sensors which ran side by side only briefly meet as well.
+Sensors are dealt into blocks, and every two blocks meet in one tile, where matrix products give exact correlations.
+No pair is left out: at a crowded site noise decides which sensors correlate best, so no coarse likeness can tell.
+A tile emits only each sensor's best five, and its size does not depend on that of the fleet.
 """
 
 from __future__ import annotations
 
+import math
 import sys
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemere.functions.measures import has_plausible_temperature
-from telemere.operators.ordering import number_in_blocks
 from telemere.reuse import cut_lineage
 
 # Tasks carry this module's code with them, so that executors need not have the package installed.
@@ -31,24 +33,26 @@ MIN_CORRELATION = 0.7
 MAX_DEVIATION = 2.0
 MIN_SPAN = 0.001
 
-_SIGNATURE_BITS = 32
-_PROJECTED_HOURS = 512
+# A block travels as one row, so it takes fewer sensors where their histories are long.
+_BLOCK_POINTS = 1 << 19
+_BLOCKS_PER_PARTITION = 16
+
 _PAIR = "sensor_id string, peer_id string, shared_hours long, correlation double"
 
 
-def weather_peers(readings: DataFrame, orders: int = 3, block_sensors: int = 1024) -> DataFrame:
+def weather_peers(readings: DataFrame, block_sensors: int = 1024) -> DataFrame:
     """For each sensor, the five others whose hourly deviations correlate best with its own, at 0.7 or more.
 
     A deviation is an hour's mean temperature less the sensor's median for that hour of the day. Peers share at least
-    48 hours, and the figures of a reported pair are exact. A peer is missed if the two never share a block; more
-    `orders` per period or more `block_sensors` make that rarer. A task holds the hours of one block's sensors.
+    48 hours. The result is exact, and its time grows with the square of the number of sensors. `block_sensors` only
+    sets the size of a tile, which holds the hours of two blocks of about so many sensors.
     """
-    series = cut_lineage(_deviation_series(readings))
-    blocks = _blocks(series, orders, block_sensors).join(series, "sensor_id").groupBy("period", "order", "block")
-    pairs = blocks.applyInArrow(lambda block: _best_in_block(block), _PAIR).groupBy("sensor_id", "peer_id")
-    distinct = pairs.agg(*[F.max(name).alias(name) for name in ("shared_hours", "correlation")])
+    blocks = _blocks(cut_lineage(_deviation_series(readings)), block_sensors)
+    # Each task reads two stored partitions, so that no block is shuffled once for every tile that it is in.
+    others = blocks.toDF("other_block", "others").hint("shuffle_replicate_nl")
+    pairs = blocks.join(others, F.col("block") <= F.col("other_block")).mapInArrow(_best_in_tiles, _PAIR)
     place = F.row_number().over(Window.partitionBy("sensor_id").orderBy(F.desc("correlation"), "peer_id"))
-    return distinct.withColumn("place", place).where(F.col("place") <= PEERS).drop("place")
+    return pairs.withColumn("place", place).where(F.col("place") <= PEERS).drop("place")
 
 
 def _deviation_series(readings: DataFrame) -> DataFrame:
@@ -67,76 +71,90 @@ def _deviation_series(readings: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(series: DataFrame, orders: int, block_sensors: int) -> DataFrame:
-    """Each sensor's `block` in every `order` of the whole history and of each two days of which it has half."""
-    day = F.floor(F.col("hour") / 24)
-    in_two_days = (
-        series.select("sensor_id", F.inline("points"))
-        .withColumn("period", F.explode(F.array(day - 1, day)))
-        .groupBy("sensor_id", "period")
-        .agg(F.sort_array(F.collect_list(F.struct("hour", "deviation"))).alias("points"))
-        .where(F.size("points") >= 24)
-    )
-    periods = in_two_days.unionByName(series.withColumn("period", F.lit(sys.maxsize)))
-    signatures = F.posexplode(_signatures("points", orders)).alias("order", "signature")
-    signed, keys = cut_lineage(periods.select("sensor_id", "period", signatures)), ["period", "order"]
-    sorting = [*keys, "signature", F.xxhash64("sensor_id", *keys), "sensor_id"]
-    in_tasks = signed.repartitionByRange(*sorting).sortWithinPartitions(*sorting)
-    numbered = number_in_blocks(in_tasks.withColumn("task", F.spark_partition_id()), keys, ["task"])
-    return numbered.select("sensor_id", *keys, F.floor((F.col("row_no") - 1) / block_sensors).alias("block"))
-
-
-def _signatures(points: str, count: int) -> Column:
-    """`count` numbers whose bits are the signs of fixed random projections of the centred deviations."""
-
-    @F.arrow_udf("array<long>")
-    def sign(batch: pa.Array) -> pa.Array:
-        rows, hours, values = _centred(batch)
-        cells = np.bincount(rows * _PROJECTED_HOURS + hours % _PROJECTED_HOURS, values, len(batch) * _PROJECTED_HOURS)
-        planes = np.random.default_rng(0).standard_normal((_PROJECTED_HOURS, count * _SIGNATURE_BITS))
-        bits = (cells.reshape(len(batch), -1) @ planes > 0).reshape(-1, _SIGNATURE_BITS)
-        offsets = np.arange(len(batch) + 1, dtype=np.int32) * count
-        return pa.ListArray.from_arrays(offsets, bits @ (1 << np.arange(_SIGNATURE_BITS)))
-
-    return sign(points)
-
-
-def _centred(series: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each point of some series: the number of its series, its hour, and its deviation less the series' mean."""
-    rows, points = pc.list_parent_indices(series).to_numpy(), series.flatten()
-    values = points.field("deviation").to_numpy()
-    return rows, points.field("hour").to_numpy(), values - (np.bincount(rows, values) / np.bincount(rows))[rows]
-
-
-def _best_in_block(block: pa.Table) -> pa.Table:
-    block = block.sort_by("sensor_id")
-    rows, hours, deviations = _centred(block["points"].combine_chunks())
-    columns = np.unique(hours, return_inverse=True)[1]
-    present, values = np.zeros((2, len(block), columns.max() + 1))
-    present[rows, columns], values[rows, columns] = 1, deviations
-
-    shared, correlations = _correlations(values, present)
-    best = np.argsort(-correlations, axis=1, kind="stable")[:, :PEERS]
-    sensors, places = np.nonzero(np.take_along_axis(correlations, best, axis=1) >= MIN_CORRELATION)
-    peers, ids = best[sensors, places], block["sensor_id"]
+def _blocks(series: DataFrame, block_sensors: int) -> DataFrame:
+    """One row for each `block`, with the series of its `sensors` in the order of their ids."""
+    sensors, points = series.agg(F.count("*"), F.sum(F.size("points"))).first()
+    count = max(math.ceil(sensors / block_sensors), math.ceil((points or 1) / _BLOCK_POINTS))
+    cores = series.sparkSession.sparkContext.defaultParallelism
+    partitions = min(count, max(math.ceil(count / _BLOCKS_PER_PARTITION), math.isqrt(4 * cores)))
+    member = F.struct("sensor_id", F.col("points.hour").alias("hours"), F.col("points.deviation").alias("deviations"))
+    blocks = series.groupBy(F.pmod(F.xxhash64("sensor_id"), F.lit(count)).alias("block"))
+    return cut_lineage(blocks.agg(F.sort_array(F.collect_list(member)).alias("sensors")).repartition(partitions))
+
+
+class _Grid(NamedTuple):
+    """A row for each sensor and a column for each hour: the centred deviation or 0, and whether there is one."""
+
+    values: np.ndarray
+    present: np.ndarray
+
+
+def _best_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        tiles = zip(batch["sensors"], batch["others"], pc.equal(batch["block"], batch["other_block"]).to_pylist())
+        if found := [best for one, other, same in tiles for best in _best_in_tile(one.values, other.values, same)]:
+            yield from pa.concat_tables(found).combine_chunks().to_batches()
+
+
+def _best_in_tile(one: pa.StructArray, other: pa.StructArray, same: bool) -> Iterator[pa.Table]:
+    """For the sensors of either block, their best peers in the other one."""
+    hours = np.intersect1d(*[block.field("hours").flatten().unique().to_numpy() for block in (one, other)])
+    if len(hours) < MIN_SHARED_HOURS:
+        return
+    shared, correlations = _correlations(_grid(one, hours), _grid(other, hours))
+    ids, other_ids = one.field("sensor_id"), other.field("sensor_id")
+    if same:
+        np.fill_diagonal(correlations, 0)
+    else:
+        yield _best(other_ids, ids, shared.T, correlations.T)
+    yield _best(ids, other_ids, shared, correlations)
+
+
+def _grid(block: pa.StructArray, hours: np.ndarray) -> _Grid:
+    """A block's deviations in the given sorted hours, each less the mean of its sensor."""
+    rows = pc.list_parent_indices(block.field("hours")).to_numpy()
+    own_hours, deviations = (block.field(name).flatten().to_numpy() for name in ("hours", "deviations"))
+    centred = deviations - (np.bincount(rows, deviations) / np.bincount(rows))[rows]
+    wanted = np.isin(own_hours, hours)
+    cells = rows[wanted], np.searchsorted(hours, own_hours[wanted])
+    values, present = np.zeros((2, len(block), len(hours)))
+    values[cells], present[cells] = centred[wanted], 1
+    return _Grid(values, present)
+
+
+def _best(ids: pa.Array, peer_ids: pa.Array, shared: np.ndarray, correlations: np.ndarray) -> pa.Table:
+    """The best peers of each row; on ties, those of the first columns."""
+    remaining, rows, places = correlations.copy(), np.arange(len(ids)), []
+    for _ in range(PEERS):
+        best = remaining.argmax(axis=1)
+        places.append(np.array([rows, best])[:, remaining[rows, best] >= MIN_CORRELATION])
+        remaining[rows, best] = 0
+    sensors, peers = np.hstack(places)
     figures = {"shared_hours": shared[sensors, peers].astype(np.int64), "correlation": correlations[sensors, peers]}
-    return pa.table({"sensor_id": ids.take(sensors), "peer_id": ids.take(peers), **figures})
+    return pa.table({"sensor_id": ids.take(sensors), "peer_id": peer_ids.take(peers), **figures})
+
 
+def _correlations(one: _Grid, other: _Grid) -> tuple[np.ndarray, np.ndarray]:
+    """The shared hours of each row with each of the other grid, and their correlation over these if both vary, or 0."""
+    shared = one.present @ other.present.T
+    sums, squares = _moments(one, other, shared)
+    other_sums, other_squares = _moments(other, one, shared.T.copy())
+    products = one.values @ other.values.T - sums * other_sums.T / np.maximum(shared, 1)
+    return shared, np.minimum(products / np.sqrt(squares * other_squares.T), 1)
 
-def _correlations(values: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The shared hours of every two rows, and their correlation over these, which is 0 unless they can be peers."""
-    shared, sums = present @ present.T, values @ present.T
-    means = sums / np.maximum(shared, 1)
-    squares = (values * values) @ present.T - sums * means
+
+def _moments(one: _Grid, other: _Grid, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's sum and centred sum of squares over the hours that it shares with each row of the other grid.
+
+    The latter is infinite where the hours are too few or the span is too small for peers.
+    """
+    sums = one.values @ other.present.T
+    squares = (one.values * one.values) @ other.present.T - sums * sums / np.maximum(shared, 1)
 
     # A sum of squares settles the span, unless it lies between the least and the greatest that `MIN_SPAN` allows.
     varies = (squares > MIN_SPAN**2 / 2) & (shared >= MIN_SHARED_HOURS)
     doubtful = varies & (squares <= shared * MIN_SPAN**2 / 4)
     for row in np.flatnonzero(doubtful.any(axis=1)):
-        common = np.where(present[doubtful[row]] * present[row], values[row], np.nan)
+        common = np.where(other.present[doubtful[row]] * one.present[row], one.values[row], np.nan)
         varies[row, doubtful[row]] = np.nanmax(common, axis=1) - np.nanmin(common, axis=1) > MIN_SPAN
-    np.fill_diagonal(varies, False)
-
-    spreads = np.sqrt(np.where(varies & varies.T, squares * squares.T, np.inf))
-    correlations = np.minimum((values @ values.T - sums * means.T) / spreads, 1)
-    return shared, np.where(correlations >= MIN_CORRELATION, correlations, 0)
+    return sums, np.where(varies, squares, np.inf)

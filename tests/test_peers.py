@@ -58,6 +58,10 @@ def test_most_peers_are_found_in_a_fleet_of_many_blocks(spark):
     assert recall(frame(spark, made_up_fleet(sites=80, sensors=900), READING), block_sensors=64) >= 0.9
 
 
+def test_no_peer_is_lost_at_a_site_of_hundreds_of_blocks(spark):
+    assert recall(frame(spark, made_up_fleet(sites=2, sensors=600), READING), block_sensors=2) == 1
+
+
 def test_peers_need_enough_shared_hours_and_a_span(spark):
     wave = np.random.default_rng(0).random(48)
     shapes = {"a": wave, "b": wave * 0.0015, "flat": wave * 0, "faint": wave * 0.001, "brief": wave[:47]}
