@@ -10,6 +10,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -48,9 +49,6 @@ _FURNITURE_NAMES = set(
 _MODIFIERS = set("category closed enabled has no open tag with without".split())
 _ARTICLE_NAMES = set("article entry post story".split())
 
-# How deep in the page's marked content something lies. Outside of it, the depth is 0.
-_IN_MAIN, _IN_ARTICLE = 1, 2
-
 
 def extract_main_text(pages: DataFrame, window: int = 2, surge: int = 80) -> DataFrame:
     """Add `text`: the blocks of the article in `html`, in page order, one per line.
@@ -59,6 +57,7 @@ def extract_main_text(pages: DataFrame, window: int = 2, surge: int = 80) -> Dat
     `window` lines, and a surge needs `surge` characters and a quarter of the page's peak; on a page with less text,
     the peak itself is the surge. Null, empty and furniture-only pages give an empty text. Unclosed and stray tags
     are tolerated, and every row is treated by itself. Nothing is shuffled.
+    An `article` or `main` element narrows the page only if it holds most of the main surge, the one with most text.
     An empty table gives no rows, and other columns are passed on unless a result has their name.
     """
 
@@ -69,9 +68,15 @@ def extract_main_text(pages: DataFrame, window: int = 2, surge: int = 80) -> Dat
 
 
 class _Line(NamedTuple):
+    """`article` numbers the page's outermost article elements from 1, and is 0 outside of them."""
+
     text: str
     plain_chars: int
-    depth: int
+    in_main: bool
+    article: int
+
+
+_GAP = _Line("", 0, False, 0)
 
 
 class _Scope(NamedTuple):
@@ -79,23 +84,64 @@ class _Scope(NamedTuple):
 
     tag: str
     furniture: str | None
-    depth: int
+    in_main: bool
+    article: int
+
+    @property
+    def is_marked(self) -> bool:
+        return self.in_main or self.article > 0
 
 
 def _main_text(lines: list[_Line], window: int, surge: int) -> str:
-    """The lines from the foot of the first surge to the dive after the last one.
+    """The lines from the foot of the first surge to the dive after the last one. Link text has no weight."""
+    if not _weight(lines):
+        return ""
+    lines = _narrowed(lines, window, surge)
+    surges = _surges(lines, window, surge)
+    return "\n".join(line.text for line in lines[surges[0].start : surges[-1].stop] if line.text)
+
+
+def _narrowed(lines: list[_Line], window: int, surge: int) -> list[_Line]:
+    """Only the articles if one of them holds the main surge, or only the marked content if the main part does.
 
-    Link text has no weight. Neither has text outside the article or main part, on a page that marks one.
+    Beside a story that no article holds, an article without a surge of its own is a teaser.
     """
-    depth = max((line.depth for line in lines if line.plain_chars), default=None)
-    if depth is None:
-        return ""
-    weights = [line.plain_chars if line.depth == depth else 0 for line in lines]
-    sums = np.convolve([0, *weights, 0], np.ones(window, int))
+    story = max((lines[stretch] for stretch in _surges(lines, window, surge)), key=_weight)
+    half = _weight(story) / 2
+    if any(_weight(article) > half for article in _articles(story).values()):
+        return [line if line.article else _GAP for line in lines]
+    least = _least_surge(_sums(lines, window), surge)
+    teasers = {number for number, article in _articles(lines).items() if _sums(article, window).max() < least}
+    if _weight([line for line in story if line.in_main]) > half:
+        lines = [line if line.in_main or line.article else _GAP for line in lines]
+    rest = [line for line in lines if line.article not in teasers]
+    # Where nothing else surges, the short articles are the page's text.
+    return rest if _sums(rest, window).max() >= least else lines
+
+
+def _surges(lines: list[_Line], window: int, surge: int) -> list[slice]:
+    """The lines of each surge, from its foot to the next dive."""
+    sums = _sums(lines, window)
+    dives = np.flatnonzero(sums == 0)
+    following = np.unique(np.searchsorted(dives, np.flatnonzero(sums >= _least_surge(sums, surge))))
+    return [slice(max(dives[dive - 1] - 1, 0), dives[dive] - min(window, 2)) for dive in following]
+
+
+def _sums(lines: list[_Line], window: int) -> np.ndarray:
+    return np.convolve([0, *(line.plain_chars for line in lines), 0], np.ones(window, int))
+
+
+def _least_surge(sums: np.ndarray, surge: int) -> float:
     peak = sums.max()
-    surges, dives = np.flatnonzero(sums >= min(peak, max(surge, peak / 4))), np.flatnonzero(sums == 0)
-    foot, end = dives[dives < surges[0]][-1], dives[dives > surges[-1]][0] - 1
-    return "\n".join(line.text for line in lines[max(foot - 1, 0) : end - 1] if line.text and line.depth == depth)
+    return min(peak, max(surge, peak / 4))
+
+
+def _weight(lines: list[_Line]) -> int:
+    return sum(line.plain_chars for line in lines)
+
+
+def _articles(lines: list[_Line]) -> dict[int, list[_Line]]:
+    return {number: list(article) for number, article in groupby(lines, lambda line: line.article) if number}
 
 
 def _lines_of(page: str) -> list[_Line]:
@@ -115,7 +161,8 @@ def _lines_of(page: str) -> list[_Line]:
 class _LineReader:
     def __init__(self) -> None:
         self.lines: list[_Line] = []
-        self._scopes = [_Scope("", None, 0)]
+        self._scopes = [_Scope("", None, False, 0)]
+        self._last_article = 0
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._plain_chars = 0
@@ -131,9 +178,10 @@ class _LineReader:
     def end_line(self) -> None:
         """A block of nothing but links is a menu entry, unless it is a paragraph or heading."""
         if text := " ".join("".join(self._parts).split()):
-            depth = self._scopes[-1].depth
+            scope = self._scopes[-1]
             if self._prose:
-                self.lines.append(_Line(text, max(self._plain_chars, depth), depth))
+                weight = max(self._plain_chars, int(scope.is_marked))
+                self.lines.append(_Line(text, weight, scope.in_main, scope.article))
             else:
                 self._add_gap()
         self._parts, self._plain_chars, self._prose = [], 0, False
@@ -148,7 +196,8 @@ class _LineReader:
             self._break(tag)
         is_mere_anchor = tag == "a" and "href" not in attributes.lower()
         if not (tag in _VOID or is_mere_anchor or (tag == "svg" and attributes.endswith("/"))):
-            self._scopes.append(_scope_of(tag, attributes, self._scopes[-1]))
+            self._scopes.append(_scope_of(tag, attributes, self._scopes[-1], self._last_article + 1))
+            self._last_article = max(self._last_article, self._scopes[-1].article)
             self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -156,8 +205,11 @@ class _LineReader:
         remaining = self._open[tag] - 1
         while self._open[tag] > remaining >= 0:
             if self._scopes[-1].tag in _BLOCKS:
-                self._break(self._scopes[-1].tag)
-            self._open[self._scopes.pop().tag] -= 1
+                self.end_line()
+            ended = self._scopes.pop().tag
+            self._open[ended] -= 1
+            if ended in _CONTAINERS:
+                self._add_gap()
 
     def _break(self, tag: str) -> None:
         self.end_line()
@@ -166,21 +218,22 @@ class _LineReader:
 
     def _add_gap(self) -> None:
         """What interrupts an article does not end it."""
-        if not self._scopes[-1].depth:
-            self.lines.append(_Line("", 0, 0))
+        if not self._scopes[-1].is_marked:
+            self.lines.append(_GAP)
 
 
-def _scope_of(tag: str, attributes: str, parent: _Scope) -> _Scope:
+def _scope_of(tag: str, attributes: str, parent: _Scope, next_article: int) -> _Scope:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     if tag in ("html", "body"):
         return parent._replace(tag=tag)
     if tag == "main" or values.get("role") == "main":
-        return _Scope(tag, None, max(parent.depth, _IN_MAIN))
+        return _Scope(tag, None, True, parent.article)
     # Some sites wrap the whole page in a form, and an article's own header holds its heading.
     inherited = None if tag == "article" and parent.furniture == "form" else parent.furniture
-    in_article = parent.depth == _IN_ARTICLE
+    in_article = parent.article > 0
     own = (tag in _FURNITURE and not (tag == "header" and in_article)) or _is_marked_as_furniture(values, in_article)
-    return _Scope(tag, tag if own else inherited, _IN_ARTICLE if tag == "article" else parent.depth)
+    article = next_article if tag == "article" and not in_article else parent.article
+    return _Scope(tag, tag if own else inherited, parent.in_main, article)
 
 
 def _is_marked_as_furniture(values: dict[str, str], in_article: bool) -> bool:

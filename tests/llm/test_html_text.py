@@ -45,6 +45,28 @@ def test_articles_are_found_in_all_layouts(spark):
     assert [row.text for row in extract_main_text(pages).collect()] == list(PAGES.values())
 
 
+def test_an_element_narrows_the_page_only_if_it_holds_the_main_surge(spark):
+    teaser = "<article class=card><h2>Read next</h2><p>A short teaser.</p></article>"
+    layouts = [
+        f"<main>{BODY}</main>{teaser}",
+        f"{teaser}<main>{BODY}</main>",
+        f"<div>{BODY}</div>{teaser}",
+        f"{teaser}<div>{BODY}</div>",
+        f"<main>{teaser}<div>{BODY}</div>{teaser * 100}</main>",
+        f"<main>Welcome.</main><div>{BODY}</div>",
+        f"<main>{teaser * 100}</main><div>{BODY}</div>",
+        f"{teaser}<article>{BODY}</article>",
+    ]
+    pages = spark.createDataFrame([(page,) for page in layouts], "html string")
+    assert [row.text for row in extract_main_text(pages).collect()] == [ARTICLE] * len(layouts)
+
+
+def test_an_article_that_surges_is_kept_beside_a_longer_text(spark):
+    layouts = [f"<article>{BODY}</article><{tag}>{f'<p>{NOISE}' * 4}</{tag}>" for tag in ("div", "main")]
+    pages = spark.createDataFrame([(page,) for page in layouts], "html string")
+    assert {row.text for row in extract_main_text(pages).collect()} == {"\n".join([ARTICLE, *[NOISE] * 4])}
+
+
 def test_stored_pages_give_the_blocks_of_their_article_elements(spark, site):
     def article(page: str) -> str:
         blocks = re.split("</?(?:p|h1|br)>", re.sub("</?b>", "", re.search("(?s)<article>(.*)</article>", page)[1]))
