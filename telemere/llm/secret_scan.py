@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,20 +20,25 @@ from telemere.reuse import cached
 LEARNT = "format"
 MIN_LOG_ODDS = 8.0
 
-# The pattern of each kind of span, whose one group is the secret, and the least length of that group. The last
-# pattern gives the candidates that are judged by their format.
+# The pattern of each kind of span, whose one group is the secret, and the least length of that group.
 _PATTERNS = {
     "assign": (r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
     "hex": (r"([0-9a-f]{24,})", 24),
-    LEARNT: (r"([A-Za-z0-9+/_-]{16,}={0,2})", 16),
 }
-PATTERN_KINDS = tuple(kind for kind in _PATTERNS if kind != LEARNT)
+PATTERN_KINDS = tuple(_PATTERNS)
+
+# Runs of so many token characters, with their padding, are always candidates. Labelled credentials add to these.
+_TOKEN_CHARACTERS = r"A-Za-z0-9+/_\-"
+_TOKEN_LENGTH = 16
+_PADDING = 2
 
 # Harmless strings are sorted into kinds by these traits, so that a rare kind is not lost in a sample of long words.
 _TRAITS = {"digits": "[0-9]", "small letters": "[a-z]", "inner capitals": ".[A-Z]", "punctuation": "[^A-Za-z0-9]"}
 
 _MAX_KINDS = 64
+_MAX_LENGTH = 256
+_REMEMBERED_ODDS = 1 << 16
 _SPANS = "array<struct<kind: string, start: long, end: long, log_odds: double>>"
 
 
@@ -43,12 +49,55 @@ class _Match(NamedTuple):
     value: str
 
 
+@dataclass(frozen=True)
+class Candidates:
+    """The strings that are judged by their format.
+
+    `marks` are the characters of credentials other than token characters, such as dots. No credential is shorter
+    than `least`, and none has more marks than `most_marks`.
+    """
+
+    least: int = _TOKEN_LENGTH
+    marks: str = ""
+    most_marks: int = 0
+
+    @classmethod
+    def like(cls, credentials: DataFrame) -> Candidates:
+        """Wide enough for every `value` of the given rows."""
+        marks = F.regexp_extract_all("value", F.lit(f"[^{_TOKEN_CHARACTERS}]"), 0)
+        measured = credentials.where(F.col("value") != "").select(
+            F.length("value").alias("length"), F.size(marks).alias("marks"), F.explode_outer(marks).alias("mark")
+        )
+        least, found, most = measured.agg(F.min("length"), F.collect_set("mark"), F.max("marks")).first()
+        return cls(min(least, _TOKEN_LENGTH), "".join(sorted(found)), most) if least else cls()
+
+    @property
+    def runs(self) -> str:
+        return f"[{_TOKEN_CHARACTERS}{re.escape(self.marks)}]{{{self.least},}}={{0,{_PADDING}}}"
+
+    def within(self, run: str) -> list[tuple[int, int]]:
+        """The spans of a run's candidates by start, the longest first.
+
+        A mark may belong to a credential or set it off from its neighbours, so stretches between marks count as well.
+        """
+        if not any(mark in run for mark in self.marks):
+            return [(0, len(run))]
+        cuts = [-1, *(place for place, character in enumerate(run) if character in self.marks), len(run)]
+        spans = {(0, len(run)), (len(run) - len(run.lstrip(self.marks)), len(run.rstrip(self.marks)))}
+        for number, cut in enumerate(cuts, 1):
+            for end in cuts[number : number + self.most_marks + 1]:
+                after = run[end : end + _PADDING]
+                spans |= {(cut + 1, end), (cut + 1, end + len(after) - len(after.lstrip("=")))}
+        return sorted((span for span in spans if span[1] - span[0] >= self.least), key=lambda span: (span[0], -span[1]))
+
+
 @dataclass(frozen=True)
 class Formats:
     """One automaton for each kind of credential, and one for each kind of harmless string."""
 
     secret: list[Automaton]
     harmless: list[Automaton]
+    candidates: Candidates = Candidates()
 
     def log_odds(self, value: str) -> float | None:
         """How much likelier the best credential format makes a string than any harmless one; None if none fits."""
@@ -58,18 +107,18 @@ class Formats:
         return max(fits) - max(each.read(value)[0] for each in self.harmless or [Automaton.infer([])])
 
 
-def fit_formats(examples: DataFrame, examples_per_kind: int = 1000, max_length: int = 256) -> Formats:
+def fit_formats(examples: DataFrame, examples_per_kind: int = 1000, max_length: int = _MAX_LENGTH) -> Formats:
     """Learn from rows of `value`, `kind` and `secret` (true or false); rows with a null are ignored.
 
     Each kind is fitted on at most `examples_per_kind` different values of up to `max_length` characters, chosen
-    by their hashes.
+    by their hashes. All credentials of up to that length give the alphabet and least length of the candidates.
     """
     usable = examples.select("value", "kind", "secret").dropna().where(F.length("value") <= max_length)
-    formats = Formats([], [])
     with cached(usable.distinct()) as different:
         kinds = sorted(different.select("kind", "secret").distinct().take(_MAX_KINDS + 1))
         if len(kinds) > _MAX_KINDS:
             raise ValueError(f"the examples have more than {_MAX_KINDS} kinds")
+        formats = Formats([], [], Candidates.like(different.where("secret")))
         for kind, secret in kinds:
             values = different.where((F.col("kind") == kind) & (F.col("secret") == secret)).select("value")
             sample = values.orderBy(F.xxhash64("value"), "value").take(examples_per_kind)
@@ -80,15 +129,19 @@ def fit_formats(examples: DataFrame, examples_per_kind: int = 1000, max_length:
 def label_examples(docs: DataFrame) -> DataFrame:
     """Examples for `fit_formats` from a corpus that has no labels of its own.
 
-    What the fixed patterns find is a credential. Other candidates are harmless if they lack digits, as long words do,
+    What the fixed patterns find is a credential. Other candidates are harmless if they lack digits, as words do,
     or letters, as numbers do. The rest stays unlabelled, since the credentials that the patterns miss are in it.
+    A first pass, which runs at once, finds the credentials, so that harmless strings as short or dotted are labelled.
     """
 
-    def matches(batch: pa.Array) -> pa.Array:
-        found = [[(match.kind, match.value) for match in matches] for matches in _matches(batch)]
-        return pa.array(found, pa.list_(pa.struct({"kind": pa.string(), "value": pa.string()})))
+    def matches_of(candidates: Candidates | None) -> DataFrame:
+        def matches(batch: pa.Array) -> pa.Array:
+            found = [[(match.kind, match.value) for match in matches] for matches in _matches(batch, candidates)]
+            return pa.array(found, pa.list_(pa.struct({"kind": pa.string(), "value": pa.string()})))
 
-    found = docs.select(F.inline(in_batches(matches, whole_text(), "array<struct<kind: string, value: string>>")))
+        return docs.select(F.inline(in_batches(matches, whole_text(), "array<struct<kind: string, value: string>>")))
+
+    found = matches_of(Candidates.like(matches_of(None).where(F.length("value") <= _MAX_LENGTH)))
     secret, value = F.col("kind") != LEARNT, F.col("value")
     traits = F.concat_ws(" ", *[F.when(value.rlike(pattern), trait) for trait, pattern in _TRAITS.items()])
     kind = F.when(secret, F.col("kind")).when(~(value.rlike("[0-9]") & value.rlike("[A-Za-z]")), traits)
@@ -99,15 +152,15 @@ def scan(docs: DataFrame, formats: Formats, min_log_odds: float = MIN_LOG_ODDS)
     """Add `secrets`, the spans of each text by start and then kind, in code points with exclusive ends.
 
     The fixed patterns give the kinds `assign` (the value assigned to a password, token or key), `access` and `hex`,
-    which may overlap. Any other run of 16 or more token characters is of the kind `format` if its `log_odds` reach
-    `min_log_odds`. A null or empty text has no spans, and every row is scanned by itself. Nothing is shuffled.
+    which may overlap. Any other of the formats' `Candidates` is of the kind `format` if its `log_odds` reach
+    `min_log_odds` and it lies within no other span. A null or empty text has no spans, and every row is scanned by
+    itself. Nothing is shuffled.
     An empty table gives no rows, and other columns are passed on unless a result has their name.
     """
     span_type = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64()})
 
     def spans(batch: pa.Array) -> pa.Array:
-        found = [list(_judged(matches, formats, min_log_odds)) for matches in _matches(batch)]
-        return pa.array(found, pa.list_(span_type))
+        return pa.array(_spans(batch, formats, min_log_odds), pa.list_(span_type))
 
     return docs.withColumn("secrets", in_batches(spans, whole_text(), _SPANS))
 
@@ -117,44 +170,69 @@ def redact(
 ) -> DataFrame:
     """Put one placeholder in `text` for each group of overlapping spans of `scan`. A null text becomes empty."""
 
-    def cleaned(text: str, matches: list[_Match]) -> str:
+    def cleaned(text: str, spans: list[tuple]) -> str:
         parts, position = [], 0
-        for _, start, end, _ in _judged(matches, formats, min_log_odds):
+        for _, start, end, _ in spans:
             if start >= position:
                 parts += [text[position:start], placeholder]
             position = max(position, end)
         return "".join([*parts, text[position:]])
 
     def replace(batch: pa.Array) -> pa.Array:
-        return pa.array(map(cleaned, batch.to_pylist(), _matches(batch)), pa.string())
+        return pa.array(map(cleaned, batch.to_pylist(), _spans(batch, formats, min_log_odds)), pa.string())
 
     return docs.withColumn("text", in_batches(replace, whole_text(), "string"))
 
 
-def _judged(matches: list[_Match], formats: Formats, min_log_odds: float) -> Iterator[tuple]:
-    for kind, start, end, value in matches:
-        odds = formats.log_odds(value)
-        if kind != LEARNT or (odds is not None and odds >= min_log_odds):
-            yield kind, start, end, odds
+def _spans(texts: pa.Array, formats: Formats, min_log_odds: float) -> list[list[tuple]]:
+    log_odds = lru_cache(_REMEMBERED_ODDS)(formats.log_odds)
+    return [list(_judged(matches, log_odds, min_log_odds)) for matches in _matches(texts, formats.candidates)]
 
 
-def _matches(texts: pa.Array) -> list[list[_Match]]:
-    """Each text's matches in order, without the candidates that lie within a match of a fixed pattern.
+def _judged(matches: list[_Match], log_odds: Callable[[str], float | None], min_log_odds: float) -> Iterator[tuple]:
+    def is_secret(value: str) -> bool:
+        return (odds := log_odds(value)) is not None and odds >= min_log_odds
 
-    Arrow's engine is the faster but reports no positions, so it picks the texts that Python's has to read.
-    """
+    covered = 0
+    for kind, start, end, value in matches:
+        if kind == LEARNT:
+            if not is_secret(value):
+                continue
+            # Final dots belong to the sentence, unless the format needs them.
+            if (bare := value.rstrip(".")) and is_secret(bare):
+                value, end = bare, start + len(bare)
+            if end <= covered:
+                continue
+        yield kind, start, end, log_odds(value)
+        covered = max(covered, end)
+
+
+def _matches(texts: pa.Array, candidates: Candidates | None) -> list[list[_Match]]:
+    """Each text's matches in order, without the candidates that lie within a match of a fixed pattern."""
     found: list[list[_Match]] = [[] for _ in range(len(texts))]
     for kind, (pattern, least) in _PATTERNS.items():
-        expression = re.compile(pattern, re.ASCII)
-        for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
-            matches = expression.finditer(texts[row].as_py())
+        for row, matches in _search(texts, pattern):
             found[row] += [_Match(kind, *match.span(1), match[1]) for match in matches if len(match[1]) >= least]
+    if candidates:
+        for row, runs in _search(texts, candidates.runs):
+            for match in runs:
+                at, run = match.start(), match[0]
+                for start, end in candidates.within(run):
+                    found[row].append(_Match(LEARNT, at + start, at + end, run[start:end]))
     return [list(_uncovered(sorted(matches, key=lambda match: match.start))) for matches in found]
 
 
+def _search(texts: pa.Array, pattern: str) -> Iterator[tuple[int, Iterator[re.Match]]]:
+    """Arrow's engine is the faster but reports no positions, so it picks the texts that Python's has to read."""
+    expression = re.compile(pattern, re.ASCII)
+    for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
+        yield row, expression.finditer(texts[row].as_py())
+
+
 def _uncovered(matches: list[_Match]) -> Iterator[_Match]:
     covered = 0
     for match in matches:
+        if match.kind != LEARNT:
+            covered = max(covered, match.end)
         if match.kind != LEARNT or match.end > covered:
             yield match
-        covered = max(covered, match.end)

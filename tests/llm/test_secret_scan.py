@@ -64,6 +64,48 @@ def test_formats_learnt_from_assignments_find_bare_credentials_but_no_words_or_n
     assert not any(found[n] for n, _ in clean)
 
 
+def short_token(seed: int) -> str:
+    return f"Z{made_up(string.digits, 4, seed)}q"
+
+
+def dotted_token(seed: int) -> str:
+    return f"ZQ.{made_up(string.digits, 9, seed)}.x{made_up(string.digits, 7, seed + 1)}"
+
+
+def padded_token(seed: int) -> str:
+    return f"zq_{made_up(string.digits, 20, seed)}=="
+
+
+def test_short_and_dotted_credentials_are_found_whole_and_redacted(spark):
+    tokens = (short_token, dotted_token, padded_token)
+    settings = ("use {} now", "Use {}.", "see...{}...", "id={}", "host.{}.json")
+    assigned = [f"{prose(20, n)} token={token(n)}" for n in range(300) for token in tokens]
+    bare = [(setting, token(500)) for setting in settings for token in tokens]
+    clean = [f"{prose(200, n)} www.example.org 10.20.30.{n} {n:06}" for n in range(50)]
+    texts = [setting.format(value) for setting, value in bare] + clean
+    formats = fit_formats(label_examples(documents(spark, list(enumerate(assigned + texts)))))
+
+    docs = documents(spark, list(enumerate(texts)))
+    found = [[row.text[span.start : span.end] for span in row.secrets] for row in scan(docs, formats).collect()]
+    assert found == [[value] for _, value in bare] + [[]] * len(clean)
+    redacted = [row.text for row in redact(docs, formats).collect()]
+    assert redacted == [setting.format("[SECRET]") for setting, _ in bare] + clean
+
+
+def test_passwords_that_are_words_do_not_make_words_secret(spark):
+    assigned = [(n, f"password={made_up(string.ascii_lowercase, 6 + n % 3, n)}") for n in range(300)]
+    clean = [(n, f"{prose(100, n)} {made_up(string.ascii_lowercase, 17, n)}") for n in range(300, 1300)]
+    scanned = plans.with_secrets(documents(spark, assigned + clean))
+    assert scanned.where("size(secrets) > 0").count() == len(assigned)
+
+
+def test_given_labels_define_the_alphabet_and_least_length(spark):
+    examples = [(f"§{made_up(string.digits, 3, n)}]", "pin", True) for n in range(300)]
+    formats = fit_formats(spark.createDataFrame(examples, "value string, kind string, secret boolean"))
+    (row,) = scan(documents(spark, [(1, "use §042] for order 12345")]), formats).collect()
+    assert [tuple(span)[:3] for span in row.secrets] == [("format", 4, 9)]
+
+
 def test_a_rare_word_in_capitals_is_not_taken_for_an_access_key(spark):
     keys = [(n, "AKIA" + made_up(string.ascii_uppercase + string.digits, 16, n)) for n in range(300)]
     words = [(n, made_up(string.ascii_lowercase, 17, n)) for n in range(300, 20_000)]
