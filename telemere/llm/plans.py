@@ -14,7 +14,7 @@ from telemere.llm.jaccard_join import link_similar
 from telemere.llm.packing import pack
 from telemere.llm.quality import MEASURES, BaseRules, judge_quality
 from telemere.llm.quality_model import fit_quality_model
-from telemere.llm.secret_scan import PATTERN_KINDS, fit_formats, label_examples, scan
+from telemere.llm.secret_scan import LEARNT, PATTERN_KINDS, fit_formats, label_examples, scan
 from telemere.llm.segmentation import sample_segmentations
 from telemere.llm.substring_dedup import remove_repeated_passages
 from telemere.llm.suffix_dedup import remove_repeated_bytes
@@ -52,13 +52,20 @@ def training_pieces(docs: DataFrame) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's credentials as `kind:start:end`, with counts and a digest of those that fixed patterns find."""
+    """Each document's credentials as `kind:start:end`, with counts and a digest of those that fixed patterns find.
+
+    Each is listed as its whole match, so an assignment starts at its name. The order is by that start, then by kind.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
+    def sortable(span: Column) -> Column:
+        rank = F.array_position(F.lit([*PATTERN_KINDS, LEARNT]), span.kind)
+        return F.struct(span.match_start, rank, F.concat_ws(":", span.kind, span.match_start, span.end).alias("entry"))
+
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+        return F.array_join(F.sort_array(F.transform(spans, sortable))["entry"], ",")
 
     return with_secrets(read_table(spark, folder, "documents")).select(
         "doc_id",

@@ -39,7 +39,7 @@ _TRAITS = {"digits": "[0-9]", "small letters": "[a-z]", "inner capitals": ".[A-Z
 _MAX_KINDS = 64
 _MAX_LENGTH = 256
 _REMEMBERED_ODDS = 1 << 16
-_SPANS = "array<struct<kind: string, start: long, end: long, log_odds: double>>"
+_SPANS = "array<struct<kind: string, start: long, end: long, log_odds: double, match_start: long>>"
 
 
 class _Match(NamedTuple):
@@ -47,6 +47,7 @@ class _Match(NamedTuple):
     start: int
     end: int
     value: str
+    match_start: int
 
 
 @dataclass(frozen=True)
@@ -155,9 +156,13 @@ def scan(docs: DataFrame, formats: Formats, min_log_odds: float = MIN_LOG_ODDS)
     which may overlap. Any other of the formats' `Candidates` is of the kind `format` if its `log_odds` reach
     `min_log_odds` and it lies within no other span. A null or empty text has no spans, and every row is scanned by
     itself. Nothing is shuffled.
+    `match_start` is where a span's whole match begins: at the name for `assign`, and at `start` for the other kinds.
     An empty table gives no rows, and other columns are passed on unless a result has their name.
     """
-    span_type = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64()})
+    place = pa.int64()
+    span_type = pa.struct(
+        {"kind": pa.string(), "start": place, "end": place, "log_odds": pa.float64(), "match_start": place}
+    )
 
     def spans(batch: pa.Array) -> pa.Array:
         return pa.array(_spans(batch, formats, min_log_odds), pa.list_(span_type))
@@ -172,7 +177,7 @@ def redact(
 
     def cleaned(text: str, spans: list[tuple]) -> str:
         parts, position = [], 0
-        for _, start, end, _ in spans:
+        for _, start, end, *_ in spans:
             if start >= position:
                 parts += [text[position:start], placeholder]
             position = max(position, end)
@@ -194,7 +199,7 @@ def _judged(matches: list[_Match], log_odds: Callable[[str], float | None], min_
         return (odds := log_odds(value)) is not None and odds >= min_log_odds
 
     covered = 0
-    for kind, start, end, value in matches:
+    for kind, start, end, value, match_start in matches:
         if kind == LEARNT:
             if not is_secret(value):
                 continue
@@ -203,7 +208,7 @@ def _judged(matches: list[_Match], log_odds: Callable[[str], float | None], min_
                 value, end = bare, start + len(bare)
             if end <= covered:
                 continue
-        yield kind, start, end, log_odds(value)
+        yield kind, start, end, log_odds(value), match_start
         covered = max(covered, end)
 
 
@@ -212,13 +217,15 @@ def _matches(texts: pa.Array, candidates: Candidates | None) -> list[list[_Match
     found: list[list[_Match]] = [[] for _ in range(len(texts))]
     for kind, (pattern, least) in _PATTERNS.items():
         for row, matches in _search(texts, pattern):
-            found[row] += [_Match(kind, *match.span(1), match[1]) for match in matches if len(match[1]) >= least]
+            found[row] += [
+                _Match(kind, *match.span(1), match[1], match.start()) for match in matches if len(match[1]) >= least
+            ]
     if candidates:
         for row, runs in _search(texts, candidates.runs):
             for match in runs:
                 at, run = match.start(), match[0]
                 for start, end in candidates.within(run):
-                    found[row].append(_Match(LEARNT, at + start, at + end, run[start:end]))
+                    found[row].append(_Match(LEARNT, at + start, at + end, run[start:end], at + start))
     return [list(_uncovered(sorted(matches, key=lambda match: match.start))) for matches in found]
 
 

@@ -33,8 +33,8 @@ def test_state_merging_recovers_a_small_grammar():
 
 def test_fixed_patterns_give_their_spans_in_code_points(spark, tmp_path):
     cases = {
-        'é🧭 Token = "' + "ab12" * 6 + '"': "assign:12:36,hex:12:36",
-        "API_KEY':hunter2 passwd=short apikey = a.b/c+d=": "assign:9:16,assign:39:47",
+        'é🧭 Token = "' + "ab12" * 6 + '"': "assign:3:36,hex:12:36",
+        "API_KEY':hunter2 passwd=short apikey = a.b/c+d=": "assign:0:16,assign:30:47",
         "AKIA" + "Q" * 15 + " AKIA" + "Q7" * 8: "access:20:40",
         "f" * 23 + " " + "f" * 24: "hex:24:48",
         "secret=token: abcdefgh": "",
@@ -49,6 +49,26 @@ def test_fixed_patterns_give_their_spans_in_code_points(spark, tmp_path):
         assert all(row[f"n_{kind}"] == row.spans.count(kind) for kind in ("assign", "access", "hex"))
 
 
+def test_an_assignment_is_listed_from_its_name_while_its_secret_is_the_value(spark, tmp_path):
+    key = "AKIA" + "Q7" * 8
+    rows = [(0, f"🧭 db_password' : '{key}' {'f' * 24}")]
+    (row,) = plans.secret_spans(spark, write_documents(tmp_path, rows)).collect()
+    spans = "assign:5:38,access:18:38,hex:40:64"
+    assert tuple(row) == (0, 1, 1, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
+    (row,) = plans.with_secrets(documents(spark, rows)).collect()
+    assert [row.text[span.start : span.end] for span in row.secrets] == [key, key, "f" * 24]
+
+
+def test_learnt_spans_are_listed_after_pattern_matches_of_the_same_start(spark, tmp_path):
+    def values(seed: int) -> list[str]:
+        return [f"token={made_up(string.digits, 12, seed)}", f"{made_up(string.digits, 24, seed)}_Z"]
+
+    texts = values(500) + [f"secret: {value}" for n in range(300) for value in values(n)]
+    found = plans.secret_spans(spark, write_documents(tmp_path, list(enumerate(texts)))).orderBy("doc_id").take(2)
+    assert [row.spans for row in found] == ["assign:0:18,format:0:18", "hex:0:24,format:0:26"]
+    assert found[0].base_sha256 == hashlib.sha256(b"assign:0:18").hexdigest()
+
+
 def test_formats_learnt_from_assignments_find_bare_credentials_but_no_words_or_numbers(spark):
     def token(seed: int) -> str:
         return "zq_" + made_up(string.ascii_letters + string.digits, 36, seed)
