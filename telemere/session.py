stream_heat_alerts: keep each sensor's day in the JVM

Symptom: stream_heat_alerts took 2226 CPU seconds a GB on 2.4 million messages, 1502 of them in Python.
Evidence: The stage that called pandas once per sensor and day to merge its state ran for 87 task seconds, only 7 of them JVM CPU.
Fix: Keep that state with a built-in streaming aggregation in RocksDB, collected from sorted rows; the alerts are the same, but a running job needs a new checkpoint and table.
Effect: at 1 GB of input CPU 1912 -> 1089 s, shuffle 0.55 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.38 GB, longest task 35 -> 29 s, peak JVM execution memory of a task 339 -> 304 MB; at 6 GB of input CPU 7124 -> 2508 s, shuffle 3.16 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 2.13 GB, longest task 48 -> 42 s, peak JVM execution memory of a task 340 -> 340 MB; with hot keys, at 1 GB of input CPU 1238 -> 1069 s, shuffle 0.55 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.38 GB, longest task 21 -> 32 s, peak JVM execution memory of a task 339 -> 304 MB.

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MIN_LISTING_TASKS = 8
 
+_HASHED_COLLECTING_SETTING = "spark.sql.execution.useObjectHashAggregateExec"
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -61,3 +64,17 @@ def keep_state_on_disk(spark: SparkSession) -> None:
     for name, value in _STATE_ON_DISK.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+
+
+@contextmanager
+def collecting_by_sort(spark: SparkSession) -> Iterator[None]:
+    """Have the streams that start in this block collect their sets and lists from sorted rows, one key at a time.
+
+    By itself, Spark tries a hash table first, and from 128 keys on falls back to a sort that takes far more memory.
+    """
+    earlier = spark.conf.get(_HASHED_COLLECTING_SETTING)
+    spark.conf.set(_HASHED_COLLECTING_SETTING, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(_HASHED_COLLECTING_SETTING, earlier)

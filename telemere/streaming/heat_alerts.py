@@ -2,7 +2,7 @@
 
 A late reading can open, split or join alerts anywhere in the past, so the job keeps three things:
 
-1. in the state store, the highest temperature at each time of each sensor's day;
+1. in the state store, the times at which each sensor's day was cool or warm, and its hot readings;
 2. in a table, each such day summarized as a few stretches, runs of readings that end with a cool one or with the day;
 3. the alerts, which are stretches chained across days.
 
@@ -11,17 +11,15 @@ A batch fetches only the days of sensors that it touches, and chains anew from t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from telemere.functions.measures import has_plausible_temperature
 from telemere.functions.times import after_epoch, epoch_micros
@@ -29,7 +27,7 @@ from telemere.operators.cleaning import message_readings, with_day
 from telemere.operators.sequences import before_here, up_to_here
 from telemere.reuse import cut_lineage
 from telemere.schemas import DATE, DOUBLE, LONG, STRING, TIME, layout
-from telemere.session import keep_state_on_disk
+from telemere.session import collecting_by_sort, keep_state_on_disk
 from telemere.sources.log import MessageLog
 from telemere.streaming.batches import Batch
 from telemere.streaming.revisions import Folding
@@ -58,11 +56,12 @@ class HeatLimits:
             raise ValueError("an alert cannot close above the temperature at which it opens")
 
 
-def _touched_days(readings: DataFrame, close_below: float) -> DataFrame:
-    """In each batch: all points, old and new, of the sensors' days that it adds to; of a cool day only the first.
+def _touched_days(readings: DataFrame, limits: HeatLimits) -> DataFrame:
+    """In update mode: a row for each sensor's day that the batch adds to, with all that is known of it, old and new.
 
-    Each task first reduces its readings to one per sensor and time, so a busy sensor floods no task, and a day's
-    state has at most 86,400 points. The two functions need nothing of this package on the executors.
+    Each task first reduces its readings to one per sensor and time, so a busy sensor floods no task. A day has at
+    most 86,400 cool and as many warm times, which include the hot ones; a time has several hot points only if tasks
+    found different maxima for it. The reduction needs nothing of this package on the executors.
     """
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,32 +72,48 @@ def _touched_days(readings: DataFrame, close_below: float) -> DataFrame:
             groups = pa.Table.from_batches(held).group_by(first.schema.names[:-1], use_threads=False)
             yield from groups.aggregate([("temperature", "max")]).rename_columns(first.schema.names).to_batches()
 
-    def merge(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        times, temperatures = map(np.frombuffer, state.get if state.exists else (b"", b""), ("<i8", "<f8"))
-        for arrival in arrivals:
-            times, temperatures = np.append(times, arrival["time"]), np.append(temperatures, arrival["temperature"])
-            hottest_first = np.argsort(-temperatures)
-            times, firsts = np.unique(times[hottest_first], return_index=True)
-            temperatures = temperatures[hottest_first[firsts]]
-        state.update((times.tobytes(), temperatures.tobytes()))
-        telling = slice(1 if temperatures.max() < close_below else None)
-        yield pd.DataFrame({"sensor_id": key[0], "time": times[telling], "temperature": temperatures[telling]})
-
     keep_state_on_disk(readings.sparkSession)
-    time = epoch_micros(F.col("event_time")).alias("time")
-    points = readings.select("sensor_id", F.unix_date("day").alias("day"), time, "temperature")
-    merged = (
+    points = readings.select(*_SENSOR_DAY, epoch_micros(F.col("event_time")).alias("time"), "temperature")
+    hot, cool = F.col("temperature") >= limits.open_at, F.col("temperature") < limits.close_below
+    return (
         points.mapInArrow(lambda batches: reduce(iter(batches)), points.schema)
+        # Collecting sorts its rows. After the shuffle, the number of partitions sets the size of that sort.
+        .repartition(*_SENSOR_DAY)
         .groupBy(*_SENSOR_DAY)
-        .applyInPandasWithState(
-            merge,
-            outputStructType="sensor_id string, time long, temperature double",
-            stateStructType="times binary, temperatures binary",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
+        .agg(
+            F.collect_set(F.when(cool, F.col("time"))).alias("cool_times"),
+            F.collect_set(F.when(~cool, F.col("time"))).alias("warm_times"),
+            F.sort_array(F.collect_set(F.when(hot, F.struct("time", "temperature")))).alias("hot_points"),
         )
     )
-    return with_day(merged.select("sensor_id", after_epoch(F.col("time")).alias("event_time"), "temperature"))
+
+
+def _telling_points(days: DataFrame, limits: HeatLimits) -> DataFrame:
+    """The highest temperature at each time, up to a day's first cool reading and from its first hot one on.
+
+    No alert is open in between. Only a hot reading can be an alert's peak, so the others get a stand-in temperature.
+    """
+
+    def points_at(times: str, temperature: float) -> Column:
+        return F.transform(times, lambda time: F.struct(time.alias("time"), F.lit(temperature).alias("temperature")))
+
+    def is_last_of_its_time(point: Column, place: Column) -> Column:
+        return ~point["time"].eqNullSafe(F.get("hot_points", place + 1)["time"])
+
+    highest = {
+        "cool_times": F.array_except("cool_times", "warm_times"),
+        "warm_times": F.array_except("warm_times", "hot_points.time"),
+        "hot_points": F.filter("hot_points", is_last_of_its_time),
+    }
+    points = F.concat(points_at("cool_times", -math.inf), points_at("warm_times", limits.close_below), "hot_points")
+    time = F.col("time")
+    telling = (
+        days.withColumns(highest)
+        .withColumns({"first_cool": F.array_min("cool_times"), "first_hot": F.array_min("hot_points.time")})
+        .select("sensor_id", "first_cool", "first_hot", F.inline(points))
+        .where(F.col("first_cool").isNull() | (time <= F.col("first_cool")) | (time >= F.col("first_hot")))
+    )
+    return with_day(telling.select("sensor_id", after_epoch(time).alias("event_time"), "temperature"))
 
 
 def day_stretches(points: DataFrame, limits: HeatLimits) -> DataFrame:
@@ -169,11 +184,13 @@ def keep_heat_alerts(
     """Keep all alerts, open ones too, in a table by the day of closing. New limits need a new checkpoint."""
 
     def revise(batch: Batch) -> None:
-        stretches, renewed = batch.state_table("stretches"), cut_lineage(day_stretches(batch.rows, limits))
+        points = _telling_points(batch.rows, limits)
+        stretches, renewed = batch.state_table("stretches"), cut_lineage(day_stretches(points, limits))
         if first_day := earliest_day(renewed, F.col("day")):
             batch.upsert(stretches, renewed, _STRETCHES, name="stretches")
             changed = renewed.groupBy("sensor_id").agg(F.min("day").cast("timestamp_ntz").alias("since"))
             _chain_anew(batch, stretches, alerts, changed, first_day)
 
     readings = message_readings(log.stream(spark)).where(has_plausible_temperature())
-    return for_each_batch(_touched_days(readings, limits.close_below), run, revise)
+    with collecting_by_sort(spark):
+        return for_each_batch(_touched_days(readings, limits), run, revise, mode="update")

@@ -38,20 +38,22 @@ class Run:
         commits = folders.matches(spark, f"{self.checkpoint}/commits/[0-9]*")
         return 1 + max((int(path.rpartition("/")[2]) for path in commits), default=-1)
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def start(self, writer: DataStreamWriter, mode: str = "append") -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.follow else {"availableNow": True}
-        return writer.outputMode("append").option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        return writer.outputMode(mode).option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
-def for_each_batch(stream: DataFrame, run: Run, handle: Callable[[Batch], None]) -> StreamingQuery:
-    """Start a stream that passes each of its micro-batches to `handle`."""
+def for_each_batch(
+    stream: DataFrame, run: Run, handle: Callable[[Batch], None], mode: str = "append"
+) -> StreamingQuery:
+    """Start a stream that passes each of its micro-batches to `handle`, in one of Spark's output modes."""
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         handle(Batch(rows, batch_id, run.checkpoint))
         if run.after_write:
             run.after_write(batch_id)
 
-    return run.start(stream.writeStream.foreachBatch(on_batch))
+    return run.start(stream.writeStream.foreachBatch(on_batch), mode)
 
 
 def _began_without_sink(spark: SparkSession, table: Table, run: Run) -> bool:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,7 +16,16 @@ from telemere.plans import live_tables, log_loads
 from telemere.settings import REVISIONS_PER_COMPACTION
 from telemere.sources.data_folder import DataFolder
 from telemere.streaming import batches, co2_events, consolidation, gold, heat_alerts, lateness, sessions, silver, status
-from tests.builders import add_segment, at, data_files, lose_last_commit, message, session_settings, wide
+from tests.builders import (
+    add_segment,
+    at,
+    data_files,
+    lose_last_commit,
+    message,
+    session_settings,
+    wide,
+    write_data_folder,
+)
 from tests.comparing import assert_matches_sql, assert_rows
 
 BATCHES = 3
@@ -166,6 +176,34 @@ def test_late_readings_split_and_rejoin_an_alert(spark, folder, log, table, run)
     assert_rows(alerts_after((3000, 28.5)), [("s1", at(10), None, 4, 35.0)])
 
 
+def test_alerts_keep_their_state_without_a_python_call_per_day(spark, folder, log, table, run, capsys):
+    send(folder, (0, 35), (1, 20))
+    query = heat_alerts.keep_heat_alerts(spark, log, table, run)
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan
+    assert plan.count("Exchange") == 1 and "ObjectHashAggregate" not in plan
+    assert spark.conf.get("spark.sql.execution.useObjectHashAggregateExec") == "true"
+
+
+@pytest.mark.parametrize("open_at, close_below", [(30, 28), (29, 29), (0, -40)])
+def test_alerts_take_the_highest_of_repeats_and_skip_odd_rows(
+    spark, tmp_path, folder, log, table, run, open_at, close_below
+):
+    # Made-up messages: most times come again with other temperatures, and some lack an id, a measure or a value.
+    pick = random.Random(1).choice
+    temperatures = [None, -41, -40, -40, -40, -1, 20, 27.9, 28, 29, 29.9, 30, 31.5, 80, 81]
+    values = [wide(pick(["a", "A", "", None]), pick(range(-1440, 2880, 60)), pick(temperatures)) for _ in range(600)]
+    messages = [message(offset, value) for offset, value in enumerate([None, "", "{", *values])]
+    for part in range(BATCHES):
+        add_segment(folder, messages[part::BATCHES] + messages[:20])
+    limits = heat_alerts.HeatLimits(open_at, close_below)
+    heat_alerts.keep_heat_alerts(spark, log, table, run, limits).awaitTermination()
+    sql = live_tables.STREAM_HEAT_ALERTS_SQL.replace(" 30)", f" {open_at})").replace(" 28", f" {close_below}")
+    assert_matches_sql(table.read(spark, heat_alerts.HEAT_ALERT), sql, write_data_folder(tmp_path, sensor_log=messages))
+
+
 def test_a_late_temperature_reaches_an_event_across_midnight(spark, folder, table, run):
     def device(minutes: float, kind: str, value: float) -> tuple:
         return f"{at(minutes).isoformat()}Z", "d", "main", 0, kind, value, EXPECTED_UNITS[kind]
