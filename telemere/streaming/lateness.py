stream_late_readings: drop the scans that add nothing

Symptom: stream_late_readings read 13,036,236 rows for a log of 2,400,000 messages.
Evidence: Two full scans planned offset ranges for a log that fits one batch, and two stages filled the same cache at once, so 984,998 messages were decoded twice.
Fix: Tell from the file listing that one range is enough, look for bounds only when there are several, and store the progress first so that the cache is filled once; a backlog above the batch limit keeps both planning scans.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 586 -> 623 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 3.98 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 503 -> 340 MB; at 6 GB of input CPU 3031 -> 2336 s, shuffle 3.04 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 33.38 -> 23.93 GB, longest task 45 -> 38 s, peak JVM execution memory of a task 906 -> 512 MB; with hot keys, at 1 GB of input CPU 946 -> 639 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 3.98 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 503 -> 340 MB.

@@ -41,6 +41,10 @@ def keep_late_readings(
     def set_aside(batch: Batch, reached: DataFrame) -> None:
         earlier = batch.carried_over("progress", _PROGRESS)
         with cached(_with_trusted_time(batch.rows, clock_tolerance)) as rows:
+            # This fills the cache. The two scans below start together, and would both decode what is not in it yet.
+            seen = rows.select(*_PROGRESS.names).unionByName(earlier).groupBy("msg_partition")
+            batch.carry_over("progress", seen.agg(F.max("progress_time").alias("progress_time")))
+
             assessed = with_earlier_maximum(
                 rows, ["msg_partition"], "msg_offset", number_chunk("msg_offset"), "progress_time", initial=earlier
             )
@@ -48,9 +52,6 @@ def keep_late_readings(
             behind_s = whole_seconds(F.col("event_time"), F.col("progress_time"))
             batch.append(late, behind.withColumn("behind_s", behind_s))
 
-            seen = rows.select(*_PROGRESS.names).unionByName(earlier).groupBy("msg_partition")
-            batch.carry_over("progress", seen.agg(F.max("progress_time").alias("progress_time")))
-
     return for_each_ordered_batch(spark, log, run, set_aside)
 
 

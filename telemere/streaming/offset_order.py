@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from telemere import folders
 from telemere.functions.times import utc_now
 from telemere.operators.lookups import Lookup
 from telemere.schemas import LONG, MESSAGE, TIME, layout
@@ -60,9 +61,10 @@ def for_each_ordered_batch(
 
 def _in_ranges(messages: DataFrame, log: ArchivedLog) -> DataFrame:
     """Number each message's `wave`. Every wave takes an equal share of each partition, and no message is shuffled."""
-    files, size = messages.select("file_path", "file_size").distinct().agg(F.count("*"), F.sum("file_size")).first()
-    needed = files / log.files_per_batch if log.files_per_batch else (size or 0) / log.bytes_per_batch
-    count = max(min(math.ceil(needed), files), 1)
+    count = _range_count(messages, log)
+    if count == 1:
+        # A single range has no bounds to look for. As with several, a message without a partition lies in none.
+        return messages.where(F.col("msg_partition").isNotNull()).select(*MESSAGE.names, F.lit(0).alias("wave"))
     shares = [wave / count for wave in range(1, count + 1)]
     ends = F.percentile_approx("msg_offset", shares, _ACCURACY_PER_RANGE * count)
     bounds = messages.groupBy("msg_partition").agg(F.slice(ends, 1, count - 1).alias("bounds"))
@@ -70,6 +72,22 @@ def _in_ranges(messages: DataFrame, log: ArchivedLog) -> DataFrame:
     return Lookup.of(bounds, ["msg_partition"]).join_to(messages).select(*MESSAGE.names, wave.alias("wave"))
 
 
+def _range_count(messages: DataFrame, log: ArchivedLog) -> int:
+    """How many batches the limit makes of the messages' files. That takes a scan only if the archive exceeds it."""
+    if _fits_one_batch(messages.sparkSession, log):
+        return 1
+    files, size = messages.select("file_path", "file_size").distinct().agg(F.count("*"), F.sum("file_size")).first()
+    needed = files / log.files_per_batch if log.files_per_batch else (size or 0) / log.bytes_per_batch
+    return max(min(math.ceil(needed), files), 1)
+
+
+def _fits_one_batch(spark: SparkSession, log: ArchivedLog) -> bool:
+    """Whether the listing of the whole archive, old files and new, is within the limit."""
+    if log.files_per_batch:
+        return len(log.read(spark).inputFiles()) <= log.files_per_batch
+    return sum(folders.size(spark, path) for path in folders.matches(spark, log.path)) <= log.bytes_per_batch
+
+
 def _advance(batch: Batch) -> DataFrame:
     earlier = batch.carried_over("offsets", _REACHED)
     spans = batch.rows.groupBy("msg_partition", "ingest_time").agg(

@@ -6,10 +6,12 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from telemere import ArchivedLog, Run, Table, schemas
 from telemere.audits.readings import stamps_per_batch
 from telemere.streaming.backlog import backlog_report, load_backlog
+from telemere.streaming.batches import Batch
 from telemere.streaming.lateness import LATE_READING, keep_late_readings
 from telemere.streaming.silver import resume_consumer
 from tests.builders import add_segment, at, data_files, frame, message, wide
@@ -74,6 +76,41 @@ def test_unordered_files_make_no_reading_late(spark, unordered_log, table, run):
     assert table.read(spark, LATE_READING).isEmpty()
 
 
+@pytest.mark.parametrize("limit", [{"files_per_batch": 2}, {"bytes_per_batch": 1 << 20}])
+def test_an_archive_that_fits_one_batch_is_read_once(spark, unordered_log, table, run, monkeypatch, limit):
+    reads, stream = spark.sparkContext.accumulator(0), ArchivedLog.stream
+    counted = F.udf(lambda _: reads.add(1) or True, "boolean")
+    monkeypatch.setattr(ArchivedLog, "stream", lambda log, session: stream(log, session).where(counted("msg_offset")))
+    keep_late_readings(spark, ArchivedLog(unordered_log.path, **limit), table, run).awaitTermination()
+    assert reads.value == 4
+    assert run.committed_batches(spark) == 1
+
+
+@pytest.mark.parametrize("limit, batches", [(1, 2), (1 << 20, 1)])
+def test_odd_messages_are_late_alike_in_one_range_and_in_several(spark, tmp_path, table, run, limit, batches):
+    # Made-up messages: broken ones, a repeated reading, a sensor without an id, and two without a partition.
+    values = [wide("a", 60), None, "{", wide(None, 900), wide("a", 0), wide("a", 0), wide("", 55)]
+    add_segment(tmp_path / "log", [message(offset, value) for offset, value in enumerate(values)])
+    add_segment(tmp_path / "log", [message(0, wide("b", 60), None), message(1, wide("b", 0), None)])
+    add_segment(tmp_path / "log", [])
+    keep_late_readings(spark, ArchivedLog(str(tmp_path / "log"), bytes_per_batch=limit), table, run).awaitTermination()
+    assert_rows(table.read(spark, LATE_READING), [(0, offset, "a", at(0), at(60), 3600) for offset in (4, 5)])
+    assert run.committed_batches(spark) == batches
+
+
+def test_a_stop_before_late_readings_are_written_does_not_advance_progress(spark, tmp_path, table, run, monkeypatch):
+    def fail(*_):
+        raise OSError("made-up failure")
+
+    add_segment(tmp_path / "log", [message(offset, wide("a", minutes)) for offset, minutes in enumerate((0, 60, 30))])
+    log = ArchivedLog(str(tmp_path / "log"), files_per_batch=1)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Batch, "append", fail)
+        keep_late_readings(spark, log, table, run).awaitTermination()
+    keep_late_readings(spark, log, table, run).awaitTermination()
+    assert_rows(table.read(spark, LATE_READING), [(0, 2, "a", at(30), at(60), 1800)])
+
+
 def resume(spark, log, table, run):
     return resume_consumer(spark, log, "silver", Table(f"{table.path}-commits"), table, run)
 
